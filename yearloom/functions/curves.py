@@ -42,6 +42,12 @@ def value_at(curve: str, year: int) -> Column:
     return F.expr(f"get(transform({covering}, p -> {_polynomial('p', str(year))}), 0)")
 
 
+def yearly_values(curve: str) -> Column:
+    """The values of the curve in all the years that it covers, as an array."""
+    per_piece = f"transform(sequence(p.first, p.last), year -> {_polynomial('p', 'year')})"
+    return F.expr(f"flatten(transform({curve}, p -> {per_piece}))")
+
+
 def overlay(curve: str, patch: str) -> Column:
     """A curve over the years of ``curve`` that follows ``patch``, if any, wherever both cover a year."""
     curve_first, curve_last = f"{curve}[0].first", f"element_at({curve}, -1).last"

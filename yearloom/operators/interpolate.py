@@ -90,7 +90,7 @@ def evaluate_yearly(
         piece_no = F.col("piece_no")
         first = F.when(piece_no == 0, span[0]).otherwise(F.greatest(first, span[0]))
         last = F.when(piece_no == F.col("pieces") - 1, span[1]).otherwise(F.least(last, span[1]))
-        pieces = pieces.where(first <= last)
+        pieces = pieces.where(piece_no.isNotNull() & (first <= last))
     return pieces.withColumn("year", F.explode(F.sequence(first, last))).select(
         *[name for name in series.columns if name not in curves.values()],
         "year",

@@ -4,7 +4,7 @@ Where a pivot meets a key more than once, the largest value counts. Pivots are c
 they take one shuffle, where ``DataFrame.pivot`` takes two, and combine repeats before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def pivot(rows: DataFrame, keys: Sequence[str], on: str, columns: Mapping[str, o
     )
 
 
+def year_vectors(points: DataFrame, keys: Sequence[str], years: Iterable[int]) -> DataFrame:
+    """One row per ``keys`` that has all of ``years``, with its values in them as ``vector``."""
+    columns = {f"y{year}": year for year in years}
+    return with_all(pivot(points, keys, "year", columns), *columns).select(*keys, F.array(*columns).alias("vector"))
+
+
 def melt_years(wide: DataFrame, years: Mapping[str, int]) -> DataFrame:
     """One row per non-null year cell, as ``year`` and ``value``. ``years`` maps cell columns to years."""
     cells = ", ".join(f"{year}, `{column}`" for column, year in years.items())

@@ -1,11 +1,14 @@
 """The slices of the observations that most jobs start from. All of them reach the Parquet scan."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
+from yearloom.functions.names import SEPARATOR
 from yearloom.vocabulary import PRODUCT_CATEGORIES, REGIONAL_SCALE, WORLD, WORLD_SCALE
 
 # The region list divides the world, so it does not grow with the data. A longer one is a wrong file.
@@ -32,6 +35,13 @@ def of_variables(observations: DataFrame, variables: Iterable[str]) -> DataFrame
     return observations.where(F.col("variable").isin(*variables))
 
 
+def of_topics(observations: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Rows whose variable is one of ``topics`` or lies below one."""
+    variable = F.col("variable")
+    below = [variable.startswith(topic + SEPARATOR) for topic in topics]
+    return observations.where(reduce(or_, below, variable.isin(*topics)))
+
+
 def region_names(region_list: DataFrame) -> list[str]:
     """The listed regions as a sorted Python list, to be used as a literal."""
     rows = region_list.select("region").limit(MOST_REGIONS + 1).collect()

@@ -9,7 +9,7 @@ Strips have a fixed width. They are built and combined by plain hash aggregation
 generated code, and stay the same size however often a key is repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -59,5 +59,16 @@ def collect_points(column: str) -> Column:
     return F.expr(f"sort_array(flatten(collect_list(filter({points}, p -> p.value IS NOT NULL))))")
 
 
-def _array(elements) -> Column:
+def filled_years(column: str) -> Column:
+    """The years of a strip that have a value, as a bit mask."""
+    bits = (f"IF(get({column}, {slot}) IS NULL, 0, {1 << slot})" for slot in range(_SLOTS))
+    return F.expr(" | ".join(bits))
+
+
+def without_years(column: str, mask: str) -> Column:
+    """The strip with nulls in the years of a ``filled_years`` mask."""
+    return _array(f"IF(getbit({mask}, {slot}) = 1, NULL, get({column}, {slot}))" for slot in range(_SLOTS))
+
+
+def _array(elements: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(elements)})")

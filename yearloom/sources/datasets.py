@@ -49,7 +49,7 @@ class Editions:
         edition = f"{_EDITION}{max(self._numbers(), default=0) + 1}"
         folder = self.location / edition
         facts = write(folder) or {}
-        (folder / _MARKER).create_text(json.dumps({"edition": edition, **facts}))
+        (folder / _MARKER).create_text(json.dumps({**facts, "edition": edition}))
         return folder
 
     def _required_marker(self) -> dict:
@@ -112,7 +112,7 @@ class Dataset(Editions):
             survivors = self._scan(rewritten, rows.schema).join(replaced, replaced.columns, "left_anti")
             rows = rows.unionByName(survivors)
         spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        return self._commit(spread, _BUCKET, kept, None, {"buckets": buckets})
+        return self._commit(spread, _BUCKET, kept, None, {**marker, "buckets": buckets})
 
     def superseded(self) -> list[str]:
         """Earlier editions that the dataset no longer uses, for whoever manages retention."""
@@ -135,7 +135,7 @@ class Dataset(Editions):
                 written = [f"{folder.name}/{name}" for name in partitions]
             if check:
                 check(self._scan(written, schema))
-            return {"folders": kept + written, "schema": schema.jsonValue(), **facts}
+            return {**facts, "folders": kept + written, "schema": schema.jsonValue()}
 
         self.publish(write)
         return self.read()

@@ -3,11 +3,16 @@
 import tomllib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearloom.sources.files import Location
 from yearloom.sources.schemas import TEXT, conform, schema_of
 from yearloom.sources.tables import read_table
 
+# The model name of rows that record the past and are no runs, and the subdim that sums all technologies.
+HISTORICAL = "historical"
+ALL_TECHNOLOGIES = "total"
+
 
 def read_demand(spark: SparkSession, data_dir: str, source: str | None, *columns: str) -> DataFrame:
     """Read the text ``columns`` of the demand table. It is never written to.
@@ -25,3 +30,14 @@ def read_demand(spark: SparkSession, data_dir: str, source: str | None, *columns
     else:
         demand = spark.read.parquet(source)
     return conform(demand, schema_of(**dict.fromkeys(columns, TEXT)), "demand table")
+
+
+def demand_by_technology(demand: DataFrame) -> DataFrame:
+    """The runs' demand rows for single technologies, without stocks, scrap and totals."""
+    single = (F.col("dim") == "demand") & (F.col("subdim") != ALL_TECHNOLOGIES)
+    return demand.where(single & (F.col("model") != HISTORICAL))
+
+
+def demand_totals(demand: DataFrame) -> DataFrame:
+    """The runs' rows that sum all technologies."""
+    return demand.where((F.col("subdim") == ALL_TECHNOLOGIES) & (F.col("model") != HISTORICAL))

@@ -23,6 +23,9 @@ REST_OF_WORLD = "R10ROWO"
 RATED_CATEGORIES = ("C1", "C2", "C3", "C4", "C5", "C6", "C7", "C8")
 PRODUCT_CATEGORIES = ("C1", "C2", "C3", "C4")
 
+# The years by which whole pathways are compared. Nearly every model reports them.
+PATHWAY_YEARS = range(2020, 2101, 10)
+
 # Variable names as the models report them. Dictionaries map the short names of the products to them.
 GDP = "GDP|MER"
 POPULATION = "Population"
