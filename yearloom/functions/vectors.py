@@ -27,10 +27,10 @@ def elementwise(aggregate: str, vector: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'{aggregate}({vector}[{i}])' for i in range(size))})")
 
 
-def literal_vectors(vectors: Sequence[Sequence[float]]) -> Column:
-    """An array of constant vectors."""
+def literal_vectors(vectors: Sequence[Sequence[float]]) -> str:
+    """The SQL for an array of constant vectors."""
     arrays = (", ".join(f"{float(value)!r}D" for value in vector) for vector in vectors)
-    return F.expr(f"array({', '.join(f'array({values})' for values in arrays)})")
+    return f"array({', '.join(f'array({values})' for values in arrays)})"
 
 
 def _distance(left: str, right: str, size: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.functions.names import SEPARATOR
-from yearloom.vocabulary import PRODUCT_CATEGORIES, REGIONAL_SCALE, WORLD, WORLD_SCALE
+from yearloom.vocabulary import CO2, CO2_UNIT, PRODUCT_CATEGORIES, REGIONAL_SCALE, WORLD, WORLD_SCALE
 
 # The region list divides the world, so it does not grow with the data. A longer one is a wrong file.
 MOST_REGIONS = 10_000
@@ -25,6 +25,11 @@ def worldwide(observations: DataFrame) -> DataFrame:
     return observations.where((F.col("scale") == WORLD_SCALE) & (F.col("region") == WORLD))
 
 
+def world_co2(observations: DataFrame) -> DataFrame:
+    """World CO2 emissions in the usual unit, by which whole runs are compared."""
+    return of_variables(worldwide(observations), [CO2]).where(F.col("unit") == CO2_UNIT)
+
+
 def in_product_scope(observations: DataFrame) -> DataFrame:
     """Rows that the data products draw on: the ten-region scale, in the four coolest categories."""
     return regional(observations).where(F.col("category").isin(*PRODUCT_CATEGORIES))

@@ -4,13 +4,17 @@ import atexit
 import re
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.sources.files import Location
 
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -26,25 +30,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """Make a new, empty folder that lasts until this process ends."""
-    folder = Location(spark, shared_folder(spark)) / f"yearloom-{uuid.uuid4().hex}"
-    system, path = folder.hadoop()
-    system.mkdirs(path)
-
-    def remove() -> None:
-        with suppress(Py4JError, ConnectionError):
-            system.delete(path, True)
-
-    atexit.register(remove)
-    return folder
+    return _until_exit.enter_context(_own_folder(spark))
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+    """Compute ``rows`` once into a scratch table that lasts until this process ends, and return that table.
 
     This cuts the lineage of iterative jobs in a way that survives the loss of any executor, and it gives
     the optimizer the true size of the rows instead of an estimate that compounds with every join.
     """
+    return _until_exit.enter_context(staged(rows))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for a table that is needed only inside the block."""
     spark = rows.sparkSession
-    path = str(scratch_folder(spark) / "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _own_folder(spark) as folder:
+        rows.write.parquet(str(folder / "rows"))
+        yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))
+
+
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[Location]:
+    """Make a folder under a random name, and remove that same folder after the block."""
+    folder = Location(spark, shared_folder(spark)) / f"yearloom-{uuid.uuid4().hex}"
+    system, path = folder.hadoop()
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        with suppress(Py4JError, ConnectionError):
+            system.delete(path, True)
