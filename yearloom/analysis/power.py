@@ -59,17 +59,16 @@ def capacity_additions(capacity: DataFrame, lifetime: int) -> DataFrame:
     Nothing closes early, so each year's addition depends on those before it. That recurrence is a fold over
     the years of one series.
     """
-    retiring = f"coalesce(get(built.added, size(built.added) - {lifetime}), 0D)"
-    surviving = f"(built.standing - {retiring})"
+    surviving = f"(built.standing - coalesce(get(built.added, {lifetime - 1}), 0D))"
     additions = f"""
         aggregate(
             needed,
             struct(0D AS standing, CAST(array() AS array<double>) AS added),
             (built, need) -> IF(
                 need - {surviving} < {NOISE},
-                struct({surviving} AS standing, concat(built.added, array(0D)) AS added),
-                struct(need AS standing, concat(built.added, array(need - {surviving})) AS added)),
-            built -> built.added)"""
+                struct({surviving} AS standing, array_prepend(built.added, 0D) AS added),
+                struct(need AS standing, array_prepend(built.added, need - {surviving}) AS added)),
+            built -> reverse(built.added))"""
     return (
         collect_series(capacity, REGIONAL_SERIES)
         .withColumn("curve", fit_curve("knots", "linear"))

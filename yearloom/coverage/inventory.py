@@ -1,12 +1,12 @@
 """What the database holds, to plan an analysis by."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.names import topic
 from yearloom.operators.overlap import overlapping_sets
 from yearloom.operators.selection import in_product_scope
-from yearloom.operators.series import reported_years
+from yearloom.operators.series import collect_series
 from yearloom.sources.tables import Workspace, read_table
 from yearloom.vocabulary import PLACE, RUN, SERIES
 
@@ -15,36 +15,53 @@ _SKETCH_BITS = 14
 
 
 def coverage_rollup(observations: DataFrame) -> DataFrame:
-    """Exact counts by scale, topic and category, with subtotals. ``depth`` is the number of columns grouped on."""
-    series = observations.groupBy(*SERIES, "category").agg(
-        F.count("*").alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
-    )
+    """Exact counts by scale, topic and category, with subtotals. ``depth`` is the number of columns grouped on.
+
+    A rollup with distinct counts multiplies its input, so that input is first reduced to one row per run and
+    group. A series has one scale and topic but can have several categories; above them only its first counts.
+    """
     levels = ["scale", "topic", "category"]
-    rolled_up = (
-        series.withColumns({"topic": topic(F.col("variable")), "series": F.struct(*SERIES)})
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("rows").alias("row_count"),
-            F.count_distinct("model").alias("models"),
-            F.count_distinct(*RUN).alias("runs"),
-            F.count_distinct("series").alias("series"),
-            F.min("first_year").alias("first_year"),
-            F.max("last_year").alias("last_year"),
-        )
+    extent = [F.sum("rows").alias("rows"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    is_first = F.row_number().over(Window.partitionBy(SERIES).orderBy("category")) == 1
+    runs = (
+        observations.withColumns({"rows": F.lit(1), "first_year": F.col("year"), "last_year": F.col("year")})
+        .groupBy(*SERIES, "category")
+        .agg(*extent)
+        .withColumns({"topic": topic(F.col("variable")), "is_first": is_first})
+        .groupBy(*levels, *RUN)
+        .agg(*extent, F.count("*").alias("series"), F.count_if("is_first").alias("first_series"))
+    )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    groups = runs.rollup(*levels).agg(
+        depth.alias("depth"),
+        F.count_distinct("model").alias("models"),
+        F.count_distinct(*RUN).alias("runs"),
+        F.when(depth == len(levels), F.sum("series")).otherwise(F.sum("first_series")).alias("series"),
+        *extent,
+    )
+    # Spark's rollup of an empty table lacks the grand total.
+    grand_total = observations.sparkSession.sql("SELECT 0 AS depth")
+    counts = ["rows", "models", "runs", "series"]
+    return (
+        groups.unionByName(grand_total, allowMissingColumns=True)
+        .fillna(0, counts)
+        .groupBy("depth", *levels)
+        .agg(*[F.max(column).alias(column) for column in (*counts, "first_year", "last_year")])
+        .withColumnRenamed("rows", "row_count")
     )
-    return rolled_up.select("depth", *[column for column in rolled_up.columns if column != "depth"])
 
 
 def time_steps(observations: DataFrame) -> DataFrame:
     """Per model and step between consecutive years, the intervals and series. A lone year counts as step 0."""
-    steps = "zip_with(slice(years, 2, size(years)), years, (later, earlier) -> later - earlier)"
     return (
-        reported_years(observations, SERIES)
-        .selectExpr("model", f"array_compact({steps}) AS steps")
+        collect_series(observations, SERIES)
+        .selectExpr("model", "knots.year AS years")
+        .selectExpr("model", "transform(slice(years, 2, size(years)), (year, i) -> year - years[i]) AS steps")
         .withColumn("step", F.explode_outer(F.array_distinct("steps")))
-        .groupBy("model", F.coalesce("step", F.lit(0)).alias("step"))
-        .agg(F.expr("sum(size(steps) - size(array_remove(steps, coalesce(step, 0)))) AS intervals"), F.count("*").alias("series"))
+        .fillna(0, "step")
+        .withColumn("intervals", F.size("steps") - F.size(F.array_remove("steps", F.col("step"))))
+        .groupBy("model", "step")
+        .agg(F.sum("intervals").alias("intervals"), F.count("*").alias("series"))
     )
 
 

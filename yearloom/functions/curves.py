@@ -138,11 +138,10 @@ def _equations(method: str) -> str:
 def _solve_tridiagonal(equations: str, size: str) -> str:
     """The Thomas algorithm as two folds. Each prepends, so the second one walks the equations backwards."""
     pivot = "(e.diagonal - e.below * done[0].ratio)"
-    eliminated = f"""
-        aggregate({equations}, array(struct(0D AS ratio, 0D AS rest)), (done, e) -> concat(
-            array(struct(e.above / {pivot} AS ratio, (e.total - e.below * done[0].rest) / {pivot} AS rest)),
-            done))"""
-    substituted = f"aggregate({eliminated}, array(0D), (x, e) -> concat(array(e.rest - e.ratio * x[0]), x))"
+    reduced = f"struct(e.above / {pivot} AS ratio, (e.total - e.below * done[0].rest) / {pivot} AS rest)"
+    start = "array(struct(0D AS ratio, 0D AS rest))"
+    eliminated = f"aggregate({equations}, {start}, (done, e) -> array_prepend(done, {reduced}))"
+    substituted = f"aggregate({eliminated}, array(0D), (x, e) -> array_prepend(x, e.rest - e.ratio * x[0]))"
     return f"slice({substituted}, 2, {size})"
 
 

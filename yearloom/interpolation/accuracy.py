@@ -43,21 +43,23 @@ def holdout_errors(points: DataFrame, knot_step: int = 10, least_knots: int = 4)
 
     Errors are relative to the largest absolute knot of the series.
     """
-    series = collect_series(points, SERIES, {"points": "value"}).selectExpr(
-        "variable",
-        f"filter(points, p -> p.year % {knot_step} = 0) AS knots",
-        f"filter(points, p -> p.year % {knot_step} != 0) AS tests",
+    is_knot = f"p.year % {knot_step} = 0"
+    # A series without test points loses its knots, so that no curves are fitted for it.
+    series = (
+        collect_series(points, SERIES, {"points": "value"})
+        .selectExpr("variable", "points", f"filter(points, p -> NOT {is_knot}) AS tests")
+        .selectExpr("variable", "tests", f"IF(size(tests) > 0, filter(points, p -> {is_knot}), NULL) AS knots")
     )
     tests = (
         series.select("*", F.expr(_MAGNITUDE), *[fit_curve("knots", method).alias(method) for method in METHODS])
-        .withColumn("knot_years", F.col("knots.year"))
+        .selectExpr("*", "transform(tests, t -> size(filter(knots.year, year -> year < t.year)) - 1) AS piece_nos")
         .selectExpr("*", "posexplode_outer(tests) AS (i, test)")
-        .selectExpr("*", "test.year", "size(filter(knot_years, year -> year < test.year)) AS knots_before")
-        .where(f"knots_before BETWEEN 1 AND IF(size(knots) >= {least_knots} AND magnitude > 0, size(knots) - 1, 0)")
+        .selectExpr("*", "test.year", "get(piece_nos, i) AS piece_no")
+        .where(f"piece_no BETWEEN 0 AND IF(size(knots) >= {least_knots} AND magnitude > 0, size(knots) - 2, -1)")
     )
     errors = {
         method: without_noise(
-            F.abs(piece_value(f"`{method}`[knots_before - 1]", "year") - F.col("test.value")) / F.col("magnitude")
+            F.abs(piece_value(f"`{method}`[piece_no]", "year") - F.col("test.value")) / F.col("magnitude")
         )
         for method in METHODS
     }

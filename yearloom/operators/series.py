@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.operators import strips
+from yearloom.session import spread
 
 
 def largest_values(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,12 +19,17 @@ def largest_values(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return strips.unpack(strips.pack(points, keys), "value")
 
 
-def collect_series(points: DataFrame, keys: Sequence[str], knots: Mapping[str, str] | None = None) -> DataFrame:
+def collect_series(
+    points: DataFrame,
+    keys: Sequence[str],
+    knots: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per series, with its points as a sorted array of (year, value).
 
     ``knots`` maps the name of each such array to the column that it collects; by default ``knots`` holds
     ``value``. Of a repeated year the largest value counts. Null values give no knot, but their years count
-    for ``first_year`` and ``last_year``.
+    for ``first_year`` and ``last_year``. The rows are partitioned by ``keys``, or by those in ``partition_by``.
     """
     knots = knots or {"knots": "value"}
     packed = strips.by_strip(points, keys).agg(
@@ -31,20 +37,14 @@ def collect_series(points: DataFrame, keys: Sequence[str], knots: Mapping[str, s
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    return packed.groupBy(*keys).agg(
-        *[strips.collect_points(name).alias(name) for name in knots],
-        F.min("first_year").alias("first_year"),
-        F.max("last_year").alias("last_year"),
-    )
-
-
-def reported_years(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series, with its distinct ``years`` in rising order."""
-    years = "transform(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1), bit -> 64 * block + bit)"
     return (
-        _year_masks(points, keys)
+        spread(packed, partition_by or keys)
         .groupBy(*keys)
-        .agg(F.expr(f"sort_array(flatten(collect_list({years}))) AS years"))
+        .agg(
+            *[strips.collect_points(name).alias(name) for name in knots],
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+        )
     )
 
 
@@ -57,14 +57,12 @@ def conflicting_keys(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def require_unique_years(points: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``DataError`` if any series has a year twice."""
-    offender = _year_masks(points, keys).where(F.col("rows") > F.bit_count("mask")).select(*keys).first()
-    if offender:
-        raise DataError(f"keys are not unique, for example in the series {offender.asDict()}")
+    """Raise ``DataError`` if any series has a year twice.
 
-
-def _year_masks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series and block of 64 years, the number of ``rows`` and a ``mask`` with a bit for each year."""
-    return points.groupBy(*keys, F.expr("shiftright(year, 6) AS block")).agg(
-        F.expr("count(*) AS rows"), F.expr("bit_or(shiftleft(1L, year & 63)) AS mask")
+    Each year sets a bit in a mask of its series, and a series with more rows than bits has a repeat.
+    """
+    blocks = points.groupBy(*keys, F.shiftright("year", 6)).agg(
+        F.expr("count(*) > bit_count(bit_or(shiftleft(1L, year & 63))) AS repeats")
     )
+    if offender := blocks.where("repeats").select(*keys).first():
+        raise DataError(f"keys are not unique, for example in the series {offender.asDict()}")

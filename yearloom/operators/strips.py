@@ -28,9 +28,13 @@ def per_year(aggregate: str, column: str) -> Column:
     return _array(f"{aggregate}(IF(slot = {slot}, {column}, NULL))" for slot in range(_SLOTS))
 
 
-def across_strips(aggregate: str, column: str, where: str = "true") -> Column:
-    """Aggregate the strips that meet ``where`` year by year. They must be grouped by ``origin`` too."""
-    return _array(f"{aggregate}(IF({where}, get({column}, {slot}), NULL))" for slot in range(_SLOTS))
+def across_strips(aggregate: str, column: str, where: str = "true", over: Sequence[str] = ()) -> Column:
+    """Aggregate the strips that meet ``where`` year by year, within a group or ``over`` a window partition.
+
+    ``origin`` must be among the keys of either.
+    """
+    window = f" OVER (PARTITION BY {', '.join(over)})" if over else ""
+    return _array(f"{aggregate}(IF({where}, get({column}, {slot}), NULL)){window}" for slot in range(_SLOTS))
 
 
 def pack(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,8 +59,9 @@ def unpack(strips: DataFrame, *columns: str) -> DataFrame:
 
 def collect_points(column: str) -> Column:
     """Aggregate the strips of one series into its non-null points, as (year, value) by rising year."""
-    points = f"transform({column}, (v, slot) -> struct(origin + {_STEP} * slot AS year, v AS value))"
-    return F.expr(f"sort_array(flatten(collect_list(filter({points}, p -> p.value IS NOT NULL))))")
+    years = f"sequence(origin, origin + {_STEP * (_SLOTS - 1)}, {_STEP})"
+    points = f"filter(arrays_zip({years}, {column}), p -> p.{column} IS NOT NULL)"
+    return F.expr(f"sort_array(flatten(collect_list({points})))").cast("array<struct<year: int, value: double>>")
 
 
 def filled_years(column: str) -> Column:

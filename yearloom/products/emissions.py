@@ -43,7 +43,7 @@ def yearly_scopes(inputs: DataFrame) -> DataFrame:
     The rows come partitioned by place, so that scopes can be set side by side without shuffling years.
     """
     scope_of = F.create_map(*map(F.lit, chain(*((variable, scope) for scope, variable in SCOPES.items()))))
-    series = collect_series(inputs, REGIONAL_SERIES).repartition(*PLACE)
+    series = collect_series(inputs, REGIONAL_SERIES, partition_by=PLACE)
     curves = series.select(
         *PLACE, scope_of[F.col("variable")].alias("scope"), fit_curve("knots", flat_zeros=True).alias("curve")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.curves import fit_curve, overlay
 from yearloom.operators.interpolate import evaluate_yearly
+from yearloom.operators.reshape import with_all
 from yearloom.operators.selection import in_product_scope, of_variables
 from yearloom.operators.series import collect_series
 from yearloom.products.product import Build, Product
@@ -24,7 +25,8 @@ def yearly_supply(inputs: DataFrame, corrections: DataFrame) -> DataFrame:
     A correction covers the years that both series have, and it uses the source as reported, so corrections
     neither chain nor add rows. It is applied to the curves, which spares a join of the yearly rows.
     """
-    series = collect_series(inputs, REGIONAL_SERIES).select(*REGIONAL_SERIES, "knots")
+    # With the null filters of the join on both of its sides, the two sides share one shuffle.
+    series = collect_series(with_all(inputs, *REGIONAL_SERIES), REGIONAL_SERIES).select(*REGIONAL_SERIES, "knots")
     sources = corrections.select("model", F.col("source_scenario").alias("scenario"), "target_scenario")
     replacements = series.join(sources, RUN).selectExpr(
         "model", "target_scenario AS scenario", "region", "variable", "knots AS source_knots"

@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.operators import strips
 from yearloom.operators.series import require_unique_years
+from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import KEY, SERIES
 
 
 def repeated_keys(observations: DataFrame) -> DataFrame:
-    """Each key with two or more rows, and whether their values are in ``conflict``."""
-    return (
-        observations.groupBy(*KEY, "value")
-        .count()
-        .groupBy(KEY)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .where(F.col("row_count") > 1)
-        .withColumn("conflict", F.col("distinct_values") > 1)
+    """Each key with two or more rows, and whether their values are in ``conflict``.
+
+    Count and extremes tell the number of distinct values, unless three or more rows disagree. Only those few
+    keys are looked up a second time.
+    """
+    figures = {"min_value": "min", "max_value": "max", "row_count": "count"}
+    packed = strips.by_strip(observations, SERIES).agg(
+        *[strips.per_year(aggregate, "value").alias(name) for name, aggregate in figures.items()]
+    )
+    repeated = stage(strips.unpack(packed, *figures).where(F.col("row_count") > 1))
+    conflict = F.col("min_value") != F.col("max_value")
+    unclear = repeated.where(conflict & (F.col("row_count") > 2))
+    recounted = observations.join(unclear, KEY, "left_semi").groupBy(KEY).agg(F.count_distinct("value").alias("found"))
+    distinct_values = F.coalesce("found", conflict.cast("long") + 1)
+    return repeated.join(recounted, KEY, "left").select(
+        *KEY, "row_count", distinct_values.alias("distinct_values"), "min_value", "max_value", conflict.alias("conflict")
     )
 
 

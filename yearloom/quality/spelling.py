@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.names import folded
+from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import RUN
 
@@ -29,7 +30,7 @@ def mixed_units(observations: DataFrame) -> DataFrame:
 
 def misspelt_variables(observations: DataFrame) -> DataFrame:
     """Per model, the names that differ from a more frequent one only by case or outer spaces."""
-    spellings = (
+    spellings = stage(
         observations.groupBy("variable", *RUN)
         .count()
         .groupBy("model", "variable")

@@ -1,6 +1,6 @@
 """Starting a session, and sharing it between the steps of a job."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -29,6 +29,30 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``settings`` that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` over all of the session's shuffle partitions.
+
+    This is for rows that are about to be expanded. Adaptive execution sizes tasks by the bytes that they read,
+    and would merge partitions whose every row is going to give a hundred.
+    """
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Blocks of a lost executor are recomputed from lineage."""

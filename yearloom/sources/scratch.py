@@ -39,13 +39,12 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs in a way that survives the loss of any executor, and it gives
     the optimizer the true size of the rows instead of an estimate that compounds with every join.
     """
-    return _until_exit.enter_context(staged(rows))
+    return _until_exit.enter_context(staged(rows.sparkSession, rows))
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``stage``, for a table that is needed only inside the block."""
-    spark = rows.sparkSession
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for a table that ``spark`` needs only inside the block."""
     with _own_folder(spark) as folder:
         rows.write.parquet(str(folder / "rows"))
         yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from yearloom.session import default_settings
 from yearloom.sources.datasets import Editions
 from yearloom.sources.files import Location
 from yearloom.sources.schemas import TABLES
@@ -15,8 +16,13 @@ from yearloom.sources.tables import Workspace
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark state only grows, so it is kept on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob:
@@ -63,23 +69,17 @@ class StreamJob:
         dataset = self.work.dataset(self.name)
 
         def store(batch: DataFrame, _batch_id: int) -> None:
-            with staged(batch) as changed:
+            # The stream's own session has adaptive execution turned off, so the job's session takes over.
+            with staged(self.work.spark, batch) as changed:
                 dataset.upsert(expand(changed), replaced=changed.select(*keys), bucket_by=bucket_by)
 
         self._run(updates.writeStream.outputMode("update").foreachBatch(store))
         return dataset.read() if dataset.exists() else expand(self.work.spark.createDataFrame([], updates.schema))
 
     def _run(self, writer: DataStreamWriter, **options: str | None) -> None:
-        """State grows without a watermark, so it is kept in RocksDB unless the session has chosen a store."""
-        settings = self.work.spark.conf
-        chosen = settings.get(_STATE_STORE, None)
-        settings.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
-            checkpoint = str(self.work.output / "checkpoints" / self.name)
+        checkpoint = str(self.work.output / "checkpoints" / self.name)
+        with default_settings(self.work.spark, _STATE_SETTINGS):
             query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint, **options)
-        finally:
-            if not chosen:
-                settings.unset(_STATE_STORE)
         try:
             query.awaitTermination()
         finally:
