@@ -63,8 +63,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (*run, category if chance.random() < 0.7 else chance.choice(CATEGORIES))
             for run, category in [*categories.items(), (("m", "s"), "C2")][2:]
         ],
-        "run_families": _with_copies(chance, [(*run, chance.choice(["SSP1", "SSP2", "SSP2", None])) for run in RUNS[1:]])
-        + [("unseen", "base", "SSP2"), ("unseen", "", "SSP1"), ("unseen", "alone", "SSP5")],
+        "run_families": _run_families(chance),
         "run_lists": _run_lists(chance),
         "run_corrections": [
             (model, target, chance.choice([*SCENARIOS, "absent"]))
@@ -194,6 +193,11 @@ def _upload_lines(chance: random.Random) -> list[tuple]:
     return _with_copies(chance, [*rows, (99, 2, "r10", headers[0]), (99, 3, "r10", lines[0])])
 
 
+def _run_families(chance: random.Random) -> list[tuple]:
+    rows = _with_copies(chance, [(*run, chance.choice(["SSP1", "SSP2", "SSP2", None])) for run in RUNS[1:]])
+    return [*rows, ("unseen", "base", "SSP2"), ("unseen", "", "SSP1"), ("unseen", "alone", "SSP5")]
+
+
 def _run_lists(chance: random.Random) -> list[tuple]:
     rows = [(name, *run) for name in ("exclude", "fill", "wind", "Wind") for run in chance.sample(RUNS, 3)]
     rows += [(name, *entry) for name in ("exclude", "fill", "wind") for entry in [(None, "base"), (MODELS[1], None)]]

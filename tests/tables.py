@@ -16,7 +16,14 @@ from yearloom.vocabulary import ELECTRICITY
 REGIONS = ["R10EAST", "R10NORTH", "R10WEST+"]
 START = datetime(2024, 1, 1)
 
-_SERIES = {"scale": "r10", "model": "m", "scenario": "s", "region": REGIONS[0], "variable": ELECTRICITY, "unit": "EJ/yr"}
+_SERIES = {
+    "scale": "r10",
+    "model": "m",
+    "scenario": "s",
+    "region": REGIONS[0],
+    "variable": ELECTRICITY,
+    "unit": "EJ/yr",
+}
 _DEFAULTS = {
     "region_list": [{"region": region} for region in REGIONS],
     "region_ratios": [{"region": region, "year": 2100, "ratio": 0.9} for region in REGIONS],

@@ -24,7 +24,9 @@ from yearloom.vocabulary import ELECTRICITY, SCOPES
 
 @pytest.fixture
 def data_dir(tmp_path):
-    observations = [row for name in ("source", "target", "idle", "leaver") for row in series({2020: 1, 2030: 2}, scenario=name)]
+    observations = [
+        row for name in ("source", "target", "idle", "leaver") for row in series({2020: 1, 2030: 2}, scenario=name)
+    ]
     observations += series({2020: 0.5}, scenario="idle", unit="PJ/yr") + series({2020: 9}, variable=SCOPES["ele"])
     return write_tables(
         tmp_path,
@@ -54,7 +56,7 @@ def test_a_stopped_build_resumes_and_only_changed_inputs_cause_work(spark, data_
         raise InterruptedError
 
     def stopped_recipe(running):
-        running.require(stop)
+        running.start(stop)
         return EMISSIONS_PRODUCT.recipe(running)
 
     with pytest.raises(InterruptedError):
@@ -69,7 +71,9 @@ def test_a_stopped_build_resumes_and_only_changed_inputs_cause_work(spark, data_
     assert build(EMISSIONS_PRODUCT) == {SUPPLY_PRODUCT.name, EMISSIONS_PRODUCT.name}
     assert build(SUPPLY_PRODUCT, force=True) == {SUPPLY_PRODUCT.name}
     for product in (SUPPLY_PRODUCT, EMISSIONS_PRODUCT):
-        assert_matches_definition(product.read(Workspace(spark, data_dir, output_dir)).toArrow(), product.name, data_dir)
+        assert_matches_definition(
+            product.read(Workspace(spark, data_dir, output_dir)).toArrow(), product.name, data_dir
+        )
 
 
 def test_a_second_build_leaves_the_same_products_and_manifest(spark, awkward_dir, built_dir):
@@ -89,11 +93,12 @@ def test_nothing_is_written_if_any_input_has_a_wrong_schema(spark, data_dir, out
 
 
 def test_conflicts_and_mixed_units_are_reported(spark, data_dir, output_dir, caplog):
-    assert [row.product for row in build_all_products(spark, data_dir, output_dir, [SUPPLY_PRODUCT.name]).collect()] == [
-        SUPPLY_PRODUCT.name
-    ]
+    manifest = build_all_products(spark, data_dir, output_dir, [SUPPLY_PRODUCT.name])
+    assert [row.product for row in manifest.collect()] == [SUPPLY_PRODUCT.name]
     reports = Workspace(spark, data_dir, f"{output_dir}/reports/{SUPPLY_PRODUCT.name}")
-    assert reports.dataset("conflicting_keys").read().collect() == [("m", "idle", REGIONS[0], ELECTRICITY, 2020, 0.5, 1)]
+    assert reports.dataset("conflicting_keys").read().collect() == [
+        ("m", "idle", REGIONS[0], ELECTRICITY, 2020, 0.5, 1)
+    ]
     assert dict(reports.dataset("mixed_units").read().collect()) == {"EJ/yr": 8, "PJ/yr": 1}
     assert "conflicting_keys" in caplog.text and "mixed_units" in caplog.text
 
@@ -109,11 +114,12 @@ def test_shares_are_not_published_from_supply_with_repeated_keys(spark, data_dir
 
 def test_a_refresh_recomputes_only_affected_runs_and_can_be_repeated(spark, data_dir, output_dir):
     work = Workspace(spark, data_dir, output_dir)
-    stale = stale_runs(*map(work.table, ["observations", "submissions", "run_corrections"]))
+    stale = stale_runs(*work.tables("observations", "submissions", "run_corrections"))
     assert {row.scenario for row in stale.collect()} == {"source", "target", "new", "leaver"}
     for _ in range(2):
         refreshed = refresh_supply_incremental(spark, data_dir, output_dir)
-        assert dict(refreshed.groupBy("scenario").max("value").collect()) == {"source": 7, "target": 7, "idle": 2, "new": 1}
+        peaks = dict(refreshed.groupBy("scenario").max("value").collect())
+        assert peaks == {"source": 7, "target": 7, "idle": 2, "new": 1}
         assert_matches_definition(refreshed.toArrow(), "refresh_supply_incremental", data_dir)
 
 

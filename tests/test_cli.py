@@ -17,7 +17,9 @@ def test_help_lists_every_job(capsys):
 
 def test_a_report_is_published_under_its_name(spark, awkward_dir, output_dir):
     main(["ccs_sign_check", "--input", awkward_dir, "--output", output_dir, "--show", "0"])
-    assert_matches_definition(Dataset(spark, f"{output_dir}/ccs_sign_check").read().toArrow(), "ccs_sign_check", awkward_dir)
+    assert_matches_definition(
+        Dataset(spark, f"{output_dir}/ccs_sign_check").read().toArrow(), "ccs_sign_check", awkward_dir
+    )
 
 
 def test_from_wide_files_to_a_product_and_a_question_in_sql(spark, tmp_path, capsys):

@@ -38,7 +38,8 @@ def test_coverage_estimates_are_close_within_and_across_scales(spark, data_dir):
         .groupby(["variable", "scale"])
         .agg(row_count=("run", "size"), runs=("run", "nunique"), series=("series", "nunique"))
     )
-    estimates = approx_coverage_counts(spark, data_dir).toPandas().fillna("all").set_index(["variable", "scale"]).sort_index()
+    estimates = approx_coverage_counts(spark, data_dir).toPandas().fillna("all")
+    estimates = estimates.set_index(["variable", "scale"]).sort_index()
     assert estimates["row_count"].equals(exact["row_count"])
     np.testing.assert_allclose(estimates, exact, rtol=0.03)
 
@@ -65,7 +66,9 @@ def test_balanced_supply_meets_the_world_and_keeps_regional_proportions(spark, d
     result = balance_supply_to_world(spark, data_dir).toPandas().groupby(case)
     assert cases and set(result.groups) == set(cases)
     for key, rows in result:
-        given, balanced = (rows.pivot(index="region", columns="technology", values=name).to_numpy() for name in ("value", "balanced"))
+        given, balanced = (
+            rows.pivot(index="region", columns="technology", values=name).to_numpy() for name in ("value", "balanced")
+        )
         inputs, totals = cases[key][technologies].to_numpy(), cases[key]["ele"].to_numpy()
         np.testing.assert_allclose(given, inputs[:-1], rtol=1e-12)
         np.testing.assert_allclose(balanced.sum(axis=0), inputs[-1], rtol=1e-10)

@@ -74,16 +74,20 @@ def test_an_export_loads_back_exactly_and_replaces_the_one_before(spark, awkward
     assert header == ",".join([HEADER, *map(str, years)])
 
     loaded = load_scales(files, frame(spark, "run_categories", []), Dataset(spark, tmp_path / "loaded"))
-    expected = read_table(spark, awkward_dir, "observations").groupBy(*KEY, "unit").max("value").toDF(*KEY, "unit", "value")
+    stored = read_table(spark, awkward_dir, "observations")
+    expected = stored.groupBy(*KEY, "unit").max("value").toDF(*KEY, "unit", "value")
     assert_same_rows(loaded.select(expected.columns).toArrow(), expected.toArrow(), {"value": (0, 0)})
 
 
 def test_uploads_are_loaded_once_however_they_are_cut_and_repeated(spark, awkward_dir, tmp_path, output_dir):
     lines = read_table(spark, awkward_dir, "upload_lines").where("upload_id = 0 AND line_no < 20").collect()
     categories = read_table(spark, awkward_dir, "run_categories").collect()
-    assert load_csv_uploads(spark, write_tables(tmp_path, upload_lines=lines, run_categories=categories), output_dir).count()
+    first_part = write_tables(tmp_path, upload_lines=lines, run_categories=categories)
+    assert load_csv_uploads(spark, first_part, output_dir).count()
     for _ in range(2):
-        assert_matches_definition(load_csv_uploads(spark, awkward_dir, output_dir).toArrow(), "load_csv_uploads", awkward_dir)
+        assert_matches_definition(
+            load_csv_uploads(spark, awkward_dir, output_dir).toArrow(), "load_csv_uploads", awkward_dir
+        )
     quarantine = Dataset(spark, f"{output_dir}/upload_quarantine").read()
     assert_matches_definition(quarantine.toArrow(), "csv_upload_rejects", awkward_dir)
 
@@ -106,7 +110,9 @@ def test_new_categories_change_nothing_else_and_a_second_pass_finds_none(spark,
 
 
 def test_a_run_that_is_rated_twice_stops_the_rewrite(spark, tmp_path, output_dir):
-    data_dir = write_tables(tmp_path, observations=series({2020: 1}), run_categories=[("m", "s", "C1"), ("m", "s", "C2")])
+    data_dir = write_tables(
+        tmp_path, observations=series({2020: 1}), run_categories=[("m", "s", "C1"), ("m", "s", "C2")]
+    )
     with pytest.raises(DataError, match="1 rows into 2"):
         recategorize_observations(spark, data_dir, output_dir)
     assert not Dataset(spark, f"{output_dir}/observations").exists()

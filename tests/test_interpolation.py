@@ -1,12 +1,14 @@
 """The spline operator against a dense solution of the same conditions, and its rules at the edges."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.tables import by_year
-from yearloom.functions.curves import fit_curve
+from yearloom.functions.curves import METHODS, fit_curve
 from yearloom.operators.interpolate import interpolate_yearly
 
 POINTS = "name int, year int, value double"
@@ -51,7 +53,9 @@ def test_splines_equal_the_dense_solution(spark, method):
         dict(zip(chance.choice(range(1990, 2101), size, replace=False).tolist(), chance.normal(0, 50, size).tolist()))
         for size in [1, 2, 3, 4, 5, 6, 12, 25] * 6 + [111]
     ]
-    rows = [(name, *point) for name, points in enumerate(all_points) for point in [*points.items(), (max(points) + 4, None)]]
+    rows = [
+        (name, *point) for name, points in enumerate(all_points) for point in [*points.items(), (max(points) + 4, None)]
+    ]
     yearly = interpolate_yearly(spark.createDataFrame(rows, POINTS), ["name"], method=method).toPandas()
     for name, points in enumerate(all_points):
         values = yearly[yearly["name"] == name].set_index("year")["value"].sort_index()
@@ -75,15 +79,27 @@ def test_not_a_knot_reproduces_any_cubic_on_any_years(spark, years, coefficients
     assert actual == pytest.approx(expected, abs=1e-5)
 
 
-@pytest.mark.parametrize("method", ["natural", "not_a_knot", "linear"])
+@pytest.mark.parametrize("method", METHODS)
 def test_points_on_a_line_give_that_line(spark, method):
     assert interpolate(spark, {2000: 0, 2010: 10, 2015: 15, 2030: 30}, method=method) == {
         year: year - 2000 for year in range(2000, 2031)
     }
 
 
+def test_the_monotone_curve_stays_between_its_neighbours_where_the_spline_does_not(spark):
+    points = {2000: 0, 2010: 0, 2015: 0.1, 2020: 50, 2040: 51, 2045: 3}
+
+    def overshoots(method):
+        values = interpolate(spark, points, method=method)
+        pieces = [[values[year] for year in range(first, last + 1)] for first, last in pairwise(points)]
+        return any(piece not in (sorted(piece), sorted(piece, reverse=True)) for piece in pieces)
+
+    assert overshoots("natural") and not overshoots("monotone")
+
+
 def test_the_largest_value_of_a_repeated_year_counts(spark):
-    assert interpolate(spark, [(2000, 1), (2000, 3), (2000, None), (2002, -5), (2002, -1)]) == {2000: 3, 2001: 1, 2002: -1}
+    points = [(2000, 1), (2000, 3), (2000, None), (2002, -5), (2002, -1)]
+    assert interpolate(spark, points) == {2000: 3, 2001: 1, 2002: -1}
 
 
 def test_flat_zeros_apply_only_between_two_zero_points(spark):
@@ -108,7 +124,9 @@ def test_null_years_are_padded_before_and_extrapolated_after(spark):
     assert interpolate(spark, points, "kind") == dict(enumerate(kinds, start=2000))
 
 
-@pytest.mark.parametrize(("axis", "expected"), [((1990, 1991), [0, 0]), ((2001, 2002), [1, 2]), ((2010, 2011), [10, 11])])
+@pytest.mark.parametrize(
+    ("axis", "expected"), [((1990, 1991), [0, 0]), ((2001, 2002), [1, 2]), ((2010, 2011), [10, 11])]
+)
 def test_an_axis_may_lie_anywhere(spark, axis, expected):
     assert interpolate(spark, {2000: 0, 2002: 2, 2004: 4}, axis=axis) == dict(zip(axis, expected))
 
@@ -124,7 +142,9 @@ def test_years_between_the_knot_steps_only_stretch_the_axis(spark):
 
 
 def test_several_values_share_their_knots(spark):
-    rows = spark.createDataFrame([(1, 2000, 0.0, 4.0), (1, 2001, 9.0, None), (1, 2002, 2.0, 0.0)], f"{POINTS}, other double")
+    rows = spark.createDataFrame(
+        [(1, 2000, 0.0, 4.0), (1, 2001, 9.0, None), (1, 2002, 2.0, 0.0)], f"{POINTS}, other double"
+    )
     yearly = interpolate_yearly(rows, ["name"], ["value", "other"])
     assert sorted(yearly.select("year", "value", "other").collect()) == [(2000, 0, 4), (2001, 1, 2), (2002, 2, 0)]
 

@@ -29,7 +29,9 @@ def chance():
 
 
 def test_division_by_zero_gives_infinity_or_nan_and_such_rows_are_kept(spark):
-    pairs = spark.createDataFrame([(6.0, 3.0), (2.0, 0.0), (-2.0, 0.0), (0.0, 0.0), (None, 0.0), (1.0, None)], ["a", "b"])
+    pairs = spark.createDataFrame(
+        [(6.0, 3.0), (2.0, 0.0), (-2.0, 0.0), (0.0, 0.0), (None, 0.0), (1.0, None)], ["a", "b"]
+    )
     quotients = with_all(pairs.select(ieee_divide(F.col("a"), F.col("b")).alias("q")), "q")
     assert [str(row.q) for row in quotients.collect()] == ["2.0", "inf", "-inf", "nan"]
 
@@ -39,7 +41,8 @@ def test_strips_carry_any_year_there_and_back(spark, chance):
     points["value"] = chance.integers(0, 3, len(points)).astype(float)
     rows = spark.createDataFrame(points, "name int, year int, value double")
     by_key = points.groupby(["name", "year"])["value"]
-    assert {(name, year): value for name, year, value in largest_values(rows, ["name"]).collect()} == by_key.max().to_dict()
+    largest = {(name, year): value for name, year, value in largest_values(rows, ["name"]).collect()}
+    assert largest == by_key.max().to_dict()
     conflicts = {(row.name, row.year) for row in conflicting_keys(rows, ["name"]).collect()}
     assert conflicts == {key for key, values in by_key.nunique().items() if values > 1}
 
@@ -68,7 +71,9 @@ def test_percentiles_are_exact(spark, chance, sortable_rows):
 
 
 def test_draws_are_exact_repeatable_and_even(spark):
-    runs = spark.range(9000).selectExpr("'m' AS model", "string(id) AS scenario", "nullif(least(id % 7, 2), 0) AS class")
+    runs = spark.range(9000).selectExpr(
+        "'m' AS model", "string(id) AS scenario", "nullif(least(id % 7, 2), 0) AS class"
+    )
 
     def draw(rows, seed):
         drawn = draw_runs(rows, F.col("class"), lambda size: F.ceil(size / 10), seed).where("drawn")
@@ -119,7 +124,9 @@ def test_nearest_neighbours_are_exact_with_copies_ties_and_outliers(spark, chanc
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"])
     expected = []
     for item, vector in enumerate(vectors):
-        others = sorted((far, other) for other, far in enumerate(np.linalg.norm(vectors - vector, axis=1)) if other != item)
+        others = sorted(
+            (far, other) for other, far in enumerate(np.linalg.norm(vectors - vector, axis=1)) if other != item
+        )
         expected += [(item, position, other, far) for position, (far, other) in enumerate(others[:5], start=1)]
     assert sorted(nearest_neighbours(rows, 3, 5, cell_sites).collect()) == expected
 
@@ -140,11 +147,15 @@ def test_balancing_meets_its_sums_even_for_matrices_that_nearly_fall_apart(spark
     cells = 10 ** (spread[:, None, None] * chance.uniform(-1, 1, (600, 4, 3)))
     cells[0] = np.eye(4, 3) + 1e-9
     weights, sums = cells.sum(axis=2), 10 ** (spread[:, None] * chance.uniform(-1, 1, (600, 3)))
-    cases = spark.createDataFrame(zip(cells.reshape(600, -1).tolist(), weights.tolist(), sums.tolist()), ["c", "w", "s"])
+    cases = spark.createDataFrame(
+        zip(cells.reshape(600, -1).tolist(), weights.tolist(), sums.tolist()), ["c", "w", "s"]
+    )
     fitted = np.array(cases.select(balanced(F.col("c"), F.col("w"), F.col("s"))).collect()).reshape(cells.shape)
 
     np.testing.assert_allclose(fitted.sum(axis=1), sums, rtol=1e-10)
-    np.testing.assert_allclose(fitted.sum(axis=2), weights * (sums.sum(axis=1) / weights.sum(axis=1))[:, None], rtol=1e-10)
+    np.testing.assert_allclose(
+        fitted.sum(axis=2), weights * (sums.sum(axis=1) / weights.sum(axis=1))[:, None], rtol=1e-10
+    )
     factors = fitted / cells
     np.testing.assert_allclose(factors * factors[:, :1, :1], factors[:, :, :1] * factors[:, :1, :], rtol=1e-10)
 

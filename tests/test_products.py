@@ -62,7 +62,9 @@ def test_intensity_is_held_from_the_earliest_peak_on(spark):
 
 
 def test_zero_activity_gives_an_infinite_peak_but_nan_gives_none(spark):
-    assert emissions(spark, "ele", [1, 2, 1], [1, 0, 1])["ele_bau"] == pytest.approx([1, math.nan, math.inf], nan_ok=True)
+    assert emissions(spark, "ele", [1, 2, 1], [1, 0, 1])["ele_bau"] == pytest.approx(
+        [1, math.nan, math.inf], nan_ok=True
+    )
     assert emissions(spark, "ele", [1, 0, 2], [1, 0, 1])["ele_bau"] == pytest.approx([1, math.nan, 2.1], nan_ok=True)
 
 
@@ -81,14 +83,18 @@ def test_missing_technologies_are_completed_before_growth_is_shared(spark):
     technologies = ["pv", "csp", "onshore", "offshore"]
     shares = growth_shares(supply).toPandas().sort_values("year")
     assert shares[technologies].values.tolist() == [[10, 0, 5, 0], [16, 4, 7, 8], [1, 0, 3, 0]]
-    assert shares[[f"{name}_share" for name in technologies]].values.tolist() == [[0] * 4, [0.3, 0.2, 0.1, 0.4], [0] * 4]
+    assert shares[[f"{name}_share" for name in technologies]].values.tolist() == [
+        [0] * 4, [0.3, 0.2, 0.1, 0.4], [0] * 4
+    ]
     assert by_year(growth_shares(supply, base_year=2001), "pv_base") == {2001: 16, 2002: 16}
     assert growth_shares(supply, base_year=1999).isEmpty()
 
 
 @pytest.mark.parametrize(("pairwise", "onshore"), [(False, {"s1", "s2"}), (True, {"s1"})])
 def test_wind_is_relabelled_by_model_and_scenario_apart_unless_asked(spark, pairwise, onshore):
-    rows = observations(spark, *[series({2020: 1}, scenario=name, variable=CAPACITY["wind"]) for name in ("s1", "s2", "s3")])
+    rows = observations(
+        spark, *[series({2020: 1}, scenario=name, variable=CAPACITY["wind"]) for name in ("s1", "s2", "s3")]
+    )
     capacity = capacity_rows(rows, frame(spark, "run_lists", [("wind", "m", "s1"), ("wind", None, "s2")]), pairwise)
     assert {row.scenario for row in capacity.collect() if row.variable == CAPACITY["onshore"]} == onshore
 

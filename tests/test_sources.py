@@ -98,7 +98,8 @@ def test_a_failed_or_refused_write_leaves_the_previous_edition(spark, dataset):
 
 def test_partitions_are_replaced_emptied_and_appended_to(spark, dataset):
     dataset.write(pairs(spark, ("a", 1), ("b", 2), ("c", 3)), "name")
-    assert sorted(dataset.replace_partitions(pairs(spark, ("a", 9)), "name", ["a", "b"]).collect()) == [("a", 9), ("c", 3)]
+    replaced = dataset.replace_partitions(pairs(spark, ("a", 9)), "name", ["a", "b"])
+    assert sorted(replaced.collect()) == [("a", 9), ("c", 3)]
     assert sorted(dataset.append(pairs(spark, ("c", 4)), "name").collect()) == [("a", 9), ("c", 3), ("c", 4)]
     assert dataset.superseded() == []
 

@@ -18,7 +18,9 @@ def committed_batches(output_dir: str) -> int:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_restarted_stream_takes_late_rows_and_ignores_redelivered_ones(spark, awkward_dir, tmp_path, output_dir, name):
+def test_a_restarted_stream_takes_late_rows_and_ignores_redelivered_ones(
+    spark, awkward_dir, tmp_path, output_dir, name
+):
     newest_first = pq.read_table(f"{awkward_dir}/submissions.parquet").sort_by([("submitted_at", "descending")])
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -4,27 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.operators.runs import rated_runs
+from yearloom.operators.series import join_by_year
 from yearloom.plans.build import build_products
 from yearloom.products.income import INCOME_PRODUCT
 from yearloom.products.transport import TRANSPORT_PRODUCT
 from yearloom.sources.demand import demand_by_technology
-from yearloom.sources.tables import Workspace, read_table
-from yearloom.vocabulary import PLACE_YEAR, RUN
+from yearloom.sources.tables import Workspace, read_tables
+from yearloom.vocabulary import PLACE, PLACE_YEAR, RUN
 
 MJ_PER_EJ = 1e12
 MJ_PER_KWH = 3.6
 
 
-def positive_fleets(vehicle_stock: DataFrame) -> DataFrame:
-    """One row per run, region and year that has any ``vehicle``."""
-    return vehicle_stock.where(F.col("vehicle") > 0).groupBy(PLACE_YEAR).agg(F.max("vehicle").alias("vehicle"))
+def with_vehicles(rows: DataFrame, vehicle_stock: DataFrame) -> DataFrame:
+    """The rows whose run, region and year has any vehicles, with their number as ``vehicle``."""
+    return join_by_year(rows, vehicle_stock, PLACE, "vehicle").where(F.col("vehicle") > 0)
 
 
 def vehicle_indicators(transport: DataFrame, income: DataFrame, vehicle_stock: DataFrame) -> DataFrame:
     """Electricity per vehicle, and where there is a population, income and vehicles per thousand people."""
     vehicle = F.col("vehicle")
     return (
-        transport.join(positive_fleets(vehicle_stock), PLACE_YEAR)
+        with_vehicles(transport, vehicle_stock)
         .join(income.where(F.col("population") != 0), PLACE_YEAR, "left")
         .select(
             "category",
@@ -70,4 +71,4 @@ def electricity_per_vehicle(spark: SparkSession, data_dir: str, output_dir: str
 
 def element_demand_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare metal demand across warming categories, and name the most demanding run."""
-    return demand_by_category(read_table(spark, data_dir, "element_demand"), read_table(spark, data_dir, "run_categories"))
+    return demand_by_category(*read_tables(spark, data_dir, "element_demand", "run_categories"))

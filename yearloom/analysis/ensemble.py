@@ -10,7 +10,7 @@ from yearloom.operators.reshape import year_vectors
 from yearloom.operators.runs import rated_runs
 from yearloom.operators.selection import of_variables, worldwide
 from yearloom.sources.scratch import stage
-from yearloom.sources.tables import read_table
+from yearloom.sources.tables import read_table, read_tables
 from yearloom.vocabulary import GDP, PATHWAY_YEARS, POPULATION, RUN, SERIES
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -79,7 +79,7 @@ def assumption_groups(observations: DataFrame) -> DataFrame:
 
 def category_pathway_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the spread of the pathways in each warming category by region, variable and year."""
-    return category_percentiles(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "run_categories"))
+    return category_percentiles(*read_tables(spark, data_dir, "observations", "run_categories"))
 
 
 def approx_ensemble_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def approx_ensemble_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_balanced_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the world pathways of each category with every model weighing the same, however many runs it has."""
-    return balanced_means(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "run_categories"))
+    return balanced_means(*read_tables(spark, data_dir, "observations", "run_categories"))
 
 
 def shared_driver_groups(spark: SparkSession, data_dir: str) -> DataFrame:

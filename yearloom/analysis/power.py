@@ -10,7 +10,7 @@ from yearloom.operators.selection import in_product_scope
 from yearloom.operators.series import collect_series
 from yearloom.products.capacity import capacity_rows
 from yearloom.products.supply import SUPPLY_PRODUCT
-from yearloom.sources.tables import Workspace, read_table
+from yearloom.sources.tables import Workspace, read_table, read_tables
 from yearloom.vocabulary import CAPACITY, CAPACITY_PREFIX, PLACE, PLACE_YEAR, REGIONAL_SERIES, SUPPLY
 
 # What one gigawatt delivers in a year of 8760 hours.
@@ -97,5 +97,5 @@ def implied_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_capacity_additions(spark: SparkSession, data_dir: str, lifetime: int = 25) -> DataFrame:
     """Derive the solar and wind capacity to be built each year, replacements included, as metal demand needs it."""
-    capacity = capacity_rows(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "run_lists"))
+    capacity = capacity_rows(*read_tables(spark, data_dir, "observations", "run_lists"))
     return capacity_additions(capacity, lifetime)

@@ -14,7 +14,12 @@ from yearloom.analysis.ensemble import (
 )
 from yearloom.analysis.pathways import emission_drivers, net_zero_and_budget
 from yearloom.analysis.power import gross_capacity_additions, implied_capacity_factor, renewable_share_milestones
-from yearloom.coverage.demand import demand_runs_without_transport, emissions_demand_coverage, supply_demand_overlap
+from yearloom.coverage.demand import (
+    demand_runs_without_transport,
+    emission_scope_coverage,
+    emissions_demand_coverage,
+    supply_demand_overlap,
+)
 from yearloom.coverage.inventory import (
     approx_coverage_counts,
     approx_variable_overlap,
@@ -34,7 +39,12 @@ from yearloom.ingest.submissions import submission_change_report, submitted_valu
 from yearloom.ingest.uploads import csv_upload_rejects, load_csv_uploads
 from yearloom.interpolation.accuracy import family_fill_error, spline_holdout_error, spline_overshoot_audit
 from yearloom.interpolation.totals import balance_supply_to_world, complete_variable_tree
-from yearloom.interpolation.yearly import interpolate_coarse_scales, interpolate_common_axis, interpolate_decade_knots
+from yearloom.interpolation.yearly import (
+    interpolate_coarse_scales,
+    interpolate_common_axis,
+    interpolate_decade_knots,
+    interpolate_shape_preserving,
+)
 from yearloom.learning.downscaling import downscale_coarse_runs, downscaling_error
 from yearloom.learning.income_curves import electricity_income_elasticity, vehicle_ownership_curve
 from yearloom.learning.infill import infill_transport_emissions
@@ -52,8 +62,9 @@ from yearloom.products.transport import non_rail_ratio, transport_electricity_fu
 from yearloom.quality.base_year import base_year_vetting, harmonize_to_base_year
 from yearloom.quality.capture import ccs_sign_check, ccs_value_sample
 from yearloom.quality.duplicates import duplicate_key_report
+from yearloom.quality.product_rules import counterfactual_gaps, supply_correction_impact, technology_split_audit
 from yearloom.quality.run_lists import resolve_correction_chains, run_list_audit, wind_relabel_audit
-from yearloom.quality.spelling import unit_conflicts, variable_name_variants
+from yearloom.quality.spelling import standardize_observations, unit_conflicts, variable_name_variants
 from yearloom.quality.sums import regions_against_world, variable_hierarchy_check
 from yearloom.streaming.monitors import stream_daily_intake, stream_revision_alerts, stream_run_readiness
 from yearloom.streaming.tables import stream_clean_submissions, stream_latest_values, stream_supply_refresh
@@ -96,6 +107,7 @@ JOBS: dict[str, Job] = {
         demand_runs_without_transport,
         supply_demand_overlap,
         emissions_demand_coverage,
+        emission_scope_coverage,
         reporting_coverage_rollup,
         time_step_profile,
         approx_coverage_counts,
@@ -107,11 +119,15 @@ JOBS: dict[str, Job] = {
         ccs_sign_check,
         ccs_value_sample,
         duplicate_key_report,
+        supply_correction_impact,
+        technology_split_audit,
+        counterfactual_gaps,
         run_list_audit,
         wind_relabel_audit,
         resolve_correction_chains,
         unit_conflicts,
         variable_name_variants,
+        standardize_observations,
         variable_hierarchy_check,
         regions_against_world,
         # Interpolation and reconciliation
@@ -123,6 +139,7 @@ JOBS: dict[str, Job] = {
         interpolate_coarse_scales,
         interpolate_decade_knots,
         interpolate_common_axis,
+        interpolate_shape_preserving,
         # Analyses
         avoided_emissions,
         abatement_by_technology,

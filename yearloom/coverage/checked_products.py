@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearloom.operators.runs import distinct_runs
-from yearloom.operators.selection import of_variables
+from yearloom.operators.runs import distinct_runs, without_excluded
+from yearloom.operators.selection import in_product_scope, of_variables
 from yearloom.products.emissions import EMISSIONS_PRODUCT, scope_inputs
 from yearloom.products.product import Product
 from yearloom.products.supply import SUPPLY_PRODUCT, supply_inputs
-from yearloom.products.transport import TRANSPORT_PRODUCT, transport_inputs
+from yearloom.products.transport import TRANSPORT_PRODUCT
 from yearloom.sources.schemas import conform
-from yearloom.sources.tables import read_parquet, read_table
-from yearloom.vocabulary import TRANSPORT
+from yearloom.sources.tables import read_parquet, read_table, read_tables
+from yearloom.vocabulary import PLACE, TRANSPORT
 
 
 def read_product(spark: SparkSession, path: str, product: Product) -> DataFrame:
@@ -33,6 +33,6 @@ def emissions_runs(spark: SparkSession, data_dir: str, product_path: str | None)
 def transport_runs(spark: SparkSession, data_dir: str, product_path: str | None) -> DataFrame:
     if product_path:
         return distinct_runs(read_product(spark, product_path, TRANSPORT_PRODUCT))
-    inputs = transport_inputs(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "run_lists"))
-    totals = of_variables(inputs, [TRANSPORT["electricity"]])
-    return distinct_runs(totals.join(read_table(spark, data_dir, "region_ratios"), "region", "left_semi"))
+    observations, run_lists, ratios = read_tables(spark, data_dir, "observations", "run_lists", "region_ratios")
+    places = of_variables(in_product_scope(observations), [TRANSPORT["electricity"]]).select(PLACE).distinct()
+    return without_excluded(distinct_runs(places.join(ratios, "region")), run_lists)

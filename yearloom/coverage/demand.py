@@ -1,7 +1,7 @@
 """Whether the products cover the runs that the metal demand study works with.
 
-Each check takes ``product_path`` to look at a written product, and ``demand_source`` to read the demand
-table from elsewhere than the input folder; see ``read_demand``.
+``product_path`` makes a check look at a written product. ``demand_source`` makes it read the demand table from
+elsewhere than the input folder; see ``read_demand``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yearloom.coverage.checked_products import emissions_runs, supply_runs, transport_runs
 from yearloom.operators.runs import distinct_runs, flag_members, only_runs, without_runs
 from yearloom.operators.selection import of_variables, regional
+from yearloom.products.emissions import scope_inputs, scope_name
 from yearloom.sources.demand import demand_by_technology, demand_totals, read_demand
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import CAPTURE_SCOPES, RUN
@@ -43,3 +44,19 @@ def emissions_demand_coverage(
         F.count_if("emits").alias("with_emissions"),
         F.count_if("captures").alias("with_ccs_ele"),
     )
+
+
+def emission_scope_coverage(spark: SparkSession, data_dir: str, demand_source: str | None = None) -> DataFrame:
+    """Count per reported scope the runs that have it, and how many runs of the demand table have and lack it.
+
+    The emissions product gives every run every scope, so it cannot show which zeros and nulls were filled in.
+    """
+    demand = demand_by_technology(read_demand(spark, data_dir, demand_source, "dim", "subdim", *RUN))
+    demand_runs = distinct_runs(demand).dropna()
+    reporters = scope_inputs(read_table(spark, data_dir, "observations")).select(*RUN, "variable").distinct()
+    return (
+        flag_members(reporters, demand_runs, RUN, "in_demand")
+        .groupBy(scope_name().alias("scope"))
+        .agg(F.count("*").alias("runs"), F.count_if("in_demand").alias("demand_runs_with"))
+        .withColumn("demand_runs_without", demand_runs.agg(F.count("*")).scalar() - F.col("demand_runs_with"))
+    )

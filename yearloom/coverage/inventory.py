@@ -21,7 +21,11 @@ def coverage_rollup(observations: DataFrame) -> DataFrame:
     group. A series has one scale and topic but can have several categories; above them only its first counts.
     """
     levels = ["scale", "topic", "category"]
-    extent = [F.sum("rows").alias("rows"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    extent = [
+        F.sum("rows").alias("rows"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    ]
     is_first = F.row_number().over(Window.partitionBy(SERIES).orderBy("category")) == 1
     runs = (
         observations.withColumns({"rows": F.lit(1), "first_year": F.col("year"), "last_year": F.col("year")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearloom.coverage.checked_products import read_product
 from yearloom.operators.selection import region_names
 from yearloom.products.capacity import CAPACITY_PRODUCT, capacity_inputs
-from yearloom.sources.tables import read_table
+from yearloom.sources.tables import read_table, read_tables
 from yearloom.vocabulary import PLACE, RUN
 
 
@@ -36,5 +36,5 @@ def capacity_region_gaps(spark: SparkSession, data_dir: str, product_path: str |
     if product_path:
         capacity = read_product(spark, product_path, CAPACITY_PRODUCT)
     else:
-        capacity = capacity_inputs(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "run_lists"))
+        capacity = capacity_inputs(*read_tables(spark, data_dir, "observations", "run_lists"))
     return region_presence(capacity, region_names(read_table(spark, data_dir, "region_list")))

@@ -13,22 +13,32 @@ to the JVM. Arguments are therefore column names or SQL expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-METHODS = ("natural", "not_a_knot", "linear")
+METHODS = ("natural", "not_a_knot", "monotone", "linear")
+
+# The slope from a knot to the next one, or for the last knot from the one before.
+_SECANT = "coalesce(s.slope, get(spans, i - 1).slope, 0D)"
 
 
 def fit_curve(knots: str, method: str = "natural", flat_zeros: bool = False) -> Column:
     """The curve through ``knots``.
 
     ``natural`` is the cubic spline without curvature at its ends. ``not_a_knot`` is the one whose first
-    two and last two pieces are the same cubic (through three knots: a parabola). ``linear`` joins the
-    knots by straight lines. With every method two knots give a line and one gives a constant.
+    two and last two pieces are the same cubic (through three knots: a parabola). ``monotone`` is less smooth
+    but never leaves the range of the two knots around a year. ``linear`` joins the knots by straight lines.
+    With every method two knots give a line and one gives a constant.
 
     With ``flat_zeros`` the curve is 0 between two consecutive zero knots, so a technology that does not
     exist yet stays absent while the spline swings.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    return F.expr(_let("spans", _spans(knots), _let("bends", _bends(method), _pieces(flat_zeros))))
+    if method == "monotone":
+        pieces = _monotone_pieces()
+    elif method == "linear":
+        pieces = f"transform(spans, (s, i) -> {_from_knot(_SECANT, '0D', '0D')})"
+    else:
+        pieces = _let("bends", _bends(method), _spline_pieces(flat_zeros))
+    return F.expr(_let("spans", _spans(knots), pieces))
 
 
 def piece_value(piece: str, year: str) -> Column:
@@ -70,6 +80,11 @@ def _piece(first: str, last: str, origin: str, *coefficients: str) -> str:
     return f"struct({first} AS first, {last} AS last, {origin} AS origin, {terms})"
 
 
+def _from_knot(*higher_terms: str) -> str:
+    """The piece that starts at the knot of the span ``s``."""
+    return _piece("s.year", "s.year + coalesce(s.width, 1) - 1", "s.year", "s.value", *higher_terms)
+
+
 def _polynomial(piece: str, year: str) -> str:
     t = f"({year} - {piece}.origin)"
     return f"{piece}.c0 + {t} * ({piece}.c1 + {t} * ({piece}.c2 + {t} * {piece}.c3))"
@@ -94,8 +109,6 @@ def _spans(knots: str) -> str:
 
 def _bends(method: str) -> str:
     """The second derivative of the curve at each of ``spans``."""
-    if method == "linear":
-        return "array_repeat(0D, size(spans))"
     solved = _solve_tridiagonal(_equations(method), "size(spans)")
     if method == "natural":
         return solved
@@ -145,17 +158,14 @@ def _solve_tridiagonal(equations: str, size: str) -> str:
     return f"slice({substituted}, 2, {size})"
 
 
-def _pieces(flat_zeros: bool) -> str:
-    def from_knot(*higher_terms: str) -> str:
-        return _piece("s.year", "s.year + coalesce(s.width, 1) - 1", "s.year", "s.value", *higher_terms)
-
-    constant = from_knot("0D", "0D", "0D")
-    continuation = from_knot(
+def _spline_pieces(flat_zeros: bool) -> str:
+    constant = _from_knot("0D", "0D", "0D")
+    continuation = _from_knot(
         "spans[i - 1].slope + spans[i - 1].width * (bends[i - 1] + 2 * bends[i]) / 6",
         "bends[i] / 2",
         "(bends[i] - bends[i - 1]) / (6 * spans[i - 1].width)",
     )
-    to_next_knot = from_knot(
+    to_next_knot = _from_knot(
         "s.slope - s.width * (2 * bends[i] + bends[i + 1]) / 6",
         "bends[i] / 2",
         "(bends[i + 1] - bends[i]) / (6 * s.width)",
@@ -166,6 +176,26 @@ def _pieces(flat_zeros: bool) -> str:
     return _per_span(cases, otherwise=to_next_knot)
 
 
+def _monotone_pieces() -> str:
+    """Hermite cubics whose slope at a knot is a weighted harmonic mean of the slopes on its two sides.
+
+    The slope is 0 where the series turns or is flat. This is the rule of Fritsch and Butland (1984).
+    """
+    left, right = "spans[i - 1].width", "s.width"
+    harmonic_mean = (
+        f"3 * ({left} + {right}) / (({left} + 2 * {right}) / spans[i - 1].slope + (2 * {left} + {right}) / s.slope)"
+    )
+    tangents = _per_span(
+        {"i = 0 OR s.width IS NULL": _SECANT, "spans[i - 1].slope * s.slope <= 0": "0D"}, harmonic_mean
+    )
+    to_next_knot = _from_knot(
+        "tangents[i]",
+        "(3 * s.slope - 2 * tangents[i] - tangents[i + 1]) / s.width",
+        "(tangents[i] + tangents[i + 1] - 2 * s.slope) / s.width / s.width",
+    )
+    return _let("tangents", tangents, _per_span({"s.width IS NULL": _from_knot(_SECANT, "0D", "0D")}, to_next_knot))
+
+
 def _per_span(cases: dict[str, str], otherwise: str) -> str:
     branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases.items())
     return f"transform(spans, (s, i) -> CASE {branches} ELSE {otherwise} END)"

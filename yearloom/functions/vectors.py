@@ -22,9 +22,19 @@ def distance_to_box(vector: str, low: str, high: str, size: int) -> Column:
     return F.expr(_length(gaps))
 
 
+def each_element(term: str, size: int) -> Column:
+    """The vector of a SQL ``term`` in which ``{i}`` stands for the index."""
+    return F.expr(f"array({', '.join(term.format(i=i) for i in range(size))})")
+
+
+def element_sum(term: str, size: int) -> Column:
+    """The sum of a SQL ``term`` in which ``{i}`` stands for the index."""
+    return F.expr(" + ".join(term.format(i=i) for i in range(size)))
+
+
 def elementwise(aggregate: str, vector: str, size: int) -> Column:
     """Aggregate vectors element by element, for example with ``avg`` to their mean."""
-    return F.expr(f"array({', '.join(f'{aggregate}({vector}[{i}])' for i in range(size))})")
+    return each_element(f"{aggregate}({vector}[{{i}}])", size)
 
 
 def literal_vectors(vectors: Sequence[Sequence[float]]) -> str:

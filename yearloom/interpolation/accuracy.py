@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.functions.curves import METHODS, fit_curve, piece_value
+from yearloom.functions.curves import fit_curve, piece_value
 from yearloom.functions.numeric import NOISE, without_noise
 from yearloom.operators.runs import known_families
 from yearloom.operators.selection import in_product_scope, of_variables
@@ -12,6 +12,8 @@ from yearloom.products.income import FILL_YEARS
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import ELECTRICITY, GDP, POPULATION, REGIONAL_SERIES, RUN, SERIES
 
+COMPARED_METHODS = ("natural", "not_a_knot", "linear")
+
 _MAGNITUDE = "greatest(array_max(knots.value), -array_min(knots.value)) AS magnitude"
 
 
@@ -34,7 +36,11 @@ def overshoots(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
         years_between.withColumn("excess", excess)
         .where(F.col("excess") > NOISE + tolerance * F.col("magnitude"))
         .groupBy(*REGIONAL_SERIES, "points")
-        .agg(F.count("*").alias("overshoot_years"), F.min("year").alias("first_year"), F.max("excess").alias("max_excess"))
+        .agg(
+            F.count("*").alias("overshoot_years"),
+            F.min("year").alias("first_year"),
+            F.max("excess").alias("max_excess"),
+        )
     )
 
 
@@ -50,8 +56,9 @@ def holdout_errors(points: DataFrame, knot_step: int = 10, least_knots: int = 4)
         .selectExpr("variable", "points", f"filter(points, p -> NOT {is_knot}) AS tests")
         .selectExpr("variable", "tests", f"IF(size(tests) > 0, filter(points, p -> {is_knot}), NULL) AS knots")
     )
+    curves = [fit_curve("knots", method).alias(method) for method in COMPARED_METHODS]
     tests = (
-        series.select("*", F.expr(_MAGNITUDE), *[fit_curve("knots", method).alias(method) for method in METHODS])
+        series.select("*", F.expr(_MAGNITUDE), *curves)
         .selectExpr("*", "transform(tests, t -> size(filter(knots.year, year -> year < t.year)) - 1) AS piece_nos")
         .selectExpr("*", "posexplode_outer(tests) AS (i, test)")
         .selectExpr("*", "test.year", "get(piece_nos, i) AS piece_no")
@@ -61,7 +68,7 @@ def holdout_errors(points: DataFrame, knot_step: int = 10, least_knots: int = 4)
         method: without_noise(
             F.abs(piece_value(f"`{method}`[piece_no]", "year") - F.col("test.value")) / F.col("magnitude")
         )
-        for method in METHODS
+        for method in COMPARED_METHODS
     }
     summaries = [
         F.struct(
@@ -70,7 +77,7 @@ def holdout_errors(points: DataFrame, knot_step: int = 10, least_knots: int = 4)
             F.avg(method).alias("mean_error"),
             F.max(method).alias("max_error"),
         )
-        for method in METHODS
+        for method in COMPARED_METHODS
     ]
     by_variable = tests.withColumns(errors).groupBy("variable").agg(F.array(*summaries).alias("methods"))
     return by_variable.select("variable", F.inline_outer("methods"))

@@ -39,13 +39,17 @@ def missing_totals(observations: DataFrame) -> DataFrame:
     contributions = (
         lineage.join(ancestors, [*cell, "ancestor"], "left")
         .withColumn("covered", F.coalesce(F.bit_or("years").over(upwards), F.lit(0)))
+        .where(strips.filled_years("value").bitwiseOR(F.col("covered")) != F.col("covered"))
         .withColumn("value", strips.without_years("value", "covered"))
     )
     totals = (
         contributions.groupBy(*cell, "ancestor", "child")
         .agg(strips.across_strips("sum", "value").alias("value"))
         .groupBy(*cell, F.col("ancestor").alias("variable"))
-        .agg(strips.across_strips("sum", "value").alias("value"), strips.across_strips("count", "value").alias("children"))
+        .agg(
+            strips.across_strips("sum", "value").alias("value"),
+            strips.across_strips("count", "value").alias("children"),
+        )
     )
     return strips.unpack(totals, "value", "children").select(*KEY, "value", "children")
 

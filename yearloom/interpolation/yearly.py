@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.operators.interpolate import interpolate_yearly
 from yearloom.operators.selection import in_product_scope, of_variables
+from yearloom.products.supply import supply_inputs
 from yearloom.sources.tables import Workspace, read_table
 from yearloom.vocabulary import CAPACITY_PREFIX, COARSE_SCALES, GDP, KEY, POPULATION, REGIONAL_SERIES, SERIES
 
@@ -34,3 +35,12 @@ def interpolate_common_axis(
     rows = in_product_scope(read_table(spark, data_dir, "observations"))
     points = rows.where(F.col("variable").startswith(CAPACITY_PREFIX))
     return interpolate_yearly(points, REGIONAL_SERIES, flat_zeros=True, floor="always", axis=(first_year, last_year))
+
+
+def interpolate_shape_preserving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolate electricity supply without overshoot, for studies that cannot bear a spline's swings.
+
+    Between two reported years a series only rises or only falls, so it needs no zero rule and no floor.
+    """
+    points = supply_inputs(read_table(spark, data_dir, "observations"))
+    return interpolate_yearly(points, REGIONAL_SERIES, method="monotone").drop("kind")

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
-from yearloom.functions.vectors import elementwise
+from yearloom.functions.vectors import each_element, element_sum, elementwise
+from yearloom.operators import strips
 from yearloom.operators.reshape import pivot, with_all
 from yearloom.operators.runs import distinct_runs, known_families, only_runs, rated_runs, without_runs
 from yearloom.operators.sampling import hold_out
 from yearloom.operators.selection import region_names, regional
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
-from yearloom.vocabulary import COARSE_SCALES, KEY, PRICE_PREFIX, REGIONAL_SERIES, RUN, WORLD_SCALE
+from yearloom.vocabulary import COARSE_SCALES, PLACE, PRICE_PREFIX, REGIONAL_SERIES, RUN, SERIES, WORLD_SCALE
 
 # Ever narrower groups of donors. Each group's pattern is pulled towards that of the wider one, as if that
 # were this many more donors, so a small group adjusts the pattern a little and a large one decides it.
@@ -33,25 +34,25 @@ def regional_splits(observations: DataFrame, regions: Sequence[str]) -> DataFram
 def coarse_totals(observations: DataFrame) -> DataFrame:
     """The world ``total`` of each variable and year of the runs that have no ten-region data.
 
-    It is the reported world value, or else the sum over a coarse scale in which no region is missing.
+    It is the reported world series, or else the sum over a coarse scale in the years that lack no region.
     """
-    coarse = without_runs(
-        _additive(observations).where(F.col("scale").isin(*COARSE_SCALES)), distinct_runs(regional(observations))
-    )
+    places = observations.select("scale", *PLACE).distinct()
+    coverage = stage(places.groupBy("scale", *RUN).agg(F.count("*").alias("regions")))
+    usual_regions = coverage.groupBy("scale").agg(F.mode("regions", deterministic=True).alias("usual_regions"))
+    coarse = without_runs(_additive(observations).where(F.col("scale").isin(*COARSE_SCALES)), regional(coverage))
     sums = (
-        coarse.groupBy(*KEY, "unit")
-        .agg(F.max("value").alias("value"))
-        .groupBy("scale", *_CASE, "unit")
-        .agg(F.sum("value").alias("total"), F.count("*").alias("regions"))
+        strips.pack(coarse, [*SERIES, "unit"])
+        .groupBy("scale", *RUN, "variable", "unit", "origin")
+        .agg(
+            strips.across_strips("sum", "value").alias("total"), strips.across_strips("count", "value").alias("regions")
+        )
     )
-    usual_regions = sums.groupBy("scale").agg(F.mode("regions", deterministic=True).alias("usual_regions"))
-    preference = F.struct(F.col("scale") == WORLD_SCALE, F.col("scale").alias("source_scale"), "total", "unit")
+    preference = Window.partitionBy(*RUN, "variable", "origin").orderBy(F.col("scale") != WORLD_SCALE, "scale", "unit")
+    best = sums.withColumn("choice", F.row_number().over(preference)).where(F.col("choice") == 1)
     return (
-        sums.join(usual_regions, "scale")
+        strips.unpack(best.join(usual_regions, "scale"), "total", "regions")
         .where(F.col("regions") == F.col("usual_regions"))
-        .groupBy(_CASE)
-        .agg(F.max(preference).alias("best"))
-        .select(*_CASE, "best.source_scale", "best.unit", "best.total")
+        .select(*_CASE, F.col("scale").alias("source_scale"), "unit", "total")
     )
 
 
@@ -69,31 +70,36 @@ def with_regional_shares(targets: DataFrame, donors: DataFrame, size: int) -> Da
 
     A donor votes with its parts' shares of their absolute sum, so neither its unit nor a spike outweighs others.
     """
-    gross = " + ".join(f"abs(parts[{i}])" for i in range(size))
-    votes = donors.withColumn("gross", F.expr(gross)).where("gross > 0")
-    votes = votes.withColumn("vote", F.expr(f"array({', '.join(f'abs(parts[{i}]) / gross' for i in range(size))})"))
-    narrowest = votes.groupBy(PEER_LEVELS).agg(F.count("*").alias("donors"), elementwise("sum", "vote", size).alias("vote"))
+    votes = _with_gross(donors, size).withColumn("vote", each_element("abs(parts[{i}]) / gross", size))
+    narrowest = votes.groupBy(PEER_LEVELS).agg(
+        F.count("*").alias("donors"), elementwise("sum", "vote", size).alias("votes")
+    )
     patterns = stage(
         narrowest.rollup(PEER_LEVELS).agg(
             (len(PEER_LEVELS) - F.bit_count(F.grouping_id())).alias("level"),
             F.sum("donors").alias("donors"),
-            elementwise("sum", "vote", size).alias("votes"),
+            elementwise("sum", "votes", size).alias("votes"),
         )
     )
 
     def pattern(level: int) -> DataFrame:
         return patterns.where(F.col("level") == level).select(*PEER_LEVELS[:level], "donors", "votes")
 
-    def shares(formula: str) -> str:
-        return f"array({', '.join(formula.format(i=i) for i in range(size))}) AS shares"
-
-    pulled = f"coalesce((votes[{{i}}] + {PRIOR_DONORS} * shares[{{i}}]) / (donors + {PRIOR_DONORS}), shares[{{i}}])"
-    estimates = targets.join(pattern(1), PEER_LEVELS[:1]).selectExpr(*targets.columns, shares("votes[{i}] / donors"))
+    widest = each_element("votes[{i}] / donors", size)
+    pulled = each_element(f"(votes[{{i}}] + {PRIOR_DONORS} * shares[{{i}}]) / (donors + {PRIOR_DONORS})", size)
+    narrowed = F.when(F.col("donors").isNull(), F.col("shares")).otherwise(pulled)
+    estimates = targets.join(pattern(1), PEER_LEVELS[:1]).select(*targets.columns, widest.alias("shares"))
     for level in range(2, len(PEER_LEVELS) + 1):
-        estimates = estimates.join(pattern(level), PEER_LEVELS[:level], "left").selectExpr(*targets.columns, shares(pulled))
+        with_peers = estimates.join(pattern(level), PEER_LEVELS[:level], "left")
+        estimates = with_peers.select(*targets.columns, narrowed.alias("shares"))
     return estimates
 
 
+def _with_gross(splits: DataFrame, size: int) -> DataFrame:
+    """The splits that are not all zero, with the sum of their absolute parts as ``gross``."""
+    return splits.withColumn("gross", element_sum("abs(parts[{i}])", size)).where(F.col("gross") > 0)
+
+
 def _additive(observations: DataFrame) -> DataFrame:
     return observations.where(~F.col("variable").startswith(PRICE_PREFIX))
 
@@ -132,18 +138,17 @@ def downscaling_error(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
     observations, regions, labels = _read_inputs(spark, data_dir)
     splits = stage(with_peer_traits(regional_splits(observations, regions), *labels))
     held_out = stage(distinct_runs(hold_out(distinct_runs(splits), F.col("model").isNotNull(), seed).where("held_out")))
-    estimates = with_regional_shares(only_runs(splits, held_out), without_runs(splits, held_out), len(regions))
-
-    def over_regions(term: str) -> str:
-        return " + ".join(term.format(i=i) for i in range(len(regions)))
-
+    size = len(regions)
+    estimates = with_regional_shares(only_runs(splits, held_out), without_runs(splits, held_out), size)
+    learned_miss = element_sum("abs(total * shares[{i}] - parts[{i}])", size)
+    equal_miss = element_sum("abs(total / size(parts) - parts[{i}])", size)
     return (
-        estimates.selectExpr("*", over_regions("parts[{i}]") + " AS total", over_regions("abs(parts[{i}])") + " AS gross")
-        .where("gross > 0")
+        _with_gross(estimates, size)
+        .withColumn("total", element_sum("parts[{i}]", size))
         .groupBy("variable")
         .agg(
             F.count("*").alias("cases"),
-            F.avg(F.expr(over_regions("abs(total * shares[{i}] - parts[{i}]) / gross"))).alias("learned_error"),
-            F.avg(F.expr(over_regions("abs(total / size(parts) - parts[{i}]) / gross"))).alias("equal_shares_error"),
+            F.avg(learned_miss / F.col("gross")).alias("learned_error"),
+            F.avg(equal_miss / F.col("gross")).alias("equal_shares_error"),
         )
     )

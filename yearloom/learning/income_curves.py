@@ -1,23 +1,20 @@
 """How electricity use and vehicle ownership rise with income."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.analysis.demand import positive_fleets
+from yearloom.analysis.demand import with_vehicles
 from yearloom.operators.reshape import pivot
 from yearloom.operators.selection import regional
 from yearloom.products.income import PERSONS_PER_UNIT
+from yearloom.session import ship_with_tasks
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import ELECTRICITY, GDP, PLACE_YEAR, POPULATION
 
-# The curve fit travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 ELECTRICITY_UNITS = ("EJ/yr", "EJ/a")
 
@@ -61,15 +58,11 @@ def income_elasticities(observations: DataFrame, least_points: int = 5) -> DataF
 
 def ownership_points(observations: DataFrame, vehicle_stock: DataFrame) -> DataFrame:
     """``income`` in thousands of dollars per person and ``ownership`` in vehicles per person, by ``region``."""
-    return (
-        pivot(regional(observations), PLACE_YEAR, "variable", {"gdp": GDP, "people": POPULATION})
-        .where("gdp > 0 AND people > 0")
-        .join(positive_fleets(vehicle_stock).hint("merge"), PLACE_YEAR)
-        .select(
-            "region",
-            (F.col("gdp") / F.col("people")).alias("income"),
-            (F.col("vehicle") / (F.col("people") * PERSONS_PER_UNIT)).alias("ownership"),
-        )
+    wide = pivot(regional(observations), PLACE_YEAR, "variable", {"gdp": GDP, "people": POPULATION})
+    return with_vehicles(wide.where("gdp > 0 AND people > 0"), vehicle_stock).select(
+        "region",
+        (F.col("gdp") / F.col("people")).alias("income"),
+        (F.col("vehicle") / (F.col("people") * PERSONS_PER_UNIT)).alias("ownership"),
     )
 
 

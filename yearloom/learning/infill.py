@@ -45,7 +45,8 @@ def predict_transport(examples: DataFrame) -> DataFrame:
         F.avg("reported").alias("reported"),
         F.when(F.max("total") > F.min("total"), F.regr_slope("reported", "total")).otherwise(0.0).alias("slope"),
     )
-    lines = stage(training.join(fences, "region").where(inside).rollup(_CELL).agg(F.count("*").alias("rows"), line.alias("line")))
+    usual = training.join(fences, "region").where(inside)
+    lines = stage(usual.rollup(_CELL).agg(F.count("*").alias("rows"), line.alias("line")))
 
     region, year = F.col("region"), F.col("year")
     of_cell = lines.where(year.isNotNull() & (F.col("rows") >= LEAST_ROWS)).selectExpr(*_CELL, "line AS cell_line")

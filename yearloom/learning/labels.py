@@ -29,7 +29,8 @@ def pathway_features(points: DataFrame, variables: dict[str, str], years: Sequen
     """One row per run that has all the variables in all the years, with a column such as ``gdp_2050`` for each."""
     columns = {f"{name}_{year}": f"{year} {variable}" for name, variable in variables.items() for year in years}
     cells = of_variables(points, variables.values()).where(F.col("year").isin(*years))
-    return with_all(pivot(cells.withColumn("cell", F.concat_ws(" ", "year", "variable")), RUN, "cell", columns), *columns)
+    named = cells.withColumn("cell", F.concat_ws(" ", "year", "variable"))
+    return with_all(pivot(named, RUN, "cell", columns), *columns)
 
 
 def fit_labeller(training: DataFrame, features: Sequence[str], seed: int) -> PipelineModel | None:

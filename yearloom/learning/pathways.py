@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.functions.vectors import distance, distances, elementwise, literal_vectors
+from yearloom.functions.vectors import distance, distances, element_sum, elementwise, literal_vectors
 from yearloom.operators.neighbours import nearest_neighbours
 from yearloom.operators.reshape import year_vectors
 from yearloom.operators.selection import world_co2
@@ -42,7 +42,9 @@ def cluster_pathways(pathways: DataFrame, clusters: int) -> DataFrame:
     members = (
         pathways.withColumn("index", member_of)
         .withColumn("mean", F.expr(f"{literal_vectors(means)}[index]"))
-        .select(*RUN, F.lit(numbers)[F.col("index")].alias("cluster"), distance("vector", "mean", SIZE).alias("distance"))
+        .select(
+            *RUN, F.lit(numbers)[F.col("index")].alias("cluster"), distance("vector", "mean", SIZE).alias("distance")
+        )
     )
     candidate = F.struct("distance", *RUN)
     closest = members.groupBy("cluster").agg(F.min(candidate).alias("run")).agg(F.collect_list("run")).scalar()
@@ -51,7 +53,7 @@ def cluster_pathways(pathways: DataFrame, clusters: int) -> DataFrame:
 
 def _k_means(pathways: DataFrame, clusters: int) -> tuple[Column, list[list[float]]]:
     """Lloyd's passes, one aggregation each. Return the cluster index of a pathway and the mean of each cluster."""
-    total = F.expr(" + ".join(f"vector[{i}]" for i in range(SIZE)))
+    total = element_sum("vector[{i}]", SIZE)
     cuts = pathways.agg(F.percentile_approx(total, [band / clusters for band in range(clusters)])).first()[0]
     member_of = sum(((total > cut).cast("int") for cut in cuts[1:]), F.lit(0))
     means, _ = _cluster_means(pathways, member_of, member_of)
@@ -102,7 +104,7 @@ def principal_scores(pathways: DataFrame, components: int = 2) -> DataFrame:
         axis = axes[:, -number] * np.sign(max(axes[:, -number], key=abs))
         if share < _LEAST_SHARE:
             share, axis = 0.0, np.zeros(SIZE)
-        terms = [f"(vector[{i}] - {mean!r}D) * {weight!r}D" for i, (mean, weight) in enumerate(zip(means, axis.tolist()))]
+        terms = [f"(vector[{i}] - {means[i]!r}D) * {weight!r}D" for i, weight in enumerate(axis.tolist())]
         scores.append(F.expr(" + ".join(["0D", *terms])).alias(f"score_{number}"))
         shares.append(F.lit(float(share)).alias(f"explained_{number}"))
     return pathways.select(*RUN, *scores, *shares)

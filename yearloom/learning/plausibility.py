@@ -8,22 +8,22 @@ from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import SERIES
 
-# The traits of a series' shape, from its values ``v`` and its largest absolute value ``peak``. Each shows a
-# typical fault. All but the level are relative to the series itself, so that regions of any size compare.
+# The traits of a series' shape, as aggregates over each point's ``value``, the values ``before`` and ``after`` it,
+# and the largest absolute value, ``peak``. Each trait shows a typical fault. All but the level are relative to
+# the series itself, so that regions of any size compare.
 TRAITS = {
     # The order of magnitude: a wrong unit.
-    "level": "log10(peak)",
+    "level": "log10(max(peak))",
     # How far a point sticks out beyond both neighbours: a slipped decimal point or a zero placeholder.
-    "spike": """array_max(transform(v, (x, i) -> IF(i = 0 OR i = size(v) - 1 OR peak IS NULL, NULL,
-        greatest(x - greatest(v[i - 1], v[i + 1]), least(v[i - 1], v[i + 1]) - x, 0D)
-        / greatest(abs(v[i - 1]), abs(x), abs(v[i + 1]), peak / 100))))""",
+    "spike": """max(try_divide(
+        (abs(value - before) + abs(after - value) - abs(after - before)) / 2,
+        greatest(abs(before), abs(value), abs(after), peak / 100)))""",
     # The largest change within a decade: the same faults in the first or last year.
-    "jump": """array_max(transform(v, (x, i) -> IF(i = 0, NULL,
-        abs(x - v[i - 1]) / peak / greatest((knots[i].year - knots[i - 1].year) / 10, 1D))))""",
+    "jump": "max(abs(value - before) / peak / greatest(years_since / 10, 1D))",
     # The change from start to end: a series filed under the wrong variable.
-    "trend": "IF(last_year - first_year >= 50, (element_at(v, -1) - v[0]) / peak, NULL)",
+    "trend": "IF(sum(years_since) >= 50, sum(value - before) / max(peak), NULL)",
     # How much of the series lies below zero: a flipped sign.
-    "sign": "size(filter(v, x -> x < 0)) / nullif(size(filter(v, x -> x != 0)), 0)",
+    "sign": "try_divide(count_if(value < 0), count_if(value != 0))",
 }
 
 # A normal distribution's 90th percentile in standard deviations, and the least deviation that counts as one.
@@ -37,9 +37,18 @@ def shape_traits(observations: DataFrame) -> DataFrame:
     """One row per series with its number of ``points`` and its traits. A trait that it is too short for is null."""
     return (
         collect_series(observations, SERIES)
-        .selectExpr("*", "knots.value AS v")
-        .selectExpr("*", "nullif(greatest(array_max(v), -array_min(v)), 0D) AS peak")
-        .selectExpr(*SERIES, "size(v) AS points", *[f"{formula} AS {name}" for name, formula in TRAITS.items()])
+        .selectExpr("*", "nullif(greatest(array_max(knots.value), -array_min(knots.value)), 0D) AS peak")
+        .selectExpr("*", "posexplode_outer(knots) AS (i, point)")
+        .selectExpr(
+            *SERIES,
+            "peak",
+            "point.value",
+            "get(knots, i - 1).value AS before",
+            "get(knots, i + 1).value AS after",
+            "point.year - get(knots, i - 1).year AS years_since",
+        )
+        .groupBy(SERIES)
+        .agg(F.count("*").alias("points"), *[F.expr(formula).alias(name) for name, formula in TRAITS.items()])
     )
 
 
@@ -58,7 +67,9 @@ def implausibility(traits: DataFrame) -> DataFrame:
     scored = (
         traits.join(stage(usual), _PEERS)
         .selectExpr("*", f"greatest({distances}) AS worst")
-        .selectExpr(*SERIES, "points", "peers", "round(worst.score, 2) AS score", "IF(score > 0, worst.reason, NULL) AS reason")
+        .selectExpr(
+            *SERIES, "points", "peers", "round(worst.score, 2) AS score", "IF(score > 0, worst.reason, NULL) AS reason"
+        )
     )
     # Ranks come from the counts of the rounded scores, so no window has to hold the series of a variable.
     from_worst = Window.partitionBy("variable").orderBy(F.desc("score"))

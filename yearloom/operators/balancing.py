@@ -1,15 +1,13 @@
 """Scaling the rows and columns of many small matrices to given sums (biproportional fitting)."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The solver travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from yearloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _TOLERANCE = 1e-12
 _MOST_STEPS = 500

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.vectors import distance, distance_to_box, distances, elementwise
+from yearloom.session import spread
 from yearloom.sources.scratch import stage
 
 CELL_SITES = 128
@@ -75,7 +76,7 @@ def _split_cells(sites: DataFrame, size: int, branches: int) -> DataFrame:
 
 def _with_radius(sites: DataFrame, size: int, wanted: int) -> DataFrame:
     """Each vector with the distance at which its own cell holds ``wanted`` sites."""
-    cells = sites.groupBy("cell").agg(F.collect_list("vector").alias("mates"))
+    cells = spread(sites, ["cell"]).groupBy("cell").agg(F.collect_list("vector").alias("mates"))
     reach = F.try_element_at(F.sort_array(distances("vector", "mates", size)), F.lit(wanted))
     return cells.withColumn("vector", F.explode("mates")).select(
         "vector", F.coalesce(reach, F.lit(math.inf)).alias("radius")

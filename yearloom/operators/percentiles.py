@@ -41,7 +41,8 @@ def exact_percentiles(
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     groups = values.groupBy(*keys).agg(F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("sorted"))
-    return groups.select(*keys, "n", *[_percentile(p, "sorted[int({rank})]").alias(name) for name, p in fractions.items()])
+    value_at = "sorted[int({rank})]"
+    return groups.select(*keys, "n", *[_percentile(p, value_at).alias(name) for name, p in fractions.items()])
 
 
 def _by_selection(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

@@ -48,6 +48,16 @@ def collect_series(
     )
 
 
+def join_by_year(rows: DataFrame, points: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add the largest ``column`` that ``points`` has for the same ``keys`` and year, null if it has none.
+
+    The points travel as one map per series. The join thus runs on ``keys`` alone, and ``rows`` keeps a
+    partitioning by them for the windows that follow.
+    """
+    by_year = collect_series(points, keys, {"knots": column}).select(*keys, F.map_from_entries("knots").alias(column))
+    return rows.join(by_year.hint("merge"), list(keys), "left").withColumn(column, F.try_element_at(column, "year"))
+
+
 def conflicting_keys(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``keys`` and ``year`` that occurs with different values, with ``min_value`` and ``max_value``."""
     extremes = strips.by_strip(points, keys).agg(

@@ -1,23 +1,25 @@
 """Yearly CO2 emissions and capture by scope, and their business-as-usual counterfactuals."""
 
 from collections.abc import Iterable
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.curves import fit_curve, value_at
-from yearloom.operators.counterfactual import business_as_usual, join_by_year, with_peak_intensity
+from yearloom.operators.counterfactual import business_as_usual, with_peak_intensity
 from yearloom.operators.interpolate import evaluate_yearly
 from yearloom.operators.reshape import pivot, with_all
 from yearloom.operators.selection import in_product_scope, of_variables
-from yearloom.operators.series import collect_series
+from yearloom.operators.series import collect_series, join_by_year
 from yearloom.products.product import Build, Product, first_unit
 from yearloom.products.supply import SUPPLY_PRODUCT, supply_inputs, yearly_supply
 from yearloom.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from yearloom.sources.tables import Workspace, read_table
 from yearloom.vocabulary import CAPTURE_SCOPES, ELECTRICITY, PLACE, PLACE_YEAR, REGIONAL_SERIES, SCOPES
 
+# Scopes that get a business-as-usual counterpart, named with the suffix "_bau".
+SECTORS = ("ele", "trp")
+
 # Scopes that can be net negative, because removals count against them.
 SIGNED_SCOPES = ("total", "ele")
 
@@ -37,16 +39,18 @@ def scope_inputs(observations: DataFrame, scopes: Iterable[str] = SCOPES) -> Dat
     return of_variables(in_product_scope(observations), variables).drop("scale", "category")
 
 
+def scope_name() -> Column:
+    """The scope that a row's ``variable`` stands for."""
+    return F.map_from_arrays(F.lit(list(SCOPES.values())), F.lit(list(SCOPES)))[F.col("variable")]
+
+
 def yearly_scopes(inputs: DataFrame) -> DataFrame:
     """Interpolate each scope, holding capture that has not started at its first value.
 
     The rows come partitioned by place, so that scopes can be set side by side without shuffling years.
     """
-    scope_of = F.create_map(*map(F.lit, chain(*((variable, scope) for scope, variable in SCOPES.items()))))
     series = collect_series(inputs, REGIONAL_SERIES, partition_by=PLACE)
-    curves = series.select(
-        *PLACE, scope_of[F.col("variable")].alias("scope"), fit_curve("knots", flat_zeros=True).alias("curve")
-    )
+    curves = series.select(*PLACE, scope_name().alias("scope"), fit_curve("knots", flat_zeros=True).alias("curve"))
     scope = F.col("scope")
     not_started = scope.isin(*CAPTURE_SCOPES) & (value_at("curve", CAPTURE_START_YEAR) <= CAPTURE_START_LEVEL)
     curves = curves.withColumn("held_value", F.when(not_started, F.col("curve")[0]["c0"]))
@@ -61,9 +65,7 @@ def yearly_emissions(scopes: DataFrame, supply: DataFrame, vehicle_stock: DataFr
 
     Capture that is not reported is 0; emissions that are not reported stay null.
     """
-    fleet = with_all(vehicle_stock, "vehicle").groupBy(PLACE_YEAR).agg(
-        (F.max("vehicle") / VEHICLES_PER_UNIT).alias("fleet")
-    )
+    fleet = vehicle_stock.withColumn("fleet", F.col("vehicle") / VEHICLES_PER_UNIT)
     wide = pivot(scopes, PLACE_YEAR, "scope", {scope: scope for scope in SCOPES})
     wide = join_by_year(wide, _total_supply(supply), PLACE, "supply")
     wide = join_by_year(wide, fleet, PLACE, "fleet")
@@ -95,12 +97,11 @@ def _total_supply(supply: DataFrame) -> DataFrame:
 
 
 def _recipe(build: Build) -> DataFrame:
-    supply, vehicle_stock = SUPPLY_PRODUCT.read(build.work), build.work.table("vehicle_stock")
-    inputs = build.keep(scope_inputs(build.work.table("observations")))
-    unit = build.common_unit(inputs)
-    build.report_conflicts(inputs)
-    emissions = yearly_emissions(yearly_scopes(inputs), supply, vehicle_stock)
-    return emissions.withColumn("unit", F.lit(unit).cast(TEXT))
+    observations, vehicle_stock = build.work.tables("observations", "vehicle_stock")
+    supply = SUPPLY_PRODUCT.read(build.work)
+    return build.in_common_unit(
+        scope_inputs(observations), lambda inputs: yearly_emissions(yearly_scopes(inputs), supply, vehicle_stock)
+    )
 
 
 EMISSIONS_PRODUCT = Product(

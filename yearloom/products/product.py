@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from yearloom import __version__
 from yearloom.operators.series import conflicting_keys
-from yearloom.session import alongside, cached, concurrently
+from yearloom.session import Result, alongside, cached, concurrently
 from yearloom.sources.csv_files import publish_csv, read_csv
 from yearloom.sources.files import fingerprint
 from yearloom.sources.schemas import TABLES, conform
@@ -47,34 +48,36 @@ class Build(ExitStack):
 
         return concurrently(self.work.spark, copy, names)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that both the product and its reports need, so the observations are scanned once."""
-        return self.enter_context(cached(rows))
+    def start(self, step: Callable[[], Result]) -> Future[Result]:
+        """Run ``step`` beside the build. If it raises, the product is not published."""
+        return self.enter_context(alongside(self.work.spark, step))
 
-    def require(self, check: Callable[[], object]) -> None:
-        """Run ``check`` beside the build. If it raises, the product is not published."""
-        self.enter_context(alongside(self.work.spark, check))
-
-    def report(self, name: str, findings: DataFrame) -> None:
-        """Publish ``findings`` as ``reports/<product>/<name>``, and log a warning if there are any."""
+    def report(self, name: str, find: Callable[[], DataFrame]) -> None:
+        """Publish what ``find`` returns as ``reports/<product>/<name>``, and log a warning if it has rows."""
 
         def publish() -> None:
             dataset = self.work.dataset(self._report_name(name))
-            if count := dataset.write(findings).count():
+            if count := dataset.write(find()).count():
                 log.warning("%s: %d rows of %s, see %s", self.product, count, name, dataset.location)
 
-        self.require(publish)
+        self.start(publish)
 
     def report_conflicts(self, observations: DataFrame) -> None:
         """Report the keys that occur with different values, of which the product takes the largest."""
-        self.report("conflicting_keys", conflicting_keys(observations, REGIONAL_SERIES))
-
-    def common_unit(self, observations: DataFrame) -> str | None:
-        """The one unit that the product is labelled with. Inputs in several units are reported."""
-        unit, mixed = observations.agg(first_unit(), F.min("unit") != F.max("unit")).first()
-        units = observations.groupBy("unit").agg(F.count("*").alias("row_count"))
-        self.report("mixed_units", units.where(F.lit(bool(mixed))))
-        return unit
+        self.report("conflicting_keys", lambda: conflicting_keys(observations, REGIONAL_SERIES))
+
+    def in_common_unit(self, observations: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Label what ``compute`` makes of the observations with their first unit. Report mixed units and conflicts.
+
+        The observations are cached, so that all of this scans the input table once.
+        """
+        inputs = self.enter_context(cached(observations))
+        summary = self.start(lambda: inputs.agg(first_unit(), F.min("unit") != F.max("unit")).first())
+        rows = compute(inputs)
+        unit, mixed = summary.result()
+        self.report("mixed_units", lambda: inputs.groupBy("unit").count().where(F.lit(bool(mixed))))
+        self.report_conflicts(inputs)
+        return rows.withColumn("unit", F.lit(unit).cast("string"))
 
     def _report_name(self, name: str) -> str:
         return f"reports/{self.product}/{name}"

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.curves import fit_curve, overlay
 from yearloom.operators.interpolate import evaluate_yearly
-from yearloom.operators.reshape import with_all
+from yearloom.operators.runs import only_runs
 from yearloom.operators.selection import in_product_scope, of_variables
 from yearloom.operators.series import collect_series
 from yearloom.products.product import Build, Product
+from yearloom.session import spread
 from yearloom.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import REGIONAL_SERIES, RUN, SUPPLY
+from yearloom.vocabulary import PLACE, REGIONAL_SERIES, RUN, SUPPLY
 
 
 def supply_inputs(observations: DataFrame) -> DataFrame:
@@ -19,34 +20,49 @@ def supply_inputs(observations: DataFrame) -> DataFrame:
     return of_variables(in_product_scope(observations), SUPPLY.values()).drop("scale", "category")
 
 
+def supply_curves(inputs: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each series with its ``own`` curve and, if it is corrected, the ``source`` curve of its ``source_scenario``.
+
+    Each faulty series fetches its one source, so a large run that stands in for many others is not copied for
+    each of them. The series of a place come out together, so readers of the product can pivot on the map side.
+    """
+    source_runs = corrections.select("model", F.col("source_scenario").alias("scenario"))
+    sources = collect_series(only_runs(inputs, source_runs), REGIONAL_SERIES).selectExpr(
+        "model", "scenario AS source_scenario", "region", "variable", "knots AS source_knots"
+    )
+    paired = (
+        collect_series(inputs, REGIONAL_SERIES)
+        .join(corrections.withColumnRenamed("target_scenario", "scenario"), RUN, "left")
+        # A sound series is its own source. A null in its place would be one hot key in the join.
+        .withColumn("source_scenario", F.coalesce("source_scenario", "scenario"))
+        .join(sources, ["model", "source_scenario", "region", "variable"], "left")
+    )
+    return (
+        spread(paired, PLACE)
+        .sortWithinPartitions(REGIONAL_SERIES)
+        .select(
+            *REGIONAL_SERIES,
+            "source_scenario",
+            fit_curve("knots", flat_zeros=True).alias("own"),
+            fit_curve("source_knots", flat_zeros=True).alias("source"),
+        )
+    )
+
+
 def yearly_supply(inputs: DataFrame, corrections: DataFrame) -> DataFrame:
     """Interpolate each series, then let faulty scenarios take the values of their replacements.
 
     A correction covers the years that both series have, and it uses the source as reported, so corrections
     neither chain nor add rows. It is applied to the curves, which spares a join of the yearly rows.
     """
-    # With the null filters of the join on both of its sides, the two sides share one shuffle.
-    series = collect_series(with_all(inputs, *REGIONAL_SERIES), REGIONAL_SERIES).select(*REGIONAL_SERIES, "knots")
-    sources = corrections.select("model", F.col("source_scenario").alias("scenario"), "target_scenario")
-    replacements = series.join(sources, RUN).selectExpr(
-        "model", "target_scenario AS scenario", "region", "variable", "knots AS source_knots"
-    )
-    curves = (
-        series.join(replacements, REGIONAL_SERIES, "left")
-        .withColumns(
-            {"own": fit_curve("knots", flat_zeros=True), "source": fit_curve("source_knots", flat_zeros=True)}
-        )
-        .select(*REGIONAL_SERIES, overlay("own", "source").alias("curve"))
-    )
+    curves = supply_curves(inputs, corrections).select(*REGIONAL_SERIES, overlay("own", "source").alias("curve"))
     yearly = evaluate_yearly(curves, {"value": "curve"})
     return yearly.select(*REGIONAL_SERIES, "year", F.greatest("value", F.lit(0.0)).alias("value"))
 
 
 def _recipe(build: Build) -> DataFrame:
-    inputs = build.keep(supply_inputs(build.work.table("observations")))
-    unit = build.common_unit(inputs)
-    build.report_conflicts(inputs)
-    return yearly_supply(inputs, build.work.table("run_corrections")).withColumn("unit", F.lit(unit).cast(TEXT))
+    observations, corrections = build.work.tables("observations", "run_corrections")
+    return build.in_common_unit(supply_inputs(observations), lambda inputs: yearly_supply(inputs, corrections))
 
 
 SUPPLY_PRODUCT = Product(

@@ -24,9 +24,9 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
     conflict = F.col("min_value") != F.col("max_value")
     unclear = repeated.where(conflict & (F.col("row_count") > 2))
     recounted = observations.join(unclear, KEY, "left_semi").groupBy(KEY).agg(F.count_distinct("value").alias("found"))
-    distinct_values = F.coalesce("found", conflict.cast("long") + 1)
+    distinct_values = F.coalesce("found", conflict.cast("long") + 1).alias("distinct_values")
     return repeated.join(recounted, KEY, "left").select(
-        *KEY, "row_count", distinct_values.alias("distinct_values"), "min_value", "max_value", conflict.alias("conflict")
+        *KEY, "row_count", distinct_values, "min_value", "max_value", conflict.alias("conflict")
     )
 
 

@@ -12,7 +12,7 @@ from yearloom.operators.selection import in_product_scope, region_names
 from yearloom.products.capacity import capacity_inputs, flag_wind_as_onshore
 from yearloom.session import concurrently
 from yearloom.sources.csv_files import publish_csv
-from yearloom.sources.tables import Workspace, read_table
+from yearloom.sources.tables import Workspace, read_table, read_tables
 from yearloom.vocabulary import CAPACITY, GDP, PLACE, PLACE_YEAR, POPULATION, RUN
 
 LIST_NAMES = ("exclude", "fill", "wind")
@@ -95,7 +95,7 @@ def run_list_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def wind_relabel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which runs the wind relabelling touches without being listed, and where it doubles onshore capacity."""
-    return relabelled_runs(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "run_lists"))
+    return relabelled_runs(*read_tables(spark, data_dir, "observations", "run_lists"))
 
 
 def resolve_correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:

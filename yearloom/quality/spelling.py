@@ -1,13 +1,21 @@
-"""Units and variable names that depart from the usual spelling."""
+"""Units and variable names that depart from the usual spelling: finding them, and putting them right."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.names import folded
 from yearloom.sources.scratch import stage
-from yearloom.sources.tables import read_table
+from yearloom.sources.tables import Workspace, read_table
 from yearloom.vocabulary import RUN
 
+# Other ways of writing the units that the products assume: the usual unit, and how many of the other make one.
+UNIT_CONVERSIONS = {
+    "EJ/a": ("EJ/yr", 1),
+    "PJ/yr": ("EJ/yr", 1000),
+    "MW": ("GW", 1000),
+    "kt CO2/yr": ("Mt CO2/yr", 1000),
+}
+
 
 def mixed_units(observations: DataFrame) -> DataFrame:
     """Each unit of the variables that have several, null included. The one with the most rows is ``usual``."""
@@ -50,6 +58,21 @@ def misspelt_variables(observations: DataFrame) -> DataFrame:
     )
 
 
+def standardized(observations: DataFrame) -> DataFrame:
+    """All rows, with misspelt variables renamed and with values in a known other unit converted."""
+    renames = misspelt_variables(observations).select("variable", "usual_name").distinct()
+    unit, value = F.col("unit"), F.col("value")
+    for other, (usual, per_usual) in UNIT_CONVERSIONS.items():
+        applies = F.col("unit") == other
+        unit = F.when(applies, usual).otherwise(unit)
+        value = F.when(applies, F.col("value") / per_usual).otherwise(value)
+    return (
+        observations.join(stage(renames), "variable", "left")
+        .withColumns({"variable": F.coalesce("usual_name", "variable"), "unit": unit, "value": value})
+        .select(observations.columns)
+    )
+
+
 def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the variables that come in more than one unit, since the products put one unit on all rows."""
     return mixed_units(read_table(spark, data_dir, "observations"))
@@ -58,3 +81,9 @@ def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find variable names that are off only by case or outer spaces, and so drop out of the products unnoticed."""
     return misspelt_variables(read_table(spark, data_dir, "observations"))
+
+
+def standardize_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of the observations in the usual names and units, so that products lose and misread no series."""
+    work = Workspace(spark, data_dir, output_dir)
+    return work.dataset("standardized_observations").write(standardized(work.table("observations")), "scale")

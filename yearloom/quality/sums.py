@@ -36,7 +36,11 @@ def children_against_parents(observations: DataFrame, tolerance: float = 0.01) -
         strips.unpack(families, "children", "total")
         .where(F.col("total").isNotNull())
         .groupBy("model", "parent")
-        .agg(F.count("*").alias("cases"), F.count_if(gap > margin).alias("above"), F.count_if(gap < -margin).alias("below"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(gap > margin).alias("above"),
+            F.count_if(gap < -margin).alias("below"),
+        )
     )
 
 

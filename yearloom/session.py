@@ -1,11 +1,12 @@
 """Starting a session, and sharing it between the steps of a job."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -18,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression costs more than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,6 +45,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send the functions of a module along with the tasks that call them, so executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all of the session's shuffle partitions.
 
@@ -71,9 +79,9 @@ def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Ite
 
 
 @contextmanager
-def alongside(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+def alongside(spark: SparkSession, step: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run ``step`` while the block runs. Leaving the block waits for it and raises what it raised."""
     with ThreadPoolExecutor(max_workers=1) as pool:
         running = pool.submit(inheritable_thread_target(spark)(step))
-        yield
+        yield running
         running.result()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.session import concurrently
 from yearloom.sources.csv_files import read_csv_columns
 from yearloom.sources.datasets import Dataset
 from yearloom.sources.files import Location
@@ -28,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(read_parquet(spark, location), TABLES[name], name)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables. Their files are listed and their schemas checked at the same time."""
+    return concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
 def read_parquet(spark: SparkSession, path: object) -> DataFrame:
     """Read a published dataset, or plain Parquet files."""
     dataset = Dataset(spark, path)
@@ -49,6 +55,9 @@ class Workspace:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        return concurrently(self.spark, self.table, names)
+
     def dataset(self, name: str) -> Dataset:
         """The output dataset of this name."""
         return Dataset(self.spark, self.output / name)

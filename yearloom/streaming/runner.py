@@ -1,18 +1,22 @@
 """The file stream of submissions, and the two exactly-once ways of storing what is made of it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from yearloom.session import default_settings
+from yearloom.session import default_settings, ship_with_tasks
 from yearloom.sources.datasets import Editions
 from yearloom.sources.files import Location
 from yearloom.sources.schemas import TABLES
 from yearloom.sources.scratch import staged
 from yearloom.sources.tables import Workspace
 
+ship_with_tasks(__name__)
+
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
@@ -25,6 +29,12 @@ _STATE_SETTINGS = {
 }
 
 
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no map side, so a storm of redeliveries would all be shuffled to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["submission_id"], return_index=True)[1])
+
+
 class StreamJob:
     """A named stream over submissions, with its checkpoint and its result in the output folder.
 
@@ -46,7 +56,8 @@ class StreamJob:
 
     def first_deliveries(self) -> DataFrame:
         """The stream with each submission once. Its state is one id per submission."""
-        return self.submissions().dropDuplicates(["submission_id"])
+        thinned = self.submissions().mapInArrow(_without_nearby_repeats, TABLES["submissions"])
+        return thinned.dropDuplicates(["submission_id"])
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Append the stream to a Parquet folder, and return all that the folder holds."""
