@@ -12,7 +12,7 @@ from tests.tables import frame, load, series, write_table, write_tables
 from yearloom.errors import DataError, SchemaError
 from yearloom.ingest import submissions
 from yearloom.ingest.export import export_wide_csv, stratified_run_sample
-from yearloom.ingest.load import find_scale_files, load_scales, load_wide_files
+from yearloom.ingest.load import find_scale_files, load_wide_files, read_scales
 from yearloom.ingest.ratings import recategorize_observations
 from yearloom.ingest.uploads import load_csv_uploads
 from yearloom.quality.duplicates import duplicate_key_report
@@ -73,7 +73,7 @@ def test_an_export_loads_back_exactly_and_replaces_the_one_before(spark, awkward
     years = sorted(set(load(awkward_dir, "observations").query("scale == 'r10'")["year"]))
     assert header == ",".join([HEADER, *map(str, years)])
 
-    loaded = load_scales(files, frame(spark, "run_categories", []), Dataset(spark, tmp_path / "loaded"))
+    loaded = read_scales(files, frame(spark, "run_categories", []))
     stored = read_table(spark, awkward_dir, "observations")
     expected = stored.groupBy(*KEY, "unit").max("value").toDF(*KEY, "unit", "value")
     assert_same_rows(loaded.select(expected.columns).toArrow(), expected.toArrow(), {"value": (0, 0)})

@@ -58,7 +58,7 @@ def coverage_rollup(observations: DataFrame) -> DataFrame:
 def time_steps(observations: DataFrame) -> DataFrame:
     """Per model and step between consecutive years, the intervals and series. A lone year counts as step 0."""
     return (
-        collect_series(observations, SERIES)
+        collect_series(observations, SERIES, {"knots": "year"})
         .selectExpr("model", "knots.year AS years")
         .selectExpr("model", "transform(slice(years, 2, size(years)), (year, i) -> year - years[i]) AS steps")
         .withColumn("step", F.explode_outer(F.array_distinct("steps")))

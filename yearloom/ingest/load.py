@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from yearloom.operators.runs import with_category
 from yearloom.session import concurrently
 from yearloom.sources.csv_files import write_csv
-from yearloom.sources.datasets import Dataset
 from yearloom.sources.files import Location
 from yearloom.sources.schemas import SUBMISSION_YEARS, TABLES
 from yearloom.sources.scratch import scratch_folder
@@ -29,20 +28,24 @@ def find_scale_files(folder: Location) -> dict[str, Location]:
     }
 
 
-def load_scales(files: dict[str, Location], run_categories: DataFrame, target: Dataset) -> DataFrame:
-    """Load each scale's files as categorised observations, replacing only those scales in ``target``."""
-    spark, schema = target.spark, TABLES["observations"]
+def read_scales(files: dict[str, Location], run_categories: DataFrame) -> DataFrame:
+    """Read each scale's files as categorised observations.
+
+    They come sorted by variable within their tasks, so that scans of the written rows can skip most row groups.
+    """
+    spark, schema = run_categories.sparkSession, TABLES["observations"]
+    if not files:
+        return spark.createDataFrame([], schema)
 
     def read_scale(scale: str) -> DataFrame:
         return read_wide_csv(spark, files[scale]).withColumn("scale", F.lit(scale))
 
-    nothing = spark.createDataFrame([], schema).drop("category").limit(0)
-    rows = reduce(DataFrame.unionByName, concurrently(spark, read_scale, files), nothing)
-    return target.replace_partitions(with_category(rows, run_categories).select(schema.names), "scale", files)
+    rows = reduce(DataFrame.unionByName, concurrently(spark, read_scale, files))
+    return with_category(rows, run_categories).select(schema.names).sortWithinPartitions("scale", "variable")
 
 
 def load_wide_files(
-    spark: SparkSession, data_dir: str, output_dir: str, scales: Sequence[str] = SCALES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scales: Sequence[str] = SCALES
 ) -> DataFrame:
     """Load the wide CSV files of the input folder into the ``observations`` dataset, scale by scale.
 
@@ -52,17 +55,22 @@ def load_wide_files(
     found = find_scale_files(Location(spark, data_dir))
     if missing := [scale for scale in scales if scale not in found]:
         raise FileNotFoundError(f"{data_dir} holds no CSV files for {', '.join(missing)}")
-    files = {scale: found[scale] for scale in scales}
-    return load_scales(files, work.table("run_categories"), work.dataset("observations"))
+    rows = read_scales({scale: found[scale] for scale in scales}, work.table("run_categories"))
+    return work.dataset("observations").replace_partitions(rows, "scale", scales)
 
 
-def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scales: Sequence[str] = SCALES
+) -> DataFrame:
     """Load the submissions through the wide CSV format into long, categorised observations.
 
     Submissions are laid out as files per scale and then take the same way as files from a modelling team.
-    Nothing is merged: each non-empty cell gives one row.
+    Nothing is merged: each non-empty cell gives one row. Scales that are not named keep what they have.
     """
     work = Workspace(spark, data_dir, output_dir)
+    submissions, run_categories = work.tables("submissions", "run_categories")
+    wide = with_exchange_header(submissions.where(F.col("scale").isin(*scales)), SUBMISSION_YEARS, "scale")
     folder = scratch_folder(spark) / "wide"
-    write_csv(with_exchange_header(work.table("submissions"), SUBMISSION_YEARS, "scale"), folder, "scale")
-    return load_scales(find_scale_files(folder), work.table("run_categories"), work.dataset("clean_observations"))
+    write_csv(wide, folder, "scale")
+    rows = read_scales(find_scale_files(folder), run_categories)
+    return work.dataset("clean_observations").replace_partitions(rows, "scale", scales)

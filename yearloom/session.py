@@ -1,5 +1,6 @@
 """Starting a session, and sharing it between the steps of a job."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No job forces a broadcast. They count on adaptive execution to pick each join from the measured size
 # of its sides and to split the partitions of a hot key.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task write to the four scales at once instead of sorting its rows by scale.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -50,15 +57,29 @@ def ship_with_tasks(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose: the session's, or else one per core.
+
+    A cluster that is still growing has few cores, so it gets at least Spark's default.
+    """
+    for name in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS):
+        if chosen := spark.conf.get(name, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` over all of the session's shuffle partitions.
+    """Partition by ``keys`` into ``partition_count`` partitions, however small the rows are.
 
     This is for rows that are about to be expanded. Adaptive execution sizes tasks by the bytes that they read,
     and would merge partitions whose every row is going to give a hundred.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(partition_count(rows.sparkSession), *keys)
 
 
 @contextmanager

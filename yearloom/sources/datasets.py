@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yearloom.session import partition_count
 from yearloom.sources.files import Location
 
 _EDITION = "edition="
@@ -97,12 +98,12 @@ class Dataset(Editions):
     ) -> DataFrame:
         """Delete the rows that match ``replaced`` on all its columns, and add ``rows`` in their place.
 
-        The first upsert spreads the dataset over hash buckets of ``bucket_by``, by default one per core of
-        the cluster. Later ones read and rewrite only the buckets that hold a replaced key. Repeating an
+        The first upsert spreads the dataset over hash buckets of ``bucket_by``, by default one per shuffle
+        partition. Later ones read and rewrite only the buckets that hold a replaced key. Repeating an
         upsert changes nothing, which makes it a safe sink for retried jobs and stream batches.
         """
         marker = self.marker() or {}
-        buckets = marker.get("buckets") or buckets or self.spark.sparkContext.defaultParallelism
+        buckets = marker.get("buckets") or buckets or partition_count(self.spark)
         bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets))
         rewritten, kept = marker.get("folders", []), []
         if "buckets" in marker:
@@ -114,6 +115,10 @@ class Dataset(Editions):
         spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
         return self._commit(spread, _BUCKET, kept, None, {**marker, "buckets": buckets})
 
+    def folders(self) -> list[str]:
+        """The folders of plain Parquet files that make up the dataset now, for tools that cannot read the marker."""
+        return [str(self.location / folder) for folder in self._required_marker()["folders"]]
+
     def superseded(self) -> list[str]:
         """Earlier editions that the dataset no longer uses, for whoever manages retention."""
         marker = self._required_marker()

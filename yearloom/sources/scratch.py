@@ -1,7 +1,6 @@
 """Working folders under ``spark.checkpoint.dir``, the folder that all executors share."""
 
 import atexit
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +9,7 @@ from contextlib import ExitStack, contextmanager, suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.session import is_local
 from yearloom.sources.files import Location
 
 _until_exit = ExitStack()
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="yearloom-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from yearloom.session import default_settings, ship_with_tasks
+from yearloom.session import SHUFFLE_PARTITIONS, default_settings, partition_count, ship_with_tasks
 from yearloom.sources.datasets import Editions
 from yearloom.sources.files import Location
 from yearloom.sources.schemas import TABLES
@@ -89,7 +89,8 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter, **options: str | None) -> None:
         checkpoint = str(self.work.output / "checkpoints" / self.name)
-        with default_settings(self.work.spark, _STATE_SETTINGS):
+        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(partition_count(self.work.spark))}
+        with default_settings(self.work.spark, settings):
             query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint, **options)
         try:
             query.awaitTermination()
