@@ -10,9 +10,10 @@ from tests.comparison import assert_matches_definition
 from tests.tables import REGIONS, series, submission, write_table, write_tables
 from yearloom.catalog import JOBS
 from yearloom.errors import DataError, SchemaError
-from yearloom.plans.build import PRODUCTS, build_all_products, build_products
+from yearloom.plans.build import PRODUCTS, build_all_products
 from yearloom.plans.refresh import refresh_supply_incremental, stale_runs
 from yearloom.products.emissions import EMISSIONS_PRODUCT
+from yearloom.products.product import build_products
 from yearloom.products.shares import SHARES_PRODUCT
 from yearloom.products.supply import SUPPLY_PRODUCT
 from yearloom.sources.csv_files import read_csv

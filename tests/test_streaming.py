@@ -1,5 +1,7 @@
 """Streams give the same result across restarts, redeliveries and a crash between sink and checkpoint."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,6 +48,23 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_doubled(spark, awkward
     assert committed_batches(output_dir) == 3
 
 
+def test_a_stream_that_keeps_running_picks_up_new_files(spark, awkward_dir, tmp_path, output_dir):
+    name, inbox = "stream_run_readiness", tmp_path / "inbox"
+    inbox.mkdir()
+    submissions = pq.read_table(f"{awkward_dir}/submissions.parquet")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS[name], spark, awkward_dir, output_dir, str(inbox), every=1)
+        for batch, part in enumerate([submissions[:200], submissions[200:]], start=1):
+            pq.write_table(part, tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{batch}.parquet")
+            deadline = time.monotonic() + 120
+            while committed_batches(output_dir) < batch and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        assert_matches_definition(running.result().toArrow(), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", ["stream_clean_submissions", "stream_supply_refresh"])
 def test_an_empty_inbox_gives_an_empty_result(spark, empty_dir, tmp_path, name):
     assert_matches_definition(JOBS[name](spark, empty_dir, inbox=str(tmp_path)).toArrow(), name, empty_dir)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.numeric import is_finite, without_noise
 from yearloom.operators.reshape import pivot
-from yearloom.plans.build import build_products
 from yearloom.products.emissions import EMISSIONS_PRODUCT, SECTORS
+from yearloom.products.product import build_products
 from yearloom.products.shares import SHARES_PRODUCT, TECHNOLOGIES
 from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import PLACE, PLACE_YEAR

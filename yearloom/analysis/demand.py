@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from yearloom.operators.runs import rated_runs
 from yearloom.operators.series import join_by_year
-from yearloom.plans.build import build_products
 from yearloom.products.income import INCOME_PRODUCT
+from yearloom.products.product import build_products
 from yearloom.products.transport import TRANSPORT_PRODUCT
 from yearloom.sources.demand import demand_by_technology
 from yearloom.sources.tables import Workspace, read_tables

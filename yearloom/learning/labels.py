@@ -50,7 +50,7 @@ def fit_labeller(training: DataFrame, features: Sequence[str], seed: int) -> Pip
             "label_index", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
         ),
     )
-    forest = RandomForestClassifier(labelCol="label_index", numTrees=40, maxDepth=7, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(labelCol="label_index", numTrees=40, maxDepth=7, seed=seed)
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return PipelineModel([assembler, forest.fit(indexed), naming])
 
@@ -91,8 +91,10 @@ def predict_family(spark: SparkSession, data_dir: str, output_dir: str | None =
     The proposals are also published as a CSV file in the form of the family table.
     """
     work = Workspace(spark, data_dir, output_dir)
-    variables = {"population": POPULATION, "gdp": GDP}
-    features = pathway_features(worldwide(work.table("observations")), variables, [2050, 2100])
+    variables, years = {"population": POPULATION, "gdp": GDP}, [2050, 2100]
+    # Trees split on one column at a time, so they are given income per person ready-made.
+    incomes = {f"income_{year}": F.expr(f"coalesce(try_divide(gdp_{year}, population_{year}), 0)") for year in years}
+    features = pathway_features(worldwide(work.table("observations")), variables, years).withColumns(incomes)
     labels = known_families(work.table("run_families")).withColumnRenamed("ssp", "label")
     predictions = label_runs(work, "family_prediction", features, labels, seed)
     proposals = predictions.where(F.col("label").isNull()).select(*RUN, F.col("predicted").alias("ssp"))

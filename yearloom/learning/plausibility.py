@@ -20,8 +20,8 @@ TRAITS = {
         greatest(abs(before), abs(value), abs(after), peak / 100)))""",
     # The largest change within a decade: the same faults in the first or last year.
     "jump": "max(abs(value - before) / peak / greatest(years_since / 10, 1D))",
-    # The change from start to end: a series filed under the wrong variable.
-    "trend": "IF(sum(years_since) >= 50, sum(value - before) / max(peak), NULL)",
+    # The change in size from start to end: a series filed under the wrong variable.
+    "trend": "IF(sum(years_since) >= 50, sum(abs(value) - abs(before)) / max(peak), NULL)",
     # How much of the series lies below zero: a flipped sign.
     "sign": "try_divide(count_if(value < 0), count_if(value != 0))",
 }

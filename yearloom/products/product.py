@@ -1,10 +1,11 @@
 """What all products share: building only when the inputs have changed, and reporting on those inputs."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from yearloom import __version__
 from yearloom.operators.series import conflicting_keys
 from yearloom.session import Result, alongside, cached, concurrently
 from yearloom.sources.csv_files import publish_csv, read_csv
-from yearloom.sources.files import fingerprint
 from yearloom.sources.schemas import TABLES, conform
-from yearloom.sources.tables import Workspace, locate_table
+from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import PLACE_YEAR, REGIONAL_SERIES
 
 log = logging.getLogger(__name__)
@@ -99,8 +99,7 @@ class Product:
 
     def provide(self, work: Workspace) -> DataFrame:
         """Bring the product and all that it is made from up to date, and return it as written."""
-        for product in self.lineage():
-            product.build(work)
+        build_products(work, [self])
         return self.read(work)
 
     def read(self, work: Workspace) -> DataFrame:
@@ -121,9 +120,32 @@ class Product:
         return True
 
     def _describe_inputs(self, work: Workspace) -> dict:
-        paths = [str(locate_table(work.spark, work.data_dir, name)) for name in self.tables]
         return {
             "library": __version__,
-            "files": fingerprint(work.spark, paths) if paths else None,
+            "tables": {name: work.fingerprint(name) for name in self.tables},
             "upstream": {source.name: work.dataset(source.name).current().name for source in self.upstream},
         }
+
+
+def build_products(work: Workspace, wanted: Iterable[Product], force: bool = False) -> list[str]:
+    """Bring the products and all that they are made from up to date. Return the names of those written.
+
+    All input schemas are checked before anything is written. Each product starts as soon as those that it is
+    made from are finished, so independent ones share the cluster.
+    """
+    products = list(dict.fromkeys(step for product in wanted for step in product.lineage()))
+    tables = {table for product in products for table in product.tables}
+    # Fingerprints are taken first, so that a table which changes during this build counts as changed in the next.
+    concurrently(work.spark, work.fingerprint, tables)
+    work.tables(*tables)
+    outcomes: dict[Product, Future[bool]] = {}
+
+    def build_when_ready(product: Product) -> bool:
+        for source in product.upstream:
+            outcomes[source].result()
+        return product.build(work, force)
+
+    with ExitStack() as running:
+        for product in products:
+            outcomes[product] = running.enter_context(alongside(work.spark, partial(build_when_ready, product)))
+    return [product.name for product in products if outcomes[product].result()]

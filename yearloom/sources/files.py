@@ -1,9 +1,6 @@
 """Small file operations through Hadoop's file systems, so paths may be local, HDFS or an object store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 class Location:
@@ -58,12 +55,11 @@ class Location:
         if not system.rename(draft, path):
             raise OSError(f"could not create {self}")
 
+    def fingerprint(self) -> str:
+        """A digest of the name, size and modification time of this file, or of every file in this folder.
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the name, size and modification time of every file under ``paths``.
-
-    No content is read, and the digest is aggregated by Spark, so the number of files does not matter.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}:{digest}"
+        No content is read, and the digest is aggregated by Spark, so the number of files does not matter.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._text)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count}:{digest}"

@@ -1,5 +1,7 @@
 """The input folder: one table per name, as Parquet, as CSV, or as a dataset that a job has published."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.session import concurrently
@@ -40,20 +42,25 @@ def read_parquet(spark: SparkSession, path: object) -> DataFrame:
     return dataset.read() if dataset.exists() else spark.read.parquet(str(path))
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever the table does."""
+    location = locate_table(spark, data_dir, name)
+    dataset = Dataset(spark, location)
+    return (dataset.current() if dataset.exists() else location).fingerprint()
+
+
 class Workspace:
-    """The input and the output folder of a job. Without an output folder, a scratch folder serves."""
+    """The input and the output folder of a job. Without an output folder, a scratch folder serves.
+
+    ``table(name)`` and ``fingerprint(name)`` look at an input table once, so all steps of the job see the same.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.output = Location(spark, output_dir) if output_dir else scratch_folder(spark)
-        self._tables: dict[str, DataFrame] = {}
-
-    def table(self, name: str) -> DataFrame:
-        """An input table. Its files are listed once, so all steps of the job see the same rows."""
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
-        return self._tables[name]
+        self.table = cache(partial(read_table, spark, data_dir))
+        self.fingerprint = cache(partial(table_fingerprint, spark, data_dir))
 
     def tables(self, *names: str) -> list[DataFrame]:
         return concurrently(self.spark, self.table, names)

@@ -61,18 +61,18 @@ def _filled_cells() -> Column:
 
 
 def stream_daily_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None, every: int = 0
 ) -> DataFrame:
     """Monitor how much each model submits per day, counting late rows on the day they were sent."""
-    job = StreamJob("daily_intake", spark, data_dir, output_dir, inbox)
+    job = StreamJob("daily_intake", spark, data_dir, output_dir, inbox, every)
     return job.upsert(daily_intake(job.first_deliveries()), ["day", "model"], bucket_by=["day"])
 
 
 def stream_run_readiness(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None, every: int = 0
 ) -> DataFrame:
     """Tell when a newly submitted run has delivered what the power abatement products need for a region."""
-    job = StreamJob("run_readiness", spark, data_dir, output_dir, inbox)
+    job = StreamJob("run_readiness", spark, data_dir, output_dir, inbox, every)
     return job.upsert(run_readiness(job.submissions()), PLACE, bucket_by=RUN)
 
 
@@ -81,13 +81,14 @@ def stream_revision_alerts(
     data_dir: str,
     output_dir: str | None = None,
     inbox: str | None = None,
+    every: int = 0,
     tolerance: float = 0.1,
 ) -> DataFrame:
     """Raise an alert when an arriving submission changes stored values by more than ten percent.
 
     The stored values are aggregated once and cached by series, so a batch shuffles only its own rows.
     """
-    job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox)
+    job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every)
     with cached(stored_cells(job.work.table("observations"))) as stored:
         alerts = revision_alerts(job.submissions(), stored, tolerance)
         return job.append(alerts.dropDuplicates(["submission_id"]))

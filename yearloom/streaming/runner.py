@@ -39,14 +39,18 @@ class StreamJob:
     """A named stream over submissions, with its checkpoint and its result in the output folder.
 
     ``inbox`` is the folder in which Parquet files of submissions arrive. Without it, the ``submissions`` table
-    of the input folder is replayed. A call works off all that has arrived and returns. The next call with the
-    same output folder goes on from the checkpoint, whether the last one ended or was stopped.
+    of the input folder is replayed. A call works off all that has arrived and returns; with ``every``, it looks
+    for new files every so many seconds until its query is stopped. The next call with the same output folder
+    goes on from the checkpoint, however the last one ended.
     """
 
-    def __init__(self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, inbox: str | None):
+    def __init__(
+        self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, inbox: str | None, every: int
+    ):
         self.name = name
         self.work = Workspace(spark, data_dir, output_dir)
         self._inbox = inbox
+        self._trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
 
     def submissions(self) -> DataFrame:
         """The stream of submissions as delivered, repeats included."""
@@ -91,7 +95,7 @@ class StreamJob:
         checkpoint = str(self.work.output / "checkpoints" / self.name)
         settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(partition_count(self.work.spark))}
         with default_settings(self.work.spark, settings):
-            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint, **options)
+            query = writer.trigger(**self._trigger).start(checkpointLocation=checkpoint, **options)
         try:
             query.awaitTermination()
         finally:

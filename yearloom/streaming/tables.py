@@ -34,26 +34,26 @@ def interpolate_submissions(newest: DataFrame) -> DataFrame:
 
 
 def stream_clean_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None, every: int = 0
 ) -> DataFrame:
     """Turn arriving wide submissions into long, categorised observations, each submission exactly once."""
-    job = StreamJob("clean_submissions", spark, data_dir, output_dir, inbox)
+    job = StreamJob("clean_submissions", spark, data_dir, output_dir, inbox, every)
     rows = melt_years(with_category(job.first_deliveries(), job.work.table("run_categories")), SUBMISSION_YEARS)
     return job.append(rows.select("submission_id", "submitted_at", *TABLES["observations"].names), "scale")
 
 
 def stream_latest_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None, every: int = 0
 ) -> DataFrame:
     """Keep a table of the current value of every submitted key while revisions arrive out of order."""
-    job = StreamJob("latest_values", spark, data_dir, output_dir, inbox)
+    job = StreamJob("latest_values", spark, data_dir, output_dir, inbox, every)
     return job.upsert(latest_by_series(job.first_deliveries()), SERIES, bucket_by=RUN, expand=winning_cells)
 
 
 def stream_supply_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None, every: int = 0
 ) -> DataFrame:
     """Keep yearly electricity supply current, by interpolating a series again when a newer submission arrives."""
-    job = StreamJob("submitted_supply_yearly", spark, data_dir, output_dir, inbox)
+    job = StreamJob("submitted_supply_yearly", spark, data_dir, output_dir, inbox, every)
     newest = newest_supply_submissions(job.submissions())
     return job.upsert(newest, REGIONAL_SERIES, bucket_by=RUN, expand=interpolate_submissions)
