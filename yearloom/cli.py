@@ -20,7 +20,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("yearloom").setLevel(logging.INFO)
     rows_to_show = arguments.pop("show")
-    result = run(get_session(), **arguments)
+    spark = get_session()
+    spark.sparkContext.setLogLevel("WARN")
+    result = run(spark, **arguments)
     if rows_to_show:
         result.show(rows_to_show, truncate=60)
 

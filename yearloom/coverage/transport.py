@@ -1,10 +1,10 @@
 """How much transport detail the runs report, which decides how finely electric vehicles can be studied."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.coverage.checked_products import read_product, transport_runs
-from yearloom.operators.runs import distinct_runs, flag_members, without_runs
+from yearloom.operators.runs import distinct_runs, without_runs
 from yearloom.operators.selection import in_product_scope, of_variables, regional
 from yearloom.products.transport import TRANSPORT_PRODUCT, transport_electricity, transport_inputs
 from yearloom.sources.tables import read_table
@@ -22,23 +22,23 @@ def transport_reporters(observations: DataFrame) -> DataFrame:
 
 def detail_coverage(reporters: DataFrame, product_runs: DataFrame) -> DataFrame:
     """Per detailed variable, reported or not, how many runs have it, in all and among ``product_runs``."""
-    counts = (
-        flag_members(reporters, product_runs, RUN, "in_product")
-        .groupBy("variable")
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_distinct("model").alias("models"),
-            F.count_if("in_product").alias("product_runs_with"),
-        )
-    )
-    variables = reporters.sparkSession.tvf.explode(F.lit(DETAIL_VARIABLES)).toDF("variable")
-    all_product_runs = product_runs.agg(F.count("*")).scalar()
-    return (
-        variables.join(counts, "variable", "left")
-        .fillna(0)
-        .withColumn("product_runs_without", all_product_runs - F.col("product_runs_with"))
+    runs = (
+        reporters.unionByName(product_runs.withColumn("in_product", F.lit(True)), allowMissingColumns=True)
+        .groupBy(RUN)
+        .agg(F.collect_set("variable").alias("variables"), F.bool_or("in_product").alias("in_product"))
     )
 
+    def counts(variable: str) -> Column:
+        reports = f"array_contains(variables, '{variable}')"
+        return F.expr(f"""
+            struct('{variable}' AS variable,
+                   count_if({reports}) AS runs,
+                   count(DISTINCT model) FILTER (WHERE {reports}) AS models,
+                   count_if(in_product AND {reports}) AS product_runs_with,
+                   count_if(in_product AND NOT {reports}) AS product_runs_without)""")
+
+    return runs.agg(F.array(*map(counts, DETAIL_VARIABLES)).alias("counts")).select(F.inline_outer("counts"))
+
 
 def beside_transport_product(observations: DataFrame, variable: str, product: DataFrame) -> DataFrame:
     """Each observation of ``variable`` with the product's figures for the same run, region and year, if any."""

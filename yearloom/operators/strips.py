@@ -46,7 +46,7 @@ def unpack(strips: DataFrame, *columns: str) -> DataFrame:
     """Turn the strip ``columns`` back into points, for the years in which the first of them has a value."""
     others = [f"`{name}`" for name in strips.columns if name not in (*columns, "origin")]
     return (
-        strips.selectExpr("*", f"posexplode({columns[0]}) AS (slot, leading)")
+        strips.selectExpr("*", f"posexplode_outer({columns[0]}) AS (slot, leading)")
         .where("leading IS NOT NULL")
         .selectExpr(
             *others,

@@ -18,7 +18,7 @@ from yearloom.sources.files import Location
 
 _EDITION = "edition="
 _MARKER = "_published.json"
-_BUCKET = "bucket"
+_BUCKET = "upsert_bucket"
 
 Check = Callable[[DataFrame], object]
 
@@ -60,7 +60,7 @@ class Editions:
         return marker
 
     def _numbers(self) -> list[int]:
-        editions = [name for name in self.location.names() if name.startswith(_EDITION)]
+        editions = self.location.names(f"{_EDITION}*")
         return sorted((int(name.removeprefix(_EDITION)) for name in editions), reverse=True)
 
 
@@ -84,14 +84,12 @@ class Dataset(Editions):
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to those that are there."""
-        return self._commit(rows, partition_by, self._folders(), None, {})
+        return self._commit(rows, partition_by, self._relative_folders(), None, {})
 
-    def replace_partitions(
-        self, rows: DataFrame, partition_by: str, values: Iterable[object], check: Check | None = None
-    ) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[object]) -> DataFrame:
         """Replace the partitions that ``values`` names, and keep the others."""
         _, kept = self._split_folders(partition_by, values)
-        return self._commit(rows, partition_by, kept, check, {})
+        return self._commit(rows, partition_by, kept, None, {})
 
     def upsert(
         self, rows: DataFrame, replaced: DataFrame, bucket_by: Sequence[str], buckets: int | None = None
@@ -136,8 +134,7 @@ class Dataset(Editions):
             rows.write.parquet(str(folder), partitionBy=partition_by)
             written = [folder.name]
             if partition_by:
-                partitions = [name for name in folder.names() if name.startswith(f"{partition_by}=")]
-                written = [f"{folder.name}/{name}" for name in partitions]
+                written = [f"{folder.name}/{name}" for name in folder.names(f"{partition_by}=*")]
             if check:
                 check(self._scan(written, schema))
             return {**facts, "folders": kept + written, "schema": schema.jsonValue()}
@@ -145,14 +142,14 @@ class Dataset(Editions):
         self.publish(write)
         return self.read()
 
-    def _folders(self) -> list[str]:
+    def _relative_folders(self) -> list[str]:
         return (self.marker() or {}).get("folders", [])
 
     def _split_folders(self, column: str, values: Iterable[object]) -> tuple[list[str], list[str]]:
         """The folders of the named partitions, and all others."""
         partitions = {f"{column}={value}" for value in values}
         named, others = [], []
-        for folder in self._folders():
+        for folder in self._relative_folders():
             (named if folder.rpartition("/")[2] in partitions else others).append(folder)
         return named, others
 

@@ -30,10 +30,14 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The names inside this folder. A folder that does not exist is empty."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names inside this folder that match a glob pattern. A folder that does not exist is empty."""
+        system, path = (self / pattern).hadoop()
+        return [entry.getPath().getName() for entry in system.globStatus(path) or []]
+
+    def file_count(self) -> int:
         system, path = self.hadoop()
-        return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+        return system.getContentSummary(path).getFileCount()
 
     def read_text(self) -> str:
         system, path = self.hadoop()

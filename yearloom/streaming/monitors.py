@@ -90,5 +90,4 @@ def stream_revision_alerts(
     """
     job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every)
     with cached(stored_cells(job.work.table("observations"))) as stored:
-        alerts = revision_alerts(job.submissions(), stored, tolerance)
-        return job.append(alerts.dropDuplicates(["submission_id"]))
+        return job.append(revision_alerts(job.first_deliveries(), stored, tolerance))

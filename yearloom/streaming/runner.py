@@ -108,9 +108,9 @@ class StreamJob:
             submissions = self.work.table("submissions")
             rows_per_file = math.ceil(submissions.count() / REPLAY_BATCHES)
             submissions.write.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
-            return {"files": sum(name.endswith(".parquet") for name in folder.names())}
+            return {"files_per_batch": max(1, folder.file_count() // REPLAY_BATCHES)}
 
         replay = Editions(self.work.spark, self.work.output / "replayed_submissions")
         if not replay.exists():
             replay.publish(write)
-        return str(replay.current()), max(1, math.ceil(replay.marker()["files"] / REPLAY_BATCHES))
+        return str(replay.current()), min(replay.marker()["files_per_batch"], FILES_PER_BATCH)
