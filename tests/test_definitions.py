@@ -4,17 +4,21 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward_database import awkward_tables
 from tests.comparison import assert_matches_definition
+from tests.tables import write_tables
 from yearloom.catalog import JOBS
 from yearloom.definitions import has_sql_definition
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 UNDEFINED = [name for name in JOBS if name not in DEFINED and name != "load_wide_files"]
+REGIONAL = ["gdp_per_capita_future", "capacity_region_gaps", "run_list_audit", "regions_against_world"]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def folders(sample_dir, awkward_dir, empty_dir, tmp_path_factory):
+    regionless = write_tables(tmp_path_factory.mktemp("regionless"), **awkward_tables(seed=2), region_list=[])
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir, "regionless": regionless}
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +42,12 @@ def test_job_matches_its_definition(results, folders, name, database):
     assert_matches_definition(actual, name, folders[database])
 
 
+@pytest.mark.parametrize("database", ["regionless"])
+@pytest.mark.parametrize("name", REGIONAL)
+def test_job_matches_its_definition_with_an_empty_region_list(results, folders, name, database):
+    assert_matches_definition(results.pop((name, database)).result(), name, folders[database])
+
+
 @pytest.mark.parametrize("database", ["empty"])
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_job_returns_nothing_without_data(results, name, database):

@@ -3,6 +3,7 @@
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from tests.tables import frame, load, series, write_table, write_tables
 from yearloom.errors import DataError, SchemaError
 from yearloom.ingest import submissions
 from yearloom.ingest.export import export_wide_csv, stratified_run_sample
-from yearloom.ingest.load import find_scale_files, load_wide_files, read_scales
+from yearloom.ingest.load import clean_observations, find_scale_files, load_wide_files, read_scales
 from yearloom.ingest.ratings import recategorize_observations
 from yearloom.ingest.uploads import load_csv_uploads
 from yearloom.quality.duplicates import duplicate_key_report
@@ -102,6 +103,13 @@ def test_merging_again_changes_nothing_and_a_bad_merge_is_not_published(spark, a
     assert_same_rows(read_table(spark, output_dir, "observations").toArrow(), first)
 
 
+@pytest.mark.parametrize("job", [submissions.upsert_submissions, clean_observations])
+def test_stored_files_are_sorted_by_variable(spark, awkward_dir, job):
+    for file in job(spark, awkward_dir).inputFiles():
+        variables = pq.ParquetFile(file.removeprefix("file://")).read()["variable"].to_pylist()
+        assert variables == sorted(variables)
+
+
 def test_new_categories_change_nothing_else_and_a_second_pass_finds_none(spark, awkward_dir, output_dir):
     assert recategorize_observations(spark, awkward_dir, output_dir).count()
     before, after = (read_table(spark, folder, "observations").drop("category") for folder in (awkward_dir, output_dir))

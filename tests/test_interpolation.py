@@ -65,7 +65,7 @@ def test_splines_equal_the_dense_solution(spark, method):
         assert values[list(points)].to_dict() == points
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(
     years=st.sets(st.integers(1800, 2300), min_size=4, max_size=12),
     coefficients=st.lists(st.integers(-9, 9), min_size=4, max_size=4),

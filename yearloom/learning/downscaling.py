@@ -13,8 +13,8 @@ from yearloom.operators.runs import distinct_runs, known_families, only_runs, ra
 from yearloom.operators.sampling import hold_out
 from yearloom.operators.selection import region_names, regional
 from yearloom.sources.scratch import stage
-from yearloom.sources.tables import read_table
-from yearloom.vocabulary import COARSE_SCALES, PLACE, PRICE_PREFIX, REGIONAL_SERIES, RUN, SERIES, WORLD_SCALE
+from yearloom.sources.tables import read_table, read_tables
+from yearloom.vocabulary import COARSE_SCALES, PLACE, PRICE_PREFIX, REGIONAL_SERIES, RUN, SERIES, WORLD, WORLD_SCALE
 
 # Ever narrower groups of donors. Each group's pattern is pulled towards that of the wider one, as if that
 # were this many more donors, so a small group adjusts the pattern a little and a large one decides it.
@@ -36,6 +36,7 @@ def coarse_totals(observations: DataFrame) -> DataFrame:
 
     It is the reported world series, or else the sum over a coarse scale in the years that lack no region.
     """
+    observations = observations.where((F.col("scale") != WORLD_SCALE) | (F.col("region") == WORLD))
     places = observations.select("scale", *PLACE).distinct()
     coverage = stage(places.groupBy("scale", *RUN).agg(F.count("*").alias("regions")))
     usual_regions = coverage.groupBy("scale").agg(F.mode("regions", deterministic=True).alias("usual_regions"))
@@ -66,9 +67,10 @@ def with_peer_traits(cases: DataFrame, run_categories: DataFrame, run_families:
 
 
 def with_regional_shares(targets: DataFrame, donors: DataFrame, size: int) -> DataFrame:
-    """Add ``shares``, which add up to 1, to each target whose variable has donors. Both need their peer traits.
+    """Give each target ``shares`` that add up to 1, and as ``basis`` the narrowest level at which it has donors.
 
-    A donor votes with its parts' shares of their absolute sum, so neither its unit nor a spike outweighs others.
+    Both sides need their peer traits. A donor votes with its parts' shares of their absolute sum, so neither its
+    unit nor a spike outweighs others. A variable without donors gets the pattern of all variables and a null basis.
     """
     votes = _with_gross(donors, size).withColumn("vote", each_element("abs(parts[{i}]) / gross", size))
     narrowest = votes.groupBy(PEER_LEVELS).agg(
@@ -82,16 +84,19 @@ def with_regional_shares(targets: DataFrame, donors: DataFrame, size: int) -> Da
         )
     )
 
-    def pattern(level: int) -> DataFrame:
-        return patterns.where(F.col("level") == level).select(*PEER_LEVELS[:level], "donors", "votes")
-
-    widest = each_element("votes[{i}] / donors", size)
     pulled = each_element(f"(votes[{{i}}] + {PRIOR_DONORS} * shares[{{i}}]) / (donors + {PRIOR_DONORS})", size)
-    narrowed = F.when(F.col("donors").isNull(), F.col("shares")).otherwise(pulled)
-    estimates = targets.join(pattern(1), PEER_LEVELS[:1]).select(*targets.columns, widest.alias("shares"))
-    for level in range(2, len(PEER_LEVELS) + 1):
-        with_peers = estimates.join(pattern(level), PEER_LEVELS[:level], "left")
-        estimates = with_peers.select(*targets.columns, narrowed.alias("shares"))
+    overall = patterns.where(F.col("level") == 0).select(each_element("votes[{i}] / donors", size)).scalar()
+    estimates = targets.withColumns(
+        {"shares": F.coalesce(overall, F.lit([1 / size] * size)), "basis": F.lit(None).cast("string")}
+    )
+    has_peers = F.col("donors").isNotNull()
+    for level, name in enumerate(PEER_LEVELS, start=1):
+        pattern = patterns.where(F.col("level") == level).select(*PEER_LEVELS[:level], "donors", "votes")
+        estimates = estimates.join(pattern, PEER_LEVELS[:level], "left").select(
+            *targets.columns,
+            F.when(has_peers, pulled).otherwise(F.col("shares")).alias("shares"),
+            F.when(has_peers, name).otherwise(F.col("basis")).alias("basis"),
+        )
     return estimates
 
 
@@ -108,8 +113,8 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
     regions = region_names(read_table(spark, data_dir, "region_list"))
     if not regions:
         raise DataError("the region list is empty")
-    labels = [read_table(spark, data_dir, name) for name in ("run_categories", "run_families")]
-    return read_table(spark, data_dir, "observations"), regions, labels
+    observations, *labels = read_tables(spark, data_dir, "observations", "run_categories", "run_families")
+    return observations, regions, labels
 
 
 def downscale_coarse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +130,7 @@ def downscale_coarse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         with_regional_shares(targets, donors, len(regions))
         .selectExpr("*", "posexplode_outer(shares) AS (i, share)")
         .withColumns({"region": F.lit(regions)[F.col("i")], "value": F.col("total") * F.col("share")})
-        .select(*REGIONAL_SERIES, "unit", "year", "value", "share", "source_scale")
+        .select(*REGIONAL_SERIES, "unit", "year", "value", "share", "source_scale", "basis")
     )
 
 
