@@ -16,6 +16,12 @@ def distances(vector: str, others: str, size: int) -> Column:
     return F.expr(f"transform({others}, other -> {_distance(vector, 'other', size)})")
 
 
+def distances_to_points(vector: str, points: Sequence[Sequence[float]]) -> Column:
+    """The Euclidean distance from a vector to each of a few constant points."""
+    lengths = (_length([f"{vector}[{i}] - {value!r}D" for i, value in enumerate(point)]) for point in points)
+    return F.expr(f"array({', '.join(lengths)})")
+
+
 def distance_to_box(vector: str, low: str, high: str, size: int) -> Column:
     """The least distance from a vector to the box between the corners ``low`` and ``high``."""
     gaps = [f"greatest({low}[{i}] - {vector}[{i}], {vector}[{i}] - {high}[{i}], 0D)" for i in range(size)]
@@ -37,15 +43,9 @@ def elementwise(aggregate: str, vector: str, size: int) -> Column:
     return each_element(f"{aggregate}({vector}[{{i}}])", size)
 
 
-def literal_vectors(vectors: Sequence[Sequence[float]]) -> str:
-    """The SQL for an array of constant vectors."""
-    arrays = (", ".join(f"{float(value)!r}D" for value in vector) for vector in vectors)
-    return f"array({', '.join(f'array({values})' for values in arrays)})"
-
-
 def _distance(left: str, right: str, size: int) -> str:
-    return _length([f"({left}[{i}] - {right}[{i}])" for i in range(size)])
+    return _length([f"{left}[{i}] - {right}[{i}]" for i in range(size)])
 
 
 def _length(elements: Sequence[str]) -> str:
-    return f"sqrt({' + '.join(f'{element} * {element}' for element in elements)})"
+    return f"sqrt({' + '.join(f'pow({element}, 2)' for element in elements)})"

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.functions.vectors import distance, distances, element_sum, elementwise, literal_vectors
+from yearloom.functions.vectors import distances_to_points, element_sum, elementwise
 from yearloom.operators.neighbours import nearest_neighbours
 from yearloom.operators.reshape import year_vectors
 from yearloom.operators.selection import world_co2
@@ -39,12 +39,10 @@ def cluster_pathways(pathways: DataFrame, clusters: int) -> DataFrame:
     clusters = pathways.select("vector").distinct().limit(clusters).count()
     member_of, means = _k_means(pathways, clusters) if clusters else (F.lit(0), [[0.0] * SIZE])
     numbers = (np.argsort(np.argsort(np.sum(means, axis=1))) + 1).tolist()
-    members = (
-        pathways.withColumn("index", member_of)
-        .withColumn("mean", F.expr(f"{literal_vectors(means)}[index]"))
-        .select(
-            *RUN, F.lit(numbers)[F.col("index")].alias("cluster"), distance("vector", "mean", SIZE).alias("distance")
-        )
+    members = pathways.withColumn("index", member_of).select(
+        *RUN,
+        F.get(F.lit(numbers), "index").alias("cluster"),
+        F.get(distances_to_points("vector", means), "index").alias("distance"),
     )
     candidate = F.struct("distance", *RUN)
     closest = members.groupBy("cluster").agg(F.min(candidate).alias("run")).agg(F.collect_list("run")).scalar()
@@ -61,7 +59,7 @@ def _k_means(pathways: DataFrame, clusters: int) -> tuple[Column, list[list[floa
     for _ in range(_MOST_PASSES):
         spare = _farthest(pathways, list(means.values())) if len(means) < clusters else None
         centres = [means.get(index, spare) for index in range(clusters)]
-        nearest = _closest(centres)["index"]
+        nearest = _nearest_centre(centres)
         next_means, moved = _cluster_means(pathways, nearest, member_of)
         if spare is None and moved <= settled:
             return member_of, centres
@@ -80,14 +78,15 @@ def _cluster_means(pathways: DataFrame, member_of: Column, before: Column) -> tu
     return {row.cluster: row.mean for row in rows}, sum(row.moved for row in rows)
 
 
-def _closest(centres: list[list[float]]) -> Column:
-    """The ``distance`` and ``index`` of the centre that is nearest to a pathway."""
-    to_each = distances("vector", literal_vectors(centres), SIZE)
-    return F.array_min(F.transform(to_each, lambda far, index: F.struct(far.alias("distance"), index.alias("index"))))
+def _nearest_centre(centres: list[list[float]]) -> Column:
+    to_each = distances_to_points("vector", centres)
+    return (F.array_position(to_each, F.array_min(to_each)) - 1).cast("int")
 
 
 def _farthest(pathways: DataFrame, centres: list[list[float]]) -> list[float]:
-    return pathways.agg(F.max(F.struct(_closest(centres)["distance"], "vector"))["vector"]).first()[0]
+    """The pathway that lies farthest from all centres, to seed an empty cluster with."""
+    to_nearest = F.array_min(distances_to_points("vector", centres))
+    return pathways.agg(F.max(F.struct(to_nearest, "vector"))["vector"]).first()[0]
 
 
 def principal_scores(pathways: DataFrame, components: int = 2) -> DataFrame:

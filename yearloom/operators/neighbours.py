@@ -25,7 +25,7 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, cell_sites: int
     """
     items = stage(items.select("id", "vector"))
     with_self = count + 1
-    sites = stage(_sites(items, with_self))
+    sites = _sites(items, with_self)
     cells_needed = max(sites.count() / cell_sites, 1)
     levels = math.ceil(math.log(cells_needed, _MOST_BRANCHES))
     branches = math.ceil(cells_needed ** (1 / max(levels, 1)))
@@ -35,16 +35,17 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, cell_sites: int
         sites = stage(_split_cells(sites, size, branches))
 
     probes = _cells_in_reach(sites, _with_radius(sites, size, with_self), size, levels, branches)
-    nearest_first = Window.partitionBy("vector").orderBy("distance", "neighbour")
+    nearest_first = Window.partitionBy("site").orderBy("distance", "neighbour")
     nearest = (
-        probes.join(sites.withColumnRenamed("vector", "other"), "cell")
+        probes.join(sites.select("cell", "members", F.col("vector").alias("other")), "cell")
         .withColumn("distance", distance("vector", "other", size))
         .where(F.col("distance") <= F.col("radius"))
-        .select("vector", "distance", F.explode("members").alias("neighbour"))
+        .select("site", "distance", F.explode("members").alias("neighbour"))
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= with_self)
-        .groupBy("vector")
+        .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
+        .join(sites.select("site", "vector"), "site")
     )
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, count)
     return (
@@ -55,10 +56,11 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, cell_sites: int
 
 
 def _sites(items: DataFrame, keep: int) -> DataFrame:
-    """Each distinct vector with its first ``keep`` ids. Later ones lose every tie, so nobody needs them."""
+    """Each distinct vector, numbered, with its first ``keep`` ids. Later ones lose every tie, so nobody needs them."""
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     firsts = items.withColumn("rank", rank).where(F.col("rank") <= keep)
-    return firsts.groupBy("vector").agg(F.collect_list("id").alias("members"))
+    sites = firsts.groupBy("vector").agg(F.collect_list("id").alias("members"))
+    return stage(sites.withColumn("site", F.monotonically_increasing_id()))
 
 
 def _split_cells(sites: DataFrame, size: int, branches: int) -> DataFrame:
@@ -71,16 +73,14 @@ def _split_cells(sites: DataFrame, size: int, branches: int) -> DataFrame:
     widest = f"array_max(transform(axes, (q, axis) -> struct(q[1] - q[0], axis, slice(q, 3, {branches}) AS cuts)))"
     splits = shifted.groupBy("cell").agg(F.expr(f"array({axes}) AS axes")).selectExpr("cell", f"{widest} AS split")
     part = "size(filter(split.cuts, cut -> cut < spot[split.axis]))"
-    return shifted.join(splits, "cell").selectExpr("vector", "members", f"cell * {branches} + {part} AS cell")
+    return shifted.join(splits, "cell").selectExpr("site", "vector", "members", f"cell * {branches} + {part} AS cell")
 
 
 def _with_radius(sites: DataFrame, size: int, wanted: int) -> DataFrame:
-    """Each vector with the distance at which its own cell holds ``wanted`` sites."""
-    cells = spread(sites, ["cell"]).groupBy("cell").agg(F.collect_list("vector").alias("mates"))
+    """Each site with the distance at which its own cell holds ``wanted`` sites."""
+    with_mates = spread(sites, ["cell"]).withColumn("mates", F.collect_list("vector").over(Window.partitionBy("cell")))
     reach = F.try_element_at(F.sort_array(distances("vector", "mates", size)), F.lit(wanted))
-    return cells.withColumn("vector", F.explode("mates")).select(
-        "vector", F.coalesce(reach, F.lit(math.inf)).alias("radius")
-    )
+    return with_mates.select("site", "vector", F.coalesce(reach, F.lit(math.inf)).alias("radius"))
 
 
 def _cells_in_reach(sites: DataFrame, probes: DataFrame, size: int, levels: int, branches: int) -> DataFrame:
@@ -95,6 +95,6 @@ def _cells_in_reach(sites: DataFrame, probes: DataFrame, size: int, levels: int,
             probes.withColumn("cell", children)
             .join(boxes, "cell")
             .where(distance_to_box("vector", "low", "high", size) <= F.col("radius"))
-            .select("vector", "radius", "cell")
+            .select("site", "vector", "radius", "cell")
         )
     return probes
