@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_matches_definition
-from tests.tables import REGIONS, series, submission, write_table, write_tables
+from tests.tables import REGIONS, by_year, series, submission, write_table, write_tables
 from yearloom.catalog import JOBS
 from yearloom.errors import DataError, SchemaError
 from yearloom.plans.build import PRODUCTS, build_all_products
@@ -18,9 +18,8 @@ from yearloom.products.shares import SHARES_PRODUCT
 from yearloom.products.supply import SUPPLY_PRODUCT
 from yearloom.sources.csv_files import read_csv
 from yearloom.sources.datasets import Editions
-from yearloom.sources.schemas import TABLES
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import ELECTRICITY, SCOPES
+from yearloom.vocabulary import ELECTRICITY, SCOPES, TRANSPORT
 
 
 @pytest.fixture
@@ -147,10 +146,17 @@ def test_the_runs_behind_the_transport_audit_are_open_to_sql(spark, awkward_dir)
     assert dict(spark.sql("SELECT variable, count(*) FROM transport_reporters GROUP BY ALL").collect()) == counts
 
 
-def test_derived_ratios_can_be_read_as_the_ratio_table(spark, awkward_dir, output_dir):
-    shares = JOBS["non_rail_ratio"](spark, awkward_dir, output_dir).drop("runs").dropna().collect()
-    folder = Editions(spark, f"{output_dir}/derived_region_ratios").current()
-    assert shares and sorted(read_csv(spark, folder, TABLES["region_ratios"]).collect()) == sorted(shares)
+def test_the_transport_job_can_run_on_the_derived_ratios(spark, tmp_path, output_dir):
+    rows = series({2050: 8, 2100: 10}, variable=TRANSPORT["electricity"])
+    rows += series({2100: 2.5}, variable=TRANSPORT["rail"])
+    write_table(tmp_path, "observations", rows + series({2100: 1}, region=REGIONS[1], variable=TRANSPORT["rail"]))
+    (tmp_path / "run_lists.csv").write_text("list_name,model,scenario\n")
+    JOBS["non_rail_ratio"](spark, str(tmp_path), output_dir)
+    (derived,) = Path(output_dir, "derived_region_ratios").rglob("*.csv")
+    assert derived.read_text() == f"region,year,ratio\n{REGIONS[0]},2100,0.75\n"
+
+    (tmp_path / "region_ratios.csv").write_text(derived.read_text())
+    assert by_year(JOBS["transport_electricity_future"](spark, str(tmp_path)), "trp_ele_ev") == {2050: 6, 2100: 7.5}
 
 
 def test_derived_run_lists_are_written(spark, sample_dir, output_dir):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.operators.reshape import pivot
@@ -72,7 +72,7 @@ def sample_runs(observations: DataFrame, run_categories: DataFrame, one_in: int,
     """One in ``one_in`` of the runs of each category, rounded up, with the ``weight`` that each stands for."""
     runs = with_category(observations.groupBy(RUN).agg(F.count("*").alias("row_count")), run_categories)
 
-    def quota(stratum_runs):
+    def quota(stratum_runs: Column) -> Column:
         return F.ceil(stratum_runs / one_in)
 
     weight = F.col("stratum_runs") / quota(F.col("stratum_runs"))

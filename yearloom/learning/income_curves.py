@@ -1,5 +1,7 @@
 """How electricity use and vehicle ownership rise with income."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -114,7 +116,9 @@ def _fit_region(bins: pd.DataFrame) -> pd.DataFrame:
     return bins[["region"]].head(1).assign(saturation=best_curve(logs)[0], alpha=alpha, beta=beta)
 
 
-def _descend(residuals, start: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _descend(
+    residuals: Callable[[np.ndarray], np.ndarray], start: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
     """Levenberg-Marquardt inside a box. A coordinate that pushes against its bound is held there."""
     here, misfit, damping, nudge = start, residuals(start), 1e-3, 1e-7
     for _ in range(200):

@@ -26,8 +26,8 @@ TRAITS = {
     "sign": "try_divide(count_if(value < 0), count_if(value != 0))",
 }
 
-# A normal distribution's 90th percentile in standard deviations, and the least deviation that counts as one.
-_NORMAL_P90 = 1.2816
+# A normal distribution's 80th percentile in standard deviations, and the least deviation that counts as one.
+_NORMAL_P80 = 0.8416
 _LEAST_SPREAD = 0.05
 
 _PEERS = ["scale", "variable"]
@@ -55,13 +55,13 @@ def shape_traits(observations: DataFrame) -> DataFrame:
 def implausibility(traits: DataFrame) -> DataFrame:
     """Each series' ``score``, the trait that is the ``reason`` for it, and its ``rank`` within its variable.
 
-    The usual range of each trait is learned per scale and variable from percentiles, which the faulty series
-    cannot pull. The score is the largest distance of a trait from its median, in standard deviations as
-    estimated on that side.
+    The usual range of each trait is learned per scale and variable from percentiles, which hold even if a whole
+    model with up to a fifth of the series shares a fault. The score is the largest distance of a trait from its
+    median, in standard deviations as estimated on that side.
     """
     usual = traits.groupBy(_PEERS).agg(
         F.count("*").alias("peers"),
-        *[F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(f"usual_{name}") for name in TRAITS],
+        *[F.percentile_approx(name, [0.2, 0.5, 0.8], 1000).alias(f"usual_{name}") for name in TRAITS],
     )
     distances = ", ".join(f"struct(coalesce({_deviation(name)}, 0D) AS score, '{name}' AS reason)" for name in TRAITS)
     scored = (
@@ -83,7 +83,7 @@ def implausibility(traits: DataFrame) -> DataFrame:
 
 def _deviation(trait: str) -> str:
     low, median, high = (f"usual_{trait}[{i}]" for i in range(3))
-    spread = f"IF({trait} > {median}, {high} - {median}, {median} - {low}) / {_NORMAL_P90}"
+    spread = f"IF({trait} > {median}, {high} - {median}, {median} - {low}) / {_NORMAL_P80}"
     return f"abs({trait} - {median}) / greatest({spread}, {_LEAST_SPREAD}D)"
 
 

@@ -136,8 +136,7 @@ def build_products(work: Workspace, wanted: Iterable[Product], force: bool = Fal
     products = list(dict.fromkeys(step for product in wanted for step in product.lineage()))
     tables = {table for product in products for table in product.tables}
     # Fingerprints are taken first, so that a table which changes during this build counts as changed in the next.
-    concurrently(work.spark, work.fingerprint, tables)
-    work.tables(*tables)
+    concurrently(work.spark, lambda name: (work.fingerprint(name), work.table(name)), tables)
     outcomes: dict[Product, Future[bool]] = {}
 
     def build_when_ready(product: Product) -> bool:
