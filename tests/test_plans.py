@@ -1,6 +1,6 @@
 """Properties of the physical plans that the jobs' scalability rests on.
 
-Broadcasts are turned off, so the plans are those that tables of any size would get.
+Broadcasts are turned off and size thresholds scaled down, so the plans are those that large tables would get.
 """
 
 import re
@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame
 
 from yearloom.ingest.submissions import merged_observations, pending_changes
 from yearloom.interpolation.yearly import interpolate_common_axis
+from yearloom.operators.runs import flag_members, only_runs, without_excluded
 from yearloom.products.emissions import scope_inputs, yearly_emissions, yearly_scopes
 from yearloom.products.income import family_points, income_inputs, reported_points, yearly_income
 from yearloom.products.supply import supply_inputs, yearly_supply
 from yearloom.quality.sums import children_against_parents
 from yearloom.sources.tables import Workspace
+from yearloom.vocabulary import RUN
 
 
 @pytest.fixture(scope="module")
 def work(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return Workspace(session, awkward_dir)
 
@@ -91,3 +96,20 @@ def test_observations_are_aggregated_before_their_first_shuffle(work, plan, job)
         if operator.startswith("FileScan") and "observations" in operator:
             assert "Aggregate" in [name for _, name in parents if re.search("Aggregate|Exchange", name)][-1]
         parents.append((depth, re.split(r"[ (]", operator)[0]))
+
+
+@pytest.mark.parametrize(
+    "look_up",
+    [
+        without_excluded,
+        lambda rows, run_lists: only_runs(rows, run_lists.select(RUN).distinct()),
+        lambda rows, run_lists: flag_members(rows, run_lists, ["model"], "listed"),
+    ],
+    ids=["drop", "keep", "flag"],
+)
+def test_a_run_with_a_third_of_the_rows_is_split_in_lookups(work, plan, look_up):
+    runs = work.spark.range(0, 60_000, 1, 8).selectExpr("string(IF(id % 3 = 0, 0, id % 997)) AS model", "hash(id) AS v")
+    run_lists = work.spark.range(99).selectExpr("'exclude' AS list_name", "string(id) AS model", "model AS scenario")
+    result = look_up(runs.selectExpr("*", "reverse(model) AS scenario"), run_lists)
+    result.collect()
+    assert "skew=true" in plan(result)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.operators import strips
 from yearloom.operators.graphs import connected_components
+from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.percentiles import exact_percentiles
 from yearloom.operators.reshape import year_vectors
 from yearloom.operators.runs import rated_runs
@@ -65,14 +66,14 @@ def assumption_groups(observations: DataFrame) -> DataFrame:
     profiles = year_vectors(rows, [*RUN, "variable"], PATHWAY_YEARS).withColumn("run", F.struct(*RUN))
     leaders = profiles.groupBy("variable", "vector").agg(F.min("run").alias("leader"))
     links = stage(
-        profiles.join(leaders, ["variable", "vector"])
+        profiles.join(as_lookup(leaders), ["variable", "vector"])
         .groupBy("run")
         .agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
     )
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "a")
     members = links.join(roots, "a", "left").select("run", F.coalesce("root", "a").alias("root"))
     sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "root").selectExpr(
+    return members.join(as_lookup(sizes), "root").selectExpr(
         "run.model", "run.scenario", "root.model AS group_model", "root.scenario AS group_scenario", "group_size"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.coverage.checked_products import read_product
+from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.selection import region_names
 from yearloom.products.capacity import CAPACITY_PRODUCT, capacity_inputs
 from yearloom.sources.tables import read_table, read_tables
@@ -26,7 +27,7 @@ def region_presence(rows: DataFrame, regions: Sequence[str]) -> DataFrame:
     per_model = presence.groupBy("model", "region").agg(
         F.count("*").alias("model_scenarios"), F.count_if("present").alias("region_scenarios")
     )
-    return presence.join(per_model, ["model", "region"]).select(
+    return presence.join(as_lookup(per_model), ["model", "region"]).select(
         *PLACE, "present", "model_scenarios", "region_scenarios"
     )
 

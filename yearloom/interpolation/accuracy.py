@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.curves import fit_curve, piece_value
 from yearloom.functions.numeric import NOISE, without_noise
+from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.runs import known_families
 from yearloom.operators.selection import in_product_scope, of_variables
 from yearloom.operators.series import collect_series, largest_values
@@ -94,7 +95,7 @@ def fill_errors(points: DataFrame, run_families: DataFrame) -> DataFrame:
     value = F.col("value")
     error = without_noise(F.abs((F.col("total") - value) / (F.col("runs") - 1) - value) / value)
     return (
-        values.join(totals.where(F.col("runs") > 1), [*family, "year"])
+        values.join(as_lookup(totals).where(F.col("runs") > 1), [*family, "year"])
         .groupBy(family)
         .agg(F.count("*").alias("points"), F.avg(error).alias("mean_error"), F.max(error).alias("max_error"))
     )

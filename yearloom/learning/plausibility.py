@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.series import collect_series
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
@@ -78,7 +79,7 @@ def implausibility(traits: DataFrame) -> DataFrame:
         .count()
         .select("variable", "score", (F.sum("count").over(from_worst) - F.col("count") + 1).alias("rank"))
     )
-    return scored.join(ranks, ["variable", "score"]).select(*scored.columns, "rank")
+    return scored.join(as_lookup(ranks), ["variable", "score"]).select(*scored.columns, "rank")
 
 
 def _deviation(trait: str) -> str:

@@ -6,6 +6,7 @@ Nodes may be of any orderable type. Every pass is staged, so a lost executor cos
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.operators.partitioning import as_lookup
 from yearloom.sources.scratch import stage
 
 
@@ -58,13 +59,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the greater neighbours of each node to the least node that it knows."""
     least = _both_ways(edges).groupBy("a").agg(F.expr("least(a, min(b)) AS target"))
-    return edges.join(least.withColumnRenamed("a", "b"), "b").selectExpr("a", "target AS b")
+    return edges.join(as_lookup(least).withColumnRenamed("a", "b"), "b").selectExpr("a", "target AS b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("target"))
-    return edges.join(least, "a").selectExpr("IF(b = target, a, b) AS a", "target AS b").distinct()
+    return edges.join(as_lookup(least), "a").selectExpr("IF(b = target, a, b) AS a", "target AS b").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.vectors import distance, distance_to_box, distances, elementwise
-from yearloom.session import spread
+from yearloom.operators.partitioning import as_lookup, spread
 from yearloom.sources.scratch import stage
 
 CELL_SITES = 128
@@ -73,7 +73,8 @@ def _split_cells(sites: DataFrame, size: int, branches: int) -> DataFrame:
     widest = f"array_max(transform(axes, (q, axis) -> struct(q[1] - q[0], axis, slice(q, 3, {branches}) AS cuts)))"
     splits = shifted.groupBy("cell").agg(F.expr(f"array({axes}) AS axes")).selectExpr("cell", f"{widest} AS split")
     part = "size(filter(split.cuts, cut -> cut < spot[split.axis]))"
-    return shifted.join(splits, "cell").selectExpr("site", "vector", "members", f"cell * {branches} + {part} AS cell")
+    with_cuts = shifted.join(as_lookup(splits), "cell")
+    return with_cuts.selectExpr("site", "vector", "members", f"cell * {branches} + {part} AS cell")
 
 
 def _with_radius(sites: DataFrame, size: int, wanted: int) -> DataFrame:
@@ -93,7 +94,7 @@ def _cells_in_reach(sites: DataFrame, probes: DataFrame, size: int, levels: int,
         children = F.expr(f"explode(sequence(cell * {branches}, (cell + 1) * {branches} - 1))")
         probes = (
             probes.withColumn("cell", children)
-            .join(boxes, "cell")
+            .join(as_lookup(boxes), "cell")
             .where(distance_to_box("vector", "low", "high", size) <= F.col("radius"))
             .select("site", "vector", "radius", "cell")
         )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.operators.partitioning import as_lookup
 from yearloom.vocabulary import RATED_CATEGORIES, RUN
 
 
@@ -27,11 +28,11 @@ def listed_runs(run_lists: DataFrame, name: str) -> DataFrame:
 
 
 def only_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    return rows.join(runs, RUN, "left_semi")
+    return rows.join(as_lookup(runs), RUN, "left_semi")
 
 
 def without_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    return rows.join(runs, RUN, "left_anti")
+    return rows.join(as_lookup(runs), RUN, "left_anti")
 
 
 def without_excluded(rows: DataFrame, run_lists: DataFrame) -> DataFrame:
@@ -57,4 +58,4 @@ def known_families(run_families: DataFrame) -> DataFrame:
 def flag_members(rows: DataFrame, members: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``members`` has a row with the same ``on`` columns."""
     marks = members.select(*on).distinct().withColumn(flag, F.lit(True))
-    return rows.join(marks, list(on), "left").withColumn(flag, F.col(flag).isNotNull())
+    return rows.join(as_lookup(marks), list(on), "left").withColumn(flag, F.col(flag).isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.operators import strips
-from yearloom.session import spread
+from yearloom.operators.partitioning import spread
 
 
 def largest_values(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.curves import fit_curve, overlay
 from yearloom.operators.interpolate import evaluate_yearly
+from yearloom.operators.partitioning import as_lookup, spread
 from yearloom.operators.runs import only_runs
 from yearloom.operators.selection import in_product_scope, of_variables
 from yearloom.operators.series import collect_series
 from yearloom.products.product import Build, Product
-from yearloom.session import spread
 from yearloom.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import PLACE, REGIONAL_SERIES, RUN, SUPPLY
@@ -35,7 +35,7 @@ def supply_curves(inputs: DataFrame, corrections: DataFrame) -> DataFrame:
         .join(corrections.withColumnRenamed("target_scenario", "scenario"), RUN, "left")
         # A sound series is its own source. A null in its place would be one hot key in the join.
         .withColumn("source_scenario", F.coalesce("source_scenario", "scenario"))
-        .join(sources, ["model", "source_scenario", "region", "variable"], "left")
+        .join(as_lookup(sources), ["model", "source_scenario", "region", "variable"], "left")
     )
     return (
         spread(paired, PLACE)

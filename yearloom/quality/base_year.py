@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.numeric import NOISE
+from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.percentiles import exact_percentiles
 from yearloom.operators.selection import of_variables
 from yearloom.operators.series import collect_series
@@ -24,7 +25,7 @@ def base_year_values(observations: DataFrame, variables: Sequence[str]) -> DataF
     rows = of_variables(observations, variables).where(F.col("year") == BASE_YEAR)
     values = stage(rows.groupBy(SERIES).agg(F.max("value").alias("value")))
     medians = exact_percentiles(values, _PEER_GROUP, {"median": 0.5}).withColumnRenamed("n", "peers")
-    return values.join(medians, _PEER_GROUP)
+    return values.join(as_lookup(medians), _PEER_GROUP)
 
 
 def base_year_outliers(observations: DataFrame, tolerance: float = 0.25, least_peers: int = 5) -> DataFrame:

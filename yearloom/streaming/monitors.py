@@ -90,4 +90,6 @@ def stream_revision_alerts(
     """
     job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every)
     with cached(stored_cells(job.work.table("observations"))) as stored:
+        # Only a filled cache tells the planner its true size and its partitioning.
+        stored.count()
         return job.append(revision_alerts(job.first_deliveries(), stored, tolerance))
