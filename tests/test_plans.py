@@ -14,6 +14,7 @@ from yearloom.operators.runs import flag_members, only_runs, without_excluded
 from yearloom.products.emissions import scope_inputs, yearly_emissions, yearly_scopes
 from yearloom.products.income import family_points, income_inputs, reported_points, yearly_income
 from yearloom.products.supply import supply_inputs, yearly_supply
+from yearloom.products.transport import transport_electricity, transport_inputs
 from yearloom.quality.sums import children_against_parents
 from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import RUN
@@ -50,10 +51,15 @@ def emissions(work):
 
 def income(work):
     observations, run_lists, run_families = work.tables("observations", "run_lists", "run_families")
-    reported = reported_points(income_inputs(observations, run_lists))
+    reported = reported_points(income_inputs(observations), run_lists)
     return yearly_income(reported, family_points(reported, run_lists, run_families, ["a", "b"]), ["a", "b"])
 
 
+def transport(work):
+    observations, run_lists, region_ratios = work.tables("observations", "run_lists", "region_ratios")
+    return transport_electricity(transport_inputs(observations), run_lists, region_ratios)
+
+
 def common_axis(work):
     return interpolate_common_axis(work.spark, work.data_dir)
 
@@ -86,7 +92,7 @@ def test_curves_are_fitted_once_in_the_jvm_and_yearly_rows_are_never_shuffled(wo
     assert not re.search("Python|CartesianProduct|NestedLoop|Broadcast|SinglePartition", text)
 
 
-@pytest.mark.parametrize("job", [emissions, common_axis, merge, changes, hierarchy])
+@pytest.mark.parametrize("job", [supply, emissions, income, transport, common_axis, merge, changes, hierarchy])
 def test_observations_are_aggregated_before_their_first_shuffle(work, plan, job):
     parents = []
     for line in plan(job(work)).splitlines():

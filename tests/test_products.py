@@ -107,7 +107,7 @@ def test_listed_runs_are_filled_from_their_family(spark):
     ]
     run_lists = frame(spark, "run_lists", [("fill", "m", name) for name in ("a", "filled", "filled", "orphan")])
     families = frame(spark, "run_families", [("m", name, "SSP2") for name in ("a", "a", "b", "filled")])
-    reported = reported_points(observations(spark, *donors))
+    reported = reported_points(observations(spark, *donors), run_lists)
     filled = family_points(reported, run_lists, families, REGIONS)
 
     income = {row.year: row for row in yearly_income(reported, filled, REGIONS).where("scenario = 'filled'").collect()}

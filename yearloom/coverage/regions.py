@@ -10,7 +10,7 @@ from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.selection import region_names
 from yearloom.products.capacity import CAPACITY_PRODUCT, capacity_inputs
 from yearloom.sources.tables import read_table, read_tables
-from yearloom.vocabulary import PLACE, RUN
+from yearloom.vocabulary import PLACE, RUN, SERIES
 
 
 def region_presence(rows: DataFrame, regions: Sequence[str]) -> DataFrame:
@@ -37,5 +37,6 @@ def capacity_region_gaps(spark: SparkSession, data_dir: str, product_path: str |
     if product_path:
         capacity = read_product(spark, product_path, CAPACITY_PRODUCT)
     else:
-        capacity = capacity_inputs(*read_tables(spark, data_dir, "observations", "run_lists"))
+        observations, run_lists = read_tables(spark, data_dir, "observations", "run_lists")
+        capacity = capacity_inputs(observations.select(*SERIES, "category").distinct(), run_lists)
     return region_presence(capacity, region_names(read_table(spark, data_dir, "region_list")))

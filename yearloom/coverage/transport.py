@@ -7,7 +7,7 @@ from yearloom.coverage.checked_products import read_product, transport_runs
 from yearloom.operators.runs import distinct_runs, without_runs
 from yearloom.operators.selection import in_product_scope, of_variables, regional
 from yearloom.products.transport import TRANSPORT_PRODUCT, transport_electricity, transport_inputs
-from yearloom.sources.tables import read_table
+from yearloom.sources.tables import read_table, read_tables
 from yearloom.vocabulary import PLACE, PLACE_YEAR, PRODUCT_CATEGORIES, RUN, TRANSPORT
 
 DETAIL_VARIABLES = [variable for name, variable in TRANSPORT.items() if name != "electricity"]
@@ -75,6 +75,6 @@ def road_freight_side_by_side(spark: SparkSession, data_dir: str, product_path:
     if product_path:
         product = read_product(spark, product_path, TRANSPORT_PRODUCT)
     else:
-        inputs = transport_inputs(observations, read_table(spark, data_dir, "run_lists"))
-        product = transport_electricity(inputs, read_table(spark, data_dir, "region_ratios"))
+        lookups = read_tables(spark, data_dir, "run_lists", "region_ratios")
+        product = transport_electricity(transport_inputs(observations), *lookups)
     return beside_transport_product(observations, TRANSPORT["road_freight_electric"], product)

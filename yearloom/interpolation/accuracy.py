@@ -7,11 +7,11 @@ from yearloom.functions.curves import fit_curve, piece_value
 from yearloom.functions.numeric import NOISE, without_noise
 from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.runs import known_families
-from yearloom.operators.selection import in_product_scope, of_variables
+from yearloom.operators.selection import in_product_scope
 from yearloom.operators.series import collect_series, largest_values
-from yearloom.products.income import FILL_YEARS
-from yearloom.sources.tables import read_table
-from yearloom.vocabulary import ELECTRICITY, GDP, POPULATION, REGIONAL_SERIES, RUN, SERIES
+from yearloom.products.income import income_inputs
+from yearloom.sources.tables import read_table, read_tables
+from yearloom.vocabulary import ELECTRICITY, REGIONAL_SERIES, RUN, SERIES
 
 COMPARED_METHODS = ("natural", "not_a_knot", "linear")
 
@@ -114,5 +114,5 @@ def spline_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the error of filling GDP and population from family means, by leaving out each run in turn."""
-    rows = of_variables(in_product_scope(read_table(spark, data_dir, "observations")), [GDP, POPULATION])
-    return fill_errors(rows.where(F.col("year") >= FILL_YEARS[0]), read_table(spark, data_dir, "run_families"))
+    observations, run_families = read_tables(spark, data_dir, "observations", "run_families")
+    return fill_errors(income_inputs(observations), run_families)

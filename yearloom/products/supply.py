@@ -26,13 +26,13 @@ def supply_curves(inputs: DataFrame, corrections: DataFrame) -> DataFrame:
     Each faulty series fetches its one source, so a large run that stands in for many others is not copied for
     each of them. The series of a place come out together, so readers of the product can pivot on the map side.
     """
+    series = collect_series(inputs, REGIONAL_SERIES).select(*REGIONAL_SERIES, "knots")
     source_runs = corrections.select("model", F.col("source_scenario").alias("scenario"))
-    sources = collect_series(only_runs(inputs, source_runs), REGIONAL_SERIES).selectExpr(
+    sources = only_runs(series, source_runs).selectExpr(
         "model", "scenario AS source_scenario", "region", "variable", "knots AS source_knots"
     )
     paired = (
-        collect_series(inputs, REGIONAL_SERIES)
-        .join(corrections.withColumnRenamed("target_scenario", "scenario"), RUN, "left")
+        series.join(corrections.withColumnRenamed("target_scenario", "scenario"), RUN, "left")
         # A sound series is its own source. A null in its place would be one hot key in the join.
         .withColumn("source_scenario", F.coalesce("source_scenario", "scenario"))
         .join(as_lookup(sources), ["model", "source_scenario", "region", "variable"], "left")

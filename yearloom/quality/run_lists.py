@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from yearloom.operators.graphs import follow_links
 from yearloom.operators.reshape import pivot, with_all
-from yearloom.operators.runs import flag_members, list_entries
+from yearloom.operators.runs import flag_members, list_entries, without_excluded
 from yearloom.operators.selection import in_product_scope, region_names
-from yearloom.products.capacity import capacity_inputs, flag_wind_as_onshore
+from yearloom.products.capacity import flag_wind_as_onshore
 from yearloom.session import concurrently
 from yearloom.sources.csv_files import publish_csv
 from yearloom.sources.tables import Workspace, read_table, read_tables
@@ -55,9 +55,9 @@ def compare_lists(needed: DataFrame, run_lists: DataFrame) -> DataFrame:
 def relabelled_runs(observations: DataFrame, run_lists: DataFrame) -> DataFrame:
     """Each run whose wind capacity counts as onshore, with how many points move and how many land on others."""
     columns = {name: CAPACITY[name] for name in ("wind", "onshore")}
-    points = with_all(pivot(capacity_inputs(observations, run_lists), PLACE_YEAR, "variable", columns), "wind")
+    points = with_all(pivot(in_product_scope(observations), PLACE_YEAR, "variable", columns), "wind")
     runs = points.groupBy(RUN).agg(F.count("*").alias("relabelled"), F.count("onshore").alias("collisions"))
-    touched = flag_wind_as_onshore(runs, run_lists).where("wind_as_onshore")
+    touched = flag_wind_as_onshore(without_excluded(runs, run_lists), run_lists).where("wind_as_onshore")
     return flag_members(touched, list_entries(run_lists, "wind"), RUN, "pair_listed").select(
         *RUN, "pair_listed", "relabelled", "collisions"
     )
