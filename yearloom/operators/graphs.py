@@ -1,4 +1,4 @@
-"""Walks over links between runs, in a number of passes that grows with the logarithm of their length.
+"""Walks over links between nodes, in a number of passes that grows with the logarithm of their length.
 
 Nodes may be of any orderable type. Every pass is staged, so a lost executor costs part of one pass.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.operators.partitioning import as_lookup
-from yearloom.sources.scratch import stage
+from yearloom.sources.scratch import Passes
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -18,10 +18,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     come in all lengths up to the longest, so once a pass ends none, only loops are left.
     """
     walks = links.selectExpr("node", "next AS reached", "1L AS hops", "false AS ended")
-    still_walking = None
+    passes, still_walking = Passes(), None
     while True:
         ahead = walks.selectExpr("node AS reached", "struct(reached, hops, ended) AS ahead")
-        walks = stage(
+        walks = passes.stage(
             walks.join(ahead, "reached", "left").selectExpr(
                 "node",
                 "IF(ahead IS NULL, reached, ahead.reached) AS reached",
@@ -41,9 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al. (2014) until only stars are left. Both steps are a minimum per node
     and a join, so the neighbours of a hub are never gathered in one place, and edges never multiply.
     """
-    edges = stage(_downward(edges))
+    passes = Passes()
+    edges = passes.stage(_downward(edges))
     while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = passes.stage(_small_star(_large_star(edges)))
     return edges.selectExpr("a AS node", "b AS root")
 
 

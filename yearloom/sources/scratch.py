@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
+from functools import cache
+from pathlib import Path
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +20,12 @@ atexit.register(_until_exit.close)
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yearloom-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -42,6 +42,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return _until_exit.enter_context(staged(rows.sparkSession, rows))
 
 
+class Passes:
+    """Stages the passes of an iterative job, and removes each pass once the next one is written."""
+
+    def __init__(self) -> None:
+        self._latest = _until_exit.enter_context(ExitStack())
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like ``stage``. ``rows`` may read the previous pass, which is gone afterwards."""
+        with self._latest.pop_all():
+            return self._latest.enter_context(staged(rows.sparkSession, rows))
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, for a table that ``spark`` needs only inside the block."""
@@ -50,6 +62,12 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))
 
 
+@cache
+def _local_folder() -> str:
+    """A temporary folder for a session whose tasks all run on this machine. It ends with the process."""
+    return Path(_until_exit.enter_context(tempfile.TemporaryDirectory(prefix="yearloom-"))).as_uri()
+
+
 @contextmanager
 def _own_folder(spark: SparkSession) -> Iterator[Location]:
     """Make a folder under a random name, and remove that same folder after the block."""
