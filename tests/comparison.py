@@ -1,6 +1,7 @@
 """Comparing a job's result with that of its SQL definition."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -8,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from yearloom.definitions import sql_definition
-from yearloom.sources.schemas import TABLES
 
 # Population is truncated to whole persons, so the last bit of a spline value can move it by one. Figures
 # per person then move by one part in the population.
@@ -20,8 +20,8 @@ TOLERANCES = {
 
 def run_definition(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 

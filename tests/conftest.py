@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables of a few hundred runs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
