@@ -47,13 +47,13 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Link texts whose word shingles have a Jaccard similarity of ``threshold`` or more, and return the groups.
 
-    The result has a row per id: ``id_column``, ``n_shingles``, ``component_id`` (the least id that links lead to)
-    and ``kept`` (whether that is the row's own). No link is false. A link right at the threshold is lost with at most
-    the probability ``miss``, and closer ones far more rarely. ``block_rows`` sizes the tasks, not the result.
+    The result has a row per id: ``id_column``, ``n_shingles``, ``component_id`` (the least id that links lead to),
+    ``kept`` (whether that is the row's own) and ``n_rows``. No link is false. A link right at the threshold is lost
+    with at most the probability ``miss``, and closer ones far more rarely. ``block_rows`` only sizes the tasks.
 
-    A text that is null or has no word has no shingles and is linked with nothing. Rows that share an id are one
-    document, with the links of all its texts and the size of the largest. Rows without an id are left out, as the
-    result could not name them.
+    A text that is null or has no word has no shingles and is linked with nothing. The ``n_rows`` rows that share an
+    id are one document, with the links of all its texts and the size of the largest. Rows without an id are left
+    out, as the result could not name them. Other columns are not read.
     """
     spark, scheme = documents.sparkSession, MinHashScheme.design(threshold, miss, shingle_words, seed)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
@@ -67,12 +67,13 @@ def near_duplicate_groups(
         links = _links(texts, sets, members, scheme, block_rows).unionByName(copies.drop("digest"))
         components = connected_components(links).toDF("id", "root")
 
-    sizes = sketches.groupBy("id").agg(F.max("size").alias("n_shingles"))
+    sizes = sketches.groupBy("id").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
     return sizes.join(components, "id", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.coalesce("root", "id").alias("component_id"),
         F.col("root").isNull().alias("kept"),
+        "n_rows",
     )
 
 
@@ -81,11 +82,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document of least id of each of the ``near_duplicate_groups``, with all its columns.
 
-    Documents are told apart by their id. So all rows of a kept id stay, and so do rows without an id.
+    Of several rows with a kept id, the one with the least text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(documents, id_column=id_column, text_column=text_column, **options)
-    dropped = stage(groups.where("NOT kept").select(F.col(id_column).alias("id")))
-    return unwrapped(wrapped(documents, id=F.col(id_column)).join(broadcast_if_few(dropped), "id", "left_anti"))
+    affected = stage(groups.where("NOT kept OR n_rows > 1").select(F.col(id_column).alias("id"), "kept"))
+    rows = wrapped(documents, id=F.col(id_column), text=whole_text(text_column))
+    untouched = rows.join(broadcast_if_few(affected.select("id")), "id", "left_anti")
+    repeated = rows.join(broadcast_if_few(affected.where("kept").select("id")), "id", "left_semi")
+    once = repeated.groupBy("id").agg(F.min_by("row", "text").alias("row"))
+    return unwrapped(untouched.select("row").union(once.select("row")))
 
 
 def _sketch(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
