@@ -54,9 +54,10 @@ def mix_to_weights(
 
     ``leaf_budgets`` divides the budget. Each leaf then reads its documents epoch after epoch, each epoch in an order
     of its own drawn from the seed, and stops after the document that reaches its budget. The result has one row per
-    reading: the document's columns, ``epoch`` (from 0), ``draw`` (its order in the epoch), ``leaf`` (the path) and
-    ``leaf_budget``. Columns of these names are replaced. Only ids and token counts are ranked; the documents are
-    merely compared with their leaf's cut.
+    reading: the document's columns, ``epoch`` (from 0), ``draw`` (its order in the epoch), ``leaf`` (the path),
+    ``leaf_budget`` and ``token_limit``, which is set for the document that ends an epoch early and tells how many of
+    its tokens fit the budget. Columns of these names are replaced. Only ids and token counts are ranked; the
+    documents are merely compared with their leaf's cut.
 
     Null or negative token counts are zero, and a leaf without tokens gives no rows. Rows of a leaf with the same id,
     or without one, all count and are taken or left together. An empty table gives an empty mix.
@@ -81,8 +82,9 @@ def mix_to_weights(
         .where("epochs > 0")
         .withColumn("epoch", F.explode(F.expr("sequence(0, epochs - 1)")))
         .withColumn("draw", _place(seed, "epoch")["draw"])
+        .withColumn("token_limit", F.when(_place(seed, "epoch") == F.col("cut"), F.col("room")))
     )
-    return unwrapped(readings, "epoch", "draw", "leaf", "leaf_budget")
+    return unwrapped(readings, "epoch", "draw", "leaf", "leaf_budget", "token_limit")
 
 
 def leaf_budgets(supply: DataFrame, levels: Sequence[Level], budget: int, max_epochs: int) -> DataFrame:
@@ -136,13 +138,14 @@ def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _cuts(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Per leaf, its number of full epochs and the place of the last document that the following epoch takes."""
+    """Per leaf, its number of full epochs and, for the last document of the next, its place and the room left."""
     epochs = budgets.selectExpr(
         "leaf", "budget AS leaf_budget", "int(budget DIV supply) AS full_epochs", "budget % supply AS remainder"
     )
     drawn = sized.join(epochs.where("remainder > 0"), "leaf").withColumn("draw", _place(seed, "full_epochs")["draw"])
     taken = with_total_before(drawn, "before", F.col("tokens"), ["leaf"], "draw", ["id"]).where("before < remainder")
-    return epochs.join(taken.groupBy("leaf").agg(F.max(F.struct("draw", "id")).alias("cut")), "leaf", "left")
+    last = taken.groupBy("leaf").agg(F.expr("max(struct(draw, id)) AS cut"), F.expr("min(remainder - before) AS room"))
+    return epochs.join(last, "leaf", "left")
 
 
 def _place(seed: int, epoch: str) -> Column:

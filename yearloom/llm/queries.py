@@ -107,8 +107,9 @@ def weighted_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings of a mix as large as the corpus that meets the target weights in at most four epochs."""
     documents = read_corpus_table(spark, data_dir, "documents")
     sized = stage(documents.select("doc_id", "lang", "source", word_count("text").alias("n_tokens")))
+    taken = "coalesce(token_limit, n_tokens) AS tokens_taken"
     return mix_to_weights(sized, target_mixture(), F.col("n_tokens"), max_epochs=4).selectExpr(
-        "doc_id", "epoch", "draw", "leaf[0] AS domain", "lang", "source", "n_tokens", "leaf_budget"
+        "doc_id", "epoch", "draw", "leaf[0] AS domain", "lang", "source", "n_tokens", taken, "leaf_budget"
     )
 
 
