@@ -23,9 +23,8 @@ _SLICE = ["scale", "region", "variable", "year"]
 def category_percentiles(observations: DataFrame, run_categories: DataFrame) -> DataFrame:
     """Exact percentiles over the runs of each current category, per scale, region, variable and year."""
     rated = rated_runs(run_categories)
-    values = strips.unpack(strips.pack(observations, SERIES).join(rated, RUN), "value")
-    percentiles = exact_percentiles(values, ["category", *_SLICE], PERCENTILES, size_bound=rated.count())
-    return percentiles.withColumnRenamed("n", "runs")
+    values = strips.unpack(strips.pack(observations, SERIES).join(rated, RUN).drop(*RUN), "value")
+    return exact_percentiles(stage(values), ["category", *_SLICE], PERCENTILES).withColumnRenamed("n", "runs")
 
 
 def ensemble_bands(observations: DataFrame, accuracy: int = 1000) -> DataFrame:

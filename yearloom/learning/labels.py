@@ -5,11 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.errors import DataError
 from yearloom.operators.reshape import pivot, with_all
 from yearloom.operators.runs import known_families, rated_runs
 from yearloom.operators.sampling import hold_out
@@ -22,8 +21,6 @@ from yearloom.vocabulary import CO2, GDP, POPULATION, RUN
 
 log = logging.getLogger(__name__)
 
-MOST_LABELS = 100
-
 
 def pathway_features(points: DataFrame, variables: dict[str, str], years: Sequence[int]) -> DataFrame:
     """One row per run that has all the variables in all the years, with a column such as ``gdp_2050`` for each."""
@@ -38,21 +35,16 @@ def fit_labeller(training: DataFrame, features: Sequence[str], seed: int) -> Pip
 
     It is a random forest, which the tenfold spikes and placeholders in the pathways do not throw off.
     """
-    labels = sorted(row.label for row in training.select("label").distinct().limit(MOST_LABELS + 1).collect())
-    if len(labels) > MOST_LABELS:
-        raise DataError(f"more than {MOST_LABELS} different labels")
-    if not labels:
+    if training.isEmpty():
         return None
+    # The spare class of "keep" gives the forest the two classes that it needs even where all labels are the same.
+    indexer = StringIndexer(
+        inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc", handleInvalid="keep"
+    ).fit(training)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    indexed = assembler.transform(training).select(
-        "features",
-        (F.array_position(F.lit(labels), F.col("label")) - 1.0).alias(
-            "label_index", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
-        ),
-    )
     forest = RandomForestClassifier(labelCol="label_index", numTrees=40, maxDepth=7, seed=seed)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([assembler, forest.fit(indexed), naming])
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return PipelineModel([assembler, forest.fit(indexer.transform(assembler.transform(training))), naming])
 
 
 def label_runs(work: Workspace, name: str, features: DataFrame, labels: DataFrame, seed: int) -> DataFrame:

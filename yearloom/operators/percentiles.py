@@ -1,7 +1,7 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` gathers each group in the memory of one task. That is fine up to a size, and the
-groups here grow with the number of runs, so beyond that size the percentiles are found by selection.
+Spark's ``percentile`` gathers each group in the memory of one task. The groups here grow with the number of
+runs, so the percentiles are found by selection instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,43 +11,17 @@ from pyspark.sql import functions as F
 
 from yearloom.sources.scratch import stage
 
-# Groups up to this size are sorted as one array.
-SORTABLE_ROWS = 200_000
-
 # The sketch misplaces a rank by at most 1/accuracy of the group, so this margin brackets it.
 _ACCURACY = 10_000
 _MARGIN = 2 / _ACCURACY
 
 
-def exact_percentiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    fractions: Mapping[str, float],
-    size_bound: int | None = None,
-    sortable_rows: int = SORTABLE_ROWS,
-) -> DataFrame:
+def exact_percentiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Per group, its size ``n`` and one column for each of ``fractions``, interpolated between neighbours.
 
-    ``keys`` and ``value`` must not be null. ``size_bound`` is a number of rows that no group can exceed;
-    without it the largest group is measured first.
-    """
-    values = values.select(*keys, "value")
-    if size_bound is None:
-        size_bound = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if size_bound <= sortable_rows:
-        return _by_sorting(values, keys, fractions)
-    return _by_selection(stage(values), keys, fractions)
-
-
-def _by_sorting(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    groups = values.groupBy(*keys).agg(F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("sorted"))
-    value_at = "sorted[int({rank})]"
-    return groups.select(*keys, "n", *[_percentile(p, value_at).alias(name) for name, p in fractions.items()])
-
-
-def _by_selection(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Cut each group into bins by a sketch, count the bins exactly, and sort only those that hold a rank.
+    ``keys`` and ``value`` must not be null. ``values`` is read three times, so it should be a stored table.
 
+    A sketch cuts each group into bins, the bins are counted exactly, and only those that hold a rank are sorted.
     The sketch decides how narrow those bins are, never what the result is. A value that equals a cut gets a
     bin of its own, so a value that fills much of a group is counted and not sorted.
     """
@@ -60,22 +34,21 @@ def _by_selection(values: DataFrame, keys: Sequence[str], fractions: Mapping[str
     group = Window.partitionBy(keys)
     ranks = [rank for p in fractions.values() for rank in _ranks(p)]
     wanted_bins = (
-        binned.groupBy(*keys, "bin")
-        .count()
+        _counted(binned, [*keys, "bin"])
         .withColumn("n", F.sum("count").over(group))
         .withColumn("before", F.sum("count").over(group.orderBy("bin")) - F.col("count"))
         .where(" OR ".join(f"{rank} - before BETWEEN 0 AND count - 1" for rank in ranks))
         .drop("count")
     )
     in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    ranked = (
-        binned.join(wanted_bins, [*keys, "bin"])
-        .groupBy(*keys, "n", "bin", "before", "value")
-        .count()
-        .withColumn("first_rank", F.col("before") + F.sum("count").over(in_bin) - F.col("count"))
-    )
-    value_at = "max(IF(first_rank <= {rank}, value, NULL))"
-    return ranked.groupBy(*keys, "n").agg(*[_percentile(p, value_at).alias(name) for name, p in fractions.items()])
+    counts = _counted(binned.join(wanted_bins, [*keys, "bin"]), [*keys, "n", "bin", "before", "value"])
+    ranked = counts.withColumn("first_rank", F.col("before") + F.sum("count").over(in_bin) - F.col("count"))
+    return ranked.groupBy(*keys, "n").agg(*[_percentile(p).alias(name) for name, p in fractions.items()])
+
+
+def _counted(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count by one struct of the columns. That does not lean on the join's partitioning, so Spark may split it."""
+    return joined.groupBy(F.struct(*columns).alias("key")).count().select("key.*", "count")
 
 
 def _ranks(fraction: float) -> tuple[str, str]:
@@ -83,7 +56,7 @@ def _ranks(fraction: float) -> tuple[str, str]:
     return f"floor({fraction}D * (n - 1))", f"ceil({fraction}D * (n - 1))"
 
 
-def _percentile(fraction: float, value_at: str) -> Column:
+def _percentile(fraction: float) -> Column:
     below, above = _ranks(fraction)
-    low, high = value_at.format(rank=below), value_at.format(rank=above)
+    low, high = (f"max(IF(first_rank <= {rank}, value, NULL))" for rank in (below, above))
     return F.expr(f"{low} + ({fraction}D * (n - 1) - {below}) * ({high} - {low})")

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from yearloom.sources.scratch import stage
 
-# Keys with up to this many events are put in order by one window.
-WINDOW_ROWS = 100_000
 
-
-def value_versions(
-    events: DataFrame, keys: Sequence[str], size_bound: int, window_rows: int = WINDOW_ROWS
-) -> DataFrame:
+def value_versions(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the events that change their key's ``value``, and add ``version`` and ``valid_to``.
 
-    ``events`` has one row per ``keys`` and ``valid_from``. ``size_bound`` is a number of events that no key
-    exceeds. If it is large, keys are versioned hour by hour in parallel and the hours are stitched together.
+    ``events`` has one row per ``keys`` and ``valid_from``. They are cut, in that order, into stretches of even size,
+    so a key with many events is split however close in time they lie. Each stretch is versioned by itself, and the
+    stretches of a key are then stitched together.
     """
-    if size_bound <= window_rows:
-        return _versions(events, keys)
-    hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', valid_from)")
-    return _stitch(stage(_versions(events.withColumn("hour", hour), [*keys, "hour"])), keys)
+    stretches = events.repartitionByRange(*keys, "valid_from").withColumn("stretch", F.spark_partition_id())
+    return _stitch(stage(_versions(stretches, [*keys, "stretch"])), keys)
 
 
 def _versions(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,14 +29,14 @@ def _versions(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _stitch(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop each hour's first version if it only continues the hour before, then number and close the rest."""
+def _stitch(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop each stretch's first version if it only continues the stretch before, then number and close the rest."""
     by_key = Window.partitionBy(*keys)
-    earlier_hours = by_key.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    later_hours = by_key.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    continued = F.lag("last_value").over(by_key.orderBy("hour")).eqNullSafe(F.col("first_value"))
-    hours = (
-        hourly.groupBy(*keys, "hour")
+    earlier_stretches = by_key.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    later_stretches = by_key.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    continued = F.lag("last_value").over(by_key.orderBy("stretch")).eqNullSafe(F.col("first_value"))
+    stretches = (
+        partial.groupBy(*keys, "stretch")
         .agg(
             F.count("*").alias("versions"),
             F.min_by("value", "version").alias("first_value"),
@@ -53,17 +47,17 @@ def _stitch(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("dropped", continued.cast("int"))
         .select(
             *keys,
-            "hour",
+            "stretch",
             "dropped",
-            F.coalesce(F.expr("sum(versions - dropped)").over(earlier_hours), F.lit(0)).alias("before"),
-            F.expr("min(IF(dropped = 1, second_from, first_from))").over(later_hours).alias("next_from"),
+            F.coalesce(F.expr("sum(versions - dropped)").over(earlier_stretches), F.lit(0)).alias("before"),
+            F.expr("min(IF(dropped = 1, second_from, first_from))").over(later_stretches).alias("next_from"),
         )
     )
     return (
-        hourly.join(hours, [*keys, "hour"])
+        partial.join(stretches, [*keys, "stretch"])
         .where("version > dropped")
         .withColumns(
             {"version": F.expr("int(before + version - dropped)"), "valid_to": F.coalesce("valid_to", "next_from")}
         )
-        .drop("hour", "dropped", "before", "next_from")
+        .drop("stretch", "dropped", "before", "next_from")
     )
