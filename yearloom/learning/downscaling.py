@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.functions.vectors import each_element, element_sum, elementwise
-from yearloom.operators import strips
 from yearloom.operators.reshape import pivot, with_all
 from yearloom.operators.runs import distinct_runs, known_families, only_runs, rated_runs, without_runs
 from yearloom.operators.sampling import hold_out
 from yearloom.operators.selection import region_names, regional
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table, read_tables
-from yearloom.vocabulary import COARSE_SCALES, PLACE, PRICE_PREFIX, REGIONAL_SERIES, RUN, SERIES, WORLD, WORLD_SCALE
+from yearloom.vocabulary import COARSE_SCALES, KEY, PLACE, PRICE_PREFIX, REGIONAL_SERIES, RUN, WORLD, WORLD_SCALE
 
 # Ever narrower groups of donors. Each group's pattern is pulled towards that of the wider one, as if that
 # were this many more donors, so a small group adjusts the pattern a little and a large one decides it.
@@ -34,26 +33,23 @@ def regional_splits(observations: DataFrame, regions: Sequence[str]) -> DataFram
 def coarse_totals(observations: DataFrame) -> DataFrame:
     """The world ``total`` of each variable and year of the runs that have no ten-region data.
 
-    It is the reported world series, or else the sum over a coarse scale in the years that lack no region.
+    Each year takes the reported world value, or else the sum over the first coarse scale at which it has all the
+    regions that its run ever reports there. So no run depends on another. ``unit`` is the first that the year names.
     """
     observations = observations.where((F.col("scale") != WORLD_SCALE) | (F.col("region") == WORLD))
     places = observations.select("scale", *PLACE).distinct()
     coverage = stage(places.groupBy("scale", *RUN).agg(F.count("*").alias("regions")))
-    usual_regions = coverage.groupBy("scale").agg(F.mode("regions", deterministic=True).alias("usual_regions"))
-    coarse = without_runs(_additive(observations).where(F.col("scale").isin(*COARSE_SCALES)), regional(coverage))
-    sums = (
-        strips.pack(coarse, [*SERIES, "unit"])
-        .groupBy("scale", *RUN, "variable", "unit", "origin")
-        .agg(
-            strips.across_strips("sum", "value").alias("total"), strips.across_strips("count", "value").alias("regions")
-        )
+    coarse = _additive(observations).where(F.col("scale").isin(*COARSE_SCALES))
+    points = without_runs(coarse, regional(coverage)).groupBy(KEY).agg(F.max(F.struct("value", "unit")).alias("point"))
+    sums = points.groupBy("scale", *_CASE).agg(
+        F.sum("point.value").alias("total"), F.min("point.unit").alias("unit"), F.count("*").alias("regions")
     )
-    preference = Window.partitionBy(*RUN, "variable", "origin").orderBy(F.col("scale") != WORLD_SCALE, "scale", "unit")
-    best = sums.withColumn("choice", F.row_number().over(preference)).where(F.col("choice") == 1)
+    source = F.struct(F.col("scale") != WORLD_SCALE, F.col("scale").alias("source_scale"), "unit", "total")
     return (
-        strips.unpack(best.join(usual_regions, "scale"), "total", "regions")
-        .where(F.col("regions") == F.col("usual_regions"))
-        .select(*_CASE, F.col("scale").alias("source_scale"), "unit", "total")
+        sums.join(coverage, ["scale", *RUN, "regions"], "left_semi")
+        .groupBy(_CASE)
+        .agg(F.min(source).alias("best"))
+        .select(*_CASE, "best.source_scale", "best.unit", "best.total")
     )
 
 
