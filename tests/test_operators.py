@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from yearloom.errors import DataError
 from yearloom.functions.numeric import ieee_divide
 from yearloom.operators.balancing import balanced
 from yearloom.operators.graphs import connected_components, follow_links
-from yearloom.operators.neighbours import nearest_neighbours
-from yearloom.operators.overlap import overlapping_sets
+from yearloom.operators.neighbours import LEAF_SITES, TREES, grow_leaves, nearest_neighbours
+from yearloom.operators.overlap import band_buckets, candidate_pairs, overlapping_sets
 from yearloom.operators.percentiles import exact_percentiles
 from yearloom.operators.reshape import with_all
 from yearloom.operators.sampling import draw_runs
@@ -54,8 +55,7 @@ def test_unique_years_are_told_from_repeated_ones(spark):
         require_unique_years(unique.union(unique.where("year = 2047")), ["name"])
 
 
-@pytest.mark.parametrize("sortable_rows", [10, 10**6], ids=["selection", "sorting"])
-def test_percentiles_are_exact(spark, chance, sortable_rows):
+def test_percentiles_are_exact(spark, chance):
     groups = {
         "large": chance.lognormal(0, 3, 60_000),
         "tied": np.concatenate([np.zeros(10_000), chance.normal(size=20_000)]),
@@ -64,7 +64,7 @@ def test_percentiles_are_exact(spark, chance, sortable_rows):
     }
     values = spark.createDataFrame(pd.concat(pd.DataFrame({"name": name, "value": v}) for name, v in groups.items()))
     fractions = {"least": 0.0, "p05": 0.05, "median": 0.5, "p95": 0.95, "greatest": 1.0}
-    rows = exact_percentiles(values, ["name"], fractions, sortable_rows=sortable_rows).collect()
+    rows = exact_percentiles(values, ["name"], fractions).collect()
     assert {row.name: row.n for row in rows} == {name: len(v) for name, v in groups.items()}
     for name, _, *percentiles in rows:
         assert percentiles == pytest.approx(np.quantile(groups[name], list(fractions.values())), rel=1e-10)
@@ -116,8 +116,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark, chance):
     assert sorted(components.collect()) == sorted((node, least) for node, least in root.items() if node != least)
 
 
-@pytest.mark.parametrize(("items", "cell_sites"), [(1, 128), (4, 128), (900, 8)])
-def test_nearest_neighbours_are_exact_with_copies_ties_and_outliers(spark, chance, items, cell_sites):
+@pytest.mark.parametrize("items", [1, 4, 900])
+def test_nearest_neighbours_of_few_sites_are_exact_with_copies_ties_and_outliers(spark, chance, items):
     vectors = chance.integers(0, 12, (items, 3)).astype(float)
     vectors[::3] = 5
     vectors[1::50] *= 1000
@@ -128,7 +128,30 @@ def test_nearest_neighbours_are_exact_with_copies_ties_and_outliers(spark, chanc
             (far, other) for other, far in enumerate(np.linalg.norm(vectors - vector, axis=1)) if other != item
         )
         expected += [(item, position, other, far) for position, (far, other) in enumerate(others[:5], start=1)]
-    assert sorted(nearest_neighbours(rows, 3, 5, cell_sites).collect()) == expected
+    assert sorted(nearest_neighbours(rows, 3, 5, leaf_sites=900).collect()) == expected
+
+
+def test_neighbours_among_many_sites_are_nearly_the_nearest(spark, chance):
+    vectors = chance.normal(size=(12_000, 9))
+    vectors[::3] *= 0.01
+    vectors[1::100, 4] *= 1000
+    rows = spark.createDataFrame(pa.table({"id": range(len(vectors)), "vector": list(vectors)}))
+    found = nearest_neighbours(rows, 9, 5).toPandas().pivot(index="id", columns="position", values="distance")
+    assert found.shape == (len(vectors), 5) and found.notna().all(axis=None)
+    true = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[1:6] for vector in vectors[:1000]])
+    assert (found.to_numpy()[:1000] <= 1.1 * true).mean() >= 0.97
+
+
+def test_the_comparisons_per_site_do_not_grow_with_the_sites(spark):
+    def per_site(count):
+        vector = F.array(*(F.hash("id", F.lit(axis)) / 1e9 for axis in range(9)))
+        sites = spark.range(count).select(F.col("id").alias("site"), vector.alias("vector"))
+        leaves = grow_leaves(sites, 9, LEAF_SITES)
+        sizes = leaves.groupBy("cell").count().toPandas()["count"]
+        assert sizes.max() <= LEAF_SITES and sizes.sum() == TREES * count
+        return (sizes**2).sum() / count
+
+    assert per_site(70_000) <= 1.2 * per_site(2000)
 
 
 def test_overlaps_of_sets_far_larger_than_their_sketches(spark):
@@ -142,6 +165,12 @@ def test_overlaps_of_sets_far_larger_than_their_sketches(spark):
     assert {(a, b): overlap for a, b, overlap in found.collect()} == pytest.approx(expected, abs=0.04)
 
 
+def test_sets_that_overlap_little_are_seldom_compared(spark):
+    members = spark.range(60 * 300).selectExpr("id div 300 AS name", "id % 300 AS member").where("hash(id) % 3 = 0")
+    sets = band_buckets(members).selectExpr("name AS signature", "100 AS size", "buckets")
+    assert candidate_pairs(sets, 0.5).where("signature_a < signature_b").count() < 0.25 * math.comb(60, 2)
+
+
 def test_balancing_meets_its_sums_even_for_matrices_that_nearly_fall_apart(spark, chance):
     spread = np.repeat([0.5, 3, 8], 200)
     cells = 10 ** (spread[:, None, None] * chance.uniform(-1, 1, (600, 4, 3)))
@@ -161,19 +190,22 @@ def test_balancing_meets_its_sums_even_for_matrices_that_nearly_fall_apart(spark
 
 
 def test_versions_of_a_hot_key_are_stitched_to_those_of_one_window(spark, chance):
-    minutes = {1: chance.choice(3000, 600, replace=False), 2: chance.choice(3000, 40, replace=False), 3: [5]}
+    seconds = {1: chance.choice(3000, 600, replace=False), 2: chance.choice(3000, 40, replace=False), 3: [5]}
     events = [
-        (key, START + timedelta(minutes=int(minute)), float(chance.random() < 0.15))
-        for key in minutes
-        for minute in sorted(minutes[key])
+        (key, START + timedelta(seconds=int(second)), float(chance.random() < 0.15))
+        for key in seconds
+        for second in sorted(seconds[key])
     ]
     expected = []
-    for key in minutes:
+    for key in seconds:
         own = [event for event in events if event[0] == key]
         openers = [event for event, before in zip(own, [None, *own]) if before is None or before[2] != event[2]]
         ends = [event[1] for event in openers[1:]] + [None]
         expected += [(*event, version, end) for version, (event, end) in enumerate(zip(openers, ends), start=1)]
-    rows = spark.createDataFrame(events, "name int, valid_from timestamp_ntz, value double")
-    for window_rows in (10, 1000):
-        versions = value_versions(rows, ["name"], size_bound=600, window_rows=window_rows)
-        assert sorted(versions.select(*rows.columns, "version", "valid_to").collect()) == expected
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.createDataFrame(events, "name int, valid_from timestamp_ntz, value double")
+    versions = value_versions(rows, ["name"])
+    assert sorted(versions.select(*rows.columns, "version", "valid_to").collect()) == expected
+    stretches = session.read.parquet(*versions.inputFiles()).where("name = 1").select("stretch").distinct()
+    assert stretches.count() >= 7

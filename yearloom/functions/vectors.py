@@ -22,12 +22,6 @@ def distances_to_points(vector: str, points: Sequence[Sequence[float]]) -> Colum
     return F.expr(f"array({', '.join(lengths)})")
 
 
-def distance_to_box(vector: str, low: str, high: str, size: int) -> Column:
-    """The least distance from a vector to the box between the corners ``low`` and ``high``."""
-    gaps = [f"greatest({low}[{i}] - {vector}[{i}], {vector}[{i}] - {high}[{i}], 0D)" for i in range(size)]
-    return F.expr(_length(gaps))
-
-
 def each_element(term: str, size: int) -> Column:
     """The vector of a SQL ``term`` in which ``{i}`` stands for the index."""
     return F.expr(f"array({', '.join(term.format(i=i) for i in range(size))})")

@@ -1,60 +1,79 @@
-"""Exact nearest neighbours among short vectors, without comparing all pairs.
+"""Nearest neighbours among short vectors, in work that grows about linearly with their number.
 
-Equal vectors are folded into one *site*. A k-d tree, built by Spark level by level, cuts the sites into
-cells of bounded size. A site's own cell gives it a radius within which its neighbours must lie, and it is
-then compared only with the cells whose bounding boxes reach into that radius.
+Equal vectors are folded into one *site*. Spark grows several random trees over the sites at once: a cell with too
+many sites draws a few of them as pivots, and each site moves to its nearest pivot. A site is then compared with the
+others of its leaf in every tree. Close sites share a leaf in most trees, so a true neighbour is rarely missed, and
+then another that is nearly as close takes its place.
 """
 
-import math
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearloom.functions.vectors import distance, distance_to_box, distances, elementwise
+from yearloom.functions.vectors import distance, distances
 from yearloom.operators.partitioning import as_lookup, spread
-from yearloom.sources.scratch import stage
+from yearloom.session import ship_with_tasks
+from yearloom.sources.scratch import Passes, stage
 
-CELL_SITES = 128
-_MOST_BRANCHES = 8
+ship_with_tasks(__name__)
 
+TREES = 8
+LEAF_SITES = 512
+_PIVOTS = 8
 
-def nearest_neighbours(items: DataFrame, size: int, count: int, cell_sites: int = CELL_SITES) -> DataFrame:
-    """For each ``id`` and its ``vector`` of ``size`` values, the ``count`` nearest other items.
 
-    Return ``id``, ``position`` from 1, ``neighbour`` and ``distance``. Ties go to the lesser id.
+def nearest_neighbours(items: DataFrame, size: int, wanted: int, leaf_sites: int = LEAF_SITES) -> DataFrame:
+    """For each ``id`` and its ``vector`` of ``size`` values, ``wanted`` near other items, or all if there are fewer.
+
+    Return ``id``, ``position`` from 1, ``neighbour`` and the exact ``distance``. Ties go to the lesser id. No site is
+    compared with more than ``TREES * leaf_sites`` others, and up to ``leaf_sites`` sites the search is exact.
     """
     items = stage(items.select("id", "vector"))
-    with_self = count + 1
+    with_self = wanted + 1
     sites = _sites(items, with_self)
-    cells_needed = max(sites.count() / cell_sites, 1)
-    levels = math.ceil(math.log(cells_needed, _MOST_BRANCHES))
-    branches = math.ceil(cells_needed ** (1 / max(levels, 1)))
-
-    sites = sites.withColumn("cell", F.lit(0).cast("long"))
-    for _ in range(levels):
-        sites = stage(_split_cells(sites, size, branches))
+    leaves = spread(grow_leaves(sites, size, leaf_sites), ["cell"]).groupBy("cell")
+    close = leaves.applyInArrow(lambda leaf: _closest_in_leaf(with_self, leaf), "site long, other long")
+    # A site that is nearly alone in all its leaves still gets enough neighbours from these.
+    reserve = sites.orderBy("vector").limit(with_self).agg(F.collect_list("site")).first()[0]
+    spare = sites.select("site", F.explode(F.lit(reserve).cast("array<long>")).alias("other"))
 
-    probes = _cells_in_reach(sites, _with_radius(sites, size, with_self), size, levels, branches)
-    nearest_first = Window.partitionBy("site").orderBy("distance", "neighbour")
     nearest = (
-        probes.join(sites.select("cell", "members", F.col("vector").alias("other")), "cell")
-        .withColumn("distance", distance("vector", "other", size))
-        .where(F.col("distance") <= F.col("radius"))
-        .select("site", "distance", F.explode("members").alias("neighbour"))
-        .withColumn("rank", F.row_number().over(nearest_first))
-        .where(F.col("rank") <= with_self)
-        .groupBy("site")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
+        close.union(spare)
+        .distinct()
+        .join(sites.selectExpr("site AS other", "vector AS there", "members"), "other")
         .join(sites.select("site", "vector"), "site")
+        .select("vector", distance("vector", "there", size).alias("distance"), F.explode("members").alias("neighbour"))
+        .groupBy("vector")
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, with_self).alias("nearest"))
     )
-    others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, count)
+    others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, wanted)
     return (
-        items.join(nearest, "vector")
+        items.join(as_lookup(nearest), "vector")
         .select("id", F.posexplode(others).alias("index", "found"))
         .selectExpr("id", "index + 1 AS position", "found.neighbour", "found.distance")
     )
 
 
+def grow_leaves(sites: DataFrame, size: int, leaf_sites: int) -> DataFrame:
+    """Each ``site`` and ``vector`` once per tree, with a ``cell`` that holds at most ``leaf_sites`` of them."""
+    growing = sites.selectExpr("site", "vector", f"explode(sequence(1L, {TREES})) AS cell")
+    pivots = F.array(*(F.min_by("vector", F.xxhash64(F.lit(draw), "cell", "vector")) for draw in range(_PIVOTS)))
+    # Equally near pivots are chosen among by lot, so that every cell falls apart.
+    nearest_pivot = "array_min(transform(gaps, (gap, i) -> struct(gap, xxhash64(i, cell, vector), i AS pivot))).pivot"
+    passes, leaves = Passes(), []
+    while True:
+        cells = growing.groupBy("cell").agg(F.count("*").alias("sites"), F.array_distinct(pivots).alias("pivots"))
+        crowded = stage(cells.where(F.col("sites") > leaf_sites).drop("sites"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, leaves, growing)
+        leaves.append(stage(growing.join(crowded, "cell", "left_anti").select(growing.columns)))
+        measured = growing.join(crowded, "cell").withColumn("gaps", distances("vector", "pivots", size))
+        growing = passes.stage(measured.selectExpr("site", "vector", f"xxhash64(cell, {nearest_pivot}) AS cell"))
+
+
 def _sites(items: DataFrame, keep: int) -> DataFrame:
     """Each distinct vector, numbered, with its first ``keep`` ids. Later ones lose every tie, so nobody needs them."""
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -63,39 +82,10 @@ def _sites(items: DataFrame, keep: int) -> DataFrame:
     return stage(sites.withColumn("site", F.monotonically_increasing_id()))
 
 
-def _split_cells(sites: DataFrame, size: int, branches: int) -> DataFrame:
-    """Cut each cell into equally full parts along the axis on which its sites are spread widest."""
-    # A tiny shift per site lets a cut pass through sites that agree on the axis. It only picks their cell.
-    shift = "pmod(xxhash64(vector), 1000000) * 1e-15"
-    shifted = sites.withColumn("spot", F.expr(f"transform(vector, v -> v + (abs(v) + 1) * {shift})"))
-    fractions = ", ".join(f"{part / branches}D" for part in range(1, branches))
-    axes = ", ".join(f"percentile_approx(spot[{axis}], array(0.1D, 0.9D, {fractions}), 1000)" for axis in range(size))
-    widest = f"array_max(transform(axes, (q, axis) -> struct(q[1] - q[0], axis, slice(q, 3, {branches}) AS cuts)))"
-    splits = shifted.groupBy("cell").agg(F.expr(f"array({axes}) AS axes")).selectExpr("cell", f"{widest} AS split")
-    part = "size(filter(split.cuts, cut -> cut < spot[split.axis]))"
-    with_cuts = shifted.join(as_lookup(splits), "cell")
-    return with_cuts.selectExpr("site", "vector", "members", f"cell * {branches} + {part} AS cell")
-
-
-def _with_radius(sites: DataFrame, size: int, wanted: int) -> DataFrame:
-    """Each site with the distance at which its own cell holds ``wanted`` sites."""
-    with_mates = spread(sites, ["cell"]).withColumn("mates", F.collect_list("vector").over(Window.partitionBy("cell")))
-    reach = F.try_element_at(F.sort_array(distances("vector", "mates", size)), F.lit(wanted))
-    return with_mates.select("site", "vector", F.coalesce(reach, F.lit(math.inf)).alias("radius"))
-
-
-def _cells_in_reach(sites: DataFrame, probes: DataFrame, size: int, levels: int, branches: int) -> DataFrame:
-    """Walk each probe down the tree, into every branch whose bounding box lies within its radius."""
-    probes = stage(probes).withColumn("cell", F.lit(0).cast("long"))
-    for levels_below in reversed(range(levels)):
-        boxes = sites.groupBy(F.expr(f"cell div {branches**levels_below} AS cell")).agg(
-            elementwise("min", "vector", size).alias("low"), elementwise("max", "vector", size).alias("high")
-        )
-        children = F.expr(f"explode(sequence(cell * {branches}, (cell + 1) * {branches} - 1))")
-        probes = (
-            probes.withColumn("cell", children)
-            .join(as_lookup(boxes), "cell")
-            .where(distance_to_box("vector", "low", "high", size) <= F.col("radius"))
-            .select("site", "vector", "radius", "cell")
-        )
-    return probes
+def _closest_in_leaf(wanted: int, leaf: pa.Table) -> pa.Table:
+    """Each site of a leaf with its ``wanted`` closest, itself included, and with those that tie with the last."""
+    vectors = leaf["vector"].combine_chunks().flatten().to_numpy().reshape(len(leaf), -1)
+    squares = sum(np.subtract.outer(axis, axis) ** 2 for axis in vectors.T)
+    last = min(wanted, len(leaf)) - 1
+    sites, others = np.nonzero(squares <= np.partition(squares, last, axis=1)[:, [last]])
+    return pa.table({"site": leaf["site"].take(sites), "other": leaf["site"].take(others)})

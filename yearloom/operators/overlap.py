@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from yearloom.sources.scratch import stage
 
-# Two sets are compared if all minimum hashes of one band agree. With these numbers a pair that overlaps
-# by 0.6 is missed with a chance of 5e-10, and one that overlaps by 0.5 with a chance of 1e-6.
-_BANDS = 48
-_HASHES_PER_BAND = 2
+# Two sets are compared if all minimum hashes of one band agree. With these numbers a pair that overlaps by 0.6 is
+# missed with a chance of 1e-6, while 15% of the pairs that overlap by 0.2 are compared, and 1% of those at 0.1.
+_BANDS = 100
+_HASHES_PER_BAND = 4
 
 # Theta sketches of 2**11 members are exact for smaller sets and estimate an overlap to about 0.01.
 _SKETCH_BITS = 11
@@ -20,26 +20,12 @@ def overlapping_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     Members are only ever aggregated. Candidate pairs come from MinHash bands, so sets that merely share a
     popular member are not paired, and sets with the same signature go through the bands once.
     """
-    minima = [
-        ", ".join(f"min(xxhash64({band}, {row}, member))" for row in range(_HASHES_PER_BAND))
-        for band in range(_BANDS)
-    ]
-    bands = F.expr(f"array({', '.join(f'xxhash64({band})' for band in minima)})")
-    sets = stage(
-        memberships.select("name", "member")
-        .distinct()
-        .groupBy("name")
-        .agg(bands.alias("bands"), F.theta_sketch_agg("member", _SKETCH_BITS).alias("sketch"))
-        .withColumn("signature", F.xxhash64("bands"))
-    )
-    buckets = sets.select("signature", F.explode("bands").alias("bucket")).distinct()
-    candidates = (
-        _as_side(buckets, "a", "bucket")
-        .join(_as_side(buckets, "b", "bucket"), "bucket")
-        .select("signature_a", "signature_b")
-        .distinct()
+    members = stage(memberships.select("name", "member").distinct())
+    summaries = members.groupBy("name").agg(
+        F.count("*").alias("size"), F.theta_sketch_agg("member", _SKETCH_BITS).alias("sketch")
     )
-    sketches = sets.drop("bands")
+    sets = stage(summaries.join(band_buckets(members), "name").withColumn("signature", F.xxhash64("buckets", "size")))
+    candidates, sketches = candidate_pairs(sets, threshold), sets.select("signature", "name", "sketch")
     # The three parts are sampled at the same rate, so the rate cancels out of their ratio.
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     only_a = F.theta_sketch_estimate(F.theta_difference("sketch_a", "sketch_b"))
@@ -53,5 +39,29 @@ def overlapping_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def band_buckets(members: DataFrame) -> DataFrame:
+    """Each ``name`` with its ``buckets``, one per band."""
+    minima = (F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(_HASHES_PER_BAND))
+    return (
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy("name", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    )
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of signatures that share a bucket and whose sizes leave room for an overlap of ``threshold``."""
+    buckets = sets.select("signature", "size", F.explode("buckets").alias("bucket")).distinct()
+    return (
+        _as_side(buckets, "a", "bucket")
+        .join(_as_side(buckets, "b", "bucket"), "bucket")
+        .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+        .select("signature_a", "signature_b")
+        .distinct()
+    )
+
+
 def _as_side(rows: DataFrame, side: str, shared: str | None = None) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != shared})

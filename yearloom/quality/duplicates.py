@@ -14,7 +14,7 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
     """Each key with two or more rows, and whether their values are in ``conflict``.
 
     Count and extremes tell the number of distinct values, unless three or more rows disagree. Only those few
-    keys are looked up a second time.
+    keys are looked up a second time, among the distinct values.
     """
     figures = {"min_value": "min", "max_value": "max", "row_count": "count"}
     packed = strips.by_strip(observations, SERIES).agg(
@@ -23,7 +23,9 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
     repeated = stage(strips.unpack(packed, *figures).where(F.col("row_count") > 1))
     conflict = F.col("min_value") != F.col("max_value")
     unclear = repeated.where(conflict & (F.col("row_count") > 2))
-    recounted = observations.join(unclear, KEY, "left_semi").groupBy(KEY).agg(F.count_distinct("value").alias("found"))
+    values = observations.select(*KEY, "value").distinct().join(unclear.select(KEY), KEY)
+    # Grouping by one struct does not lean on the join's partitioning, which leaves Spark free to split a hot key.
+    recounted = values.groupBy(F.struct(*KEY).alias("key")).count().selectExpr("key.*", "count AS found")
     distinct_values = F.coalesce("found", conflict.cast("long") + 1).alias("distinct_values")
     return repeated.join(recounted, KEY, "left").select(
         *KEY, "row_count", distinct_values, "min_value", "max_value", conflict.alias("conflict")
