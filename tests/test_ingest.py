@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.tables import frame, load, series, write_table, write_tables
+from tests.tables import by_year, frame, load, series, write_table, write_tables
 from yearloom.errors import DataError, SchemaError
 from yearloom.ingest import submissions
 from yearloom.ingest.export import export_wide_csv, stratified_run_sample
@@ -47,6 +47,13 @@ def test_loading_a_scale_again_replaces_only_that_scale(spark, raw_dir, output_d
         load_wide_files(spark, str(raw_dir), output_dir)
 
 
+def test_a_file_and_a_folder_of_the_same_scale_are_both_loaded(spark, raw_dir):
+    (raw_dir / "r10.csv").write_text(f"{HEADER},2020\nm,s,r,v,u,1\n")
+    (raw_dir / "r10").mkdir()
+    (raw_dir / "r10" / "later.csv").write_text(f"{HEADER},2030,2040\nm,s,r,v,u,2,3\n")
+    assert by_year(load_wide_files(spark, str(raw_dir), scales=["r10"])) == {2020: 1, 2030: 2, 2040: 3}
+
+
 # These files are deliberately corrupted for the test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
@@ -70,7 +77,7 @@ def test_an_export_loads_back_exactly_and_replaces_the_one_before(spark, awkward
     export_wide_csv(spark, write_tables(tmp_path, observations=series({2020: 1})), output_dir)
     export_wide_csv(spark, awkward_dir, output_dir)
     files = find_scale_files(Editions(spark, f"{output_dir}/wide_csv").current())
-    header = next(Path(str(files["r10"])).glob("*.csv")).read_text().partition("\n")[0]
+    header = next(Path(str(dict(files)["r10"])).glob("*.csv")).read_text().partition("\n")[0]
     years = sorted(set(load(awkward_dir, "observations").query("scale == 'r10'")["year"]))
     assert header == ",".join([HEADER, *map(str, years)])
 

@@ -13,7 +13,7 @@ from yearloom.operators.selection import of_variables, regional
 from yearloom.products.emissions import scope_inputs, scope_name
 from yearloom.sources.demand import demand_by_technology, demand_totals, read_demand
 from yearloom.sources.tables import read_table
-from yearloom.vocabulary import CAPTURE_SCOPES, RUN
+from yearloom.vocabulary import CAPTURE_SCOPES, RUN, SCOPES
 
 
 def demand_runs_without_transport(
@@ -47,16 +47,18 @@ def emissions_demand_coverage(
 
 
 def emission_scope_coverage(spark: SparkSession, data_dir: str, demand_source: str | None = None) -> DataFrame:
-    """Count per reported scope the runs that have it, and how many runs of the demand table have and lack it.
+    """Count for each of the seven scopes the runs that report it, and the demand table's runs that have and lack it.
 
     The emissions product gives every run every scope, so it cannot show which zeros and nulls were filled in.
     """
     demand = demand_by_technology(read_demand(spark, data_dir, demand_source, "dim", "subdim", *RUN))
     demand_runs = distinct_runs(demand).dropna()
     reporters = scope_inputs(read_table(spark, data_dir, "observations")).select(*RUN, "variable").distinct()
-    return (
+    counts = (
         flag_members(reporters, demand_runs, RUN, "in_demand")
         .groupBy(scope_name().alias("scope"))
         .agg(F.count("*").alias("runs"), F.count_if("in_demand").alias("demand_runs_with"))
-        .withColumn("demand_runs_without", demand_runs.agg(F.count("*")).scalar() - F.col("demand_runs_with"))
     )
+    scopes = spark.range(1).select(F.explode(F.lit(list(SCOPES))).alias("scope"))
+    without = demand_runs.agg(F.count("*")).scalar() - F.col("demand_runs_with")
+    return scopes.join(counts, "scope", "left").fillna(0).withColumn("demand_runs_without", without)

@@ -17,18 +17,18 @@ from yearloom.sources.wide_csv import read_wide_csv, with_exchange_header
 from yearloom.vocabulary import SCALES
 
 
-def find_scale_files(folder: Location) -> dict[str, Location]:
-    """The CSV files of each scale that the folder holds, as ``r10.csv``, ``r10/`` or ``scale=r10/``."""
+def find_scale_files(folder: Location, scales: Sequence[str] = SCALES) -> list[tuple[str, Location]]:
+    """Every place where the folder holds CSV files of a scale: ``r10.csv``, ``r10/`` and ``scale=r10/``."""
     present = set(folder.names())
-    return {
-        scale: folder / name
-        for scale in SCALES
+    return [
+        (scale, folder / name)
+        for scale in scales
         for name in (f"scale={scale}", scale, f"{scale}.csv")
         if name in present
-    }
+    ]
 
 
-def read_scales(files: dict[str, Location], run_categories: DataFrame) -> DataFrame:
+def read_scales(files: Sequence[tuple[str, Location]], run_categories: DataFrame) -> DataFrame:
     """Read each scale's files as categorised observations.
 
     They come sorted by variable within their tasks, so that scans of the written rows can skip most row groups.
@@ -37,8 +37,9 @@ def read_scales(files: dict[str, Location], run_categories: DataFrame) -> DataFr
     if not files:
         return spark.createDataFrame([], schema)
 
-    def read_scale(scale: str) -> DataFrame:
-        return read_wide_csv(spark, files[scale]).withColumn("scale", F.lit(scale))
+    def read_scale(found: tuple[str, Location]) -> DataFrame:
+        scale, location = found
+        return read_wide_csv(spark, location).withColumn("scale", F.lit(scale))
 
     rows = reduce(DataFrame.unionByName, concurrently(spark, read_scale, files))
     return with_category(rows, run_categories).select(schema.names).sortWithinPartitions("scale", "variable")
@@ -52,10 +53,10 @@ def load_wide_files(
     The input folder also holds ``run_categories``. Scales that are not named keep what they have.
     """
     work = Workspace(spark, data_dir, output_dir)
-    found = find_scale_files(Location(spark, data_dir))
-    if missing := [scale for scale in scales if scale not in found]:
+    found = find_scale_files(Location(spark, data_dir), [scale for scale in SCALES if scale in scales])
+    if missing := [scale for scale in scales if scale not in dict(found)]:
         raise FileNotFoundError(f"{data_dir} holds no CSV files for {', '.join(missing)}")
-    rows = read_scales({scale: found[scale] for scale in scales}, work.table("run_categories"))
+    rows = read_scales(found, work.table("run_categories"))
     return work.dataset("observations").replace_partitions(rows, "scale", scales)
 
 
