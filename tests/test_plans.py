@@ -7,23 +7,28 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yearloom.ingest.submissions import merged_observations, pending_changes
 from yearloom.interpolation.yearly import interpolate_common_axis
+from yearloom.operators.percentiles import exact_percentiles
 from yearloom.operators.runs import flag_members, only_runs, without_excluded
 from yearloom.products.emissions import scope_inputs, yearly_emissions, yearly_scopes
 from yearloom.products.income import family_points, income_inputs, reported_points, yearly_income
 from yearloom.products.supply import supply_inputs, yearly_supply
 from yearloom.products.transport import transport_electricity, transport_inputs
+from yearloom.quality.duplicates import repeated_keys
 from yearloom.quality.sums import children_against_parents
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import RUN
+from yearloom.streaming.monitors import revision_alerts
+from yearloom.vocabulary import RUN, SERIES
 
 
 @pytest.fixture(scope="module")
 def work(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -76,6 +81,10 @@ def hierarchy(work):
     return children_against_parents(work.table("observations"))
 
 
+def duplicates(work):
+    return repeated_keys(work.table("observations"))
+
+
 def test_filters_and_columns_reach_the_scan(work, plan):
     scans = [line for line in plan(supply(work)).splitlines() if "FileScan" in line and "observations" in line]
     assert scans
@@ -92,7 +101,9 @@ def test_curves_are_fitted_once_in_the_jvm_and_yearly_rows_are_never_shuffled(wo
     assert not re.search("Python|CartesianProduct|NestedLoop|Broadcast|SinglePartition", text)
 
 
-@pytest.mark.parametrize("job", [supply, emissions, income, transport, common_axis, merge, changes, hierarchy])
+@pytest.mark.parametrize(
+    "job", [supply, emissions, income, transport, common_axis, merge, changes, hierarchy, duplicates]
+)
 def test_observations_are_aggregated_before_their_first_shuffle(work, plan, job):
     parents = []
     for line in plan(job(work)).splitlines():
@@ -119,3 +130,22 @@ def test_a_run_with_a_third_of_the_rows_is_split_in_lookups(work, plan, look_up)
     result = look_up(runs.selectExpr("*", "reverse(model) AS scenario"), run_lists)
     result.collect()
     assert "skew=true" in plan(result)
+
+
+def test_a_group_with_a_third_of_the_values_is_split_for_its_percentiles(work, plan):
+    values = work.spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 997) AS name", "sin(id) AS value")
+    result = exact_percentiles(values, ["name"], {"median": 0.5})
+    result.collect()
+    assert "skew=true" in plan(result)
+
+
+def test_a_series_with_a_third_of_a_batch_is_split_for_its_alerts(work, plan):
+    observations, submissions = work.tables("observations", "submissions")
+    names = observations.where("year = 2020").select(SERIES).first().asDict()
+    batch = work.spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("submission_id"), F.sin("id").alias("y2020"), *(F.lit(v).alias(k) for k, v in names.items())
+    )
+    batch = batch.withColumn("scenario", F.expr("IF(submission_id % 3 = 0, scenario, string(submission_id % 97))"))
+    result = revision_alerts(batch.unionByName(submissions, allowMissingColumns=True), observations, 0.1)
+    result.collect()
+    assert "skew=true" in plan(result)

@@ -15,7 +15,7 @@ from yearloom.sources.csv_files import publish_csv, read_csv
 from yearloom.sources.datasets import Dataset
 from yearloom.sources.demand import read_demand
 from yearloom.sources.schemas import TABLES, conform
-from yearloom.sources.scratch import shared_folder, stage, staged
+from yearloom.sources.scratch import Passes, shared_folder, stage, staged
 from yearloom.sources.tables import read_table
 
 
@@ -68,6 +68,14 @@ def test_staged_rows_lie_in_the_shared_folder_for_as_long_as_asked(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_pass_is_removed_once_the_next_is_written(spark):
+    passes = Passes()
+    first = passes.stage(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert passes.stage(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -104,20 +112,24 @@ def test_partitions_are_replaced_emptied_and_appended_to(spark, dataset):
     assert dataset.superseded() == []
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, dataset):
+def test_an_upsert_writes_only_its_own_keys_and_can_be_repeated_undone_and_compacted(spark, dataset):
     def upsert(rows, *names):
-        replaced = spark.createDataFrame([(name,) for name in names], "name string")
-        return dataset.upsert(rows, replaced, ["name"], buckets=16)
-
-    expected = {str(number): number for number in range(200)}
-    dataset.write(pairs(spark, *expected.items()))
-    before = set(upsert(pairs(spark, ("new", 1)), "new").inputFiles())
-    expected |= {"new": 1, "7": -7}
-    del expected["8"]
+        return set(dataset.upsert(pairs(spark, *rows), spark.createDataFrame(zip(names), "name string")).collect())
+
+    first = {(str(number), number) for number in range(200)} | {(None, 0)}
+    dataset.write(pairs(spark, *first))
+    assert upsert([("new", 1)], "new", None) == first - {(None, 0)} | {("new", 1)}
+    expected = first - {(None, 0), ("7", 7), ("8", 8)} | {("new", 1), ("7", -7)}
     for _ in range(2):
-        after = upsert(pairs(spark, ("7", -7)), "7", "8")
-        assert sorted(after.collect()) == sorted(expected.items())
-        assert len(before & set(after.inputFiles())) >= 14
+        assert upsert([("7", -7)], "7", "8") == expected and dataset.read().count() == len(expected)
+        assert spark.read.parquet(str(dataset.current())).count() == 3
+    assert dataset.folders() is None
+
+    dataset.undo_upserts()
+    assert upsert([], "8") == first - {("8", 8)}
+    dataset.compact()
+    assert set(spark.read.parquet(*dataset.folders()).collect()) == first - {("8", 8)}
+    assert len(dataset.superseded()) == 6
 
 
 def test_the_demand_table_can_come_from_parquet_or_a_database(spark, tmp_path, monkeypatch):

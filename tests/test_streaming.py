@@ -33,16 +33,19 @@ def test_a_restarted_stream_takes_late_rows_and_ignores_redelivered_ones(
     assert committed_batches(output_dir) == 2
 
 
-def test_a_batch_that_was_stored_but_not_committed_is_not_doubled(spark, awkward_dir, output_dir, monkeypatch):
-    name, upsert = "stream_latest_values", Dataset.upsert
+@pytest.mark.parametrize(("name", "sink"), [("stream_latest_values", "upsert"), ("stream_clean_submissions", "append")])
+def test_a_batch_that_was_stored_but_not_committed_is_not_doubled(
+    spark, awkward_dir, output_dir, monkeypatch, name, sink
+):
+    store = getattr(Dataset, sink)
 
     def crash_after_second_batch(dataset, *args, **options):
-        upsert(dataset, *args, **options)
+        store(dataset, *args, **options)
         if committed_batches(output_dir) == 1:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Dataset, "upsert", crash_after_second_batch)
+        patch.setattr(Dataset, sink, crash_after_second_batch)
         JOBS[name](spark, awkward_dir, output_dir)
     assert_matches_definition(JOBS[name](spark, awkward_dir, output_dir).toArrow(), name, awkward_dir)
     assert committed_batches(output_dir) == 3

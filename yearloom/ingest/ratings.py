@@ -23,7 +23,9 @@ def category_changes(observations: DataFrame, run_categories: DataFrame) -> Data
     )
 
 
-def publish_recategorized(observations: DataFrame, run_categories: DataFrame, target: Dataset) -> DataFrame:
+def publish_recategorized(
+    observations: DataFrame, run_categories: DataFrame, target: Dataset, **facts: object
+) -> DataFrame:
     """Publish the observations with their current categories, unless that would change their number."""
 
     def same_count(written: DataFrame) -> None:
@@ -32,7 +34,7 @@ def publish_recategorized(observations: DataFrame, run_categories: DataFrame, ta
             raise DataError(f"new categories turn {before} rows into {after}; is a run rated twice?")
 
     rated = with_category(observations, run_categories).select(observations.columns)
-    return target.write(rated, "scale", check=same_count)
+    return target.write(rated, "scale", check=same_count, **facts)
 
 
 def _in_products(category: str) -> Column:
@@ -42,10 +44,9 @@ def _in_products(category: str) -> Column:
 def recategorize_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the observations with the current category of each run, and return what changed.
 
-    This works on the ``observations`` dataset of the output folder, or on the input table if there is none.
+    This works on the ``observations`` dataset of the output folder, or on the input table if that is new to it.
     """
     work = Workspace(spark, data_dir, output_dir)
-    stored = work.dataset("observations")
-    observations = stored.read() if stored.exists() else work.table("observations")
-    publish_recategorized(observations, work.table("run_categories"), stored)
+    observations, source = work.working_copy("observations")
+    publish_recategorized(observations, work.table("run_categories"), work.dataset("observations"), source=source)
     return category_changes(observations, work.table("run_categories"))

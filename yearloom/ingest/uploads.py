@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from yearloom.functions.csv_text import decimal_number, split_fields
 from yearloom.operators.runs import with_category
 from yearloom.session import alongside
-from yearloom.sources.datasets import Dataset
 from yearloom.sources.schemas import TABLES
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
@@ -83,26 +82,36 @@ def _year_fields(fields: Column) -> Column:
     return F.slice(fields, _NAME_FIELDS + 1, F.size(fields))
 
 
-def _append_new_lines(target: Dataset, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Append the rows of lines that ``target`` has not seen, so that loading a file again adds nothing."""
-    if target.exists():
-        rows = rows.join(target.read().select(LINE).distinct(), LINE, "left_anti")
-    return target.append(rows, partition_by)
+def _quarantine(work: Workspace, checked: DataFrame) -> None:
+    work.dataset("upload_quarantine").upsert(refused_lines(checked), _delivered_lines(work))
+
+
+def _delivered_lines(work: Workspace) -> DataFrame:
+    """The lines whose earlier outcome, whichever it was, gives way to that of this check."""
+    return work.table("upload_lines").select(LINE).distinct()
 
 
 def load_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound lines of unchecked CSV uploads as categorised observations, and quarantine the others.
 
-    One bad line thus costs a submitter that line and not the whole file.
+    One bad line thus costs a submitter that line and not the whole file. A line that is delivered again replaces
+    what it gave before. The rows of this delivery are returned; the datasets also keep those of earlier ones.
     """
     work = Workspace(spark, data_dir, output_dir)
     run_categories = work.table("run_categories")
     checked = stage(check_lines(work.table("upload_lines")))
-    with alongside(spark, lambda: _append_new_lines(work.dataset("upload_quarantine"), refused_lines(checked))):
-        return _append_new_lines(work.dataset("uploaded_observations"), accepted_rows(checked, run_categories), "scale")
+    accepted = accepted_rows(checked, run_categories)
+    with alongside(spark, lambda: _quarantine(work, checked)):
+        work.dataset("uploaded_observations").upsert(accepted, _delivered_lines(work), "scale")
+    return accepted
 
 
 def csv_upload_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the unsound lines of the CSV uploads, to tell submitters which were refused and why."""
+    """Quarantine the unsound lines of the CSV uploads, to tell submitters which were refused and why.
+
+    A line that is delivered again and now passes, as when its header has come since, leaves the quarantine.
+    """
     work = Workspace(spark, data_dir, output_dir)
-    return _append_new_lines(work.dataset("upload_quarantine"), refused_lines(check_lines(work.table("upload_lines"))))
+    refused = stage(refused_lines(check_lines(work.table("upload_lines"))))
+    _quarantine(work, refused)
+    return refused

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yearloom.session import partition_count
+from yearloom.operators.partitioning import as_lookup
 from yearloom.sources.files import Location
 
 _EDITION = "edition="
 _MARKER = "_published.json"
-_BUCKET = "upsert_bucket"
+_DELETES = "deletes_earlier_rows"
+_UPSERT_FACTS = ("upsert_keys", "before_upserts")
 
 Check = Callable[[DataFrame], object]
 
@@ -67,55 +68,71 @@ class Editions:
 class Dataset(Editions):
     """A published Parquet dataset.
 
-    The marker lists the folders that make up the dataset, so an edition that replaces some partitions
-    takes over the others from earlier editions without copying them. Each writing method returns the
-    dataset as it stands afterwards. A ``check`` sees the newly written rows and raises to refuse them.
+    The marker lists the folders that make up the dataset, so an edition writes only what is new and takes over
+    the rest from earlier editions. Each writing method returns the dataset as it stands afterwards, and keeps its
+    ``facts`` in the marker. A ``check`` sees the newly written rows and raises to refuse them.
     """
 
     def read(self) -> DataFrame:
         marker = self._required_marker()
-        return self._scan(marker["folders"], StructType.fromJson(marker["schema"]))
+        schema, keys = StructType.fromJson(marker["schema"]), marker.get("upsert_keys")
+        if not keys:
+            return self._scan(marker["folders"], schema)
+        with_origin = StructType(list(schema)).add("edition", "integer").add(_DELETES, "boolean")
+        rows = self._scan(marker["folders"], with_origin)
+        deletions = rows.where(_DELETES).groupBy(F.struct(*keys).alias("key")).agg(F.max("edition").alias("before"))
+        deleted = (F.struct(*keys) == F.col("key")) & (F.col("edition") < F.col("before"))
+        alive = rows.where(F.col(_DELETES).isNull()).join(as_lookup(deletions), deleted, "left_anti")
+        return alive.select(schema.names)
 
     def write(
         self, rows: DataFrame, partition_by: str | None = None, check: Check | None = None, **facts: object
     ) -> DataFrame:
-        """Replace the whole dataset. ``facts`` are kept in the marker."""
-        return self._commit(rows, partition_by, [], check, facts)
+        """Replace the whole dataset."""
+        return self._commit(rows, partition_by, {**facts, "folders": []}, check)
 
-    def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, partition_by: str | None = None, **facts: object) -> DataFrame:
         """Add rows to those that are there."""
-        return self._commit(rows, partition_by, self._relative_folders(), None, {})
+        return self._commit(rows, partition_by, {"folders": [], **(self.marker() or {}), **facts})
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[object]) -> DataFrame:
         """Replace the partitions that ``values`` names, and keep the others."""
-        _, kept = self._split_folders(partition_by, values)
-        return self._commit(rows, partition_by, kept, None, {})
+        marker, replaced = self.marker() or {}, {f"{partition_by}={value}" for value in values}
+        kept = [folder for folder in marker.get("folders", []) if folder.rpartition("/")[2] not in replaced]
+        return self._commit(rows, partition_by, {**marker, "folders": kept})
 
     def upsert(
-        self, rows: DataFrame, replaced: DataFrame, bucket_by: Sequence[str], buckets: int | None = None
+        self, rows: DataFrame, replaced: DataFrame, partition_by: str | None = None, **facts: object
     ) -> DataFrame:
         """Delete the rows that match ``replaced`` on all its columns, and add ``rows`` in their place.
 
-        The first upsert spreads the dataset over hash buckets of ``bucket_by``, by default one per shuffle
-        partition. Later ones read and rewrite only the buckets that hold a replaced key. Repeating an
-        upsert changes nothing, which makes it a safe sink for retried jobs and stream batches.
+        Only the new rows and the replaced keys are written; ``read`` leaves out what later keys have replaced, until
+        ``compact`` does so for good. All upserts of a dataset must use the same key columns. Repeating an upsert
+        changes no row, which makes it a safe sink for retried jobs.
         """
-        marker = self.marker() or {}
-        buckets = marker.get("buckets") or buckets or partition_count(self.spark)
-        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets))
-        rewritten, kept = marker.get("folders", []), []
-        if "buckets" in marker:
-            touched = [row[0] for row in replaced.select(bucket).distinct().collect()]
-            rewritten, kept = self._split_folders(_BUCKET, touched)
-        if rewritten:
-            survivors = self._scan(rewritten, rows.schema).join(replaced, replaced.columns, "left_anti")
-            rows = rows.unionByName(survivors)
-        spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        return self._commit(spread, _BUCKET, kept, None, {**marker, "buckets": buckets})
-
-    def folders(self) -> list[str]:
-        """The folders of plain Parquet files that make up the dataset now, for tools that cannot read the marker."""
-        return [str(self.location / folder) for folder in self._required_marker()["folders"]]
+        marker = self.marker()
+        if marker is None:
+            return self.write(rows, partition_by, **facts)
+        if marker.get("upsert_keys", replaced.columns) != replaced.columns:
+            raise ValueError(f"{self.location} is keyed by {marker['upsert_keys']}, not by {replaced.columns}")
+        changes = rows.unionByName(replaced.withColumn(_DELETES, F.lit(True)), allowMissingColumns=True)
+        carried = {"before_upserts": marker, **marker, "upsert_keys": replaced.columns}
+        return self._commit(changes, partition_by, carried | facts)
+
+    def undo_upserts(self) -> None:
+        """Publish the dataset again as it was before the upserts that are not yet compacted. No row is copied."""
+        if earlier := (self.marker() or {}).get("before_upserts"):
+            self.publish(lambda folder: earlier)
+
+    def compact(self) -> DataFrame:
+        """Rewrite the dataset as one edition, which is quicker to read and which any Parquet reader can open."""
+        facts = {name: fact for name, fact in self._required_marker().items() if name not in _UPSERT_FACTS}
+        return self.write(self.read(), **facts)
+
+    def folders(self) -> list[str] | None:
+        """The folders whose Parquet files are the dataset, for other tools. None while upserts await ``compact``."""
+        marker = self._required_marker()
+        return None if "upsert_keys" in marker else [str(self.location / folder) for folder in marker["folders"]]
 
     def superseded(self) -> list[str]:
         """Earlier editions that the dataset no longer uses, for whoever manages retention."""
@@ -125,10 +142,9 @@ class Dataset(Editions):
         earlier = [f"{_EDITION}{number}" for number in self._numbers() if number < current]
         return [str(self.location / edition) for edition in earlier if edition not in in_use]
 
-    def _commit(
-        self, rows: DataFrame, partition_by: str | None, kept: list[str], check: Check | None, facts: dict
-    ) -> DataFrame:
-        schema = StructType([field for field in rows.schema if field.name != _BUCKET])
+    def _commit(self, rows: DataFrame, partition_by: str | None, facts: dict, check: Check | None = None) -> DataFrame:
+        """Publish the ``folders`` that the facts name together with the new rows."""
+        schema = StructType([field for field in rows.schema if field.name != _DELETES])
 
         def write(folder: Location) -> dict:
             rows.write.parquet(str(folder), partitionBy=partition_by)
@@ -137,22 +153,12 @@ class Dataset(Editions):
                 written = [f"{folder.name}/{name}" for name in folder.names(f"{partition_by}=*")]
             if check:
                 check(self._scan(written, schema))
-            return {**facts, "folders": kept + written, "schema": schema.jsonValue()}
+            layout = {"folders": facts["folders"] + written, "schema": schema.jsonValue(), "partition_by": partition_by}
+            return facts | layout
 
         self.publish(write)
         return self.read()
 
-    def _relative_folders(self) -> list[str]:
-        return (self.marker() or {}).get("folders", [])
-
-    def _split_folders(self, column: str, values: Iterable[object]) -> tuple[list[str], list[str]]:
-        """The folders of the named partitions, and all others."""
-        partitions = {f"{column}={value}" for value in values}
-        named, others = [], []
-        for folder in self._relative_folders():
-            (named if folder.rpartition("/")[2] in partitions else others).append(folder)
-        return named, others
-
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)

@@ -1,15 +1,22 @@
 """The input folder: one table per name, as Parquet, as CSV, or as a dataset that a job has published."""
 
-from functools import cache, partial
+from collections.abc import Mapping
+from contextlib import suppress
+from copy import copy
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearloom.session import concurrently
 from yearloom.sources.csv_files import read_csv_columns
-from yearloom.sources.datasets import Dataset
+from yearloom.sources.datasets import Dataset, Editions
 from yearloom.sources.files import Location
-from yearloom.sources.schemas import TABLES, conform
+from yearloom.sources.schemas import TABLES, TEXT, conform, schema_of
 from yearloom.sources.scratch import scratch_folder
+from yearloom.vocabulary import RUN_LISTS
+
+_RUN_LIST = schema_of(model=TEXT, scenario=TEXT)
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -53,11 +60,13 @@ class Workspace:
     """The input and the output folder of a job. Without an output folder, a scratch folder serves.
 
     ``table(name)`` and ``fingerprint(name)`` look at an input table once, so all steps of the job see the same.
+    ``settings`` are the options that the user has chosen for the products.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: object):
         self.spark = spark
         self.data_dir = data_dir
+        self.settings = settings
         self.output = Location(spark, output_dir) if output_dir else scratch_folder(spark)
         self.table = cache(partial(read_table, spark, data_dir))
         self.fingerprint = cache(partial(table_fingerprint, spark, data_dir))
@@ -68,3 +77,42 @@ class Workspace:
     def dataset(self, name: str) -> Dataset:
         """The output dataset of this name."""
         return Dataset(self.spark, self.output / name)
+
+    def working_copy(self, name: str) -> tuple[DataFrame, str | None]:
+        """The rows to go on from for a job that keeps changing a table, and the ``source`` to publish them with.
+
+        They are those of the output dataset, unless the input folder holds a table that it did not start from.
+        """
+        dataset = self.dataset(name)
+        source = (dataset.marker() or {}).get("source")
+        with suppress(FileNotFoundError):
+            separate = str(locate_table(self.spark, self.data_dir, name)) != str(dataset.location)
+            if separate and self.fingerprint(name) != source:
+                return self.table(name), self.fingerprint(name)
+        return dataset.read(), source
+
+    def with_table(self, name: str, rows: DataFrame, fingerprint: str) -> "Workspace":
+        """The same folders, with ``rows`` in the place of an input table."""
+        other = copy(self)
+        other.table = lambda wanted: rows if wanted == name else self.table(wanted)
+        other.fingerprint = lambda wanted: fingerprint if wanted == name else self.fingerprint(wanted)
+        return other
+
+    def with_run_lists(self, paths: Mapping[str, str | None]) -> "Workspace":
+        """The same folders, with each named run list taken from CSV files with the header ``model,scenario``.
+
+        A path is a file, a folder of files, or a folder of editions. Lists without a path stay those of ``run_lists``.
+        """
+        published = {name: Editions(self.spark, path) for name, path in paths.items() if path}
+        files = {name: found.current() if found.exists() else found.location for name, found in published.items()}
+        if not files:
+            return self
+        fingerprints = {name: file.fingerprint() for name, file in files.items()}
+        lists = [
+            read_csv_columns(self.spark, file, _RUN_LIST).select(F.lit(name).alias("list_name"), "*")
+            for name, file in files.items()
+        ]
+        if others := [name for name in RUN_LISTS if name not in files]:
+            fingerprints["others"] = self.fingerprint("run_lists")
+            lists.append(self.table("run_lists").where(F.col("list_name").isin(others)))
+        return self.with_table("run_lists", reduce(DataFrame.unionByName, lists), str(fingerprints))

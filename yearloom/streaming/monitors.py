@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.numeric import NOISE
+from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.reshape import pivot
+from yearloom.operators.runs import distinct_runs, only_runs
 from yearloom.operators.selection import regional
-from yearloom.session import cached
 from yearloom.sources.schemas import SUBMISSION_YEARS
 from yearloom.streaming.runner import StreamJob
-from yearloom.vocabulary import EMISSION_SCOPES, PLACE, RUN, SERIES, SUPPLY
+from yearloom.vocabulary import EMISSION_SCOPES, PLACE, SERIES, SUPPLY
 
 # What the emissions and growth share products need of a run in a region.
 ABATEMENT_VARIABLES = (SUPPLY["ele"], SUPPLY["solar"], SUPPLY["wind"], EMISSION_SCOPES["ele"])
@@ -39,8 +40,9 @@ def stored_cells(observations: DataFrame) -> DataFrame:
     return wide.select(*SERIES, F.array(*SUBMISSION_YEARS).alias("stored"))
 
 
-def revision_alerts(submissions: DataFrame, stored: DataFrame, tolerance: float) -> DataFrame:
+def revision_alerts(submissions: DataFrame, observations: DataFrame, tolerance: float) -> DataFrame:
     """The submissions that move a stored value by more than ``tolerance`` times its size."""
+    stored = stored_cells(only_runs(observations, distinct_runs(submissions)))
     pairs = ", ".join(
         f"struct({year} AS year, abs({cell} - stored[{i}]) AS change, abs(stored[{i}]) AS size)"
         for i, (cell, year) in enumerate(SUBMISSION_YEARS.items())
@@ -49,7 +51,7 @@ def revision_alerts(submissions: DataFrame, stored: DataFrame, tolerance: float)
         struct(bigint(size(compared)) AS compared, bigint(size(revised)) AS revised,
                array_min(revised.year) AS first_year, array_max(revised.change) AS max_change)"""
     return (
-        submissions.join(stored, SERIES)
+        submissions.join(as_lookup(stored), SERIES)
         .withColumn("compared", F.expr(f"filter(array({pairs}), cell -> cell.change IS NOT NULL)"))
         .withColumn("revised", F.filter("compared", lambda cell: cell["change"] > NOISE + tolerance * cell["size"]))
         .selectExpr("submission_id", *SERIES, f"inline(IF(size(revised) > 0, array({alert}), NULL))")
@@ -65,7 +67,7 @@ def stream_daily_intake(
 ) -> DataFrame:
     """Monitor how much each model submits per day, counting late rows on the day they were sent."""
     job = StreamJob("daily_intake", spark, data_dir, output_dir, inbox, every)
-    return job.upsert(daily_intake(job.first_deliveries()), ["day", "model"], bucket_by=["day"])
+    return job.upsert(daily_intake(job.first_deliveries()), ["day", "model"])
 
 
 def stream_run_readiness(
@@ -73,7 +75,7 @@ def stream_run_readiness(
 ) -> DataFrame:
     """Tell when a newly submitted run has delivered what the power abatement products need for a region."""
     job = StreamJob("run_readiness", spark, data_dir, output_dir, inbox, every)
-    return job.upsert(run_readiness(job.submissions()), PLACE, bucket_by=RUN)
+    return job.upsert(run_readiness(job.submissions()), PLACE)
 
 
 def stream_revision_alerts(
@@ -86,10 +88,8 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Raise an alert when an arriving submission changes stored values by more than ten percent.
 
-    The stored values are aggregated once and cached by series, so a batch shuffles only its own rows.
+    Each batch looks only at the stored values of its own runs.
     """
-    job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every)
-    with cached(stored_cells(job.work.table("observations"))) as stored:
-        # Only a filled cache tells the planner its true size and its partitioning.
-        stored.count()
-        return job.append(revision_alerts(job.first_deliveries(), stored, tolerance))
+    job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every, lookups=["observations"])
+    observations = job.work.table("observations")
+    return job.append(job.first_deliveries(), lambda batch: revision_alerts(batch, observations, tolerance))

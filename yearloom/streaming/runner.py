@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from yearloom.errors import DataError
 from yearloom.session import SHUFFLE_PARTITIONS, default_settings, partition_count, ship_with_tasks
 from yearloom.sources.datasets import Editions
 from yearloom.sources.files import Location
@@ -19,6 +19,9 @@ ship_with_tasks(__name__)
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+BATCHES_PER_COMPACTION = 500
+
+Expansion = Callable[[DataFrame], DataFrame]
 
 # Without a watermark state only grows, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -38,79 +41,105 @@ def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 class StreamJob:
     """A named stream over submissions, with its checkpoint and its result in the output folder.
 
-    ``inbox`` is the folder in which Parquet files of submissions arrive. Without it, the ``submissions`` table
-    of the input folder is replayed. A call works off all that has arrived and returns; with ``every``, it looks
-    for new files every so many seconds until its query is stopped. The next call with the same output folder
-    goes on from the checkpoint, however the last one ended.
+    ``inbox`` is the folder in which Parquet files of submissions arrive. A call works off all that has arrived and
+    returns; with ``every``, it looks for new files every so many seconds until its query is stopped. The next call
+    with the same output folder goes on from the checkpoint, however the last one ended.
+
+    Without an inbox, the ``submissions`` table of the input folder is replayed. A replay stands for the tables as
+    they are, so it starts from the beginning whenever the submissions or the tables named in ``lookups`` change.
     """
 
     def __init__(
-        self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, inbox: str | None, every: int
+        self,
+        name: str,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        inbox: str | None,
+        every: int,
+        lookups: Sequence[str] = (),
     ):
-        self.name = name
         self.work = Workspace(spark, data_dir, output_dir)
-        self._inbox = inbox
+        self._dataset = self.work.dataset(name)
         self._trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
+        self._checkpoint, self._folder, self._files_per_batch = name, inbox, FILES_PER_BATCH
+        if not inbox:
+            replay = self._replay(name, lookups)
+            self._checkpoint = f"{name}-replay-{replay.current().name.partition('=')[2]}"
+            self._folder, self._files_per_batch = str(replay.current()), replay.marker()["files_per_batch"]
 
     def submissions(self) -> DataFrame:
         """The stream of submissions as delivered, repeats included."""
-        folder, files_per_batch = (self._inbox, FILES_PER_BATCH) if self._inbox else self._replay()
         reader = self.work.spark.readStream.schema(TABLES["submissions"])
-        return reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(folder)
+        return reader.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d").parquet(self._folder)
 
     def first_deliveries(self) -> DataFrame:
         """The stream with each submission once. Its state is one id per submission."""
         thinned = self.submissions().mapInArrow(_without_nearby_repeats, TABLES["submissions"])
         return thinned.dropDuplicates(["submission_id"])
 
-    def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Append the stream to a Parquet folder, and return all that the folder holds."""
-        folder = str(self.work.output / self.name)
-        self._run(rows.writeStream.format("parquet"), path=folder, partitionBy=partition_by)
-        return self.work.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    def append(self, rows: DataFrame, expand: Expansion, partition_by: str | None = None) -> DataFrame:
+        """Append what ``expand`` makes of each batch to a dataset, and return the dataset."""
 
-    def upsert(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        bucket_by: Sequence[str],
-        expand: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    ) -> DataFrame:
+        def add(batch: DataFrame, /, **facts: object) -> None:
+            self._dataset.append(expand(batch), partition_by, **facts)
+
+        return self._run(rows, "append", expand, add, partition_by)
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], expand: Expansion = lambda batch: batch) -> DataFrame:
         """Keep a dataset in step with a streaming aggregate, and return the dataset.
 
-        Each batch holds the new state of the ``keys`` that changed. What ``expand`` makes of it replaces their
-        stored rows. A batch that is run again after a stop stores the same rows, so nothing is doubled.
+        Each batch holds the new state of the ``keys`` that changed. What ``expand`` makes of it replaces their rows.
         """
-        dataset = self.work.dataset(self.name)
 
-        def store(batch: DataFrame, _batch_id: int) -> None:
-            # The stream's own session has adaptive execution turned off, so the job's session takes over.
-            with staged(self.work.spark, batch) as changed:
-                dataset.upsert(expand(changed), replaced=changed.select(*keys), bucket_by=bucket_by)
+        def add(batch: DataFrame, /, **facts: object) -> None:
+            self._dataset.upsert(expand(batch), batch.select(*keys), **facts)
 
-        self._run(updates.writeStream.outputMode("update").foreachBatch(store))
-        return dataset.read() if dataset.exists() else expand(self.work.spark.createDataFrame([], updates.schema))
+        return self._run(updates, "update", expand, add)
 
-    def _run(self, writer: DataStreamWriter, **options: str | None) -> None:
-        checkpoint = str(self.work.output / "checkpoints" / self.name)
-        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(partition_count(self.work.spark))}
-        with default_settings(self.work.spark, settings):
-            query = writer.trigger(**self._trigger).start(checkpointLocation=checkpoint, **options)
+    def _run(
+        self, stream: DataFrame, mode: str, expand: Expansion, add: Callable[..., None], partition_by: str | None = None
+    ) -> DataFrame:
+        """Start the dataset with the first batch and ``add`` the others. A batch that is run again is stored once."""
+        spark, dataset = self.work.spark, self._dataset
+
+        def store(batch: DataFrame, number: int) -> None:
+            facts = {"checkpoint": self._checkpoint, "batch": number}
+            # The stream's own session cannot split the hot keys of a join, so the job's session takes over.
+            with staged(spark, batch) as rows:
+                if number == 0:
+                    dataset.write(expand(rows), partition_by, **facts)
+                elif not self._owns_dataset():
+                    raise DataError(f"{dataset.location} does not hold the earlier batches of {self._checkpoint}")
+                elif number > dataset.marker()["batch"]:
+                    add(rows, **facts)
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                dataset.compact()
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**self._trigger)
+        with default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(partition_count(spark))}):
+            query = writer.start(checkpointLocation=str(self.work.output / "checkpoints" / self._checkpoint))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        return dataset.read() if self._owns_dataset() else expand(spark.createDataFrame([], stream.schema))
+
+    def _owns_dataset(self) -> bool:
+        return (self._dataset.marker() or {}).get("checkpoint") == self._checkpoint
 
-    def _replay(self) -> tuple[str, int]:
-        """Cut the submissions table into files, once per output folder. Return their folder and the batch size."""
+    def _replay(self, name: str, lookups: Sequence[str]) -> Editions:
+        """The submissions table cut into files, in a new edition whenever an input has changed."""
+        inputs = {table: self.work.fingerprint(table) for table in ("submissions", *lookups)}
 
         def write(folder: Location) -> dict:
             submissions = self.work.table("submissions")
             rows_per_file = math.ceil(submissions.count() / REPLAY_BATCHES)
             submissions.write.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
-            return {"files_per_batch": max(1, folder.file_count() // REPLAY_BATCHES)}
+            files_per_batch = max(1, folder.file_count() // REPLAY_BATCHES)
+            return {"inputs": inputs, "files_per_batch": min(files_per_batch, FILES_PER_BATCH)}
 
-        replay = Editions(self.work.spark, self.work.output / "replayed_submissions")
-        if not replay.exists():
+        replay = Editions(self.work.spark, self.work.output / "replayed_submissions" / name)
+        if (replay.marker() or {}).get("inputs") != inputs:
             replay.publish(write)
-        return str(replay.current()), min(replay.marker()["files_per_batch"], FILES_PER_BATCH)
+        return replay

@@ -11,7 +11,7 @@ from yearloom.operators.runs import with_category
 from yearloom.operators.selection import regional
 from yearloom.sources.schemas import SUBMISSION_YEARS, TABLES
 from yearloom.streaming.runner import StreamJob
-from yearloom.vocabulary import ELECTRICITY, REGIONAL_SERIES, RUN, SERIES
+from yearloom.vocabulary import ELECTRICITY, REGIONAL_SERIES, SERIES
 
 
 def newest_supply_submissions(submissions: DataFrame) -> DataFrame:
@@ -37,9 +37,14 @@ def stream_clean_submissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None, every: int = 0
 ) -> DataFrame:
     """Turn arriving wide submissions into long, categorised observations, each submission exactly once."""
-    job = StreamJob("clean_submissions", spark, data_dir, output_dir, inbox, every)
-    rows = melt_years(with_category(job.first_deliveries(), job.work.table("run_categories")), SUBMISSION_YEARS)
-    return job.append(rows.select("submission_id", "submitted_at", *TABLES["observations"].names), "scale")
+    job = StreamJob("clean_submissions", spark, data_dir, output_dir, inbox, every, lookups=["run_categories"])
+    run_categories = job.work.table("run_categories")
+
+    def clean(batch: DataFrame) -> DataFrame:
+        rows = melt_years(with_category(batch, run_categories), SUBMISSION_YEARS)
+        return rows.select("submission_id", "submitted_at", *TABLES["observations"].names)
+
+    return job.append(job.first_deliveries(), clean, "scale")
 
 
 def stream_latest_values(
@@ -47,7 +52,7 @@ def stream_latest_values(
 ) -> DataFrame:
     """Keep a table of the current value of every submitted key while revisions arrive out of order."""
     job = StreamJob("latest_values", spark, data_dir, output_dir, inbox, every)
-    return job.upsert(latest_by_series(job.first_deliveries()), SERIES, bucket_by=RUN, expand=winning_cells)
+    return job.upsert(latest_by_series(job.first_deliveries()), SERIES, winning_cells)
 
 
 def stream_supply_refresh(
@@ -56,4 +61,4 @@ def stream_supply_refresh(
     """Keep yearly electricity supply current, by interpolating a series again when a newer submission arrives."""
     job = StreamJob("submitted_supply_yearly", spark, data_dir, output_dir, inbox, every)
     newest = newest_supply_submissions(job.submissions())
-    return job.upsert(newest, REGIONAL_SERIES, bucket_by=RUN, expand=interpolate_submissions)
+    return job.upsert(newest, REGIONAL_SERIES, interpolate_submissions)

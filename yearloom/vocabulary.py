@@ -23,6 +23,9 @@ REST_OF_WORLD = "R10ROWO"
 RATED_CATEGORIES = ("C1", "C2", "C3", "C4", "C5", "C6", "C7", "C8")
 PRODUCT_CATEGORIES = ("C1", "C2", "C3", "C4")
 
+# Runs that lack regions, that need their family's GDP and population, and whose wind counts as onshore.
+RUN_LISTS = ("exclude", "fill", "wind")
+
 # The years by which whole pathways are compared. Nearly every model reports them.
 PATHWAY_YEARS = range(2020, 2101, 10)
 
