@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_definition
 from tests.tables import REGIONS, by_year, series, submission, write_table, write_tables
 from yearloom.catalog import JOBS
 from yearloom.errors import DataError, SchemaError
+from yearloom.plans import release
 from yearloom.plans.build import PRODUCTS, build_all_products
 from yearloom.plans.refresh import refresh_supply_incremental, stale_runs
 from yearloom.products.emissions import EMISSIONS_PRODUCT
@@ -19,7 +20,7 @@ from yearloom.products.supply import SUPPLY_PRODUCT
 from yearloom.sources.csv_files import read_csv
 from yearloom.sources.datasets import Editions
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import ELECTRICITY, SCOPES, TRANSPORT
+from yearloom.vocabulary import CAPACITY, ELECTRICITY, SCOPES, SUPPLY, TRANSPORT
 
 
 @pytest.fixture
@@ -79,7 +80,8 @@ def test_a_stopped_build_resumes_and_only_changed_inputs_cause_work(spark, data_
 def test_a_second_build_leaves_the_same_products_and_manifest(spark, awkward_dir, built_dir):
     work = Workspace(spark, awkward_dir, built_dir)
     manifest = sorted(work.dataset("manifest").read().collect())
-    assert sorted(build_all_products(spark, awkward_dir, built_dir).collect()) == manifest
+    assert sorted(build_all_products(spark, awkward_dir, built_dir).collect()) == [entry[:-1] for entry in manifest]
+    assert sorted(work.dataset("manifest").read().collect()) == manifest
     assert {work.dataset(name).current().name for name in PRODUCTS} == {"edition=1"}
 
 
@@ -123,6 +125,47 @@ def test_a_refresh_recomputes_only_affected_runs_and_can_be_repeated(spark, data
         assert_matches_definition(refreshed.toArrow(), "refresh_supply_incremental", data_dir)
 
 
+def test_a_build_after_a_refresh_and_a_refresh_after_a_change_follow_their_own_inputs(spark, data_dir, output_dir):
+    def peaks(job):
+        return dict(JOBS[job](spark, data_dir, output_dir).groupBy("scenario").max("value").collect())
+
+    assert peaks("refresh_supply_incremental")["source"] == 7
+    assert peaks(SUPPLY_PRODUCT.name) == {"source": 2, "target": 2, "idle": 2, "leaver": 2}
+    write_table(data_dir, "observations", series({2020: 50}, scenario="idle"))
+    assert peaks("refresh_supply_incremental") == {"idle": 50, "source": 7, "new": 1}
+    Workspace(spark, data_dir, output_dir).dataset(SUPPLY_PRODUCT.name).compact()
+    assert peaks(SUPPLY_PRODUCT.name) == {"idle": 50}
+
+
+def test_other_list_files_and_settings_replace_the_products_that_they_affect(spark, tmp_path, output_dir):
+    names = (CAPACITY["wind"], SUPPLY["solar"], SUPPLY["wind"])
+    rows = [row for name in names for row in series({2019: 1, 2021: 3}, variable=name)]
+    data_dir = write_tables(tmp_path, observations=rows)
+    work, wind_list = Workspace(spark, data_dir, output_dir), tmp_path / "wind.csv"
+    wind_list.write_text("model,scenario\nm,other\nother,s\n")
+
+    def build(**settings):
+        build_all_products(spark, data_dir, output_dir, ["renewable_capacity", SHARES_PRODUCT.name], **settings)
+        return work.dataset("renewable_capacity").read().first().variable, by_year(SHARES_PRODUCT.read(work), "pv_grow")
+
+    assert build(wind_list=str(wind_list)) == (CAPACITY["onshore"], {2019: 0, 2020: 1, 2021: 2})
+    assert build(wind_list=str(wind_list), pairwise_wind=True, base_year=2020) == (CAPACITY["wind"], {2020: 0, 2021: 1})
+    assert work.dataset(SUPPLY_PRODUCT.name).current().name == "edition=1"
+
+
+def test_a_release_that_is_stopped_leaves_the_previous_one_current(spark, data_dir, output_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(release, "release_changes", stop)
+    with pytest.raises(InterruptedError):
+        release.publish_product_release(spark, data_dir, output_dir)
+    manifest = Workspace(spark, data_dir, output_dir).dataset("manifest").read().collect()
+    assert {entry.product for entry in manifest} == set(PRODUCTS)
+    for entry in manifest:
+        assert_matches_definition(spark.read.parquet(*entry.folders).toArrow(), entry.product, data_dir)
+
+
 @pytest.mark.parametrize(
     ("check", "product"),
     [

@@ -1,5 +1,6 @@
 """The command line."""
 
+import pandas as pd
 import pytest
 
 from tests.comparison import assert_matches_definition
@@ -33,3 +34,9 @@ def test_from_wide_files_to_a_product_and_a_question_in_sql(spark, tmp_path, cap
     main(["build_all_products", *folders, "--products", "electricity_supply_yearly", "--show", "0"])
     main(["sql", *folders, "SELECT value FROM electricity_supply_yearly WHERE year = 2025"])
     assert "12.5" in capsys.readouterr().out
+
+    main(["compact", "--output", str(tmp_path), "observations"])
+    main(["build_all_products", *folders, "--products=electricity_supply_yearly", "--base-year=2020", "--show=0"])
+    main(["folders", "--output", str(tmp_path)])
+    product, folder = capsys.readouterr().out.strip().split("\t")
+    assert (product, folder[-9:], len(pd.read_parquet(folder))) == ("electricity_supply_yearly", "edition=2", 11)

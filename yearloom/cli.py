@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = get_session()
     spark.sparkContext.setLogLevel("WARN")
     result = run(spark, **arguments)
-    if rows_to_show:
+    if arguments["command"] == "folders":
+        for product, folder in result.toLocalIterator():
+            print(product, folder, sep="\t")
+    elif rows_to_show:
         result.show(rows_to_show, truncate=60)
 
 
@@ -32,6 +36,11 @@ def run(spark: SparkSession, command: str, data_dir: str, output_dir: str | None
     if command == "sql":
         register_views(spark, data_dir, output_dir)
         return spark.sql(options["statement"])
+    if command == "folders":
+        manifest = Workspace(spark, data_dir, output_dir).dataset("manifest").read()
+        return manifest.selectExpr("product", "explode(folders) AS folder").orderBy("product", "folder")
+    if command == "compact":
+        return Workspace(spark, data_dir, output_dir).dataset(options["dataset"]).compact()
     job = JOBS[command]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, output_dir, **options)
@@ -52,19 +61,26 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about), job)
     sql = commands.add_parser("sql", parents=[common], help="Run Spark SQL over the input tables and the products.")
     sql.add_argument("statement")
+
+    published = argparse.ArgumentParser(add_help=False)
+    published.add_argument("--output", dest="output_dir", required=True, help="folder that jobs have published in")
+    published.set_defaults(data_dir=None, show=0)
+    commands.add_parser("folders", parents=[published], help="Print the Parquet folders of the current release.")
+    compact = commands.add_parser("compact", parents=[published], help="Rewrite a dataset as one plain edition.")
+    compact.add_argument("dataset")
     return parser
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each further parameter of the job as an option of the type of its default."""
+    """Offer each further parameter of the job as an option of its type."""
     for name, parameter in inspect.signature(job).parameters.items():
         if name in _COMMON_PARAMETERS:
             continue
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if isinstance(default, bool):
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, tuple):
             parser.add_argument(flag, nargs="+", choices=default, default=default, help="default: all")
         else:
-            value_type = str if default is None else type(default)
+            value_type = get_args(parameter.annotation)[0] if default is None else type(default)
             parser.add_argument(flag, type=value_type, default=default, help=f"default: {default}")

@@ -107,6 +107,7 @@ def _recipe(build: Build) -> DataFrame:
 EMISSIONS_PRODUCT = Product(
     name="co2_emissions_yearly",
     schema=SCHEMA,
+    key=(*PLACE, "scope", "year"),
     recipe=_recipe,
     tables=("observations", "vehicle_stock"),
     upstream=(SUPPLY_PRODUCT,),

@@ -85,13 +85,18 @@ class Build(ExitStack):
 
 @dataclass(frozen=True, eq=False)
 class Product:
-    """A dataset that ``recipe`` computes from input ``tables`` and from ``upstream`` products."""
+    """A dataset that ``recipe`` computes from input ``tables`` and ``upstream`` products, under ``settings``.
+
+    ``key`` names the columns by which the rows of two editions are matched.
+    """
 
     name: str
     schema: StructType
+    key: Sequence[str]
     recipe: Callable[[Build], DataFrame]
     tables: Sequence[str] = ()
     upstream: Sequence["Product"] = ()
+    settings: Sequence[str] = ()
 
     def lineage(self) -> list["Product"]:
         """The products that this one is made from and then itself, in an order in which to build them."""
@@ -107,8 +112,12 @@ class Product:
         return conform(work.dataset(self.name).read(), self.schema, self.name)
 
     def build(self, work: Workspace, force: bool = False) -> bool:
-        """Write the product unless it was finished from the same inputs. Return whether it was written."""
+        """Write the product unless it was finished from the same inputs. Return whether it was written.
+
+        A refresh is undone first, since its submissions are not among the inputs.
+        """
         dataset = work.dataset(self.name)
+        dataset.undo_upserts()
         inputs = self._describe_inputs(work)
         if not force and (dataset.marker() or {}).get("inputs") == inputs:
             log.info("%s is up to date", self.name)
@@ -123,7 +132,8 @@ class Product:
         return {
             "library": __version__,
             "tables": {name: work.fingerprint(name) for name in self.tables},
-            "upstream": {source.name: work.dataset(source.name).current().name for source in self.upstream},
+            "upstream": {source.name: work.dataset(source.name).marker()["folders"] for source in self.upstream},
+            "settings": {name: work.settings[name] for name in self.settings if work.settings.get(name)},
         }
 
 

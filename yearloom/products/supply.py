@@ -68,6 +68,7 @@ def _recipe(build: Build) -> DataFrame:
 SUPPLY_PRODUCT = Product(
     name="electricity_supply_yearly",
     schema=schema_of(model=TEXT, scenario=TEXT, region=TEXT, variable=TEXT, unit=TEXT, year=INT, value=DOUBLE),
+    key=(*REGIONAL_SERIES, "year"),
     recipe=_recipe,
     tables=("observations", "run_corrections"),
 )

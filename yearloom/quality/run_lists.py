@@ -13,9 +13,7 @@ from yearloom.products.capacity import flag_wind_as_onshore
 from yearloom.session import concurrently
 from yearloom.sources.csv_files import publish_csv
 from yearloom.sources.tables import Workspace, read_table, read_tables
-from yearloom.vocabulary import CAPACITY, GDP, PLACE, PLACE_YEAR, POPULATION, RUN
-
-LIST_NAMES = ("exclude", "fill", "wind")
+from yearloom.vocabulary import CAPACITY, GDP, PLACE, PLACE_YEAR, POPULATION, RUN, RUN_LISTS
 
 
 def needed_entries(observations: DataFrame, regions: Sequence[str]) -> DataFrame:
@@ -37,7 +35,7 @@ def needed_entries(observations: DataFrame, regions: Sequence[str]) -> DataFrame
     return (
         flag_members(runs, income, RUN, "has_income")
         .withColumn("fill", ~F.col("has_income"))
-        .unpivot(RUN, list(LIST_NAMES), "list_name", "needed")
+        .unpivot(RUN, list(RUN_LISTS), "list_name", "needed")
         .where("needed")
         .select("list_name", *RUN)
     )
@@ -45,7 +43,7 @@ def needed_entries(observations: DataFrame, regions: Sequence[str]) -> DataFrame
 
 def compare_lists(needed: DataFrame, run_lists: DataFrame) -> DataFrame:
     """Each entry that is ``needed``, ``listed`` or both."""
-    listed = run_lists.where(F.col("list_name").isin(*LIST_NAMES)).dropna()
+    listed = run_lists.where(F.col("list_name").isin(*RUN_LISTS)).dropna()
     entries = needed.withColumn("derived", F.lit(True)).unionByName(listed.withColumn("derived", F.lit(False)))
     return entries.groupBy("list_name", *RUN).agg(
         F.bool_or("derived").alias("needed"), F.bool_or(~F.col("derived")).alias("listed")
@@ -77,19 +75,24 @@ def correction_chains(corrections: DataFrame) -> DataFrame:
     )
 
 
+def publish_lists(work: Workspace, entries: DataFrame) -> dict[str, str]:
+    """Publish each run list as CSV files of its own under ``derived_run_lists``, and return their folders."""
+
+    def publish(name: str) -> str:
+        return str(publish_csv(list_entries(entries, name), work.output / "derived_run_lists" / name))
+
+    return dict(zip(RUN_LISTS, concurrently(work.spark, publish, RUN_LISTS)))
+
+
 def run_list_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive the exclusion, fill and wind lists from the data, and compare them with the imported lists.
 
-    The derived lists are also published as CSV files under ``derived_run_lists``.
+    The derived lists are also published as CSV files under ``derived_run_lists``, which a build can take as they are.
     """
     work = Workspace(spark, data_dir, output_dir)
     needed = needed_entries(work.table("observations"), region_names(work.table("region_list")))
     audit = work.dataset("run_list_audit").write(compare_lists(needed, work.table("run_lists")))
-
-    def publish_list(name: str) -> None:
-        publish_csv(list_entries(audit.where("needed"), name), work.output / "derived_run_lists" / name)
-
-    concurrently(spark, publish_list, LIST_NAMES)
+    publish_lists(work, audit.where("needed"))
     return audit
 
 
