@@ -12,6 +12,7 @@ from yearloom.analysis.ensemble import (
     model_balanced_mean,
     shared_driver_groups,
 )
+from yearloom.analysis.metals import metal_per_avoided_co2
 from yearloom.analysis.pathways import emission_drivers, net_zero_and_budget
 from yearloom.analysis.power import gross_capacity_additions, implied_capacity_factor, renewable_share_milestones
 from yearloom.coverage.demand import (
@@ -35,7 +36,12 @@ from yearloom.coverage.transport import (
 from yearloom.ingest.export import export_wide_csv, stratified_run_sample
 from yearloom.ingest.load import clean_observations, load_wide_files
 from yearloom.ingest.ratings import recategorize_observations
-from yearloom.ingest.submissions import submission_change_report, submitted_value_history, upsert_submissions
+from yearloom.ingest.submissions import (
+    observations_as_of,
+    submission_change_report,
+    submitted_value_history,
+    upsert_submissions,
+)
 from yearloom.ingest.uploads import csv_upload_rejects, load_csv_uploads
 from yearloom.interpolation.accuracy import family_fill_error, spline_holdout_error, spline_overshoot_audit
 from yearloom.interpolation.totals import balance_supply_to_world, complete_variable_tree
@@ -49,10 +55,13 @@ from yearloom.learning.downscaling import downscale_coarse_runs, downscaling_err
 from yearloom.learning.income_curves import electricity_income_elasticity, vehicle_ownership_curve
 from yearloom.learning.infill import infill_transport_emissions
 from yearloom.learning.labels import predict_category, predict_family
+from yearloom.learning.membership import infer_region_membership
 from yearloom.learning.pathways import pathway_clusters, pathway_components, similar_pathways
 from yearloom.learning.plausibility import implausible_series_scores
-from yearloom.plans.build import build_all_products
-from yearloom.plans.refresh import refresh_supply_incremental
+from yearloom.learning.vehicles import infill_vehicle_stock
+from yearloom.plans.build import build_all_products, build_with_derived_lists
+from yearloom.plans.refresh import refresh_emissions_incremental, refresh_supply_incremental
+from yearloom.plans.release import publish_product_release
 from yearloom.products.capacity import renewable_capacity
 from yearloom.products.emissions import co2_emissions_yearly, co2_scopes_yearly, electricity_carbon_intensity
 from yearloom.products.income import family_mean_fill, gdp_per_capita_future
@@ -82,6 +91,7 @@ JOBS: dict[str, Job] = {
         upsert_submissions,
         submission_change_report,
         submitted_value_history,
+        observations_as_of,
         recategorize_observations,
         export_wide_csv,
         stratified_run_sample,
@@ -99,7 +109,10 @@ JOBS: dict[str, Job] = {
         growth_shares_since_2020,
         # Building and refreshing
         build_all_products,
+        build_with_derived_lists,
+        publish_product_release,
         refresh_supply_incremental,
+        refresh_emissions_incremental,
         # Coverage
         transport_coverage_audit,
         transport_runs_without_road_passenger,
@@ -145,6 +158,7 @@ JOBS: dict[str, Job] = {
         abatement_by_technology,
         electricity_per_vehicle,
         element_demand_by_category,
+        metal_per_avoided_co2,
         category_pathway_percentiles,
         approx_ensemble_quantiles,
         model_balanced_mean,
@@ -160,6 +174,8 @@ JOBS: dict[str, Job] = {
         electricity_income_elasticity,
         vehicle_ownership_curve,
         infill_transport_emissions,
+        infill_vehicle_stock,
+        infer_region_membership,
         predict_category,
         predict_family,
         similar_pathways,
