@@ -83,7 +83,9 @@ def identify_languages(
             chunks = text_chunks([pa.record_batch({"text": texts})])
             yield pa.concat_arrays([_verdicts(chunk["text"], languages, compressors) for chunk in chunks])
 
-    judged = wrapped(documents, verdict=identify(whole_text(text_column))).select("row", "verdict.*")
+    # Unless told that it may not, Spark copies the call into a later filter and so compresses every text twice.
+    verdict = identify.asNondeterministic()(whole_text(text_column))
+    judged = wrapped(documents, verdict=verdict).select("row", "verdict.*")
     rejected = (F.col("score") == 0) | (F.col("margin") < min_margin)
     return unwrapped(judged.withColumn("rejected", rejected), "lang_pred", "score", "margin", "rejected")
 
