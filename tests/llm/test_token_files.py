@@ -40,7 +40,8 @@ def test_ids_get_the_fewest_bits_and_must_fit_them():
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "by_word", "bits"), [("word_bpe_49k.json", 1, True, 16), ("byte_bpe_50k.json", 70_000, False, 17)]
+    ("name", "end_id", "by_word", "bits"),
+    [("word_bpe_49k.json", 1, True, 16), ("byte_bpe_50k.json", 70_000, False, 17)],
 )
 def test_odd_documents_come_back_in_order_and_at_random(spark, chance, tmp_path, name, end_id, by_word, bits):
     texts = [*ODD_TEXTS, prose(chance, 20_000), *(prose(chance, 30) for _ in range(40))]
@@ -51,8 +52,9 @@ def test_odd_documents_come_back_in_order_and_at_random(spark, chance, tmp_path,
 
     folder, encoder = tmp_path / "two words", TextEncoder(spark, vocabulary_file(name), end_id, by_word)
     manifest = write_token_files(documents, str(folder), encoder, block_ids=100).orderBy("file").collect()
-    read = read_token_files(spark, str(folder)).collect()
-    assert sorted(read, key=lambda row: row.start) == list(zip([doc_id for doc_id, _ in rows], starts, expected))
+    read = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)
+    assert [row[:2] for row in read] == list(zip([doc_id for doc_id, _ in rows], starts))
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in read] == expected
 
     stream = np.concatenate(expected)
     for entry in manifest:

@@ -29,6 +29,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for start, end in runs_of_size(offsets_of(sizes), chunk_bytes):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs_of_size(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -44,10 +45,23 @@ def split_words(texts: pa.Array) -> Words:
 
 def coded(pieces: pa.ListArray) -> Words:
     """Number the distinct strings of several lists. Empty strings are left out."""
-    flat = pieces.flatten()
-    present = pc.binary_length(flat).to_numpy() > 0
-    encoded = (flat if present.all() else flat.filter(present)).dictionary_encode()
-    return Words(offsets_of(present)[list_offsets(pieces)], encoded.indices.to_numpy(), encoded.dictionary)
+    flat, offsets = pieces.flatten(), list_offsets(pieces)
+    present = pc.not_equal(flat, "")
+    if present.false_count:
+        flat = flat.filter(present)
+        offsets -= np.searchsorted(pc.indices_nonzero(pc.invert(present)).to_numpy(), offsets)
+    encoded = flat.dictionary_encode()
+    return Words(offsets, encoded.indices.to_numpy(), encoded.dictionary)
+
+
+def extend_words(known: pa.Array, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``distinct`` words that are new, and the place of every one in the ``known`` words followed by the new."""
+    places = np.full(len(distinct), -1, np.int32)
+    matches = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    new = distinct.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    return new, places
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:

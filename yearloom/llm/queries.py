@@ -4,9 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (vec_id, embedding, label) as Parquet. Reports give digests in place of long outputs, so that runs can be compared.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +25,11 @@ from yearloom.sources.scratch import scratch_folder, stage
 
 def packed_token_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token files, and report each one's position, length and checksum from them."""
-
-    @F.arrow_udf("long")
-    def ids_crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
-
     folder = output_dir or str(scratch_folder(spark))
     encoder = TextEncoder(spark, vocabulary_file("word_bpe_49k.json"), end_id=1, by_word=True)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, encoder)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -114,7 +106,7 @@ def weighted_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per document the counts and a digest of its strong credential parts, and all spans with the linked ones."""
+    """Report per document the counts and a digest of its strong credential parts, and the spans of all parts."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearloom.llm.batches import list_array, list_offsets, offsets_of, runs_of_size, text_chunks
+from yearloom.llm.batches import list_offsets, offsets_of, runs_of_size, text_chunks
 from yearloom.llm.bit_packing import GROUP, bits_for, pack, packed_size, unpack
 from yearloom.llm.frames import whole_text
 from yearloom.llm.tokenizing import TextEncoder
@@ -88,7 +88,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files back: ``doc_id``, ``start`` (the number of ids before the document) and ``ids``."""
+    """Read the files back: ``doc_id``, ``start`` (the number of ids before the document) and ``ids``.
+
+    ``ids`` holds little-endian 32-bit integers, as ``numpy.frombuffer`` and tensor libraries take them.
+    """
     location = Location(spark, folder)
     uri = _uri(location)
 
@@ -97,10 +100,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with open_token_file(f"{uri}/{entry['file']}") as file:
                 for doc_ids, starts, ids in file.blocks():
                     named = pa.array(doc_ids, mask=doc_ids == _NO_ID)
-                    yield pa.record_batch({"doc_id": named, "start": entry["start"] + starts, "ids": ids})
+                    raw = [part.tobytes() for part in np.split(ids.astype("<u4"), starts[1:] - starts[0])]
+                    yield pa.record_batch({"doc_id": named, "start": entry["start"] + starts, "ids": raw})
 
     manifest = spread(spark.read.parquet(str(location / "manifest")), ["file"])
-    return manifest.mapInArrow(read_partition, "doc_id long, start long, ids array<int>")
+    return manifest.mapInArrow(read_partition, "doc_id long, start long, ids binary")
 
 
 class TokenFile:
@@ -141,11 +145,11 @@ class TokenFile:
             raise KeyError(doc_id)
         return self.ids(self._starts[number], self._starts[number + 1])
 
-    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, pa.ListArray]]:
-        """Block by block: the ids of its documents, their positions in the file, and their tokens."""
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Block by block: the ids of its documents, their positions in the file, and all their tokens."""
         for first, end in pairwise(self._block_documents):
             starts = self._starts[first : end + 1]
-            yield self.doc_ids[first:end], starts[:-1], list_array(starts - starts[0], self.ids(starts[0], starts[-1]))
+            yield self.doc_ids[first:end], starts[:-1], self.ids(starts[0], starts[-1])
 
 
 @contextmanager

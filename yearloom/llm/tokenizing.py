@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from yearloom.llm.batches import list_array, list_offsets, spell_out, split_words
+from yearloom.llm.batches import extend_words, list_array, list_offsets, offsets_of, spell_out, split_words
 
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 512
 _IDS = pa.list_(pa.int32())
 
 
@@ -30,7 +30,7 @@ class TextEncoder:
     The tokenizer is read where the session runs and is broadcast, so executors need not see its file.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. The ids are then the same, but
-    each Python worker encodes a word only the first time that it meets it. A worker remembers 64 MB of words.
+    each Python worker encodes a word only the first time that it meets it. It remembers the first 64 MB.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False):
@@ -56,18 +56,23 @@ class TextEncoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only those that this worker does not remember are encoded."""
-        known, known_ids = self._memory.value.pop("words", (words[:0], pa.array([], _IDS)))
-        places = np.full(len(words), -1)
-        matches = pc.index_in(known, words).fill_null(-1).to_numpy()
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        new_ids = [self._encode(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
+        known, known_ids = self._memory.value.get("words", (words[:0], pa.array([], _IDS)))
+        new, places = extend_words(known, words)
+        starts = range(0, len(new), _WORDS_PER_CALL)
+        new_ids = [self._encode_words(new[start : start + _WORDS_PER_CALL]) for start in starts]
         known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, *new_ids])
         if known.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
             self._memory.value["words"] = known, known_ids
         return known_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, which spares the library much work, and part the ids by where they start."""
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        encoding = self._tokenizer.value.encode(text, add_special_tokens=False)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        offsets = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return list_array(offsets, np.array(encoding.ids, np.int32))
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.value.encode_batch_fast(strings, add_special_tokens=False)
