@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.comparison import assert_matches_definition
 from tests.tables import REGIONS, by_year, series, submission, write_table, write_tables
 from yearloom.catalog import JOBS
-from yearloom.errors import DataError, SchemaError
+from yearloom.errors import SchemaError
 from yearloom.plans import release
 from yearloom.plans.build import PRODUCTS, build_all_products
 from yearloom.plans.refresh import refresh_supply_incremental, stale_runs
@@ -109,7 +110,7 @@ def test_shares_are_not_published_from_supply_with_repeated_keys(spark, data_dir
     work = Workspace(spark, data_dir, output_dir)
     supply = SUPPLY_PRODUCT.provide(work)
     work.dataset(SUPPLY_PRODUCT.name).write(supply.union(supply.limit(1)))
-    with pytest.raises(DataError, match="not unique"):
+    with pytest.raises(PySparkException, match="not unique"):
         SHARES_PRODUCT.build(work)
     assert not work.dataset(SHARES_PRODUCT.name).exists()
 

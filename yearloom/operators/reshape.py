@@ -6,20 +6,21 @@ they take one shuffle, where ``DataFrame.pivot`` takes two, and combine repeats
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pivot(rows: DataFrame, keys: Sequence[str], on: str, columns: Mapping[str, object]) -> DataFrame:
+def pivot(rows: DataFrame, keys: Sequence[str], on: str, columns: Mapping[str, object], *others: Column) -> DataFrame:
     """One row per ``keys`` that has any of the wanted values of ``on``, with a column for each of them.
 
     ``columns`` maps the name of each new column to the value of ``on`` that it takes its ``value`` from.
+    ``others`` are further aggregates over the same rows.
     """
     label, value = F.col(on), F.col("value")
     return (
         rows.where(label.isin(*columns.values()))
         .groupBy(*keys)
-        .agg(*[F.max(F.when(label == wanted, value)).alias(name) for name, wanted in columns.items()])
+        .agg(*[F.max(F.when(label == wanted, value)).alias(name) for name, wanted in columns.items()], *others)
     )
 
 

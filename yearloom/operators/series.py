@@ -51,11 +51,20 @@ def collect_series(
 def join_by_year(rows: DataFrame, points: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add the largest ``column`` that ``points`` has for the same ``keys`` and year, null if it has none.
 
-    The points travel as one map per series. The join thus runs on ``keys`` alone, and ``rows`` keeps a
-    partitioning by them for the windows that follow.
+    The distinct points of a series travel as one row, in one shuffle. The join thus runs on ``keys`` alone, and
+    ``rows`` keeps a partitioning by them for the windows that follow. Yearly points are found by their distance from
+    the last year; only a series with holes or conflicts is searched.
     """
-    by_year = collect_series(points, keys, {"knots": column}).select(*keys, F.map_from_entries("knots").alias(column))
-    return rows.join(by_year.hint("merge"), list(keys), "left").withColumn(column, F.try_element_at(column, "year"))
+    latest_first = F.sort_array(F.collect_set(F.struct("year", F.col(column).alias("value"))), asc=False)
+    series = points.where(F.col(column).isNotNull()).groupBy(*keys).agg(latest_first.alias("points"))
+    by_year = series.selectExpr(
+        *keys,
+        "points.year AS years",
+        f"points.value AS {column}",
+        "points.year = sequence(points[0].year, points[0].year - size(points) + 1, -1) AS yearly",
+    )
+    value = F.expr(f"get({column}, IF(yearly, years[0] - year, int(array_position(years, year)) - 1))")
+    return rows.join(by_year.hint("merge"), list(keys), "left").withColumn(column, value).drop("years", "yearly")
 
 
 def conflicting_keys(points: DataFrame, keys: Sequence[str]) -> DataFrame:
