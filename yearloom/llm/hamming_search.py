@@ -17,6 +17,8 @@ from yearloom.sources.scratch import Passes, stage
 
 _WORD = 64
 _NARROWEST_SEGMENT = 8
+# A probe is shuffled and a code under it is only compared, so keys that several codes share are the cheaper choice.
+_CODES_PER_KEY = 8
 
 
 class _Segment(NamedTuple):
@@ -33,7 +35,8 @@ def sign_code(vector: str, bits: int) -> Column:
 
     def word(first: int) -> Column:
         flags = F.transform(
-            F.slice(vector, first + 1, _WORD), lambda value, bit: F.call_function("shiftleft", (value > 0).cast("long"), bit)
+            F.slice(vector, first + 1, _WORD),
+            lambda value, bit: F.call_function("shiftleft", (value > 0).cast("long"), bit),
         )
         return F.aggregate(flags, F.lit(0).cast("long"), lambda code, flag: code.bitwiseOR(flag))
 
@@ -83,12 +86,13 @@ def nearest_codes(
 
 def _sound(rows: DataFrame, id_column: str, code_column: str, words: int) -> DataFrame:
     named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(code_column).cast("array<long>").alias("code"))
-    return stage(named).where(f"id IS NOT NULL AND size(code) = {words} AND forall(code, w -> w IS NOT NULL)").distinct()
+    sound = f"id IS NOT NULL AND size(code) = {words} AND forall(code, word -> word IS NOT NULL)"
+    return stage(named).where(sound).distinct()
 
 
 def _segments(bits: int, n_codes: int) -> list[_Segment]:
-    """Cut each word evenly into segments of about log2(n) bits, which leaves about one code per key."""
-    target = max(n_codes.bit_length(), _NARROWEST_SEGMENT)
+    """Cut each word evenly into segments that are just wide enough to leave a few codes per key."""
+    target = max((n_codes // _CODES_PER_KEY).bit_length(), _NARROWEST_SEGMENT)
     segments = []
     for word, first in enumerate(range(0, bits, _WORD)):
         width = min(_WORD, bits - first)
@@ -100,8 +104,8 @@ def _segments(bits: int, n_codes: int) -> list[_Segment]:
 
 def _keys(code: str, segments: Sequence[_Segment]) -> Column:
     keys = [
-        f"struct({number} AS segment, {width} AS width, shiftright({code}[{word}], {shift}) & {(1 << width) - 1}L AS key)"
-        for number, (word, shift, width) in enumerate(segments)
+        f"struct({i} AS segment, {width} AS width, shiftright({code}[{word}], {shift}) & {(1 << width) - 1}L AS key)"
+        for i, (word, shift, width) in enumerate(segments)
     ]
     return F.expr(f"array({', '.join(keys)})")
 
@@ -119,7 +123,8 @@ def _probes(searching: DataFrame, segments: Sequence[_Segment], radius: int) ->
 def _verified(probes: DataFrame, index: DataFrame, words: int) -> DataFrame:
     """The items under the probed keys that are no farther from the query than its k-th so far."""
     distance = " + ".join(f"bit_count(query[{word}] ^ code[{word}])" for word in range(words))
-    near = probes.join(index, ["segment", "key"]).where(f"{distance} <= bound")
+    # Spark takes the probes to be as few as the queries that they are made from, and would broadcast them.
+    near = probes.join(index.hint("merge"), ["segment", "key"]).where(f"{distance} <= bound")
     return near.selectExpr("query", "explode(ids) AS item_id", f"{distance} AS distance")
 
 
