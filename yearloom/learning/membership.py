@@ -1,4 +1,4 @@
-"""Which of the ten regions make up each coarse region, judged by the runs that report both scales."""
+"""Which of the ten regions make up each coarse region, going by the runs that report both scales."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial

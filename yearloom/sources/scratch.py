@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from functools import cache
 from pathlib import Path
@@ -62,6 +62,13 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))
 
 
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stage``, for several tables that are needed only inside the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows.sparkSession, rows))
+
+
 @cache
 def _local_folder() -> str:
     """A temporary folder for a session whose tasks all run on this machine. It ends with the process."""
