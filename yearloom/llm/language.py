@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 
 # In a long text, matches with its own earlier words crowd out those with the dictionary, so it is compressed in pieces.
 _PIECE_BYTES = 1024
+# A few words alone would be stored as they are, under any dictionary. With this behind them they are compressed.
+_PADDING = b" " * 32
 _LEVEL = 6
 _SHORTEST_MATCH = 4
 
@@ -39,7 +41,7 @@ def learn_dictionaries(
     """Build a dictionary of at most ``dictionary_bytes`` for each language, from about ``sample_documents`` of it.
 
     Words are ranked by the number of distinct texts that hold them, so copies and repeated lines weigh nothing. The
-    commonest come last, where a reference to them is shortest. Rows without a language or a letter teach nothing.
+    commonest come last, where pointing to them costs least. Rows without a language or a letter teach nothing.
     More than ``max_languages`` languages are refused, which bounds the size of the result.
     """
     labelled = documents.select(F.col(language_column).alias("lang"), whole_text(text_column).alias("text"))
@@ -64,7 +66,7 @@ def learn_dictionaries(
 def identify_languages(
     documents: DataFrame, dictionaries: Mapping[str, bytes], *, min_margin: float = 0.01, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``margin`` and ``rejected``, judging by the letters of each whole text.
+    """Add ``lang_pred``, ``score``, ``margin`` and ``rejected``, from the letters of each whole text.
 
     ``margin`` is the share of the second smallest size that the best dictionary saves, and a text is ``rejected``
     where that is below ``min_margin``. ``score`` is the best language's probability if each byte saved doubles the
@@ -81,13 +83,13 @@ def identify_languages(
         compressors = [_compressor(content) for content in contents.value]
         for texts in columns:
             chunks = text_chunks([pa.record_batch({"text": texts})])
-            yield pa.concat_arrays([_verdicts(chunk["text"], languages, compressors) for chunk in chunks])
+            yield pa.concat_arrays([_answers(chunk["text"], languages, compressors) for chunk in chunks])
 
     # Unless told that it may not, Spark copies the call into a later filter and so compresses every text twice.
-    verdict = identify.asNondeterministic()(whole_text(text_column))
-    judged = wrapped(documents, verdict=verdict).select("row", "verdict.*")
+    answer = identify.asNondeterministic()(whole_text(text_column))
+    answered = wrapped(documents, answer=answer).select("row", "answer.*")
     rejected = (F.col("score") == 0) | (F.col("margin") < min_margin)
-    return unwrapped(judged.withColumn("rejected", rejected), "lang_pred", "score", "margin", "rejected")
+    return unwrapped(answered.withColumn("rejected", rejected), "lang_pred", "score", "margin", "rejected")
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -104,7 +106,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _verdicts(texts: pa.Array, languages: list[str], compressors: list[zstandard.ZstdCompressor]) -> pa.StructArray:
+def _answers(texts: pa.Array, languages: list[str], compressors: list[zstandard.ZstdCompressor]) -> pa.StructArray:
     names, scores, margins = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
     legible = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if languages and legible.any():
@@ -119,7 +121,7 @@ def _verdicts(texts: pa.Array, languages: list[str], compressors: list[zstandard
 def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """The size of each text's lower-case words under each dictionary."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ][^\pL\pM]*", " ")
-    raw = [b" " + text + b" " for text in letters.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+    raw = [b" " + text + _PADDING for text in letters.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
     pieces = [text[start : start + _PIECE_BYTES] for text in raw for start in range(0, len(text), _PIECE_BYTES)]
     sizes = np.array([[len(compressor.compress(piece)) for piece in pieces] for compressor in compressors])
     return reduce_lists(np.add, offsets_of([-(-len(text) // _PIECE_BYTES) for text in raw]), sizes.T)
