@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from yearloom.llm.mixing import mix_to_weights, word_count
 from yearloom.llm.near_duplicates import drop_near_duplicates
 from yearloom.llm.recipe import read_corpus_table, target_mixture
 from yearloom.llm.tokenizing import vocabulary_file
+from yearloom.session import get_session
 from yearloom.sources.scratch import Passes
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = passes.stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    folders = parser.parse_args()
+    run(get_session(), folders.input).write.parquet(folders.output)

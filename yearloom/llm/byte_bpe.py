@@ -8,18 +8,23 @@ piece's id. All these characters are four bytes long, so a pair of neighbours is
 import base64
 import json
 from collections.abc import Iterator, Mapping
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
-from yearloom.llm.batches import coded, list_array, runs_of_size, spell_out
+from yearloom.llm.batches import coded, extend_words, list_array, list_offsets, runs_of_size, spell_out
 from yearloom.llm.frames import whole_text
+from yearloom.operators.partitioning import spread
+from yearloom.sources.schemas import schema_of
+from yearloom.sources.scratch import staged
 
 # Contractions, runs of letters, of digits and of other signs with the space before them, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -27,7 +32,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 _RULES_PER_SLOT = 3
-_WORDS_PER_BATCH = 1 << 19
+_WORDS_PER_FOLD = 1 << 20
+_MOST_KNOWN_WORDS, _LONGEST_KNOWN_WORD = 1 << 20, 32
 
 
 class BytePairCodec:
@@ -41,6 +47,7 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._pattern = pattern
+        self._slots = len(ranks) // _RULES_PER_SLOT
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -92,13 +99,17 @@ class BytePairCodec:
         )
 
     def _rule(self, pair: Column) -> Column:
-        """Look a pair up in the rank map. Spark searches a map from end to end, so it is cut into slots by hash."""
-        slots = [{} for _ in range(len(self._ranks) // _RULES_PER_SLOT)]
+        return F.get(self._rank_map, F.pmod(F.xxhash64(pair), self._slots).cast("int"))[pair]
+
+    @cached_property
+    def _rank_map(self) -> Column:
+        """The rule of each pair. Spark searches a map from end to end, so this one is cut into slots by hash."""
+        slots = [{} for _ in range(self._slots)]
         for piece in self._ranks:
             if len(piece) > 1:
                 halves = "".join(map(self._symbol, self._halves(piece)))
-                slots[_spark_hash(halves) % len(slots)][halves] = self._symbol(piece) + halves
-        return F.get(_literal(slots, "array<map<string, string>>"), F.pmod(F.xxhash64(pair), len(slots)).cast("int"))[pair]
+                slots[_spark_hash(halves) % self._slots][halves] = self._symbol(piece) + halves
+        return _literal(slots, "array<map<string, string>>")
 
     def _halves(self, piece: bytes) -> list[bytes]:
         """The two pieces that merges of lower rank leave of this one."""
@@ -116,52 +127,86 @@ class BytePairCodec:
 
 
 def encode_documents(
-    documents: DataFrame, codec: BytePairCodec, *, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    codec: BytePairCodec,
+    *,
+    preview_documents: int = 20_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """Encode every whole text, and return ``id_column`` and ``ids``. Nothing is shuffled.
+    """Encode every whole text, and return ``id_column`` and ``ids``. The documents are not shuffled.
 
-    Merging is the costly step, so it runs once per distinct word of an Arrow batch: the batch is folded into one row
-    with its distinct words, Spark encodes those, and the documents are put together again from their words' ids.
+    Merging is the costly step, so it runs on distinct words. Up to a million short words from about
+    ``preview_documents`` documents are encoded first and broadcast; this saves work and changes no id. Each run of
+    documents is then folded into one row with its other distinct words, Spark encodes those, and the documents are
+    put together again from their words' ids.
 
     A null or empty text gives no ids. Every row gives one row, also where its id is null or repeats. The strings of
     special tokens are ordinary text. Letters and digits are those of the JVM's Unicode version.
     """
-    words = documents.select(F.col(id_column).alias("id"), codec.split(whole_text(text_column)).alias("words"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    words = texts.select("id", codec.split(whole_text("text")).alias("words"))
+    known = documents.sparkSession.sparkContext.broadcast(_preview(texts, codec, preview_documents))
     id_type = words.schema["id"].dataType
-    folded = {"id": ArrayType(id_type), "offsets": BinaryType(), "codes": BinaryType(), "words": ArrayType(StringType())}
+    folded = schema_of(id=ArrayType(id_type), offsets=BinaryType(), codes=BinaryType(), words=ArrayType(StringType()))
     return (
-        words.mapInArrow(_fold_batches, _schema(folded))
+        words.mapInArrow(partial(_fold_batches, known), folded)
         .withColumn("words", F.transform("words", lambda word: codec.encode_word(word.cast("binary"))))
-        .mapInArrow(_unfold_batches, _schema({"id": id_type, "ids": ArrayType(IntegerType())}))
+        .mapInArrow(partial(_unfold_batches, known), schema_of(id=id_type, ids=ArrayType(IntegerType())))
         .toDF(id_column, "ids")
     )
 
 
-def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets, codes, distinct = coded(batch["words"])
-        yield pa.record_batch(
-            {
-                "id": list_array([0, len(batch)], batch["id"]),
-                "offsets": [offsets.astype("<i8").tobytes()],
-                "codes": [codes.astype("<i4").tobytes()],
-                "words": list_array([0, len(distinct)], distinct),
-            }
-        )
+def _preview(texts: DataFrame, codec: BytePairCodec, documents: int) -> list[bytes]:
+    """The distinct words of a sample and their ids, as compressed Arrow streams."""
+    sample = texts.sample(min(documents / max(texts.count(), 1), 1.0), seed=0)
+    words = sample.select(F.explode(codec.split(whole_text("text"))).alias("word"))
+    short = words.where(F.octet_length("word") <= _LONGEST_KNOWN_WORD).distinct().limit(_MOST_KNOWN_WORDS)
+    # Spark prints a plan again after each of its shuffles, so the plan that holds the rank map should have none.
+    with staged(texts.sparkSession, spread(short, ["word"])) as distinct:
+        encoded = distinct.withColumn("ids", codec.encode_word(F.col("word").cast("binary")))
+        return [row.stream for row in encoded.mapInArrow(_as_streams, "stream binary").collect()]
 
 
-def _unfold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_struct_array():
-            offsets, codes = np.frombuffer(row["offsets"].as_buffer(), "<i8"), np.frombuffer(row["codes"].as_buffer(), "<i4")
-            for first, end in runs_of_size(offsets, _WORDS_PER_BATCH):
-                run = offsets[first : end + 1]
-                ids = spell_out(run - run[0], codes[run[0] : run[-1]], row["words"].values)
-                yield pa.record_batch({"id": row["id"].values[first:end], "ids": ids})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write(batch)
+        yield pa.record_batch({"stream": [sink.getvalue().to_pybytes()]})
+
 
+def _known(streams: Broadcast, column: str, kind: pa.DataType) -> pa.Array:
+    parts = [pa.ipc.open_stream(stream).read_next_batch()[column].cast(kind) for stream in streams.value]
+    return pa.chunked_array(parts, kind).combine_chunks()
 
-def _schema(types: Mapping[str, object]) -> StructType:
-    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+def _fold_batches(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known_words = _known(known, "word", pa.string())
+    for batch in batches:
+        for first, end in runs_of_size(list_offsets(batch["words"]), _WORDS_PER_FOLD):
+            offsets, codes, distinct = coded(batch["words"][first:end])
+            new, places = extend_words(known_words, distinct)
+            yield pa.record_batch(
+                {
+                    "id": list_array([0, end - first], batch["id"][first:end]),
+                    "offsets": [offsets.tobytes()],
+                    "codes": [places[codes].tobytes()],
+                    "words": list_array([0, len(new)], new),
+                }
+            )
+        pa.default_memory_pool().release_unused()
+
+
+def _unfold_batches(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known_ids = _known(known, "ids", pa.list_(pa.int32()))
+    for batch in batches:
+        for row in batch.to_struct_array():
+            offsets = np.frombuffer(row["offsets"].as_buffer(), np.int64)
+            codes = np.frombuffer(row["codes"].as_buffer(), np.int32)
+            spellings = pa.concat_arrays([known_ids, row["words"].values.cast(known_ids.type)])
+            yield pa.record_batch({"id": row["id"].values, "ids": spell_out(offsets, codes, spellings)})
+        pa.default_memory_pool().release_unused()
 
 
 def _literal(value: object, schema: str) -> Column:

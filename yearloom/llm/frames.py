@@ -21,6 +21,15 @@ def seeded_draw(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
 
 
+def seeded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows: those whose ``id`` has the least ``draw``.
+
+    A limit gathers that many rows from every partition in one task, so nearly all others are filtered out first.
+    """
+    drawn = rows.withColumn("draw", seeded_draw(seed, "id"))
+    return drawn.where(F.col("draw") * rows.count() < 2 * size + 30).orderBy("draw", "id").limit(size)
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into one struct ``row``, where they cannot clash with the ``working`` columns."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
@@ -56,5 +65,7 @@ def with_total_before(
         .select("bin", (F.sum("total").over(over_bins) - F.col("total")).alias("bin_start"))
     )
     within_bin = Window.partitionBy("bin").orderBy(position, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    # The window needs the rows by bin anyway, so a broadcast would save no shuffle.
+    joined = binned.join(starts.hint("merge"), "bin")
     total_before = F.col("bin_start") + F.sum(amount).over(within_bin) - amount
-    return binned.join(starts, "bin").withColumn(name, total_before).drop("bin", "bin_start")
+    return joined.withColumn(name, total_before).drop("bin", "bin_start")

@@ -108,7 +108,7 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[Level], budget: int, max_ep
             .withColumn("weight", level.weight(F.col("node")))
         )
         funded = nodes.withColumn("funds", F.lit(budget)) if parents is None else nodes.join(parents, "parent")
-        parents = _shared_among_siblings(funded).selectExpr("node AS parent", "budget AS funds")
+        parents = _shared_among_siblings(funded).selectExpr("node AS parent", "budget AS funds").hint("merge")
     return usable.join(parents.selectExpr("parent AS leaf", "funds AS budget"), "leaf")
 
 
@@ -126,7 +126,8 @@ def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
     def total(amount: str, frame: Window) -> Column:
         return F.coalesce(F.sum(F.expr(amount)).over(frame), F.lit(0))
 
-    funds_left, weight_left = F.col("funds") - total("capacity", before), total("weight", everyone) - total("weight", before)
+    funds_left = F.col("funds") - total("capacity", before)
+    weight_left = total("weight", everyone) - total("weight", before)
     marked = nodes.withColumn("used_up", F.col("capacity") * weight_left <= funds_left * F.col("weight"))
     rest = F.col("funds") - total("IF(used_up, capacity, 0)", everyone)
 
@@ -145,7 +146,7 @@ def _cuts(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     drawn = sized.join(epochs.where("remainder > 0"), "leaf").withColumn("draw", _place(seed, "full_epochs")["draw"])
     taken = with_total_before(drawn, "before", F.col("tokens"), ["leaf"], "draw", ["id"]).where("before < remainder")
     last = taken.groupBy("leaf").agg(F.expr("max(struct(draw, id)) AS cut"), F.expr("min(remainder - before) AS room"))
-    return epochs.join(last, "leaf", "left")
+    return epochs.join(last.hint("merge"), "leaf", "left")
 
 
 def _place(seed: int, epoch: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yearloom.llm.batches import list_array, list_offsets, text_chunks
 from yearloom.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
-from yearloom.llm.frames import seeded_draw, whole_text
+from yearloom.llm.frames import seeded_sample, whole_text
 from yearloom.llm.quality_features import N_STATISTICS, FeatureSpace
 from yearloom.sources.scratch import staged
 
@@ -55,16 +55,14 @@ def fit_quality_model(
     once. Without any label, every score is one half.
     """
     label = F.col(label_column).cast("double")
-    sample = (
+    usable = (
         labels.select(F.col(id_column).alias("id"), label.alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
         .where("label IN (0, 1)")
-        .withColumn("draw", seeded_draw(seed, "id"))
-        .orderBy("draw", "id")
-        .limit(max_rows)
     )
+    sample = seeded_sample(usable, max_rows, seed)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -72,7 +70,7 @@ def fit_quality_model(
             lists = {"features": list_array(offsets, features), "values": list_array(offsets, values)}
             yield pa.record_batch({"draw": chunk["draw"], "label": chunk["label"], **lists})
 
-    inputs = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"), space.metadata().alias("metadata"))
+    inputs = documents.select(id_column, whole_text(text_column), space.metadata()).toDF("id", "text", "metadata")
     schema = "draw double, label double, features array<int>, values array<float>"
     with staged(documents.sparkSession, inputs.join(F.broadcast(sample), "id").mapInArrow(extract, schema)) as examples:
         table = examples.where(F.col("draw") <= _last_draw_within(examples, max_entries)).toArrow().sort_by("draw")
@@ -106,7 +104,7 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text_column: str
 
 def _last_draw_within(examples: DataFrame, max_entries: int) -> float:
     entries = examples.groupBy("draw").agg(F.sum(F.size("features")).alias("entries"))
-    fitting = entries.withColumn("total", F.sum("entries").over(Window.orderBy("draw"))).where(F.col("total") <= max_entries)
+    fitting = entries.withColumn("fits", F.sum("entries").over(Window.orderBy("draw")) <= max_entries).where("fits")
     return fitting.agg(F.coalesce(F.max("draw"), F.lit(-1.0))).first()[0]
 
 
