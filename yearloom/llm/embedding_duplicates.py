@@ -1,7 +1,7 @@
 """Groups of near-duplicate embeddings, found by comparing the vectors within cells of spherical k-means."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.batches import list_array, list_offsets, offsets_of, owners
-from yearloom.llm.frames import seeded_draw
+from yearloom.llm.frames import seeded_sample
 from yearloom.llm.spherical_kmeans import assign_cells, fit_centres, unit_rows
 from yearloom.llm.tiles import compare_in_tiles
 from yearloom.operators.graphs import connected_components
@@ -60,18 +60,22 @@ def embedding_duplicate_groups(
     usable = rows.where(sound).distinct()
     points = stage(usable.groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
-    margin = reach * math.sqrt(2 - 2 * threshold) / 2
-    with staged(spark, _with_cells(points, margin, max_cells, sample_rows, seed)) as placed:
+    assign = partial(assign_cells, radius=math.sqrt(2 - 2 * threshold), reach=reach)
+    with staged(spark, _with_cells(points, assign, max_cells, sample_rows, seed)) as placed:
         visits = placed.withColumn("number", F.explode("cells")).selectExpr(
-            "struct(group, size(vector), number) AS cell", "number != home AS passive", "id", "copies", "vector", "home", "cells"
+            "struct(group, size(vector), number) AS cell", "number != home AS passive", *placed.drop("group").columns
         )
-        found = stage(compare_in_tiles(visits, "cell", block_rows, partial(_compare, threshold), "id long, links long, least long"))
+        compare = partial(_compare, threshold)
+        found = stage(compare_in_tiles(visits, "cell", block_rows, compare, "id long, links long, least long"))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    linked = points.join(links, "id", "left").selectExpr("group", "vector", "id AS least", "copies - 1 + coalesce(links, 0) AS links")
+    linked = points.join(links, "id", "left").selectExpr(
+        "group", "vector", "id AS least", "copies - 1 + coalesce(links, 0) AS links"
+    )
     members = stage(usable.join(linked, ["group", "vector"]).select("id", "links", "least"))
     components = connected_components(found.union(members).selectExpr("id AS a", "least AS b")).toDF("id", "root")
-    counts = rows.selectExpr("id", "0L AS links").union(members.select("id", "links")).groupBy("id").agg(F.sum("links").alias("n_links"))
+    everyone = rows.selectExpr("id", "0L AS links").union(members.select("id", "links"))
+    counts = everyone.groupBy("id").agg(F.sum("links").alias("n_links"))
     return counts.join(components, "id", "left").select(
         F.col("id").alias(id_column),
         "n_links",
@@ -80,7 +84,7 @@ def embedding_duplicate_groups(
     )
 
 
-def _with_cells(points: DataFrame, margin: float, max_cells: int, sample_rows: int, seed: int) -> DataFrame:
+def _with_cells(points: DataFrame, assign: Callable, max_cells: int, sample_rows: int, seed: int) -> DataFrame:
     """Add each point's ``home`` cell and all ``cells`` that it is compared in.
 
     The cells are fitted to the length of vector that the largest group has. Other lengths have one cell each.
@@ -91,16 +95,16 @@ def _with_cells(points: DataFrame, margin: float, max_cells: int, sample_rows: i
     unusual = points.where(F.size("vector") != length).selectExpr("*", "0L AS home", "array(0L) AS cells")
     if not largest:
         return unusual
-    sample = usual.orderBy(seeded_draw(seed, "id"), "id").limit(sample_rows).select("vector").toArrow()
+    sample = seeded_sample(usual, sample_rows, seed).select("vector").toArrow()
     cells = min(math.isqrt(largest), max_cells)
     centres = fit_centres(_directions(sample["vector"].combine_chunks()), cells, _PASSES, seed)
-    assign = partial(_assign, points.sparkSession.sparkContext.broadcast(centres), margin)
-    return usual.mapInArrow(assign, unusual.schema.toNullable()).union(unusual)
+    place = partial(_place, assign, points.sparkSession.sparkContext.broadcast(centres))
+    return usual.mapInArrow(place, unusual.schema.toNullable()).union(unusual)
 
 
-def _assign(centres: Broadcast, margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(assign: Callable, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        homes, counts, cells = assign_cells(_directions(batch["vector"]), centres.value, margin)
+        homes, counts, cells = assign(_directions(batch["vector"]), centres.value)
         yield batch.append_column("home", pa.array(homes)).append_column("cells", list_array(offsets_of(counts), cells))
 
 

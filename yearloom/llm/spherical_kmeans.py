@@ -23,16 +23,21 @@ def fit_centres(points: np.ndarray, cells: int, passes: int, seed: int) -> np.nd
     return centres
 
 
-def assign_cells(points: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's own cell, the number of cells whose border with that one is within ``margin``, and those cells.
-
-    The own cell is among them. The border of two cells is the plane half way between their centres.
+def assign_cells(
+    points: np.ndarray, centres: np.ndarray, radius: float, reach: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's own cell, the number of cells whose border with that one is near the point, and those cells.
+
+    The own cell is among them. A border is the plane half way between two centres, and is near within ``reach``
+    times half the ``radius``. Centres within the radius of each other divide one cloud of close points, along the
+    very direction in which those differ, so their border always has the full reach.
     """
     homes, counts, cells = [], [], []
     for block in _blocks(points):
         cosines = block @ centres.T
         home = cosines.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        margin = np.where(apart <= radius, 1, reach) * radius / 2
         near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + _ROUNDING
         homes.append(home)
         counts.append(near.sum(axis=1))
