@@ -26,14 +26,15 @@ def library(name: str) -> tiktoken.Encoding:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_and_long_texts_are_encoded_as_by_the_library_and_come_back(spark, chance, name):
-    texts = [*ODD_TEXTS, prose(chance, 50_000), "a" * 20_001, "=" * 999 + " " * 1001, prose(chance, 400).replace(" ", "")]
+    texts = [*ODD_TEXTS, prose(chance, 50_000)]
+    texts += ["a" * 20_001, "=" * 999 + " " * 1001, prose(chance, 400).replace(" ", "")]
     texts += ["".join(map(chr, chance.integers(0, top, 200))) for top in (0x80, 0x250, 0x500) for _ in range(10)]
     rows = [*enumerate(texts), (None, "no id"), (3, "x"), (3, "another text")]
-    codec, reference = BytePairCodec.from_file(vocabulary_file(name)), library(name)
+    codec, tokenizer = BytePairCodec.from_file(vocabulary_file(name)), library(name)
     documents = with_clashes(frame(spark, rows, "doc_id long, text string")).coalesce(2)
     encoded = encode_documents(documents, codec, preview_documents=10)
     assert encoded.withColumn("decoded", codec.decode("ids")).collect() == [
-        (doc_id, reference.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
+        (doc_id, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
     ]
 
 
@@ -66,8 +67,8 @@ def test_the_report_agrees_with_the_library(spark, sample_dir):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    reference, expected = library("byte_bpe_50k.tiktoken"), []
+    tokenizer, expected = library("byte_bpe_50k.tiktoken"), []
     for document in load(sample_dir, "documents").itertuples():
-        ids = reference.encode_ordinary(document.text)
+        ids = tokenizer.encode_ordinary(document.text)
         expected.append((document.doc_id, len(ids), digest(" ".join(map(str, ids))), digest(document.text)))
     assert sorted(byte_pair_digests(spark, sample_dir).collect()) == sorted(expected)

@@ -49,14 +49,14 @@ def test_weak_parts_count_only_beside_their_complement(spark):
         f"[test]\nid {ACCESS}\n[live]\n{OPAQUE}": [("access", ACCESS)],
         f"{ACCESS}{' ' * 200}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         f"{ACCESS}{' ' * 201}{OPAQUE}": [("access", ACCESS)],
-        "host=db.invalid:5432;user=ann;pwd=x!yz": [("host", "db.invalid:5432"), ("account", "ann"), ("passphrase", "x!yz")],
+        "host=a.invalid:1;user=ann;pwd=x!yz": [("host", "a.invalid:1"), ("account", "ann"), ("passphrase", "x!yz")],
     }
     rows = find_credentials(numbered(spark, cases)).collect()
     assert {row.text: [(kind, row.text[start:end]) for kind, start, end in row.spans] for row in rows} == cases
 
 
 def test_spans_of_jumbled_odd_repeated_and_long_texts(spark, chance):
-    pieces = [ACCESS, OPAQUE, HEX, "token=", "PassWord: '", "user=ann", "pwd=", "ftp://files.invalid", "host: a.invalid"]
+    pieces = [ACCESS, OPAQUE, HEX, "token=", "PassWord: '", "user=ann", "pwd=", "ftp://b.invalid", "host: a.invalid"]
     pieces += ["\n\n", "\n[part]\n", "é😀", " ", " ", " ", " some words between ", "-" * 29 + " "]
     texts = ["".join(chance.choice(pieces, 25)) for _ in range(300)]
     texts += [*ODD_TEXTS, f"{prose(chance, 100_000)} {ACCESS}", f"{HEX} " * 5000, *[texts[0]] * 150]

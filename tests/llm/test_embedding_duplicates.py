@@ -20,7 +20,8 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 def test_every_pair_with_an_active_row_meets_in_exactly_one_small_tile(spark):
     def list_pairs(tile, pairs):
         left, right = np.nonzero(pairs)
-        return pa.table({"a": tile["id"].take(left), "b": tile["id"].take(right), "rows": np.full(len(left), len(tile))})
+        ids = tile["id"].to_numpy()
+        return pa.table({"a": ids[left], "b": ids[right], "rows": np.full(len(left), len(tile))})
 
     rows = [(number, min(number % 7, 2), number % 5 < 3 or number % 7 == 0) for number in range(150)]
     members = frame(spark, rows, "id long, cell int, passive boolean")
@@ -63,7 +64,8 @@ def test_odd_vectors_link_with_nothing(spark):
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1e300, 2e300], 0), (3, [1e-310, 2e-310], 0)]
     rows += [(4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (6, [1.0, 2.0], 1), (None, [1.0, 2.0], 0)]
-    rows += [(7, [1.0, 2.0, 0.0], 0), (8, [1.0, 2.0, 0.1], 0), *((10 + i, vector, 0) for i, vector in enumerate(unsound))]
+    rows += [(7, [1.0, 2.0, 0.0], 0), (8, [1.0, 2.0, 0.1], 0)]
+    rows += [(10 + i, vector, 0) for i, vector in enumerate(unsound)]
     linked = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (7, 1, 7, True), (8, 1, 7, False)]
     alone = [(i, 0, i, True) for i in (4, 5, 6, *range(10, 22))]
     groups = embedding_duplicate_groups(frame(spark, rows, VECTORS), group_column="label")

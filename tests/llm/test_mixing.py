@@ -31,7 +31,8 @@ SUPPLY = {"web/en/a": 1000, "web/en/b": 20, "web/de/a": 1000, "book/en/c": 50, "
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, budget, epochs, expected):
     levels = [Level(F.lit(0), {"spam": 0}), Level(F.lit(0), {"en": 3, "book/en": 1}), Level(F.lit(0))]
-    supply = frame(spark, [(path.split("/"), tokens) for path, tokens in SUPPLY.items()], "leaf array<string>, supply long")
+    leaves = [(path.split("/"), tokens) for path, tokens in SUPPLY.items()]
+    supply = frame(spark, leaves, "leaf array<string>, supply long")
     budgets = {"/".join(row.leaf): row.budget for row in leaf_budgets(supply, levels, budget, epochs).collect()}
     assert budgets == dict(zip(SUPPLY, expected))
 
@@ -55,11 +56,13 @@ def test_each_leaf_reads_its_epochs_in_order_until_its_budget_is_reached(spark,
 
 
 def test_odd_rows_keep_their_columns_and_a_leaf_without_tokens_gives_none(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c " * 200_000, None), (2, None, "x"), (3, "", "y"), (4, None, "y")]
-    documents, levels = with_clashes(frame(spark, rows, "doc_id long, text string, source string")), [Level(F.col("source"))]
+    rows = [(1, "a b", "x")] * 2 + [(None, "c " * 200_000, None), (2, None, "x"), (3, "", "y"), (4, None, "y")]
+    documents = with_clashes(frame(spark, rows, "doc_id long, text string, source string"))
+    levels = [Level(F.col("source"))]
     mixed = mix_to_weights(documents, levels, word_count("text"))
     assert mixed.columns == [*documents.columns, "epoch", "leaf_budget", "token_limit"]
-    assert sorted(mixed.select("doc_id", "leaf", "leaf_budget", "tokens").collect(), key=lambda row: row.doc_id or 0) == [
+    readings = mixed.select("doc_id", "leaf", "leaf_budget", "tokens").collect()
+    assert sorted(readings, key=lambda row: row.doc_id or 0) == [
         (None, [None], 200_000, "mine"),
         *[(doc_id, ["x"], 4, "mine") for doc_id in (1, 1, 2)],
     ]

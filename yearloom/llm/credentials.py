@@ -83,7 +83,7 @@ def redact_credentials(
     scope_break: str = SCOPE_BREAK,
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace what ``find_credentials`` finds by ``mask``, once for spans that overlap. Other texts stay as they are."""
+    """Replace what ``find_credentials`` finds by ``mask``, once where spans overlap. Other texts are left as is."""
     text = F.col("text")
 
     def cover(done: Column, span: Column) -> Column:
@@ -91,14 +91,18 @@ def redact_credentials(
         longer = F.when(span["start"] >= done["end"], F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"])
         return F.struct(longer.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    nothing = F.expr("struct('' AS text, 0L AS end)")
-    redacted = F.aggregate("spans", nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
+    redacted = F.aggregate("spans", F.expr("struct('' AS text, 0L AS end)"), cover, finish)
     new_text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row")[text_column])
     found = _with_spans(documents, parts, reach, scope_break, text_column)
     return unwrapped(found.withColumn("row", F.col("row").withField(text_column, new_text)))
 
 
-def _with_spans(documents: DataFrame, parts: Sequence[Part], reach: int, scope_break: str, text_column: str) -> DataFrame:
+def _with_spans(
+    documents: DataFrame, parts: Sequence[Part], reach: int, scope_break: str, text_column: str
+) -> DataFrame:
     """Link the parts of each distinct text, which a digest stands for, and hand the spans to its rows."""
     if reach < 1:
         raise ValueError("the reach must be at least one character")

@@ -1,4 +1,4 @@
-"""The features that a document's quality is judged by: statistics of its structure, its words and its metadata."""
+"""The features that a document's quality is scored by: statistics of its structure, its words and its metadata."""
 
 from dataclasses import dataclass
 
@@ -84,7 +84,7 @@ def _statistics(texts: pa.Array, words: Words) -> np.ndarray:
     following[words.offsets[1:][n_words > 0] - 1] = 0
     pairs = pa.array(words.codes.astype(np.int64) << 32 | following).dictionary_encode().indices.to_numpy()
     lengths = pc.utf8_length(words.distinct).to_numpy()
-    kinds = [pc.match_substring_regex(words.distinct, kind).to_numpy(zero_copy_only=False) for kind in _WORD_KINDS.values()]
+    kinds = [np.asarray(pc.match_substring_regex(words.distinct, kind)) for kind in _WORD_KINDS.values()]
     return np.column_stack(
         [
             np.log1p(n_words),
