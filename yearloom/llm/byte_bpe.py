@@ -7,14 +7,14 @@ piece's id. All these characters are four bytes long, so a pair of neighbours is
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
-_RULES_PER_SLOT = 3
+_RULES_PER_SLOT = 2
+# What a lookup in the rank map begins with. Rules sort first.
+_RULE, _NO_RULE = ":", "~"
 _WORDS_PER_FOLD = 1 << 20
 _MOST_KNOWN_WORDS, _LONGEST_KNOWN_WORD = 1 << 20, 32
 
@@ -81,35 +83,42 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for. A null list gives null; a null or unknown id is an error."""
-        by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self._ranks.items()}
-        pieces = _literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>").cast("array<string>")
+        by_id = {rank: piece for piece, rank in self._ranks.items()}
+        pieces = _literal(map(by_id.get, range(max(by_id) + 1))).cast("array<string>")
         unknown = F.raise_error("an id is not in the vocabulary")
         return F.array_join(F.transform(ids, lambda rank: F.coalesce(F.get(pieces, rank), unknown)), "").cast("binary")
 
     def _merge_lowest(self, pieces: Column) -> Column:
-        """Merge the pair of lowest rank. A rule is the merged symbol followed by its pair, so rules sort by rank."""
+        """Look up every pair of neighbours, and carry out the rule of lowest rank, if there is one."""
         starts = F.sequence(F.lit(1), F.length(pieces) - 2 * _SYMBOL_BYTES + 1, F.lit(_SYMBOL_BYTES))
-        pairs = F.transform(starts, lambda start: F.substring(pieces, start, 2 * _SYMBOL_BYTES).cast("string"))
+        pairs = F.transform(starts, lambda start: F.substring(pieces, start, 2 * _SYMBOL_BYTES))
         symbols = pieces.cast("string")
-        return F.aggregate(
-            pairs,
-            F.lit(None).cast("string"),
-            lambda lowest, pair: F.least(lowest, self._rule(pair)),
-            lambda rule: F.coalesce(F.replace(symbols, F.substring(rule, 2, 2), F.substring(rule, 1, 1)), symbols),
-        )
+
+        def carry_out(rule: Column) -> Column:
+            merged, left, right = (F.substring(rule, place, 1) for place in (2, 4, 6))
+            return F.when(rule.startswith(_RULE), F.replace(symbols, F.concat(left, right), merged)).otherwise(symbols)
+
+        return F.aggregate(pairs, F.lit(_NO_RULE), lambda lowest, pair: F.least(lowest, self._rule(pair)), carry_out)
 
     def _rule(self, pair: Column) -> Column:
-        return F.get(self._rank_map, F.pmod(F.xxhash64(pair), self._slots).cast("int"))[pair]
+        """What follows a pair in its slot of the rank map, or the whole slot if the pair is not in it."""
+        slot = self._rank_map[F.crc32(pair) % self._slots]
+        return F.call_function("substring_index", slot.cast("string"), pair.cast("string"), F.lit(-1))
 
     @cached_property
     def _rank_map(self) -> Column:
-        """The rule of each pair. Spark searches a map from end to end, so this one is cut into slots by hash."""
-        slots = [{} for _ in range(self._slots)]
+        """The map from each pair of symbols to its rule, as a literal hash table.
+
+        Spark would search a value of its own map type from end to end, and print all of it with every plan. Here a
+        slot is the bytes of a few pairs, each followed by its rule ``:merged:left:right:``, which sorts by rank.
+        """
+        slots = [_NO_RULE] * self._slots
         for piece in self._ranks:
             if len(piece) > 1:
-                halves = "".join(map(self._symbol, self._halves(piece)))
-                slots[_spark_hash(halves) % self._slots][halves] = self._symbol(piece) + halves
-        return _literal(slots, "array<map<string, string>>")
+                left, right = map(self._symbol, self._halves(piece))
+                slot = zlib.crc32((left + right).encode()) % self._slots
+                slots[slot] += _RULE.join([left + right, self._symbol(piece), left, right, ""])
+        return _literal(slot.encode() for slot in slots)
 
     def _halves(self, piece: bytes) -> list[bytes]:
         """The two pieces that merges of lower rank leave of this one."""
@@ -209,11 +218,7 @@ def _unfold_batches(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
         pa.default_memory_pool().release_unused()
 
 
-def _literal(value: object, schema: str) -> Column:
-    """A large constant as one expression, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), schema)
-
-
-def _spark_hash(text: str) -> int:
-    """What ``xxhash64`` gives for a string."""
-    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+def _literal(values: Iterable[bytes | None]) -> Column:
+    """A long array of bytes as one expression, which the optimizer folds into a literal."""
+    encoded = [None if value is None else base64.b64encode(value).decode() for value in values]
+    return F.from_json(F.lit(json.dumps(encoded)), "array<binary>")
