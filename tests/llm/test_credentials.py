@@ -59,6 +59,7 @@ def test_spans_of_jumbled_odd_repeated_and_long_texts(spark, chance):
     pieces = [ACCESS, OPAQUE, HEX, "token=", "PassWord: '", "user=ann", "pwd=", "ftp://b.invalid", "host: a.invalid"]
     pieces += ["\n\n", "\n[part]\n", "é😀", " ", " ", " ", " some words between ", "-" * 29 + " "]
     texts = ["".join(chance.choice(pieces, 25)) for _ in range(300)]
+    texts += [ACCESS, HEX[:24], "token:abcdef", "user=ann pwd=x!yz", f"ftp://b.invalid {OPAQUE}"]
     texts += [*ODD_TEXTS, f"{prose(chance, 100_000)} {ACCESS}", f"{HEX} " * 5000, *[texts[0]] * 150]
     rows = [(number % 400 or None, text) for number, text in enumerate(texts)]
     documents = with_clashes(frame(spark, rows, "doc_id long, text string"))

@@ -7,6 +7,8 @@ complementary part stands close by in the same scope. Everything runs as Spark S
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ class Part:
     """A kind of part: the leftmost, non-overlapping matches of a Java regular expression.
 
     The span is that of ``group``, which must end the match. Matches whose span is under ``shortest`` are dropped.
+    ``clue`` is a cheaper expression that occurs in every match. Texts without it are not searched for the pattern.
     """
 
     kind: str
@@ -30,19 +33,23 @@ class Part:
     group: int = 0
     shortest: int = 1
     weak: bool = False
+    clue: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_SIGN, _LONG_RUN = r"[:=]", r"[A-Za-z0-9+/]{24}"
+_ASSIGNED_SECRET = rf"(?i:(password|passwd|secret|token|api_?key)){_IS}([A-Za-z0-9+/_.=-]+)"
+_ASSIGNED_PASSPHRASE = rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|_key){_IS}([^\s"',;]+)"""
 
 STRONG_PARTS = (
-    Part("assign", SECRET, rf"(?i:(password|passwd|secret|token|api_?key)){_IS}([A-Za-z0-9+/_.=-]+)", 2, shortest=6),
-    Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
-    Part("hex", SECRET, r"[0-9a-f]{24,}"),
+    Part("assign", SECRET, _ASSIGNED_SECRET, group=2, shortest=6, clue=_SIGN),
+    Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", clue="AKIA"),
+    Part("hex", SECRET, r"[0-9a-f]{24,}", clue=_LONG_RUN),
 )
 WEAK_PARTS = (
     Part("account", IDENTIFIER, rf"(?i:user_?name|user|login|(?:client|key|app)_?id){_IS}([\w.@+-]+)", 1, weak=True),
-    Part("passphrase", SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|_key){_IS}([^\s"',;]+)""", 1, 4, weak=True),
-    Part("opaque", SECRET, r"(?<![\w+/.:-])[A-Za-z0-9+/]{40}(?![\w+/=-])", weak=True),
+    Part("passphrase", SECRET, _ASSIGNED_PASSPHRASE, group=1, shortest=4, weak=True, clue=_SIGN),
+    Part("opaque", SECRET, r"(?<![\w+/.:-])[A-Za-z0-9+/]{40}(?![\w+/=-])", weak=True, clue=_LONG_RUN),
     Part("url", ENDPOINT, r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]*[^\s"'<>.,;)]""", weak=True),
     Part("host", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){_IS}([\w-]++\.[\w.-]*\w(?::\d+)?)", 1, weak=True),
 )
@@ -120,12 +127,11 @@ def _located_parts(texts: DataFrame, parts: Sequence[Part], scope_break: str) ->
 
     Spark reports no positions of matches. They are the running total of the lengths of the gaps and the matches.
     """
-    telling = "|".join(part.pattern for part in parts if part.role == SECRET or not part.weak)
     matches = [_matches(part, listed) for listed, part in enumerate([*parts, Part("break", None, scope_break)])]
     by_kind = Window.partitionBy("digest", "listed").orderBy("number")
     by_start = Window.partitionBy("digest").orderBy("start")
     return (
-        texts.where(F.col("text").rlike(telling))
+        texts.where(_holds_any([part for part in parts if part.role == SECRET or not part.weak]))
         .select("digest", F.inline(F.concat(*matches)))
         .distinct()
         .repartition("digest")
@@ -139,6 +145,12 @@ def _located_parts(texts: DataFrame, parts: Sequence[Part], scope_break: str) ->
     )
 
 
+def _holds_any(parts: Sequence[Part]) -> Column:
+    text = F.col("text")
+    patterns = {part.clue: "|".join(other.pattern for other in parts if other.clue == part.clue) for part in parts}
+    return reduce(or_, (text.rlike(clue) & text.rlike(pattern) for clue, pattern in patterns.items()), F.lit(False))
+
+
 def _matches(part: Part, listed: int) -> Column:
     """For each match in ``text``: the length of its span, and how far its end lies behind that of the one before."""
     found = F.arrays_zip(
