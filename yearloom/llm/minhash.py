@@ -62,18 +62,19 @@ class MinHashScheme:
         n + 1 trials of chance t give at most m successes. A pair at t shows so few matches with at most 1 / (1 - t)
         times that probability, which sets the bound below which a pair is pruned.
         """
-        if not (0.5 <= threshold <= 1 and 0 < miss < 1 and width > 0):
-            raise ValueError("the threshold must lie in [0.5, 1], the miss probability in (0, 1), the width above 0")
+        if not (0.6 <= threshold <= 1 and 0 < miss < 1 and width > 0):
+            raise ValueError("the threshold must lie in [0.6, 1], the miss probability in (0, 1), the width above 0")
+        exact = Fraction(threshold).limit_denominator(10_000)
         bands = math.ceil(math.log(miss / 2) / math.log1p(-(threshold**BAND_HASHES))) if threshold < 1 else 1
         batches = math.ceil(bands * BAND_HASHES / BATCH_HASHES)
         bound = miss / 2 * (1 - threshold) / batches
 
         def least_matches(n: int) -> int:
-            chances = (math.comb(n + 1, m) * _exact(threshold) ** m * (1 - _exact(threshold)) ** (n + 1 - m) for m in range(n))
+            chances = (math.comb(n + 1, m) * exact**m * (1 - exact) ** (n + 1 - m) for m in range(n))
             return sum(posterior < bound for posterior in accumulate(chances))
 
         cutoffs = tuple(least_matches(BATCH_HASHES * (batch + 1)) for batch in range(batches))
-        return cls(_exact(threshold), width, bands, cutoffs, seed)
+        return cls(exact, width, bands, cutoffs, seed)
 
     @property
     def n_hashes(self) -> int:
@@ -95,12 +96,19 @@ class MinHashScheme:
                 np.minimum(row, np.minimum.reduceat(stretch * multiplier, cuts), out=row)
         return np.ascontiguousarray((least.T >> 1).astype(np.uint8))
 
-    def share_a_band(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        agreeing = (others == signature)[:, : self.bands * BAND_HASHES]
-        return agreeing.reshape(len(others), self.bands, BAND_HASHES).all(axis=2).any(axis=1)
+    def share_a_band(self, ones: np.ndarray, others: np.ndarray, bands: int | None = None) -> np.ndarray:
+        """Whether signatures agree, row by row, in one of their bands, or of their first ``bands``."""
+        bands = self.bands if bands is None else bands
+        agreeing = (ones == others)[:, : bands * BAND_HASHES].view(np.uint8).reshape(len(others), bands, BAND_HASHES)
+        return (np.einsum("ijk->ij", agreeing) == BAND_HASHES).any(axis=1)
 
-    def plausible(self, signatures: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The numbers of those pairs of rows that neither their set sizes nor any batch of hashes rules out."""
+    def plausible(
+        self, signatures: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, band: int = 0
+    ) -> np.ndarray:
+        """The numbers of those pairs of rows that neither their set sizes nor any batch of hashes rules out.
+
+        Pairs that agree in a band before ``band`` are left to that one.
+        """
         survivors = [np.empty(0, np.int64)]
         for start in range(0, len(left), _PAIRS_AT_ONCE):
             alive = np.arange(start, min(start + _PAIRS_AT_ONCE, len(left)))
@@ -112,13 +120,9 @@ class MinHashScheme:
                     break
                 matches += np.einsum("ij->i", (batch[left[alive]] == batch[right[alive]]).view(np.uint8))
                 alive, matches = alive[matches >= least], matches[matches >= least]
-            survivors.append(alive)
+            survivors.append(alive[~self.share_a_band(signatures[left[alive]], signatures[right[alive]], band)])
         return np.concatenate(survivors)
 
     def reached(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether the similarity reaches the threshold, in whole numbers so that no rounding decides."""
         return intersection * self.threshold.denominator >= union * self.threshold.numerator
-
-
-def _exact(threshold: float) -> Fraction:
-    return Fraction(threshold).limit_denominator(10_000)

@@ -26,12 +26,14 @@ from yearloom.llm.minhash import BAND_HASHES, MinHashScheme, shingle_sets
 from yearloom.llm.tiles import compare_in_tiles, one_batch
 from yearloom.operators.graphs import connected_components
 from yearloom.operators.partitioning import as_lookup, spread
-from yearloom.sources.scratch import stage, staged
+from yearloom.sources.scratch import stage, staging
 
 # A block of texts holds about ``block_rows`` documents of this many shingles, or fewer that are longer.
 _USUAL_SHINGLES = 2000
 # Signatures are so much smaller than texts that a block of them holds this many times the rows.
 _SCREENING_FACTOR = 8
+# The lowest bits of a bucket are the number of its band.
+_BAND_BITS = 12
 
 
 def near_duplicate_groups(
@@ -55,16 +57,16 @@ def near_duplicate_groups(
     id are one document, with the links of all its texts and the size of the largest. Rows without an id are left
     out, as the result could not name them. Other columns are not read.
     """
-    spark, scheme = documents.sparkSession, MinHashScheme.design(threshold, miss, shingle_words, seed)
+    scheme = MinHashScheme.design(threshold, miss, shingle_words, seed)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
     texts = texts.where("id IS NOT NULL")
     sketches = stage(texts.mapInArrow(partial(_sketch, scheme), "id long, size long, digest binary, signature binary"))
 
     filled = sketches.where("size > 0")
-    distinct_sets = filled.groupBy("digest", "size", "signature").agg(F.min("id").alias("id"))
-    with staged(spark, distinct_sets) as sets, staged(spark, _shared_buckets(sets, scheme)) as members:
+    with staging() as keep:
+        sets = keep(filled.groupBy("digest", "size", "signature").agg(F.min("id").alias("id")))
         copies = filled.selectExpr("digest", "id AS a").join(sets.selectExpr("digest", "id AS b"), "digest")
-        links = _links(texts, sets, members, scheme, block_rows).unionByName(copies.drop("digest"))
+        links = _links(texts, sets, scheme, block_rows).unionByName(copies.drop("digest"))
         components = connected_components(links).toDF("id", "root")
 
     sizes = sketches.groupBy("id").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
@@ -109,35 +111,41 @@ def _sketch(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _shared_buckets(sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The ``id`` and ``bucket`` of every band that is shared, with the bucket's ``leader`` and ``n_members``."""
-    keys = [f"xxhash64({band}, substring(signature, {band * BAND_HASHES + 1}, {BAND_HASHES}))" for band in range(scheme.bands)]
-    bands = sets.selectExpr("id", f"explode(array({', '.join(keys)})) AS bucket")
+    hashes = f"substring(signature, band * {BAND_HASHES} + 1, {BAND_HASHES})"
+    bands = sets.selectExpr("*", f"explode(sequence(0, {scheme.bands - 1})) AS band").selectExpr(
+        "id", f"shiftleft(xxhash64({hashes}), {_BAND_BITS}) | band AS bucket"
+    )
     buckets = bands.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n_members"))
     return bands.join(as_lookup(buckets.where("n_members > 1")), "bucket")
 
 
-def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect the same sets as all true links among the members of buckets."""
-    leaders = members.groupBy("id").agg(
-        F.min("leader").alias("anchor"), F.expr("min_by(leader, struct(-n_members, leader)) AS guest")
-    )
-    with staged(texts.sparkSession, leaders) as leaders:
-        needed = texts.join(broadcast_if_few(leaders.select("id")), "id", "left_semi")
-        candidates = stage(needed.join(sets.drop("digest"), "id").join(leaders, "id"))
-
-    def verified(seats: DataFrame) -> DataFrame:
-        tiles = spread(seats.join(candidates.select("id", "text", "signature"), "id"), ["tile"])
-        return tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(scheme, one_batch(tile)), "a long, b long")
-
-    placed = _with_home(candidates.select("id", "size", "anchor", "guest"), F.col("anchor"), block_rows)
-    seats = placed.selectExpr("home AS tile", "explode(array(id, guest)) AS id").distinct()
-    found = connected_components(verified(seats.withColumn("component", F.col("id")))).toDF("id", "root")
-
-    states = stage(_regrouped(placed, found, block_rows))
-    screened = stage(_open_members(members, states).join(candidates.select("id", "size", "signature"), "id"))
-    calls = compare_in_tiles(
-        screened, "bucket", _SCREENING_FACTOR * block_rows, partial(_screen, scheme), "tile array<long>, id long"
-    )
-    return verified(calls.distinct().join(states.select("id", "component"), "id")).union(found)
+def _links(texts: DataFrame, sets: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect the same sets as all true links among the sets that share a bucket."""
+    with staging() as keep:
+        members = keep(_shared_buckets(sets, scheme))
+        guest = F.expr("min_by(leader, struct(-n_members, leader))")
+        leaders = keep(members.groupBy("id").agg(F.min("leader").alias("anchor"), guest.alias("guest")))
+        needed = texts.join(broadcast_if_few(leaders.select("id")), "id", "left_semi").distinct()
+        candidates = keep(needed.join(sets.drop("digest"), "id").join(leaders, "id"))
+
+        placed = _with_home(candidates.select("id", "size", "anchor", "guest"), F.col("anchor"), block_rows)
+        seats = placed.selectExpr("home AS tile", "explode(array(id, guest)) AS id").distinct()
+        first_sweep = _verified(seats.withColumn("component", F.col("id")), candidates, scheme)
+        found = connected_components(first_sweep).toDF("id", "root")
+
+        states = keep(_regrouped(placed, found, block_rows))
+        unsettled = keep(_open_members(members, states).join(candidates.select("id", "size", "signature"), "id"))
+        screen, signature_rows = partial(_screen, scheme), _SCREENING_FACTOR * block_rows
+        calls = compare_in_tiles(unsettled, "bucket", signature_rows, screen, "tile array<long>, ids array<long>")
+        seats = calls.groupBy("tile").agg(F.explode(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("id"))
+        second_sweep = _verified(seats.join(states.select("id", "component"), "id"), candidates, scheme)
+        return stage(second_sweep.union(found))
+
+
+def _verified(seats: DataFrame, candidates: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Bring each text to the tiles in which it has a seat, and link the ``component`` values of each tile."""
+    tiles = spread(seats.join(candidates.select("id", "text", "signature"), "id"), ["tile"])
+    return tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(scheme, one_batch(tile)), "a long, b long")
 
 
 def _with_home(documents: DataFrame, party: Column, block_rows: int) -> DataFrame:
@@ -153,7 +161,8 @@ def _regrouped(placed: DataFrame, found: DataFrame, block_rows: int) -> DataFram
 
     A large component now gets blocks of its own, so that the few documents near it that it lacks lie together.
     """
-    large = found.groupBy("root").count().where(F.col("count") >= block_rows).selectExpr("root AS component", "true AS large")
+    sizes = found.groupBy("root").count()
+    large = sizes.where(F.col("count") >= block_rows).selectExpr("root AS component", "true AS large")
     labelled = (
         placed.join(found, "id", "left")
         .selectExpr("id", "size", "anchor", "home AS first_home", "coalesce(root, id) AS component")
@@ -170,27 +179,34 @@ def _open_members(members: DataFrame, states: DataFrame) -> DataFrame:
         labelled.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"), F.min("first_home").alias("low"), F.max("first_home").alias("high"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(n, component)).component AS main"), F.expr("count(*) > 1 AND min(low) < max(high) AS open"))
+        .agg(
+            F.expr("max(struct(n, component)).component AS main"),
+            F.expr("count(*) > 1 AND min(low) < max(high) AS open"),
+        )
     )
     joined = labelled.join(as_lookup(buckets.where("open")), "bucket")
     return joined.select(*labelled.columns, F.expr("component = main AS passive"))
 
 
 def _screen(scheme: MinHashScheme, tile: pa.RecordBatch, pairs: np.ndarray) -> pa.Table:
-    """Call both documents of each new pair that survives pruning to the meeting of their two blocks."""
+    """For each two blocks with a new pair that survives pruning, the documents of such pairs."""
     ids, sizes, homes = (tile[name].to_numpy() for name in ("id", "size", "home"))
     for settled_by in (tile["component"].to_numpy(), tile["first_home"].to_numpy()):
         pairs = pairs & (settled_by[: len(pairs), None] != settled_by)
     left, right = np.nonzero(pairs)
-    survivors = scheme.plausible(_signatures(tile), sizes, left, right)
+    band = tile["bucket"][0].as_py() % (1 << _BAND_BITS)
+    survivors = scheme.plausible(_signatures(tile), sizes, left, right, band)
     left, right = left[survivors], right[survivors]
 
     blocks, block_of = np.unique(homes, return_inverse=True)
     called = np.zeros((len(ids), len(blocks)), bool)
     called[left, block_of[right]] = called[right, block_of[left]] = True
     rows, partners = np.nonzero(called)
-    meetings = np.sort(np.column_stack([homes[rows], blocks[partners]]), axis=1)
-    return pa.table({"tile": list_array(2 * np.arange(len(rows) + 1), meetings.ravel()), "id": ids[rows]})
+    low, high = np.sort([homes[rows], blocks[partners]], axis=0)
+    calls = pa.table({"low": low, "high": high, "id": ids[rows]})
+    meetings = calls.group_by(["low", "high"], use_threads=False).aggregate([("id", "list")])
+    tiles = list_array(2 * np.arange(len(meetings) + 1), np.column_stack([meetings["low"], meetings["high"]]).ravel())
+    return pa.table({"tile": tiles, "ids": meetings["id_list"]})
 
 
 def _link_tile(scheme: MinHashScheme, tile: pa.RecordBatch) -> pa.Table:
@@ -212,7 +228,8 @@ def _link_tile(scheme: MinHashScheme, tile: pa.RecordBatch) -> pa.Table:
         held[own] = 1
         shared = reduce_lists(np.add, list_offsets(theirs), held[theirs.flatten().to_numpy()])
         held[own] = 0
-        linked = components[[row, *others[scheme.reached(shared, sizes[row] + sizes[others] - shared)]]]
+        alike = (shared > 0) & scheme.reached(shared, sizes[row] + sizes[others] - shared)
+        linked = components[[row, *others[alike]]]
         components[np.isin(components, linked)] = linked.min()
     merged = components != before
     return pa.table({"a": before[merged], "b": components[merged]})
