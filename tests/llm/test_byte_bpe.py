@@ -5,23 +5,26 @@ import hashlib
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, physical_plan, prose, with_clashes
 from tests.tables import load
-from yearloom.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_documents
+from yearloom.llm.byte_bpe import BytePairCodec, encode_documents
 from yearloom.llm.queries import byte_pair_digests
 from yearloom.llm.tokenizing import vocabulary_file
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+# The split pattern as it is published with the rank files.
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def library(name: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(vocabulary_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -38,6 +41,13 @@ def test_odd_and_long_texts_are_encoded_as_by_the_library_and_come_back(spark, c
     ]
 
 
+def test_random_texts_are_split_as_by_the_published_pattern(spark, chance):
+    pieces = [*"'''   \n\t\xa0stmdSlé7½.-😀", "re", "ve", "ll"]
+    texts = ["".join(chance.choice(pieces, length)) for length in chance.integers(0, 30, 5000)]
+    words = numbered(spark, texts).select(BytePairCodec(BYTES).split(F.col("text")))
+    assert [row[0] for row in words.collect()] == [regex.findall(PUBLISHED_PATTERN, text) for text in texts]
+
+
 def test_the_lowest_rank_merges_first_and_runs_merge_from_the_left(spark):
     codec = BytePairCodec(BYTES | {b"bc": 256, b"aa": 257, b"ab": 258, b"abc": 259, b"\xff\x00": 260})
     words = frame(spark, zip([b"abc", b"aaabc", b"aab", b"\xff\x00\xfe", b"a", b"", None]), "word binary")

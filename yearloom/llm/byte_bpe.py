@@ -26,8 +26,9 @@ from yearloom.operators.partitioning import spread
 from yearloom.sources.schemas import schema_of
 from yearloom.sources.scratch import staged
 
-# Contractions, runs of letters, of digits and of other signs with the space before them, and white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of letters, of digits and of other signs with the space before them, contractions, and white space. Java tries
+# the alternatives one by one, so the commonest stands first.
+SPLIT_PATTERN = r" ?+\p{L}++|'(?:[stmd]|re|ve|ll)| ?+\p{N}++| ?+[^\s\p{L}\p{N}]++|\s+(?!\S)|\s++"
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
