@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
 from yearloom.llm.batches import coded, extend_words, list_array, list_offsets, runs_of_size, spell_out
-from yearloom.llm.frames import whole_text
+from yearloom.llm.frames import limit_batch_bytes, whole_text
 from yearloom.operators.partitioning import spread
 from yearloom.sources.schemas import schema_of
 from yearloom.sources.scratch import staged
@@ -154,6 +154,7 @@ def encode_documents(
     A null or empty text gives no ids. Every row gives one row, also where its id is null or repeats. The strings of
     special tokens are ordinary text. Letters and digits are those of the JVM's Unicode version.
     """
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     words = texts.select("id", codec.split(whole_text("text")).alias("words"))
     known = documents.sparkSession.sparkContext.broadcast(_preview(texts, codec, preview_documents))

@@ -2,15 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.session import partition_count
 
 BROADCAST_IDS = 4_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BINS_PER_PARTITION = 16
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send rows to Python 8 MB at a time from now on, unless it has chosen a size itself.
+
+    A task holds several copies of a batch outside the JVM's heap, and texts fill Spark's default of 64 MB. A longer
+    row is still sent whole, and no result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 def whole_text(column: str) -> Column:
     """The text of a column, with null as the empty text and broken UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.llm.batches import offsets_of, reduce_lists, text_chunks
-from yearloom.llm.frames import seeded_draw, unwrapped, whole_text, wrapped
+from yearloom.llm.frames import limit_batch_bytes, seeded_draw, unwrapped, whole_text, wrapped
 from yearloom.sources.scratch import staged
 
 UNDETERMINED = "und"
@@ -75,6 +75,7 @@ def identify_languages(
     A text that is null or has no letter is "und", with score and margin 0, and is rejected. So is every text when
     there is no dictionary. Every row is kept, and columns with the four names are replaced.
     """
+    limit_batch_bytes(documents.sparkSession)
     languages = sorted(dictionaries)
     contents = documents.sparkSession.sparkContext.broadcast([dictionaries[language] for language in languages])
 

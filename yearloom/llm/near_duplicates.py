@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.batches import list_array, list_offsets, offsets_of, reduce_lists, text_chunks
-from yearloom.llm.frames import broadcast_if_few, unwrapped, whole_text, wrapped
+from yearloom.llm.frames import broadcast_if_few, limit_batch_bytes, unwrapped, whole_text, wrapped
 from yearloom.llm.minhash import BAND_HASHES, MinHashScheme, shingle_sets
 from yearloom.llm.tiles import compare_in_tiles, one_batch
 from yearloom.operators.graphs import connected_components
@@ -58,6 +58,7 @@ def near_duplicate_groups(
     out, as the result could not name them. Other columns are not read.
     """
     scheme = MinHashScheme.design(threshold, miss, shingle_words, seed)
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
     texts = texts.where("id IS NOT NULL")
     sketches = stage(texts.mapInArrow(partial(_sketch, scheme), "id long, size long, digest binary, signature binary"))
