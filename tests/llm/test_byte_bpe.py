@@ -41,6 +41,17 @@ def test_odd_and_long_texts_are_encoded_as_by_the_library_and_come_back(spark, c
     ]
 
 
+def test_staged_folds_give_the_same_ids_with_one_python_step_left(spark, chance, capsys):
+    rows = [*enumerate([*ODD_TEXTS, prose(chance, 5000)]), (None, "no id"), (3, "x"), (3, "another text")]
+    name = "byte_bpe_50k.tiktoken"
+    codec, tokenizer = BytePairCodec.from_file(vocabulary_file(name)), library(name)
+    documents = frame(spark, rows, "doc_id long, text string").coalesce(2)
+    encoded = encode_documents(documents, codec, preview_documents=5, stage_folds=True)
+    expected = [(doc_id, tokenizer.encode_ordinary(text or "")) for doc_id, text in rows]
+    assert sorted(map(tuple, encoded.collect()), key=str) == sorted(expected, key=str)
+    assert physical_plan(encoded, capsys).count("MapInArrow") == 1
+
+
 def test_random_texts_are_split_as_by_the_published_pattern(spark, chance):
     pieces = [*"'''   \n\t\xa0stmdSlé7½.-😀", "re", "ve", "ll"]
     texts = ["".join(chance.choice(pieces, length)) for length in chance.integers(0, 30, 5000)]

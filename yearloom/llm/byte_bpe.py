@@ -24,7 +24,7 @@ from yearloom.llm.batches import coded, extend_words, list_array, list_offsets,
 from yearloom.llm.frames import limit_batch_bytes, whole_text
 from yearloom.operators.partitioning import spread
 from yearloom.sources.schemas import schema_of
-from yearloom.sources.scratch import staged
+from yearloom.sources.scratch import stage, staged
 
 # Runs of letters, of digits and of other signs with the space before them, contractions, and white space. Java tries
 # the alternatives one by one, so the commonest stands first.
@@ -35,7 +35,7 @@ _SYMBOL_BYTES = 4
 _RULES_PER_SLOT = 2
 # What a lookup in the rank map begins with. Rules sort first.
 _RULE, _NO_RULE = ":", "~"
-_WORDS_PER_FOLD = 1 << 20
+_WORDS_PER_FOLD, _WORDS_UNFOLDED_AT_ONCE = 1 << 20, 1 << 16
 _MOST_KNOWN_WORDS, _LONGEST_KNOWN_WORD = 1 << 20, 32
 
 
@@ -141,6 +141,7 @@ def encode_documents(
     codec: BytePairCodec,
     *,
     preview_documents: int = 20_000,
+    stage_folds: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -151,6 +152,9 @@ def encode_documents(
     documents is then folded into one row with its other distinct words, Spark encodes those, and the documents are
     put together again from their words' ids.
 
+    Folding and unfolding take a Python worker each. With ``stage_folds`` they take turns on one, for executors that
+    are short of memory; the folds then wait in a scratch table about as large as the compressed texts.
+
     A null or empty text gives no ids. Every row gives one row, also where its id is null or repeats. The strings of
     special tokens are ordinary text. Letters and digits are those of the JVM's Unicode version.
     """
@@ -160,12 +164,12 @@ def encode_documents(
     known = documents.sparkSession.sparkContext.broadcast(_preview(texts, codec, preview_documents))
     id_type = words.schema["id"].dataType
     folded = schema_of(id=ArrayType(id_type), offsets=BinaryType(), codes=BinaryType(), words=ArrayType(StringType()))
-    return (
-        words.mapInArrow(partial(_fold_batches, known), folded)
-        .withColumn("words", F.transform("words", lambda word: codec.encode_word(word.cast("binary"))))
-        .mapInArrow(partial(_unfold_batches, known), schema_of(id=id_type, ids=ArrayType(IntegerType())))
-        .toDF(id_column, "ids")
-    )
+    folds = words.mapInArrow(partial(_fold_batches, known), folded)
+    merged = folds.withColumn("words", F.transform("words", lambda word: codec.encode_word(word.cast("binary"))))
+    if stage_folds:
+        merged = stage(merged)
+    unfolded = schema_of(id=id_type, ids=ArrayType(IntegerType()))
+    return merged.mapInArrow(partial(_unfold_batches, known), unfolded).toDF(id_column, "ids")
 
 
 def _preview(texts: DataFrame, codec: BytePairCodec, documents: int) -> list[bytes]:
@@ -188,8 +192,10 @@ def _as_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _known(streams: Broadcast, column: str, kind: pa.DataType) -> pa.Array:
-    parts = [pa.ipc.open_stream(stream).read_next_batch()[column].cast(kind) for stream in streams.value]
-    return pa.chunked_array(parts, kind).combine_chunks()
+    parts = (pa.ipc.open_stream(stream).read_next_batch()[column].cast(kind) for stream in streams.value)
+    values = pa.chunked_array(parts, kind).combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return values
 
 
 def _fold_batches(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,11 +219,18 @@ def _unfold_batches(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     known_ids = _known(known, "ids", pa.list_(pa.int32()))
     for batch in batches:
         for row in batch.to_struct_array():
-            offsets = np.frombuffer(row["offsets"].as_buffer(), np.int64)
-            codes = np.frombuffer(row["codes"].as_buffer(), np.int32)
-            spellings = pa.concat_arrays([known_ids, row["words"].values.cast(known_ids.type)])
-            yield pa.record_batch({"id": row["id"].values, "ids": spell_out(offsets, codes, spellings)})
-        pa.default_memory_pool().release_unused()
+            yield from _unfold(row, known_ids)
+            pa.default_memory_pool().release_unused()
+
+
+def _unfold(fold: pa.StructScalar, known_ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    offsets = np.frombuffer(fold["offsets"].as_buffer(), np.int64)
+    codes = np.frombuffer(fold["codes"].as_buffer(), np.int32)
+    spellings = pa.concat_arrays([known_ids, fold["words"].values.cast(known_ids.type)])
+    for first, end in runs_of_size(offsets, _WORDS_UNFOLDED_AT_ONCE):
+        run = offsets[first : end + 1]
+        ids = spell_out(run - run[0], codes[run[0] : run[-1]], spellings)
+        yield pa.record_batch({"id": fold["id"].values[first:end], "ids": ids})
 
 
 def _literal(values: Iterable[bytes | None]) -> Column:
