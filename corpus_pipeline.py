@@ -46,7 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``doc_id``, its byte-pair ``ids`` and their number. A null text has none."""
     codec = BytePairCodec.from_file(vocabulary_file("byte_bpe_50k.tiktoken"))
-    return encode_documents(docs, codec).withColumn("n_tokens", F.size("ids").cast("long"))
+    # The earlier stages have grown the executors' heaps, which leaves little room for Python workers.
+    return encode_documents(docs, codec, stage_folds=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
