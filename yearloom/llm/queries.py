@@ -67,10 +67,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the bytes that come back."""
     codec = BytePairCodec.from_file(vocabulary_file("byte_bpe_50k.tiktoken"))
+    # JSON prints the ids without making a string of each.
+    spaced_ids = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return encode_documents(read_corpus_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spaced_ids, 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
 
