@@ -83,6 +83,11 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_other_texts(spark):
     ]
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    found = find_credentials(numbered(spark, []))
+    assert found.columns == ["doc_id", "text", "spans"] and found.isEmpty()
+
+
 def test_the_report_is_made_without_python_and_agrees_with_the_scan(spark, sample_dir, capsys):
     expected = []
     for document in load(sample_dir, "documents").itertuples():

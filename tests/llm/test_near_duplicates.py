@@ -90,5 +90,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, chance):
     ]
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    assert near_duplicate_groups(numbered(spark, [])).isEmpty()
+
+
 def test_the_report_matches_its_definition(spark, sample_dir):
     assert_matches_definition(text_duplicate_groups(spark, sample_dir).toArrow(), "text_duplicate_groups", sample_dir)

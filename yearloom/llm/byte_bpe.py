@@ -156,7 +156,8 @@ def encode_documents(
     are short of memory; the folds then wait in a scratch table about as large as the compressed texts.
 
     A null or empty text gives no ids. Every row gives one row, also where its id is null or repeats. The strings of
-    special tokens are ordinary text. Letters and digits are those of the JVM's Unicode version.
+    special tokens are ordinary text. Letters and digits are those of the JVM's Unicode version. Other columns are
+    not read, and an empty table gives no rows.
     """
     limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -76,7 +76,8 @@ def find_credentials(
     not listed again.
 
     Every row is kept, whatever its other columns hold. Null and empty texts have no spans, equal texts have equal
-    spans, and a text of any length is scanned whole. A column named ``spans`` is replaced.
+    spans, and a text of any length is scanned whole. A column named ``spans`` is replaced. An empty table gives no
+    rows.
     """
     return unwrapped(_with_spans(documents, parts, reach, scope_break, text_column), "spans")
 

@@ -46,7 +46,8 @@ def embedding_duplicate_groups(
 
     Vectors that are null, empty or zero, hold a null or non-finite component, or have a null group link with
     nothing. Only vectors of the same length are compared. Equal vectors are compared once. Rows that share an id are
-    one item, with the links of all its distinct vectors. Rows without an id are left out.
+    one item, with the links of all its distinct vectors. Rows without an id are left out. Other columns are not read,
+    and an empty table gives no rows.
     """
     if not (-1 <= threshold <= 1 and 0 <= reach <= 1):
         raise ValueError("the threshold must lie in [-1, 1] and the reach in [0, 1]")

@@ -73,7 +73,8 @@ def identify_languages(
     odds. Equal sizes go to the first language by name, with margin 0. With one language, margin and score are 1.
 
     A text that is null or has no letter is "und", with score and margin 0, and is rejected. So is every text when
-    there is no dictionary. Every row is kept, and columns with the four names are replaced.
+    there is no dictionary. Every row is kept, and columns with the four names are replaced. An empty table gives
+    no rows.
     """
     limit_batch_bytes(documents.sparkSession)
     languages = sorted(dictionaries)

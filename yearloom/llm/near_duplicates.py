@@ -55,7 +55,7 @@ def near_duplicate_groups(
 
     A text that is null or has no word has no shingles and is linked with nothing. The ``n_rows`` rows that share an
     id are one document, with the links of all its texts and the size of the largest. Rows without an id are left
-    out, as the result could not name them. Other columns are not read.
+    out, as the result could not name them. Other columns are not read. An empty table gives no rows.
     """
     scheme = MinHashScheme.design(threshold, miss, shingle_words, seed)
     limit_batch_bytes(documents.sparkSession)

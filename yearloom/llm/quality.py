@@ -92,6 +92,7 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text_column: str
 
     A null text scores as the empty text. Every row is kept, equal rows score the same, and a column named ``score``
     is replaced. Nothing is shuffled, and the model that the tasks receive has the fixed size of its feature space.
+    An empty table gives no rows.
     """
 
     @F.arrow_udf("double")

@@ -19,7 +19,7 @@ def assign_shards(
 
     A null source is a source of its own. Equal fractions go by source name. Rows with the same id, or without one,
     are all kept and take neighbouring ranks. With fewer rows than shards, some shards stay empty. Columns named
-    ``shard`` or ``slot`` are replaced.
+    ``shard`` or ``slot`` are replaced. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
