@@ -1,12 +1,14 @@
 """Starting a session, and sharing it between the steps of a job."""
 
+import gc
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +17,8 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# No job forces a broadcast. They count on adaptive execution to pick each join from the measured size
-# of its sides and to split the partitions of a hot key.
+# Jobs force a broadcast only of rows that they have counted. Otherwise they count on adaptive execution to pick
+# each join from the measured size of its sides and to split the partitions of a hot key.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -73,6 +75,29 @@ def partition_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let go of what finished steps have left behind, so that the driver's memory stays level over a long job.
+
+    Spark drops a broadcast or the files of a shuffle only once the driver has collected the garbage that names
+    them, which by itself it may not do for half an hour. The C library also keeps what the JVM needed to compile
+    the planner, some hundred MB, until it is asked to return it. A JVM that cannot be asked keeps that part.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    with suppress(Py4JError):
+        _diagnostic_command(spark, "systemTrimNativeHeap")
+
+
+def _diagnostic_command(spark: SparkSession, name: str) -> None:
+    """Run one of ``jcmd``'s commands in the driver. Py4J can reach the JVM's registry only through its interface."""
+    java = spark.sparkContext._jvm
+    arguments = spark.sparkContext._gateway.new_array(java.Object, 4)
+    arguments[0], arguments[1] = java.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand"), name
+    methods = java.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    invoke.invoke(java.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Blocks of a lost executor are recomputed from lineage."""
