@@ -70,6 +70,15 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """SplitMix64's finaliser: a one-to-one map of 64-bit numbers in which every bit depends on all bits."""
+    mixed = values.astype(np.uint64)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(multiplier)
+    return mixed ^ (mixed >> 31)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])

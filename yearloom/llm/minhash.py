@@ -3,13 +3,13 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate, cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from yearloom.llm.batches import offsets_of, split_words, string_hashes
+from yearloom.llm.batches import offsets_of, scrambled, split_words, string_hashes
 
 BAND_HASHES = 6
 BATCH_HASHES = 32
@@ -83,18 +83,21 @@ class MinHashScheme:
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One byte of each least hash of each set, none of which may be empty.
 
-        Bytes that agree by chance make a pair look more alike, so they cost a little work and never a link.
+        Bytes that agree by chance make a pair look more alike, so they cost a little work and never a link. The hashes
+        take turns on the two halves of a shingle and every bit of a minimum goes into its byte, so that even sets of
+        one shingle share a band no more often than random bytes do.
         """
         multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=self.n_hashes, dtype=np.uint32) | 1
         offsets = offsets_of([len(shingles) for shingles in sets])
-        values = ((np.concatenate([np.empty(0, np.uint64), *sets]) * _MIX) >> 32).astype(np.uint32) | 1
+        values = scrambled(np.concatenate([np.empty(0, np.uint64), *sets]))
         least = np.full((self.n_hashes, len(sets)), 0xFFFFFFFF, np.uint32)
         for start, end in pairwise([*range(0, len(values), _CACHED_SHINGLES), len(values)]):
             first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
-            cuts, stretch = np.maximum(offsets[first:last] - start, 0), values[start:end]
-            for row, multiplier in zip(least[:, first:last], multipliers):
-                np.minimum(row, np.minimum.reduceat(stretch * multiplier, cuts), out=row)
-        return np.ascontiguousarray((least.T >> 1).astype(np.uint8))
+            cuts = np.maximum(offsets[first:last] - start, 0)
+            halves = [(values[start:end] >> shift).astype(np.uint32) | 1 for shift in (0, 32)]
+            for row, multiplier, half in zip(least[:, first:last], multipliers, cycle(halves)):
+                np.minimum(row, np.minimum.reduceat(half * multiplier, cuts), out=row)
+        return np.column_stack([scrambled(row).astype(np.uint8) for row in least])
 
     def share_a_band(self, ones: np.ndarray, others: np.ndarray, bands: int | None = None) -> np.ndarray:
         """Whether signatures agree, row by row, in one of their bands, or of their first ``bands``."""
