@@ -3,14 +3,18 @@
 While a word is being merged, each of its pieces is one character, whose code point is ``_FIRST_SYMBOL`` plus the
 piece's id. All these characters are four bytes long, so a pair of neighbours is a slice of the word's bytes, and
 ``replace`` carries out a merge everywhere in the word, from left to right.
+
+Each merge looks at the whole word, so a long word is merged in windows. That is exact because a row of pieces is the
+encoding of its bytes if and only if every two neighbours in it are the encoding of theirs. So where one encoding
+begins with a piece of another, the two can be joined at that piece.
 """
 
 import base64
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
 from yearloom.llm.batches import coded, extend_words, list_array, list_offsets, runs_of_size, spell_out
+from yearloom.llm.character_classes import with_explicit_classes
 from yearloom.llm.frames import limit_batch_bytes, whole_text
 from yearloom.operators.partitioning import spread
 from yearloom.sources.schemas import schema_of
@@ -32,7 +37,10 @@ SPLIT_PATTERN = r" ?+\p{L}++|'(?:[stmd]|re|ve|ll)| ?+\p{N}++| ?+[^\s\p{L}\p{N}]+
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
-_RULES_PER_SLOT = 2
+_RULES_PER_SLOT, _SIZES_PER_SLOT = 2, 64
+# The bytes of a window, and how many pieces before it are merged again with it. The last holds any word whole.
+_WINDOWS = ((48, 12), (512, 128), (1 << 30, 1 << 28))
+_WINDOWS_PER_RUN = 256
 # What a lookup in the rank map begins with. Rules sort first.
 _RULE, _NO_RULE = ":", "~"
 _WORDS_PER_FOLD, _WORDS_UNFOLDED_AT_ONCE = 1 << 20, 1 << 16
@@ -49,7 +57,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = dict(ranks)
-        self._pattern = pattern
+        self._pattern = with_explicit_classes(pattern)
         self._slots = len(ranks) // _RULES_PER_SLOT
 
     @classmethod
@@ -63,9 +71,53 @@ class BytePairCodec:
         return F.regexp_extract_all(text, F.lit(f"(?U){self._pattern}"), 0)
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of a word's bytes: a fold that carries out the merge of lowest rank until none is left."""
+        """The ids of a word's bytes, from the narrowest windows that can all be joined."""
+
+        def attempt(found: Column, window: Column) -> Column:
+            return F.coalesce(found, self._merged_in_windows(word, window[0], window[1]))
+
+        return F.aggregate(F.lit([*map(list, _WINDOWS)]), F.lit(None).cast("binary"), attempt, _ids)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that a list of ids stands for. A null list gives null; a null or unknown id is an error."""
+        by_id = {rank: piece for piece, rank in self._ranks.items()}
+        pieces = _literal(map(by_id.get, range(max(by_id) + 1))).cast("array<string>")
+        unknown = F.raise_error("an id is not in the vocabulary")
+        return F.array_join(F.transform(ids, lambda rank: F.coalesce(F.get(pieces, rank), unknown)), "").cast("binary")
+
+    def _merged_in_windows(self, word: Column, width: Column, reopened: Column) -> Column:
+        """The pieces of a word, or null if some window changes even the first of the pieces that it reopens.
+
+        Windows are taken in runs that see only the last pieces, so that the others are not copied for each window.
+        """
+        run_bytes, last_byte = width.cast("long") * _WINDOWS_PER_RUN, F.greatest(F.length(word) - 1, F.lit(0))
+
+        def parted(pieces: Column) -> tuple[Column, Column]:
+            settled = F.greatest(F.length(pieces) - _SYMBOL_BYTES * reopened, F.lit(0))
+            return F.substring(pieces, 1, settled), F.substr(pieces, settled + 1)
+
+        def add_window(pieces: Column, start: Column) -> Column:
+            settled, tail = parted(pieces)
+
+            def join(again: Column) -> Column:
+                return F.when(F.startswith(again, F.substring(tail, 1, _SYMBOL_BYTES)), F.concat(settled, again))
+
+            def merge(back: Column) -> Column:
+                return self._merged(F.substring(word, start - back + 1, back + width), join)
+
+            return F.aggregate(_ids(tail), F.lit(0), lambda back, rank: back + self._size(rank), merge)
+
+        def add_run(pieces: Column, start: Column) -> Column:
+            settled, tail = parted(pieces)
+            windows = F.sequence(start, F.least(start + run_bytes - 1, last_byte), width)
+            return F.concat(settled, F.aggregate(windows, tail, add_window))
+
+        return F.aggregate(F.sequence(F.lit(0), last_byte, run_bytes), F.lit(b""), add_run)
+
+    def _merged(self, raw: Column, finish: Callable[[Column], Column]) -> Column:
+        """A fold over some bytes that carries out the merge of lowest rank until none is left."""
         byte_symbols = "".join(self._symbol(bytes([byte])) for byte in range(256))
-        symbols = F.translate(F.decode(word, "ISO-8859-1"), "".join(map(chr, range(256))), byte_symbols)
+        symbols = F.translate(F.decode(raw, "ISO-8859-1"), "".join(map(chr, range(256))), byte_symbols)
 
         def state(pieces: Column, previous_size: Column) -> Column:
             return F.struct(pieces.cast("binary").alias("pieces"), previous_size.alias("previous_size"))
@@ -75,19 +127,16 @@ class BytePairCodec:
             merged = state(self._merge_lowest(before["pieces"]), size)
             return F.when((size < before["previous_size"]) & (size > _SYMBOL_BYTES), merged).otherwise(before)
 
-        def ids(last: Column) -> Column:
-            pieces = F.array_remove(F.split(last["pieces"].cast("string"), ""), "")
-            return F.transform(pieces, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+        unmerged, steps = state(symbols, _SYMBOL_BYTES * F.length(raw) + 1), F.array_repeat(F.lit(0), F.length(raw) - 1)
+        return F.aggregate(steps, unmerged, step, lambda last: finish(last["pieces"]))
 
-        unmerged = state(symbols, _SYMBOL_BYTES * F.length(word) + 1)
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), unmerged, step, ids)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that a list of ids stands for. A null list gives null; a null or unknown id is an error."""
-        by_id = {rank: piece for piece, rank in self._ranks.items()}
-        pieces = _literal(map(by_id.get, range(max(by_id) + 1))).cast("array<string>")
-        unknown = F.raise_error("an id is not in the vocabulary")
-        return F.array_join(F.transform(ids, lambda rank: F.coalesce(F.get(pieces, rank), unknown)), "").cast("binary")
+    def _size(self, rank: Column) -> Column:
+        """The number of bytes of a piece, from a literal that holds it as the code of one character."""
+        by_rank = {rank: len(piece) for piece, rank in self._ranks.items()}
+        sizes = "".join(chr(by_rank.get(number, 0)) for number in range(max(by_rank) + 1))
+        slots = _literal("".join(slot).encode() for slot in batched(sizes, _SIZES_PER_SLOT))
+        slot = slots[F.floor(rank / _SIZES_PER_SLOT)].cast("string")
+        return F.ascii(F.substring(slot, rank % _SIZES_PER_SLOT + 1, 1))
 
     def _merge_lowest(self, pieces: Column) -> Column:
         """Look up every pair of neighbours, and carry out the rule of lowest rank, if there is one."""
@@ -156,8 +205,8 @@ def encode_documents(
     are short of memory; the folds then wait in a scratch table about as large as the compressed texts.
 
     A null or empty text gives no ids. Every row gives one row, also where its id is null or repeats. The strings of
-    special tokens are ordinary text. Letters and digits are those of the JVM's Unicode version. Other columns are
-    not read, and an empty table gives no rows.
+    special tokens are ordinary text. Texts and words of any length are encoded whole, in linear time. Other columns
+    are not read, and an empty table gives no rows.
     """
     limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -234,6 +283,11 @@ def _unfold(fold: pa.StructScalar, known_ids: pa.ListArray) -> Iterator[pa.Recor
         yield pa.record_batch({"id": fold["id"].values[first:end], "ids": ids})
 
 
+def _ids(pieces: Column) -> Column:
+    symbols = F.array_remove(F.split(pieces.cast("string"), ""), "")
+    return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+
+
 def _literal(values: Iterable[bytes | None]) -> Column:
     """A long array of bytes as one expression, which the optimizer folds into a literal."""
     encoded = [None if value is None else base64.b64encode(value).decode() for value in values]
