@@ -79,7 +79,10 @@ def find_credentials(
     spans, and a text of any length is scanned whole. A column named ``spans`` is replaced. An empty table gives no
     rows.
     """
-    return unwrapped(_with_spans(documents, parts, reach, scope_break, text_column), "spans")
+    in_order = F.array_sort(F.collect_set(F.struct("start", "listed", "kind", "end")))
+    spans = F.transform(in_order, lambda span: F.struct(span["kind"], span["start"], span["end"])).cast(_SPANS)
+    found = _with_spans(documents, spans, parts, reach, scope_break, text_column)
+    return unwrapped(found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))), "spans")
 
 
 def redact_credentials(
@@ -91,36 +94,44 @@ def redact_credentials(
     scope_break: str = SCOPE_BREAK,
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace what ``find_credentials`` finds by ``mask``, once where spans overlap. Other texts are left as is."""
-    text = F.col("text")
+    """Replace what ``find_credentials`` finds by ``mask``, once where spans overlap.
 
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"])
-        return F.struct(longer.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    Texts without a span, null and empty ones among them, are left as they are. The work is linear in the length of a
+    text, however many spans it has. Every row is kept with all its columns, and an empty table gives no rows.
+    """
+    spans = F.collect_set(F.struct("first_byte", "end_byte"))
+    found = _with_spans(documents, spans, parts, reach, scope_break, text_column)
+    # As an argument of the lambda, the text is turned into bytes once, and not once for each gap.
+    gaps = F.transform(F.array(F.col("text").cast("binary")), lambda raw: _gaps(raw, F.col("spans")))[0]
+    new_text = F.when(F.col("spans").isNotNull(), F.array_join(gaps, mask)).otherwise(F.col("row")[text_column])
+    return unwrapped(found.withColumn("row", F.col("row").withField(text_column, new_text)))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    redacted = F.aggregate("spans", F.expr("struct('' AS text, 0L AS end)"), cover, finish)
-    new_text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row")[text_column])
-    found = _with_spans(documents, parts, reach, scope_break, text_column)
-    return unwrapped(found.withColumn("row", F.col("row").withField(text_column, new_text)))
+def _gaps(raw: Column, spans: Column) -> Column:
+    """The texts before, between and behind the spans, and null where two spans overlap.
+
+    With starts and ends each sorted by themselves, a gap opens at the n-th end unless the next start lies before it.
+    """
+    openings = F.concat(F.array(F.lit(0)), F.sort_array(spans["end_byte"]))
+    closings = F.concat(F.sort_array(spans["first_byte"]), F.array(F.length(raw)))
+
+    def gap(opening: Column, closing: Column) -> Column:
+        return F.when(opening <= closing, F.substring(raw, opening + 1, closing - opening).cast("string"))
+
+    return F.zip_with(openings, closings, gap)
 
 
 def _with_spans(
-    documents: DataFrame, parts: Sequence[Part], reach: int, scope_break: str, text_column: str
+    documents: DataFrame, spans: Column, parts: Sequence[Part], reach: int, scope_break: str, text_column: str
 ) -> DataFrame:
-    """Link the parts of each distinct text, which a digest stands for, and hand the spans to its rows."""
+    """Link the parts of each distinct text, which a digest stands for, and hand their aggregate to its rows."""
     if reach < 1:
         raise ValueError("the reach must be at least one character")
     texts = wrapped(documents, text=whole_text(text_column)).withColumn("digest", F.unhex(F.sha2("text", 256)))
     with staged(documents.sparkSession, _located_parts(texts, parts, scope_break)) as located:
         reported = located.where("NOT weak").unionByName(_complemented(located, reach))
-        in_order = F.array_sort(F.collect_set(F.struct("start", "listed", "kind", "end")))
-        spans = F.transform(in_order, lambda span: F.struct(span["kind"], span["start"], span["end"])).cast(_SPANS)
         found = stage(reported.groupBy("digest").agg(spans.alias("spans")))
-    return texts.join(found, "digest", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    return texts.join(found, "digest", "left")
 
 
 def _located_parts(texts: DataFrame, parts: Sequence[Part], scope_break: str) -> DataFrame:
@@ -136,13 +147,14 @@ def _located_parts(texts: DataFrame, parts: Sequence[Part], scope_break: str) ->
         .select("digest", F.inline(F.concat(*matches)))
         .distinct()
         .repartition("digest")
-        .withColumn("end", F.sum("advance").over(by_kind))
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumns({"end": F.sum("advance").over(by_kind), "end_byte": F.sum("advance_bytes").over(by_kind)})
+        .withColumns({"start": F.col("end") - F.col("length"), "first_byte": F.col("end_byte") - F.col("bytes")})
         .where("length >= shortest")
         .withColumn("scope", F.count_if(F.col("role").isNull()).over(by_start))
         .withColumn("only_weak", F.bool_and("weak").over(Window.partitionBy("digest", "start", "end")))
         .where("role IS NOT NULL AND weak = only_weak")
-        .select("digest", "scope", "kind", "listed", (F.col("role") == SECRET).alias("secret"), "weak", "start", "end")
+        .withColumn("secret", F.col("role") == SECRET)
+        .select("digest", "scope", "kind", "listed", "secret", "weak", "start", "end", "first_byte", "end_byte")
     )
 
 
@@ -166,7 +178,9 @@ def _matches(part: Part, listed: int) -> Column:
             *(F.lit(value).alias(name) for name, value in facts.items()),
             number.alias("number"),
             (F.length(item["gap"]) + F.length(item["match"])).alias("advance"),
+            (F.octet_length(item["gap"]) + F.octet_length(item["match"])).alias("advance_bytes"),
             F.length(item["span"]).alias("length"),
+            F.octet_length(item["span"]).alias("bytes"),
         ),
     )
 
