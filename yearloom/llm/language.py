@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
@@ -63,6 +63,15 @@ def learn_dictionaries(
         return {lang: f"{words} ".encode() for lang, words in sorted(chosen.groupBy("lang").agg(content).collect())}
 
 
+def write_dictionaries(spark: SparkSession, dictionaries: Mapping[str, bytes], path: str) -> None:
+    """Store dictionaries as a new Parquet table, to identify corpora that have no labels of their own."""
+    spark.createDataFrame(sorted(dictionaries.items()), "lang string, content binary").coalesce(1).write.parquet(path)
+
+
+def read_dictionaries(spark: SparkSession, path: str) -> dict[str, bytes]:
+    return {lang: bytes(content) for lang, content in spark.read.parquet(path).select("lang", "content").collect()}
+
+
 def identify_languages(
     documents: DataFrame, dictionaries: Mapping[str, bytes], *, min_margin: float = 0.01, text_column: str = "text"
 ) -> DataFrame:
@@ -94,6 +103,19 @@ def identify_languages(
     return unwrapped(answered.withColumn("rejected", rejected), "lang_pred", "score", "margin", "rejected")
 
 
+def keep_identified(
+    documents: DataFrame, dictionaries: Mapping[str, bytes], *, min_margin: float = 0.01, text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``identify_languages`` that are not rejected.
+
+    Without a dictionary that would be none, so ``DataError`` is raised if there is any text with a letter to lose.
+    """
+    if not dictionaries and not documents.where(whole_text(text_column).rlike(r"\p{L}")).isEmpty():
+        raise DataError("no language has a dictionary: label some documents, or supply dictionaries learned elsewhere")
+    identified = identify_languages(documents, dictionaries, min_margin=min_margin, text_column=text_column)
+    return identified.where("NOT rejected")
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
