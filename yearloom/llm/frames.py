@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from yearloom.session import partition_count
 
-BROADCAST_IDS = 4_000_000
+BROADCAST_BYTES = 64 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BINS_PER_PARTITION = 16
+# What an id takes in the hash table of a broadcast join: its row, and its share of the slots.
+_BYTES_PER_ID = 64
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -54,9 +56,9 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Count a stored column of ids, and mark it for broadcast up to ``BROADCAST_IDS``. More are joined by shuffle."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def broadcast_if_few(ids: DataFrame, most_bytes: int) -> DataFrame:
+    """Count a stored column of ids, and mark it for broadcast if it fits ``most_bytes``, or else for a shuffle."""
+    return ids.hint("broadcast" if (ids.count() + 1) * _BYTES_PER_ID <= most_bytes else "merge")
 
 
 def with_total_before(

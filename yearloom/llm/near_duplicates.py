@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.batches import list_array, list_offsets, offsets_of, reduce_lists, text_chunks
-from yearloom.llm.frames import broadcast_if_few, limit_batch_bytes, unwrapped, whole_text, wrapped
+from yearloom.llm.frames import BROADCAST_BYTES, broadcast_if_few, limit_batch_bytes, unwrapped, whole_text, wrapped
 from yearloom.llm.minhash import BAND_HASHES, MinHashScheme, shingle_sets
 from yearloom.llm.tiles import compare_in_tiles, one_batch
 from yearloom.operators.graphs import connected_components
 from yearloom.operators.partitioning import as_lookup, spread
+from yearloom.session import release_finished_work
 from yearloom.sources.scratch import stage, staging
 
 # A block of texts holds about ``block_rows`` documents of this many shingles, or fewer that are longer.
@@ -43,6 +44,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     miss: float = 1e-6,
     block_rows: int = 128,
+    broadcast_bytes: int = BROADCAST_BYTES,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -50,12 +52,17 @@ def near_duplicate_groups(
     """Link texts whose word shingles have a Jaccard similarity of ``threshold`` or more, and return the groups.
 
     The result has a row per id: ``id_column``, ``n_shingles``, ``component_id`` (the least id that links lead to),
-    ``kept`` (whether that is the row's own) and ``n_rows``. No link is false. A link right at the threshold is lost
-    with at most the probability ``miss``, and closer ones far more rarely. ``block_rows`` only sizes the tasks.
+    ``kept`` (whether that is the row's own) and ``n_rows``. Every link is confirmed on the full sets, whose shingles
+    are compared as 64-bit hashes. A link right at the threshold is lost with at most the probability ``miss``, and
+    closer ones far more rarely.
 
-    A text that is null or has no word has no shingles and is linked with nothing. The ``n_rows`` rows that share an
-    id are one document, with the links of all its texts and the size of the largest. Rows without an id are left
-    out, as the result could not name them. Other columns are not read. An empty table gives no rows.
+    Two options change no result. ``block_rows`` sizes the tasks. The texts of the candidates are picked where they
+    lie while their ids fit a broadcast of ``broadcast_bytes``; beyond that, all texts are shuffled once.
+
+    A text that is null or has no word has no shingles and is linked with nothing; one of any length is compared
+    whole. The ``n_rows`` rows that share an id are one document, with the links of all its texts and the size of the
+    largest. Rows without an id are left out, as the result could not name them. Other columns are not read. An empty
+    table gives no rows.
     """
     scheme = MinHashScheme.design(threshold, miss, shingle_words, seed)
     limit_batch_bytes(documents.sparkSession)
@@ -67,7 +74,8 @@ def near_duplicate_groups(
     with staging() as keep:
         sets = keep(filled.groupBy("digest", "size", "signature").agg(F.min("id").alias("id")))
         copies = filled.selectExpr("digest", "id AS a").join(sets.selectExpr("digest", "id AS b"), "digest")
-        links = _links(texts, sets, scheme, block_rows).unionByName(copies.drop("digest"))
+        links = _links(texts, sets, scheme, block_rows, broadcast_bytes).unionByName(copies.drop("digest"))
+        release_finished_work(documents.sparkSession)
         components = connected_components(links).toDF("id", "root")
 
     sizes = sketches.groupBy("id").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
@@ -81,17 +89,23 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options: float
+    documents: DataFrame,
+    *,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **options: float,
 ) -> DataFrame:
     """Keep the document of least id of each of the ``near_duplicate_groups``, with all its columns.
 
     Of several rows with a kept id, the one with the least text stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(documents, id_column=id_column, text_column=text_column, **options)
+    columns = {"id_column": id_column, "text_column": text_column}
+    groups = near_duplicate_groups(documents, broadcast_bytes=broadcast_bytes, **columns, **options)
     affected = stage(groups.where("NOT kept OR n_rows > 1").select(F.col(id_column).alias("id"), "kept"))
     rows = wrapped(documents, id=F.col(id_column), text=whole_text(text_column))
-    untouched = rows.join(broadcast_if_few(affected.select("id")), "id", "left_anti")
-    repeated = rows.join(broadcast_if_few(affected.where("kept").select("id")), "id", "left_semi")
+    untouched = rows.join(broadcast_if_few(affected.select("id"), broadcast_bytes), "id", "left_anti")
+    repeated = rows.join(broadcast_if_few(affected.where("kept").select("id"), broadcast_bytes), "id", "left_semi")
     once = repeated.groupBy("id").agg(F.min_by("row", "text").alias("row"))
     return unwrapped(untouched.select("row").union(once.select("row")))
 
@@ -120,19 +134,20 @@ def _shared_buckets(sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
     return bands.join(as_lookup(buckets.where("n_members > 1")), "bucket")
 
 
-def _links(texts: DataFrame, sets: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
+def _links(texts: DataFrame, sets: DataFrame, scheme: MinHashScheme, block_rows: int, broadcast: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect the same sets as all true links among the sets that share a bucket."""
     with staging() as keep:
         members = keep(_shared_buckets(sets, scheme))
         guest = F.expr("min_by(leader, struct(-n_members, leader))")
         leaders = keep(members.groupBy("id").agg(F.min("leader").alias("anchor"), guest.alias("guest")))
-        needed = texts.join(broadcast_if_few(leaders.select("id")), "id", "left_semi").distinct()
+        needed = texts.join(broadcast_if_few(leaders.select("id"), broadcast), "id", "left_semi").distinct()
         candidates = keep(needed.join(sets.drop("digest"), "id").join(leaders, "id"))
 
         placed = _with_home(candidates.select("id", "size", "anchor", "guest"), F.col("anchor"), block_rows)
         seats = placed.selectExpr("home AS tile", "explode(array(id, guest)) AS id").distinct()
         first_sweep = _verified(seats.withColumn("component", F.col("id")), candidates, scheme)
         found = connected_components(first_sweep).toDF("id", "root")
+        release_finished_work(texts.sparkSession)
 
         states = keep(_regrouped(placed, found, block_rows))
         unsettled = keep(_open_members(members, states).join(candidates.select("id", "size", "signature"), "id"))
