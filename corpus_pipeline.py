@@ -1,6 +1,9 @@
 """From raw documents to token ids: keep legible languages, drop near copies, redact credentials, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All stages
+read texts whole, take nulls in any column, drop columns beyond ``DOCUMENT_COLUMNS`` and pass an empty table on.
+Repeated rows become one in ``near_dedup``; the other stages keep or drop them together. A stage first releases what the
+one before it has left in the driver, whose memory thus stays level however many corpora a session works off.
 """
 
 import argparse
@@ -10,41 +13,57 @@ from pyspark.sql import functions as F
 
 from yearloom.llm.byte_bpe import BytePairCodec, encode_documents
 from yearloom.llm.credentials import redact_credentials
-from yearloom.llm.language import identify_languages, learn_dictionaries
+from yearloom.llm.language import keep_identified, learn_dictionaries, read_dictionaries
 from yearloom.llm.mixing import mix_to_weights, word_count
 from yearloom.llm.near_duplicates import drop_near_duplicates
 from yearloom.llm.recipe import read_corpus_table, target_mixture
 from yearloom.llm.tokenizing import vocabulary_file
-from yearloom.session import get_session
+from yearloom.session import get_session, release_finished_work
+from yearloom.sources.files import Location
 from yearloom.sources.scratch import Passes
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+DICTIONARY_TABLE = "language_dictionaries.parquet"
 MIXED_SHARE = 0.8
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters or without a clear language. A missing ``lang`` becomes the predicted one."""
-    identified = identify_languages(docs, learn_dictionaries(docs)).where("NOT rejected")
+    """Drop the documents without letters or without a clear language. A missing ``lang`` becomes the predicted one.
+
+    The dictionaries are those that ``write_dictionaries`` has stored as ``DICTIONARY_TABLE`` in the input folder, or
+    else are learned from the documents that have a ``lang``. With neither, ``DataError`` is raised.
+    """
+    release_finished_work(spark)
+    supplied = Location(spark, sf_dir) / DICTIONARY_TABLE
+    dictionaries = read_dictionaries(spark, str(supplied)) if supplied.exists() else learn_dictionaries(docs)
+    identified = keep_identified(docs, dictionaries)
     return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents that share at least 80% of their five-word shingles."""
+    release_finished_work(spark)
     return drop_near_duplicates(docs).select(DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text, and count its characters anew. No document is dropped."""
+    release_finished_work(spark)
     return redact_credentials(docs).withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep ``MIXED_SHARE`` of the words, as near to the target weights as is possible without repeating a document."""
+    """Keep ``MIXED_SHARE`` of the words, as near to the target weights as is possible without repeating a document.
+
+    Texts are not cut, so the document that reaches a leaf's budget stays whole and the leaf may exceed it by that much.
+    """
+    release_finished_work(spark)
     return mix_to_weights(docs, target_mixture(), word_count("text"), budget_share=MIXED_SHARE).select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``doc_id``, its byte-pair ``ids`` and their number. A null text has none."""
+    release_finished_work(spark)
     codec = BytePairCodec.from_file(vocabulary_file("byte_bpe_50k.tiktoken"))
     # The earlier stages have grown the executors' heaps, which leaves little room for Python workers.
     return encode_documents(docs, codec, stage_folds=True).withColumn("n_tokens", F.size("ids").cast("long"))
