@@ -94,6 +94,20 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of each list of numbers, without a copy."""
+    starts = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(starts), pa.py_buffer(values)])
+
+
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the joined bytes of strings or binaries, none of which is null."""
+    large = strings.cast(pa.large_binary())
+    _, starts, content = large.buffers()
+    starts = np.frombuffer(starts, np.int64)[large.offset : large.offset + len(large) + 1]
+    return starts - starts[0], np.frombuffer(content or b"", np.uint8)[starts[0] : starts[-1]]
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each value, the number of the list that it lies in."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
