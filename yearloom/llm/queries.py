@@ -7,18 +7,23 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.llm.alignment import align_corpus
 from yearloom.llm.byte_bpe import BytePairCodec, encode_documents
+from yearloom.llm.collocations import score_collocations, top_collocations
 from yearloom.llm.credentials import STRONG_PARTS, find_credentials
 from yearloom.llm.embedding_duplicates import embedding_duplicate_groups
 from yearloom.llm.hamming_search import nearest_codes, sign_code
 from yearloom.llm.language import identify_languages, learn_dictionaries
 from yearloom.llm.mixing import mix_to_weights, word_count
 from yearloom.llm.near_duplicates import near_duplicate_groups
+from yearloom.llm.ngram_scoring import score_texts
+from yearloom.llm.phrase_counts import count_phrases
 from yearloom.llm.quality import fit_quality_model, score_quality
 from yearloom.llm.quality_features import FeatureSpace
 from yearloom.llm.recipe import in_fold, read_corpus_table, target_mixture
 from yearloom.llm.sharding import assign_shards
 from yearloom.llm.token_files import read_token_files, write_token_files
+from yearloom.llm.tokenizer_pairs import ByteLevelTokenizer, PieceTokenizer, TokenizerPair
 from yearloom.llm.tokenizing import TextEncoder, vocabulary_file
 from yearloom.sources.scratch import scratch_folder, stage
 
@@ -123,3 +128,29 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the byte-level and the SentencePiece tokens of every document, and report how usual its links are."""
+    tokenizers = TokenizerPair(
+        ByteLevelTokenizer(spark, vocabulary_file("byte_bpe_50k.json")),
+        PieceTokenizer(spark, vocabulary_file("piece_bpe_32k.model")),
+        by_word=True,
+    )
+    aligned = align_corpus(read_corpus_table(spark, data_dir, "documents"), tokenizers).documents
+    return aligned.withColumn("groups_sha256", F.expr("IF(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each language the 2000 phrases of two to five words, seen 100 times or more, that cohere the most."""
+    counts = count_phrases(read_corpus_table(spark, data_dir, "documents"), min_count=100, max_words=5)
+    return top_collocations(score_collocations(counts), 2000)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that has not seen a held-out fifth."""
+    held_out = in_fold(1, 5)
+    scores, training, _ = score_texts(read_corpus_table(spark, data_dir, "documents"), ~held_out)
+    return scores.withColumns({"held_out": held_out, "train_tokens": F.lit(training.tokens).cast("long")}).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
