@@ -6,13 +6,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_definition
 from tests.llm.corpus import frame, least_reachable, with_clashes
 from yearloom.llm.embedding_duplicates import embedding_duplicate_groups
 from yearloom.llm.queries import vector_duplicate_groups
+from yearloom.llm.spherical_kmeans import unit_rows
 from yearloom.llm.tiles import compare_in_tiles
+from yearloom.llm.vector_cells import CellPlan, seat_in_cells
+from yearloom.sources.scratch import stage
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -48,18 +53,47 @@ def crowded_vectors(spark, chance, length):
 
 
 @pytest.mark.parametrize("length", [3, 64])
-def test_the_full_reach_counts_every_link_once_across_cells_blocks_and_copies(spark, chance, length):
+def test_unlimited_probes_count_every_link_once_across_levels_blocks_and_copies(spark, chance, length):
     rows, expected = crowded_vectors(spark, chance, length)
-    groups = embedding_duplicate_groups(rows, reach=1.0, sample_rows=400, block_rows=60, group_column="label")
+    groups = embedding_duplicate_groups(rows, spare_probes=None, sample_rows=400, cell_rows=60, group_column="label")
     assert sorted(groups.collect()) == expected
 
 
-def test_the_usual_reach_finds_no_false_link_and_nearly_all_true_ones(spark, chance):
+def test_the_usual_probes_find_no_false_link_and_nearly_all_true_ones(spark, chance):
     rows, expected = crowded_vectors(spark, chance, 64)
     found, true = np.array(sorted(embedding_duplicate_groups(rows, group_column="label").collect())), np.array(expected)
     assert (found[:, 1] <= true[:, 1]).all() and found[:, 1].sum() >= 0.9999 * true[:, 1].sum()
 
 
+def with_partners(chance, vectors, cosine):
+    """The vectors, followed by one for each that has this cosine with it."""
+    units, noise = unit_rows(vectors), chance.normal(size=vectors.shape)
+    across = unit_rows(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+    return np.concatenate([units, cosine * units + np.sqrt(1 - cosine**2) * across])
+
+
+def seats_of(spark, vectors, cell_rows):
+    points = frame(spark, enumerate(vectors.tolist()), "point long, vector array<float>").withColumn("group", F.lit(0))
+    return seat_in_cells(stage(points), CellPlan(0.93, 2, cell_rows, 512, 0), stage).toPandas()
+
+
+def test_a_second_level_bounds_the_cells_and_keeps_pairs_at_the_threshold_together(spark, chance):
+    seats = seats_of(spark, with_partners(chance, chance.normal(size=(4000, 64)), 0.93), 400)
+    cells = seats.groupby("point")["cell"].agg(set).to_numpy()
+    assert seats["cell"].nunique() > 32 and seats["cell"].value_counts().max() <= 400 and len(seats) <= 9 * 8000
+    assert np.mean([bool(one & other) for one, other in zip(cells[:4000], cells[4000:], strict=True)]) >= 0.99
+
+
+def test_a_tight_cloud_is_not_copied_or_compared_with_itself_and_gets_all_its_links(spark, chance):
+    vectors = chance.normal(size=(9000, 64))
+    vectors[:3000] = vectors[0] + chance.normal(0, 0.05, (3000, 64))
+    seats = seats_of(spark, vectors, 400)
+    assert seats[seats["point"] < 3000]["inner"].tolist() == [True] * 3000
+    assert seats[~seats["inner"]]["cell"].value_counts().max() <= 400
+    groups = embedding_duplicate_groups(frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>"))
+    assert sorted(groups.collect()) == [(i, 2999, 0, i == 0) if i < 3000 else (i, 0, i, True) for i in range(9000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1e300, 2e300], 0), (3, [1e-310, 2e-310], 0)]
@@ -76,6 +110,12 @@ def test_no_vectors_give_no_groups(spark):
     assert embedding_duplicate_groups(frame(spark, [], VECTORS)).isEmpty()
 
 
-def test_the_report_matches_its_definition(spark, sample_dir):
-    report = vector_duplicate_groups(spark, sample_dir)
-    assert_matches_definition(report.toArrow(), "vector_duplicate_groups", sample_dir)
+def test_the_report_matches_its_definition_with_links_planted_in_the_sample(spark, sample_dir, chance, tmp_path):
+    sample = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    cosines = chance.uniform(0.9, 1, (len(sample), 1))
+    vectors = with_partners(chance, np.array(sample["embedding"].to_pylist()), cosines)
+    planted = {"vec_id": range(len(vectors)), "embedding": vectors.tolist(), "label": sample["label"].to_pylist() * 2}
+    pq.write_table(pa.table(planted, sample.schema), tmp_path / "embeddings.parquet")
+    report = vector_duplicate_groups(spark, str(tmp_path)).toArrow()
+    assert sum(report["n_links"].to_pylist()) >= 2 * (cosines > 0.9301).sum() > 0
+    assert_matches_definition(report, "vector_duplicate_groups", str(tmp_path))

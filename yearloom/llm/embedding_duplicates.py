@@ -1,33 +1,34 @@
 """Groups of near-duplicate embeddings, found by comparing the vectors within cells of spherical k-means."""
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.llm.batches import list_array, list_offsets, offsets_of, owners
-from yearloom.llm.frames import seeded_sample
-from yearloom.llm.spherical_kmeans import assign_cells, fit_centres, unit_rows
+from yearloom.llm.batches import list_offsets, owners
+from yearloom.llm.spherical_kmeans import directions
 from yearloom.llm.tiles import compare_in_tiles
+from yearloom.llm.vector_cells import CellPlan, seat_in_cells
 from yearloom.operators.graphs import connected_components
-from yearloom.sources.scratch import stage, staged
+from yearloom.operators.partitioning import as_lookup
+from yearloom.session import release_finished_work
+from yearloom.sources.scratch import stage, staging
 
-_PASSES = 10
+CELL_ROWS, SAMPLE_ROWS, SPARE_PROBES = 4096, 32_768, 2
+
+_STRIP_ROWS = 256
 
 
 def embedding_duplicate_groups(
     vectors: DataFrame,
     *,
     threshold: float = 0.93,
-    reach: float = 0.5,
-    max_cells: int = 4096,
-    sample_rows: int = 100_000,
-    block_rows: int = 512,
+    spare_probes: int | None = SPARE_PROBES,
+    cell_rows: int = CELL_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -38,43 +39,45 @@ def embedding_duplicate_groups(
     The result has a row per id: ``id_column``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     least id that links lead to) and ``kept`` (whether that is the row's own).
 
-    The cells number the root of the largest group, at most ``max_cells``, and are fitted on at most ``sample_rows``
-    vectors. Every vector is compared with those of its cell and also visits the cells whose border is near. Of two
-    linked vectors on either side of a border, one is within half their distance of it, so ``reach=1`` provably finds
-    every link. A smaller reach visits far fewer cells, and can lose a link only if more than that share of the
-    largest linked distance points straight across the border, which is very rare in many dimensions.
+    Each group is divided into cells until none has more than ``cell_rows`` vectors to compare, with centres that are
+    fitted on about ``sample_rows`` vectors at most. A cell that cannot be divided is compared whole, in blocks of that
+    size. Among k centres a vector sits in the cells of the log4(k) nearest and of ``spare_probes`` more. At the default
+    threshold that finds over 99% even of the links that only just reach it. With None, a vector sits in every cell
+    whose border is within half the linking distance, which provably finds all links.
 
     Vectors that are null, empty or zero, hold a null or non-finite component, or have a null group link with
-    nothing. Only vectors of the same length are compared. Equal vectors are compared once. Rows that share an id are
-    one item, with the links of all its distinct vectors. Rows without an id are left out. Other columns are not read,
-    and an empty table gives no rows.
+    nothing. Only vectors of the same length are compared. Equal vectors, told by a 128-bit hash, are compared once.
+    Rows that share an id are one item, with the links of all its distinct vectors. Rows without an id are left out.
+    Other columns are not read, and an empty table gives no rows.
     """
-    if not (-1 <= threshold <= 1 and 0 <= reach <= 1):
-        raise ValueError("the threshold must lie in [-1, 1] and the reach in [0, 1]")
-    spark = vectors.sparkSession
+    if not -1 <= threshold <= 1 or (spare_probes or 0) < 0 or cell_rows < 1:
+        raise ValueError("the threshold must lie in [-1, 1], probes must not be negative, and a cell needs a row")
+    plan, vector = CellPlan(threshold, spare_probes, cell_rows, sample_rows, seed), F.col(vector_column)
+    stored_type = vectors.select(vector).dtypes[0][1]
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"),
         (F.col(group_column) if group_column else F.lit(0)).alias("group"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        (vector if stored_type == "array<float>" else vector.cast("array<double>")).alias("vector"),
     ).where("id IS NOT NULL")
     sound = "group IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-    usable = rows.where(sound).distinct()
-    points = stage(usable.groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-
-    assign = partial(assign_cells, radius=math.sqrt(2 - 2 * threshold), reach=reach)
-    with staged(spark, _with_cells(points, assign, max_cells, sample_rows, seed)) as placed:
-        visits = placed.withColumn("number", F.explode("cells")).selectExpr(
-            "struct(group, size(vector), number) AS cell", "number != home AS passive", *placed.drop("group").columns
+    usable = rows.where(sound).withColumn("digest", F.expr("struct(xxhash64(group, vector), xxhash64(vector, group))"))
+
+    with staging() as keep:
+        members = keep(usable.select("digest", "id").distinct())
+        copies = members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        distinct = usable.drop("id").dropDuplicates(["digest"]).join(copies, "digest")
+        points = keep(distinct.withColumn("point", F.monotonically_increasing_id()))
+        found = keep(_links(points, plan, keep))
+        release_finished_work(vectors.sparkSession)
+
+        links = found.groupBy("point").agg(F.sum("links").alias("links"))
+        linked = points.join(links, "point", "left").selectExpr(
+            "digest", "copies - 1 + coalesce(links, 0) AS links", "id AS least"
         )
-        compare = partial(_compare, threshold)
-        found = stage(compare_in_tiles(visits, "cell", block_rows, compare, "id long, links long, least long"))
+        members = stage(members.join(linked, "digest").select("id", "links", "least"))
+        edges = found.select("id", "least").union(members.drop("links")).toDF("a", "b")
+        components = connected_components(edges).toDF("id", "root")
 
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    linked = points.join(links, "id", "left").selectExpr(
-        "group", "vector", "id AS least", "copies - 1 + coalesce(links, 0) AS links"
-    )
-    members = stage(usable.join(linked, ["group", "vector"]).select("id", "links", "least"))
-    components = connected_components(found.union(members).selectExpr("id AS a", "least AS b")).toDF("id", "root")
     everyone = rows.selectExpr("id", "0L AS links").union(members.select("id", "links"))
     counts = everyone.groupBy("id").agg(F.sum("links").alias("n_links"))
     return counts.join(components, "id", "left").select(
@@ -85,46 +88,64 @@ def embedding_duplicate_groups(
     )
 
 
-def _with_cells(points: DataFrame, assign: Callable, max_cells: int, sample_rows: int, seed: int) -> DataFrame:
-    """Add each point's ``home`` cell and all ``cells`` that it is compared in.
+def _links(points: DataFrame, plan: CellPlan, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``point``, ``id``, some of its ``links``, and a ``least`` id that it is connected with.
 
-    The cells are fitted to the length of vector that the largest group has. Other lengths have one cell each.
+    The points that are inner in the same cell, and in no lesser one, form a *core*. Links within a core are counted
+    from its size, so the largest core of a cell is not compared with itself.
     """
-    sizes = points.groupBy("group", F.size("vector").alias("length")).count()
-    largest, length = sizes.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
-    usual = points.where(F.size("vector") == length)
-    unusual = points.where(F.size("vector") != length).selectExpr("*", "0L AS home", "array(0L) AS cells")
-    if not largest:
-        return unusual
-    sample = seeded_sample(usual, sample_rows, seed).select("vector").toArrow()
-    cells = min(math.isqrt(largest), max_cells)
-    centres = fit_centres(_directions(sample["vector"].combine_chunks()), cells, _PASSES, seed)
-    place = partial(_place, assign, points.sparkSession.sparkContext.broadcast(centres))
-    return usual.mapInArrow(place, unusual.schema.toNullable()).union(unusual)
-
-
-def _place(assign: Callable, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        homes, counts, cells = assign(_directions(batch["vector"]), centres.value)
-        yield batch.append_column("home", pa.array(homes)).append_column("cells", list_array(offsets_of(counts), cells))
+    seats = seat_in_cells(points, plan, keep)
+    visits = seats.groupBy("point").agg(F.collect_set("cell").alias("cells"), F.expr("min(IF(inner, cell, NULL)) core"))
+    placed = keep(points.drop("digest").join(visits, "point"))
+
+    cored = placed.where("core IS NOT NULL")
+    cores = cored.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("least"))
+    within = cored.join(as_lookup(cores), "core").selectExpr("point", "id", "size - copies AS links", "least")
+
+    seated = placed.withColumn("cell", F.explode("cells"))
+    largest = seated.where("core IS NOT NULL").groupBy("cell").agg(F.mode("core", deterministic=True).alias("largest"))
+    entrants = seated.join(keep(largest), "cell", "left").selectExpr(
+        "struct(group, size(vector), cell) AS cell",
+        "coalesce(core = largest, false) AS passive",
+        "array_compact(array_append(filter(cells, other -> other < cell), ~core)) AS elsewhere",
+        *("point", "id", "copies", "vector"),
+    )
+    compare, schema = partial(_compare, plan.threshold), "point long, id long, links long, least long"
+    return compare_in_tiles(entrants, "cell", plan.cell_rows, compare, schema).union(within.where("links > 0"))
 
 
 def _compare(threshold: float, tile: pa.RecordBatch, pairs: np.ndarray) -> pa.Table:
-    """For each linked row of a tile, the number of vectors that it links with and the least id that it reaches."""
-    ids, copies, homes = (tile[name].to_numpy() for name in ("id", "copies", "home"))
-    directions, leading = _directions(tile["vector"]), len(pairs)
-    links = pairs & (directions[:leading] @ directions.T >= threshold)
-
-    # Two vectors that visit each other's cells meet twice. Their link counts in the cell of lesser number.
-    visited = tile["cells"][:leading]
-    cells = visited.flatten().to_numpy()
-    visits = np.zeros((leading, max(cells.max(), homes.max()) + 1), bool)
-    visits[owners(list_offsets(visited)), cells] = True
-    links &= ~(visits[:, homes] & (homes < homes[:leading, None]))
+    """For each linked row of a tile, the number of vectors that it links with and the least id that it reaches.
 
-    counts = copies[:leading] @ links
-    counts[:leading] += links @ copies
-    return pa.table({"id": ids, "links": counts, "least": _least_reached(links, ids)}).filter(counts > 0)
+    A link counts once: not here if its two vectors have in ``elsewhere`` the same lesser cell or the same core.
+    """
+    units, copies = directions(tile["vector"]), tile["copies"].to_numpy()
+    strips = [slice(first, min(first + _STRIP_ROWS, len(pairs))) for first in range(0, len(pairs), _STRIP_ROWS)]
+    links = np.zeros_like(pairs)
+    for strip in strips:
+        later = slice(strip.start, None)
+        links[strip, later] = pairs[strip, later] & (units[strip] @ units[later].T >= threshold)
+
+    linked = np.union1d(np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0)))
+    for sharing in _rows_by_value(tile["elsewhere"].take(linked)):
+        rows = linked[sharing]
+        links[np.ix_(rows[rows < len(links)], rows)] = False
+
+    counts = np.zeros(len(tile), np.int64)
+    for strip in strips:
+        rows = strip.start + np.flatnonzero(links[strip].any(axis=1))
+        counts += np.einsum("i,ij->j", copies[rows], links[rows])
+        counts[rows] += np.einsum("ij,j->i", links[rows], copies)
+    least = _least_reached(links, tile["id"].to_numpy())
+    return pa.table({"point": tile["point"], "id": tile["id"], "links": counts, "least": least}).filter(counts > 0)
+
+
+def _rows_by_value(lists: pa.ListArray) -> list[np.ndarray]:
+    """For each value that several lists hold, the numbers of those lists."""
+    values = lists.flatten().to_numpy()
+    order = np.argsort(values)
+    holders = np.split(owners(list_offsets(lists))[order], np.flatnonzero(np.diff(values[order])) + 1)
+    return [rows for rows in holders if len(rows) > 1]
 
 
 def _least_reached(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -142,7 +163,3 @@ def _least_reached(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
         if component:
             least[component] = ids[component].min()
     return least
-
-
-def _directions(vectors: pa.ListArray) -> np.ndarray:
-    return unit_rows(vectors.flatten().to_numpy().reshape(len(vectors), -1))

@@ -1,9 +1,16 @@
 """Cells on the unit sphere, fitted by spherical k-means."""
 
 import numpy as np
+import pyarrow as pa
+
+ROUNDING = 1e-9
 
 _ROWS_AT_ONCE = 1024
-_ROUNDING = 1e-9
+
+
+def directions(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as unit rows in double precision."""
+    return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -12,37 +19,41 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def fit_centres(points: np.ndarray, cells: int, passes: int, seed: int) -> np.ndarray:
-    """At most ``cells`` unit centres. Each pass moves a centre to the mean direction of the points nearest to it."""
-    centres = points[np.random.default_rng(seed).permutation(len(points))[:cells]]
+def fit_centres(points: np.ndarray, cells: int, closest: float, passes: int) -> np.ndarray:
+    """At most ``cells`` unit centres, of which no two have a cosine of ``closest`` or more.
+
+    They start at the first points, which must be in random order. Each pass moves a centre to the mean direction of
+    the points nearest to it. Close centres would only cut through one cloud of points, so the first of them stays.
+    """
+    centres = _apart(points[:cells], closest)
     for _ in range(passes):
         nearest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in _blocks(points)])
         sums = np.stack([np.bincount(nearest, column, len(centres)) for column in points.T], axis=1)
         occupied = sums.any(axis=1)
         centres[occupied] = unit_rows(sums[occupied])
+        centres = _apart(centres, closest)
     return centres
 
 
 def assign_cells(
-    points: np.ndarray, centres: np.ndarray, radius: float, reach: float
+    points: np.ndarray, centres: np.ndarray, margin: float, probes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's own cell, the number of cells whose border with that one is near the point, and those cells.
+    """Put each point into its ``probes`` nearest cells, if their border with the nearest is within ``margin`` of it.
 
-    The own cell is among them. A border is the plane half way between two centres, and is near within ``reach``
-    times half the ``radius``. Centres within the radius of each other divide one cloud of close points, along the
-    very direction in which those differ, so their border always has the full reach.
+    A border is the plane half way between two centres. Return the points, their cells, and the cosines to the centres.
     """
-    homes, counts, cells = [], [], []
-    for block in _blocks(points):
+    allowed, probes = margin * np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0)) + ROUNDING, min(probes, len(centres))
+    seats = []
+    for number, block in enumerate(_blocks(points)):
         cosines = block @ centres.T
-        home = cosines.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        margin = np.where(apart <= radius, 1, reach) * radius / 2
-        near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + _ROUNDING
-        homes.append(home)
-        counts.append(near.sum(axis=1))
-        cells.append(np.nonzero(near)[1])
-    return np.concatenate(homes), np.concatenate(counts), np.concatenate(cells)
+        near = cosines.max(axis=1, keepdims=True) - cosines <= allowed[cosines.argmax(axis=1)]
+        rows, cells = np.nonzero(near & (cosines >= np.partition(cosines, -probes, axis=1)[:, -probes, None]))
+        seats.append((rows + number * _ROWS_AT_ONCE, cells, cosines[rows, cells]))
+    return tuple(map(np.concatenate, zip(*seats)))
+
+
+def _apart(centres: np.ndarray, closest: float) -> np.ndarray:
+    return centres[~np.tril(centres @ centres.T >= closest, -1).any(axis=1)]
 
 
 def _blocks(points: np.ndarray) -> list[np.ndarray]:
