@@ -3,9 +3,10 @@
 import gc
 import re
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from typing import TypeVar
 
 from py4j.protocol import Py4JError
@@ -34,6 +35,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_releasing = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for these jobs. Without ``master``, that of ``spark-submit`` applies."""
@@ -79,11 +82,20 @@ def release_finished_work(spark: SparkSession) -> None:
     """Let go of what finished steps have left behind, so that the driver's memory stays level over a long job.
 
     Spark drops a broadcast or the files of a shuffle only once the driver has collected the garbage that names
-    them, which by itself it may not do for half an hour. The C library also keeps what the JVM needed to compile
-    the planner, some hundred MB, until it is asked to return it. A JVM that cannot be asked keeps that part.
+    them, which by itself it may not do for half an hour. The JVM would then still hold over three times the heap that
+    is in use, and the C library the some hundred MB that it took to compile the planner. Both are asked to return
+    what is free. A JVM that cannot be asked only collects its garbage.
     """
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    java = spark.sparkContext._jvm
+    with _releasing, ExitStack() as restore:
+        with suppress(Py4JError):
+            interface = java.Class.forName("com.sun.management.HotSpotDiagnosticMXBean")
+            options = java.java.lang.management.ManagementFactory.getPlatformMXBean(interface)
+            least, most = (options.getVMOption(f"{bound}HeapFreeRatio").getValue() for bound in ("Min", "Max"))
+            options.setVMOption("MaxHeapFreeRatio", least)
+            restore.callback(options.setVMOption, "MaxHeapFreeRatio", most)
+        java.System.gc()
     with suppress(Py4JError):
         _diagnostic_command(spark, "systemTrimNativeHeap")
 
