@@ -90,7 +90,8 @@ def test_a_tight_cloud_is_not_copied_or_compared_with_itself_and_gets_all_its_li
     seats = seats_of(spark, vectors, 400)
     assert seats[seats["point"] < 3000]["inner"].tolist() == [True] * 3000
     assert seats[~seats["inner"]]["cell"].value_counts().max() <= 400
-    groups = embedding_duplicate_groups(frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>"))
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    groups = embedding_duplicate_groups(rows)
     assert sorted(groups.collect()) == [(i, 2999, 0, i == 0) if i < 3000 else (i, 0, i, True) for i in range(9000)]
 
 
