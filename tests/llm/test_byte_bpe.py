@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import string
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pytest
@@ -29,7 +31,7 @@ def library(name: str) -> tiktoken.Encoding:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_and_long_texts_are_encoded_as_by_the_library_and_come_back(spark, chance, name):
-    texts = [*ODD_TEXTS, prose(chance, 50_000)]
+    texts = [*ODD_TEXTS, prose(chance, 50_000), "newer letters \u0870's \U00031350's and digits \U00011f50's"]
     texts += ["a" * 20_001, "=" * 999 + " " * 1001, prose(chance, 400).replace(" ", "")]
     texts += ["".join(map(chr, chance.integers(0, top, 200))) for top in (0x80, 0x250, 0x500) for _ in range(10)]
     rows = [*enumerate(texts), (None, "no id"), (3, "x"), (3, "another text")]
@@ -59,6 +61,39 @@ def test_random_texts_are_split_as_by_the_published_pattern(spark, chance):
     assert [row[0] for row in words.collect()] == [regex.findall(PUBLISHED_PATTERN, text) for text in texts]
 
 
+def test_every_code_point_is_split_as_by_the_library(spark):
+    """With these three merges, the ids show whether a word goes on into a letter, a digit or a sign behind it."""
+    probes = BYTES | {bytes([byte, last]): 256 * n + byte for n, last in enumerate(b"a1!", 1) for byte in range(256)}
+    tokenizer = tiktoken.Encoding("probe", pat_str=PUBLISHED_PATTERN, mergeable_ranks=probes, special_tokens={})
+    unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=probes, special_tokens={})
+    signs = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(sign + last for sign in run) for run in batched(signs, 64) for last in "a1!"]
+    words = numbered(spark, texts).repartition(4).select("text", BytePairCodec(BYTES).split(F.col("text"))).toArrow()
+    for text, found in zip(*(column.to_pylist() for column in words)):
+        assert [rank for word in found for rank in unsplit.encode_ordinary(word)] == tokenizer.encode_ordinary(text)
+
+
+def test_very_long_words_are_encoded_as_by_the_library(spark, chance):
+    alphabets = {string.ascii_lowercase: 100_000, string.digits: 30_000, "ACGT": 30_000, "日本語のテキスト": 9000, "-=": 9000}
+    words = ["".join(chance.choice(list(letters), size)) for letters, size in alphabets.items()]
+    words += ["-" * 13_001, "ab" * 7001, *(words[0][:size] for size in (47, 48, 49, 96, 12_287, 12_288, 12_289))]
+    name = "byte_bpe_50k.tiktoken"
+    ids = BytePairCodec.from_file(vocabulary_file(name)).encode_word(F.col("text").cast("binary"))
+    encoded = numbered(spark, words).coalesce(2).select(ids).collect()
+    assert [row[0] for row in encoded] == list(map(library(name).encode_ordinary, words))
+
+
+def test_a_last_byte_that_changes_every_piece_before_it_widens_the_windows(spark):
+    """Each pair of neighbours ranks before the one to its left, so the pieces are paired off from the word's end."""
+    word = bytes(byte for step in (1, 3, 5, 7) for byte in (step * place % 256 for place in range(256)))
+    pairs = {bytes(pair): 256 + rank for rank, pair in enumerate(reversed(list(pairwise(word))))}
+    sizes = [100, 101, 1000, 1001]
+    words = frame(spark, [(word[:size],) for size in sizes], "word binary").coalesce(1)
+    assert [ids for (ids,) in words.select(BytePairCodec(BYTES | pairs).encode_word(F.col("word"))).collect()] == [
+        [*word[: size % 2], *(pairs[word[place : place + 2]] for place in range(size % 2, size, 2))] for size in sizes
+    ]
+
+
 def test_the_lowest_rank_merges_first_and_runs_merge_from_the_left(spark):
     codec = BytePairCodec(BYTES | {b"bc": 256, b"aa": 257, b"ab": 258, b"abc": 259, b"\xff\x00": 260})
     words = frame(spark, zip([b"abc", b"aaabc", b"aab", b"\xff\x00\xfe", b"a", b"", None]), "word binary")

@@ -4,7 +4,9 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, frame, prose, with_clashes
+from yearloom.errors import DataError
 from yearloom.llm.byte_bpe import BytePairCodec
+from yearloom.llm.language import learn_dictionaries, write_dictionaries
 from yearloom.llm.tokenizing import vocabulary_file
 from yearloom.sources.scratch import stage
 
@@ -52,6 +54,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     assert sorted(docs.select("doc_id", decoded).collect()) == [row[:2] for row in mixed]
 
 
+def test_a_corpus_without_labels_is_refused_unless_dictionaries_are_supplied(spark, planted, tmp_path):
+    unlabelled = frame(spark, [(*row[:2], None, *row[3:]) for row in planted[:120]], DOCUMENTS)
+    with pytest.raises(DataError, match="supply dictionaries"):
+        corpus_pipeline.keep_identified_languages(spark, unlabelled, str(tmp_path))
+    dictionaries = learn_dictionaries(frame(spark, planted[:60], DOCUMENTS))
+    write_dictionaries(spark, dictionaries, str(tmp_path / corpus_pipeline.DICTIONARY_TABLE))
+    kept = corpus_pipeline.keep_identified_languages(spark, unlabelled, str(tmp_path))
+    assert sorted(kept.collect()) == planted[:120]
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))

@@ -12,15 +12,23 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "MadeUp/Key+0" * 3 + "Test"
 HEX = "0123456789abcdef" * 2
 
+# The strong parts, stated apart from the library: the pattern, the group that is the span, and its least length.
+STRONG = {
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]+", 0, 24),
+}
+
 
 def scan(text: str, reach: int) -> list[tuple[str, int, int]]:
     """Compare every weak part of a text with every other part."""
     breaks = [match.start() for match in re.finditer(SCOPE_BREAK, text)]
     found = [
-        (*match.span(part.group), listed, part, sum(place <= match.start(part.group) for place in breaks))
+        (*match.span(group), listed, part, sum(place <= match.start(group) for place in breaks))
         for listed, part in enumerate(PARTS)
-        for match in re.finditer(part.pattern, text, re.ASCII)
-        if len(match[part.group]) >= part.shortest
+        for pattern, group, shortest in [STRONG.get(part.kind, (part.pattern, part.group, part.shortest))]
+        for match in re.finditer(pattern, text, re.ASCII)
+        if len(match[group]) >= shortest
     ]
     strong = {(start, end) for start, end, _, part, _ in found if not part.weak}
     found = [item for item in found if not item[3].weak or item[:2] not in strong]
@@ -83,6 +91,21 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_other_texts(spark):
     ]
 
 
+def test_redaction_of_jumbled_texts_and_of_a_long_one_full_of_spans(spark, chance):
+    def masked(text: str) -> str:
+        pieces, done = [], 0
+        for _, start, end in scan(text, 200):
+            pieces += [text[done:start], "#"] * (start >= done)
+            done = max(done, end)
+        return "".join(pieces) + text[done:]
+
+    pieces = [ACCESS, OPAQUE, HEX, "token=", "user=ann", "pwd=é😀é😀", "ftp://ü.invalid", "\ufeff", "é😀", " ", " "]
+    texts = ["".join(chance.choice(pieces, 12)) for _ in range(300)]
+    checksums = "".join(f"{number:032x}  größe😀{number}.txt\n" for number in range(60_000))
+    redacted = redact_credentials(numbered(spark, [*texts, checksums]), mask="#")
+    assert sorted(redacted.collect()) == list(enumerate([*map(masked, texts), re.sub("[0-9a-f]{32}", "#", checksums)]))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     found = find_credentials(numbered(spark, []))
     assert found.columns == ["doc_id", "text", "spans"] and found.isEmpty()

@@ -1,12 +1,16 @@
 """Language identification on invented languages and on held-out documents."""
 
+import zlib
+
 import numpy as np
 import pytest
+import regex
+import zstandard
 
-from tests.llm.corpus import frame, numbered, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, with_clashes
 from tests.tables import load
 from yearloom.errors import DataError
-from yearloom.llm.language import identify_languages, learn_dictionaries
+from yearloom.llm.language import identify_languages, keep_identified, learn_dictionaries
 from yearloom.llm.queries import language_predictions
 
 # Three languages that are made up for the test.
@@ -37,6 +41,33 @@ def test_whole_texts_are_identified_whatever_their_case_and_signs(spark, chance,
     assert all(row.lang_pred == row.lang and row.score > 0.99 and not row.rejected and row.id == "mine" for row in rows)
 
 
+def compressed_size(text: str, content: bytes) -> int:
+    """The bytes that the lower-case words of a text take under one dictionary, a kilobyte at a time."""
+    frameless = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=1024, dict_size=len(content), min_match=4, **frameless
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    words = regex.sub(r"[^\pL\pM ][^\pL\pM]*", " ", "".join(letter.lower()[0] for letter in text))
+    raw = f" {words}{' ' * 32}".encode()
+    return sum(len(compressor.compress(raw[start : start + 1024])) for start in range(0, len(raw), 1024))
+
+
+def test_predictions_margins_and_scores_are_those_of_a_plain_loop(spark, chance, dictionaries):
+    mixed = " ".join(SYLLABLES.values())
+    texts = [*ODD_TEXTS, *(prose(chance, words, mixed) for words in [*chance.integers(1, 30, 200), 3000])]
+    for row in identify_languages(numbered(spark, texts), dictionaries).collect():
+        if not regex.search(r"\pL", row.text or ""):
+            assert row[2:] == ("und", 0, 0, True)
+            continue
+        sizes = sorted((compressed_size(row.text, content), lang) for lang, content in dictionaries.items())
+        (least, lang), margin = sizes[0], 1 - sizes[0][0] / sizes[1][0]
+        score = 1 / sum(2.0 ** (least - size) for size, _ in sizes)
+        assert row[2:] == (lang, pytest.approx(score), pytest.approx(margin), margin < 0.01)
+
+
 def test_texts_without_letters_are_undetermined_and_close_calls_are_rejected(spark, dictionaries):
     rows = identify_languages(numbered(spark, [None, "", " 12 ?! ", "q"]), dictionaries).drop("doc_id", "text")
     assert rows.collect() == [*[("und", 0, 0, True)] * 3, ("aa", 1 / 3, 0, True)]
@@ -50,6 +81,12 @@ def test_with_one_dictionary_or_none_and_without_rows(spark, dictionaries):
     assert identify_languages(numbered(spark, []), dictionaries).isEmpty()
 
 
+def test_filtering_without_a_dictionary_is_refused_unless_no_text_has_a_letter(spark):
+    with pytest.raises(DataError, match="no language has a dictionary"):
+        keep_identified(numbered(spark, [None, "kalo"]), {})
+    assert keep_identified(numbered(spark, [None, "12"]), {}).isEmpty()
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(DataError, match="3 languages"):
         learn_dictionaries(frame(spark, zip("abc", "xyz"), LABELLED), max_languages=2)
@@ -60,3 +97,11 @@ def test_held_out_documents_are_identified_and_hardly_any_are_rejected(spark, sa
     held_out = report[report["held_out"]]
     assert (held_out["lang_pred"] == held_out["lang"]).mean() >= 0.98
     assert report[report["n_chars"] > 200]["rejected"].mean() < 0.005
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, sample_dir, tmp_path):
+    documents = load(sample_dir, "documents")
+    documents.loc[[zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in documents["doc_id"]], "lang"] = "xx"
+    documents.to_parquet(tmp_path / "documents.parquet")
+    reports = [sorted(language_predictions(spark, folder).collect()) for folder in (sample_dir, str(tmp_path))]
+    assert reports[0] == reports[1]

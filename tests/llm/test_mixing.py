@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,37 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, epochs, expect
     assert budgets == dict(zip(SUPPLY, expected))
 
 
+def divided(funds: float, supply: dict[tuple, int], weights: dict[str, float], depth: int = 0) -> dict[tuple, float]:
+    """Fill the children that their weights would overfill, share the rest among the others, and go down."""
+    if depth == 3:
+        return dict.fromkeys(supply, funds)
+    below = {path[depth]: {other: n for other, n in supply.items() if other[depth] == path[depth]} for path in supply}
+    room, given = {name: sum(leaves.values()) for name, leaves in below.items()}, {}
+    while waiting := [name for name in below if name not in given]:
+        rate = (funds - sum(given.values())) / sum(weights[name] for name in waiting)
+        full = {name: room[name] for name in waiting if room[name] <= rate * weights[name]}
+        given |= full or {name: rate * weights[name] for name in waiting}
+    parts = (divided(given[name], leaves, weights, depth + 1) for name, leaves in below.items())
+    return {path: tokens for part in parts for path, tokens in part.items()}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_budgets_of_random_trees_are_those_of_a_plain_recursion(spark, share):
+    chance = np.random.default_rng(round(10 * share))
+    weights = dict(zip("abcd", chance.uniform(0.1, 3, 4).tolist()))
+    supply = {tuple(path): int(10 ** chance.uniform(1, 6)) for path in chance.choice(list(weights), (40, 3)).tolist()}
+    rows = frame(spark, [(list(path), tokens) for path, tokens in supply.items()], "leaf array<string>, supply long")
+    budget = round(share * sum(supply.values()))
+    budgets = leaf_budgets(rows, [Level(F.lit(0), weights)] * 3, budget, 1).collect()
+    assert {tuple(row.leaf): row.budget for row in budgets} == pytest.approx(divided(budget, supply, weights), abs=3)
+    assert sum(row.budget for row in budgets) == budget
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    documents = frame(spark, [], "doc_id long, text string, source string")
+    assert mix_to_weights(documents, [Level(F.col("source"))], word_count("text")).isEmpty()
+
+
 def test_each_leaf_reads_its_epochs_in_order_until_its_budget_is_reached(spark, capsys):
     source = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 15 = 1 THEN 'rare' WHEN id % 3 = 0 THEN 'some' END"
     documents = spark.range(3000).selectExpr("id AS doc_id", f"{source} AS source", "pmod(hash(id), 50) AS tokens")

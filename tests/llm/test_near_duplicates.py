@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_matches_definition
-from tests.llm.corpus import ODD_TEXTS, frame, least_reachable, numbered, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, frame, least_reachable, numbered, physical_plan, prose, with_clashes
 from yearloom.llm.minhash import BAND_HASHES, BATCH_HASHES, MinHashScheme, shingle_sets
 from yearloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from yearloom.llm.queries import text_duplicate_groups
@@ -56,10 +56,20 @@ def test_signatures_agree_like_coin_tosses_and_only_unlike_pairs_are_pruned(chan
     assert len(scheme.plausible(signatures, np.full(2000, shared + own), *pairs)) == survivors
 
 
-def test_groups_are_exact_when_crowds_span_many_blocks(spark, chance):
+@pytest.mark.parametrize("words", [3, 6])
+def test_unrelated_texts_of_one_or_two_shingles_share_no_band(words):
+    scheme = MinHashScheme.design(0.8, 1e-6)
+    texts = pa.array(" ".join(f"w{place}.{number}" for place in range(words)) for number in range(50_000))
+    signatures = scheme.signatures(shingle_sets(texts, 5))
+    for band in np.hsplit(signatures[:, : scheme.bands * BAND_HASHES], scheme.bands):
+        assert np.diff(np.sort(band @ 256 ** np.arange(BAND_HASHES))).all()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_groups_are_exact_when_crowds_span_many_blocks(spark, chance, broadcast_bytes):
     crowd, passage, chain, long = (prose(chance, words) for words in (150, 80, 100, 60_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(chance, long, 500), long[: len(long) // 2]]
-    texts += [prose(chance, 40)] * 250
+    texts += [prose(chance, 40)] * 250 + [prose(chance, words, "ka lo") for words in chance.integers(1, 4, 300)]
     texts += [edited(chance, crowd, edits) for edits in chance.integers(1, 6, 250)]
     texts += [f"{passage} {prose(chance, words)}" for words in chance.integers(5, 40, 150)]
     texts += [chain := edited(chance, chain, 2) for _ in range(40)]
@@ -74,17 +84,18 @@ def test_groups_are_exact_when_crowds_span_many_blocks(spark, chance):
         if (shared := len(sets[a] & sets[b])) and shared >= Fraction(4, 5) * (len(sets[a]) + len(sets[b]) - shared)
     ]
     least = least_reachable(range(len(sets)), links)
-    groups = near_duplicate_groups(with_clashes(numbered(spark, texts)), block_rows=8)
+    groups = near_duplicate_groups(with_clashes(numbered(spark, texts)), block_rows=8, broadcast_bytes=broadcast_bytes)
     assert sorted(groups.collect()) == [(i, len(sets[i]), least[i], least[i] == i, 1) for i in range(len(sets))]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark, chance):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, chance, capsys, broadcast_bytes):
     text, other = prose(chance, 100), prose(chance, 100)
     rows = [(1, text), (1, text), (2, edited(chance, text, 1)), (3, None), (4, None), (None, text)]
     rows += [(5, other), (6, other), (6, "the same id"), (7, "The  same\nid")]
     documents = with_clashes(frame(spark, rows, "doc_id long, text string"))
-    kept = drop_near_duplicates(documents)
-    assert kept.columns == documents.columns
+    kept = drop_near_duplicates(documents, broadcast_bytes=broadcast_bytes)
+    assert kept.columns == documents.columns and ("Broadcast" in physical_plan(kept, capsys)) == (broadcast_bytes > 0)
     assert sorted(kept.select("doc_id", "text", "id").collect(), key=lambda row: row.doc_id or 0) == [
         (*row, "mine") for row in [(None, text), (1, text), (3, None), (4, None), (5, other)]
     ]

@@ -1,5 +1,6 @@
 """The factorisation machine against its definition, and the classifier on held-out rows."""
 
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -99,3 +100,12 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     held_out = report[report["held_out"]].merge(load(sample_dir, "labels"))
     assert len(report) == len(load(sample_dir, "documents"))
     assert (held_out["predicted"] == held_out["quality"]).groupby(held_out["quality"]).mean().min() >= 0.9
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    labels = load(sample_dir, "labels")
+    labels.loc[[zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels["doc_id"]], "quality"] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    load(sample_dir, "documents").to_parquet(tmp_path / "documents.parquet")
+    usual, flipped = (quality_scores(spark, folder).toPandas() for folder in (sample_dir, str(tmp_path)))
+    assert flipped["score"].tolist() == pytest.approx(usual["score"].tolist(), abs=1e-6)

@@ -55,7 +55,7 @@ def nearest_codes(
 
     Ties go to the lesser item id, and a query that is also an item finds itself. Rows with a null id, or with a code
     that is null, holds a null or has the wrong length, take no part. Repeated rows count once. With fewer than ``k``
-    items, a query gets all of them, and with none, no row.
+    items, a query gets all of them, and with none, no row. Other columns are not read.
     """
     if k < 1 or bits < 1:
         raise ValueError("k and bits must be positive")

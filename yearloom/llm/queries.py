@@ -39,7 +39,10 @@ def packed_token_digests(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every hundredth embedding the ten embeddings whose components differ from it in the fewest signs."""
+    """Find for every hundredth embedding the ten embeddings whose components differ from it in the fewest signs.
+
+    Only embeddings of the commonest length take part. Others are neither found nor given neighbours.
+    """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     bits = embeddings.agg(F.mode(F.array_size("embedding"), deterministic=True)).first()[0] or 1
     codes = embeddings.select(F.col("vec_id").alias("id"), sign_code("embedding", bits).alias("code"))

@@ -55,7 +55,8 @@ def write_token_files(
     finished file, so a retry can do no harm. A block holds about ``block_ids`` ids, or one longer document.
 
     A null or empty text gives only the end id. Rows with the same id are all written, in the order of their texts.
-    Rows without an id come first, under the least int64, and are read back as null. No rows give no files.
+    Rows without an id come first, under the least int64, and are read back as null. Other columns are not read, and no
+    rows give no files.
     """
     spark, bits = documents.sparkSession, bits_for(encoder.vocabulary_size)
     location = Location(spark, folder)
