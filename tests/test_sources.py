@@ -15,7 +15,7 @@ from yearloom.sources.csv_files import publish_csv, read_csv
 from yearloom.sources.datasets import Dataset
 from yearloom.sources.demand import read_demand
 from yearloom.sources.schemas import TABLES, conform
-from yearloom.sources.scratch import Passes, shared_folder, stage, staged
+from yearloom.sources.scratch import Passes, scratch_scope, shared_folder, stage, staged
 from yearloom.sources.tables import read_table
 
 
@@ -146,3 +146,13 @@ def test_the_demand_table_can_come_from_parquet_or_a_database(spark, tmp_path, m
     monkeypatch.setattr(DataFrameReader, "load", lambda reader: demand)
     assert read_demand(spark, "unused", str(tmp_path / "demand.toml"), "model").collect() == [("m",)]
     assert asked == {"format": "jdbc", **options}
+
+
+def test_a_scratch_scope_removes_only_the_tables_begun_in_it(spark):
+    passes = Passes()
+    with scratch_scope():
+        working = stage(spark.range(3))
+        result = passes.stage(working)
+    later = stage(result)
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (working, result, later)]
+    assert [file.exists() for file in files] == [False, True, True]

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from yearloom.sources.files import Location
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
+_lifetime = ContextVar("lifetime", default=_until_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,24 +31,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """Make a new, empty folder that lasts until this process ends."""
-    return _until_exit.enter_context(_own_folder(spark))
+    """Make a new, empty folder that lasts until this process ends, or the enclosing ``scratch_scope``."""
+    return _lifetime.get().enter_context(_own_folder(spark))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """After the block, remove the scratch tables and folders that this thread has begun in it."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_lifetime.reset, _lifetime.set(lifetime))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts until this process ends, and return that table.
+    """Compute ``rows`` once into a table that lasts as long as a ``scratch_folder``, and return that table.
 
     This cuts the lineage of iterative jobs in a way that survives the loss of any executor, and it gives
     the optimizer the true size of the rows instead of an estimate that compounds with every join.
     """
-    return _until_exit.enter_context(staged(rows.sparkSession, rows))
+    return _lifetime.get().enter_context(staged(rows.sparkSession, rows))
 
 
 class Passes:
     """Stages the passes of an iterative job, and removes each pass once the next one is written."""
 
     def __init__(self) -> None:
-        self._latest = _until_exit.enter_context(ExitStack())
+        self._latest = _lifetime.get().enter_context(ExitStack())
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Like ``stage``. ``rows`` may read the previous pass, which is gone afterwards."""
