@@ -20,7 +20,7 @@ from yearloom.llm.recipe import read_corpus_table, target_mixture
 from yearloom.llm.tokenizing import vocabulary_file
 from yearloom.session import get_session, release_finished_work
 from yearloom.sources.files import Location
-from yearloom.sources.scratch import Passes
+from yearloom.sources.scratch import Passes, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 DICTIONARY_TABLE = "language_dictionaries.parquet"
@@ -79,10 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    Once it is written, the stage's working tables and the result before it are removed.
+    """
     docs, passes = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, apply in STAGES:
-        docs = passes.stage(apply(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = passes.stage(apply(spark, docs, sf_dir))
     return docs
 
 
