@@ -9,8 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_definition
+from tests.tables import frame, series, submission, write_tables
 from yearloom.catalog import JOBS
 from yearloom.sources.datasets import Dataset
+from yearloom.sources.run_lookup import LEAST_PARTS
+from yearloom.sources.tables import Workspace
+from yearloom.streaming.monitors import revision_alerts, stored_lookup, stream_revision_alerts
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -71,3 +75,22 @@ def test_a_stream_that_keeps_running_picks_up_new_files(spark, awkward_dir, tmp_
 @pytest.mark.parametrize("name", ["stream_clean_submissions", "stream_supply_refresh"])
 def test_an_empty_inbox_gives_an_empty_result(spark, empty_dir, tmp_path, name):
     assert_matches_definition(JOBS[name](spark, empty_dir, inbox=str(tmp_path)).toArrow(), name, empty_dir)
+
+
+def test_a_small_batch_opens_only_the_folder_of_its_run(spark, tmp_path, output_dir):
+    stored = [row for run in range(300) for row in series({2020: 10}, scenario=str(run))]
+    lookup = stored_lookup(Workspace(spark, write_tables(tmp_path, observations=stored), output_dir))
+    assert len(list(Path(output_dir).glob("lookups/*/*/run_part=*"))) == LEAST_PARTS
+
+    batch = frame(spark, "submissions", [submission(1, 0, {2020: 12}, scenario="7")])
+    alerts = revision_alerts(batch, lookup.around(batch), 0.1)
+    (folder,) = {Path(file).parent.name for file in alerts.inputFiles()}
+    assert folder.startswith("run_part=") and [row.max_change for row in alerts.collect()] == [2]
+    assert lookup.around(batch).count() < 40 and lookup.around(batch.limit(0)).isEmpty()
+
+
+def test_another_tolerance_replays_the_alerts_on_the_same_lookup(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, observations=series({2020: 10}), submissions=[submission(1, 0, {2020: 12})])
+    counts = [stream_revision_alerts(spark, data_dir, output_dir, tolerance=share).count() for share in (0.1, 0.3)]
+    assert counts == [1, 0]
+    assert Dataset(spark, f"{output_dir}/lookups/stored_cells").current().name == "edition=1"

@@ -8,13 +8,18 @@ from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.reshape import pivot
 from yearloom.operators.runs import distinct_runs, only_runs
 from yearloom.operators.selection import regional
+from yearloom.sources.run_lookup import RunLookup, write_run_lookup
 from yearloom.sources.schemas import SUBMISSION_YEARS
+from yearloom.sources.tables import Workspace
 from yearloom.streaming.runner import StreamJob
 from yearloom.vocabulary import EMISSION_SCOPES, PLACE, SERIES, SUPPLY
 
 # What the emissions and growth share products need of a run in a region.
 ABATEMENT_VARIABLES = (SUPPLY["ele"], SUPPLY["solar"], SUPPLY["wind"], EMISSION_SCOPES["ele"])
 
+# The stored values are looked up in folders that each stand for about this many observations.
+OBSERVATIONS_PER_FOLDER = 5_000_000
+
 
 def daily_intake(submissions: DataFrame) -> DataFrame:
     """Per model and day of sending, the submissions, their cells, and those that came without any."""
@@ -40,9 +45,19 @@ def stored_cells(observations: DataFrame) -> DataFrame:
     return wide.select(*SERIES, F.array(*SUBMISSION_YEARS).alias("stored"))
 
 
-def revision_alerts(submissions: DataFrame, observations: DataFrame, tolerance: float) -> DataFrame:
-    """The submissions that move a stored value by more than ``tolerance`` times its size."""
-    stored = stored_cells(only_runs(observations, distinct_runs(submissions)))
+def stored_lookup(work: Workspace) -> RunLookup:
+    """The ``stored_cells`` in folders by run, which are written only if the observations have changed."""
+    dataset, source = work.dataset("lookups/stored_cells"), work.fingerprint("observations")
+    if (dataset.marker() or {}).get("source") != source:
+        observations = work.table("observations")
+        folders = observations.count() / OBSERVATIONS_PER_FOLDER
+        write_run_lookup(dataset, stored_cells(observations), folders, source=source)
+    return RunLookup(dataset)
+
+
+def revision_alerts(submissions: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
+    """The submissions that move a value of the stored ``cells`` by more than ``tolerance`` times its size."""
+    stored = only_runs(cells, distinct_runs(submissions))
     pairs = ", ".join(
         f"struct({year} AS year, abs({cell} - stored[{i}]) AS change, abs(stored[{i}]) AS size)"
         for i, (cell, year) in enumerate(SUBMISSION_YEARS.items())
@@ -88,8 +103,9 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Raise an alert when an arriving submission changes stored values by more than ten percent.
 
-    Each batch looks only at the stored values of its own runs.
+    The observations are read once, into a lookup from which each batch opens only the folders of its own runs. Another
+    ``tolerance`` starts a replay anew; with an inbox, it applies to the submissions that are still to come.
     """
-    job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every, lookups=["observations"])
-    observations = job.work.table("observations")
-    return job.append(job.first_deliveries(), lambda batch: revision_alerts(batch, observations, tolerance))
+    job = StreamJob("revision_alerts", spark, data_dir, output_dir, inbox, every, ["observations"], tolerance=tolerance)
+    lookup = stored_lookup(job.work)
+    return job.append(job.first_deliveries(), lambda batch: revision_alerts(batch, lookup.around(batch), tolerance))

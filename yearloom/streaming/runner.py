@@ -46,7 +46,8 @@ class StreamJob:
     with the same output folder goes on from the checkpoint, however the last one ended.
 
     Without an inbox, the ``submissions`` table of the input folder is replayed. A replay stands for the tables as
-    they are, so it starts from the beginning whenever the submissions or the tables named in ``lookups`` change.
+    they are, so it starts from the beginning whenever the submissions, the tables named in ``lookups`` or the job's
+    ``settings`` change.
     """
 
     def __init__(
@@ -58,13 +59,14 @@ class StreamJob:
         inbox: str | None,
         every: int,
         lookups: Sequence[str] = (),
+        **settings: object,
     ):
         self.work = Workspace(spark, data_dir, output_dir)
         self._dataset = self.work.dataset(name)
         self._trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
         self._checkpoint, self._folder, self._files_per_batch = name, inbox, FILES_PER_BATCH
         if not inbox:
-            replay = self._replay(name, lookups)
+            replay = self._replay(name, lookups, settings)
             self._checkpoint = f"{name}-replay-{replay.current().name.partition('=')[2]}"
             self._folder, self._files_per_batch = str(replay.current()), replay.marker()["files_per_batch"]
 
@@ -128,9 +130,9 @@ class StreamJob:
     def _owns_dataset(self) -> bool:
         return (self._dataset.marker() or {}).get("checkpoint") == self._checkpoint
 
-    def _replay(self, name: str, lookups: Sequence[str]) -> Editions:
+    def _replay(self, name: str, lookups: Sequence[str], settings: dict) -> Editions:
         """The submissions table cut into files, in a new edition whenever an input has changed."""
-        inputs = {table: self.work.fingerprint(table) for table in ("submissions", *lookups)}
+        inputs = {table: self.work.fingerprint(table) for table in ("submissions", *lookups)} | settings
 
         def write(folder: Location) -> dict:
             submissions = self.work.table("submissions")
