@@ -13,6 +13,7 @@ from yearloom.ingest.submissions import merged_observations, pending_changes
 from yearloom.interpolation.yearly import interpolate_common_axis
 from yearloom.operators.percentiles import exact_percentiles
 from yearloom.operators.runs import flag_members, only_runs, without_excluded
+from yearloom.operators.sieve import probably_among
 from yearloom.products.emissions import scope_inputs, yearly_emissions, yearly_scopes
 from yearloom.products.income import family_points, income_inputs, reported_points, yearly_income
 from yearloom.products.supply import supply_inputs, yearly_supply
@@ -20,7 +21,7 @@ from yearloom.products.transport import transport_electricity, transport_inputs
 from yearloom.quality.duplicates import repeated_keys
 from yearloom.quality.sums import children_against_parents
 from yearloom.sources.tables import Workspace
-from yearloom.streaming.monitors import revision_alerts
+from yearloom.streaming.monitors import revision_alerts, stored_cells
 from yearloom.vocabulary import RUN, SERIES
 
 
@@ -132,6 +133,15 @@ def test_a_run_with_a_third_of_the_rows_is_split_in_lookups(work, plan, look_up)
     assert "skew=true" in plan(result)
 
 
+def test_keys_that_do_not_repeat_are_sieved_out_before_the_recount_shuffles(work, plan):
+    text = plan(duplicates(work))
+    above_scan = text[: re.search("FileScan.*observations", text).start()]
+    assert above_scan.rindex("BroadcastHashJoin") > above_scan.rindex("Exchange")
+    rows, wanted = work.spark.range(200_000), work.spark.range(0, 200_000, 10)
+    passed = dict(probably_among(rows, wanted, ["id"]).groupBy(F.expr("id % 10 = 0")).count().collect())
+    assert passed[True] == 20_000 and passed.get(False, 0) < 20
+
+
 def test_a_group_with_a_third_of_the_values_is_split_for_its_percentiles(work, plan):
     values = work.spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 997) AS name", "sin(id) AS value")
     result = exact_percentiles(values, ["name"], {"median": 0.5})
@@ -146,6 +156,6 @@ def test_a_series_with_a_third_of_a_batch_is_split_for_its_alerts(work, plan):
         F.col("id").alias("submission_id"), F.sin("id").alias("y2020"), *(F.lit(v).alias(k) for k, v in names.items())
     )
     batch = batch.withColumn("scenario", F.expr("IF(submission_id % 3 = 0, scenario, string(submission_id % 97))"))
-    result = revision_alerts(batch.unionByName(submissions, allowMissingColumns=True), observations, 0.1)
+    result = revision_alerts(batch.unionByName(submissions, allowMissingColumns=True), stored_cells(observations), 0.1)
     result.collect()
     assert "skew=true" in plan(result)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.operators import strips
 from yearloom.operators.series import require_unique_years
+from yearloom.operators.sieve import probably_among
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table
 from yearloom.vocabulary import KEY, SERIES
@@ -14,7 +15,7 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
     """Each key with two or more rows, and whether their values are in ``conflict``.
 
     Count and extremes tell the number of distinct values, unless three or more rows disagree. Only those few
-    keys are looked up a second time, among the distinct values.
+    keys are looked up a second time, and a sieve keeps the rows of other keys out of that shuffle.
     """
     figures = {"min_value": "min", "max_value": "max", "row_count": "count"}
     packed = strips.by_strip(observations, SERIES).agg(
@@ -23,7 +24,7 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
     repeated = stage(strips.unpack(packed, *figures).where(F.col("row_count") > 1))
     conflict = F.col("min_value") != F.col("max_value")
     unclear = repeated.where(conflict & (F.col("row_count") > 2))
-    values = observations.select(*KEY, "value").distinct().join(unclear.select(KEY), KEY)
+    values = probably_among(observations, unclear, KEY).select(*KEY, "value").distinct().join(unclear.select(KEY), KEY)
     # Grouping by one struct does not lean on the join's partitioning, which leaves Spark free to split a hot key.
     recounted = values.groupBy(F.struct(*KEY).alias("key")).count().selectExpr("key.*", "count AS found")
     distinct_values = F.coalesce("found", conflict.cast("long") + 1).alias("distinct_values")
