@@ -9,10 +9,13 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.catalog import JOBS, Job
+from yearloom.plans.build import compact_dataset, unreleased_products
 from yearloom.session import get_session
 from yearloom.sources.tables import Workspace
 from yearloom.views import register_views
 
+log = logging.getLogger(__name__)
+
 _COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
@@ -37,10 +40,13 @@ def run(spark: SparkSession, command: str, data_dir: str, output_dir: str | None
         register_views(spark, data_dir, output_dir)
         return spark.sql(options["statement"])
     if command == "folders":
-        manifest = Workspace(spark, data_dir, output_dir).dataset("manifest").read()
+        work = Workspace(spark, data_dir, output_dir)
+        for name in unreleased_products(work):
+            log.warning("the release lacks the current rows of %s; the command 'compact %s' adds them", name, name)
+        manifest = work.dataset("manifest").read()
         return manifest.selectExpr("product", "explode(folders) AS folder").orderBy("product", "folder")
     if command == "compact":
-        return Workspace(spark, data_dir, output_dir).dataset(options["dataset"]).compact()
+        return compact_dataset(Workspace(spark, data_dir, output_dir), options["dataset"])
     job = JOBS[command]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, output_dir, **options)

@@ -28,6 +28,17 @@ def first_unit() -> Column:
     return F.min(labelled)["unit"]
 
 
+def publish_report(work: Workspace, job: str, name: str, rows: DataFrame) -> None:
+    """Publish findings as ``reports/<job>/<name>``, and log a warning if there are any."""
+    dataset = work.dataset(_report_name(job, name))
+    if count := dataset.write(rows).count():
+        log.warning("%s: %d rows of %s, see %s", job, count, name, dataset.location)
+
+
+def _report_name(job: str, name: str) -> str:
+    return f"reports/{job}/{name}"
+
+
 class Build(ExitStack):
     """One build of one product. Its reports and checks run beside it and end before it is published."""
 
@@ -43,7 +54,7 @@ class Build(ExitStack):
         """
 
         def copy(name: str) -> DataFrame:
-            folder = publish_csv(self.work.table(name), self.work.output / self._report_name(name))
+            folder = publish_csv(self.work.table(name), self.work.output / _report_name(self.product, name))
             return read_csv(self.work.spark, folder, TABLES[name])
 
         return concurrently(self.work.spark, copy, names)
@@ -53,14 +64,8 @@ class Build(ExitStack):
         return self.enter_context(alongside(self.work.spark, step))
 
     def report(self, name: str, find: Callable[[], DataFrame]) -> None:
-        """Publish what ``find`` returns as ``reports/<product>/<name>``, and log a warning if it has rows."""
-
-        def publish() -> None:
-            dataset = self.work.dataset(self._report_name(name))
-            if count := dataset.write(find()).count():
-                log.warning("%s: %d rows of %s, see %s", self.product, count, name, dataset.location)
-
-        self.start(publish)
+        """Publish what ``find`` returns as a report on the product."""
+        self.start(lambda: publish_report(self.work, self.product, name, find()))
 
     def report_conflicts(self, observations: DataFrame) -> None:
         """Report the keys that occur with different values, of which the product takes the largest."""
@@ -79,9 +84,6 @@ class Build(ExitStack):
         self.report_conflicts(inputs)
         return rows.withColumn("unit", F.lit(unit).cast("string"))
 
-    def _report_name(self, name: str) -> str:
-        return f"reports/{self.product}/{name}"
-
 
 @dataclass(frozen=True, eq=False)
 class Product:
@@ -114,10 +116,14 @@ class Product:
     def build(self, work: Workspace, force: bool = False) -> bool:
         """Write the product unless it was finished from the same inputs. Return whether it was written.
 
-        A refresh is undone first, since its submissions are not among the inputs.
+        A refresh is undone first, since its submissions are not among the inputs. That copies no row, even after a
+        compaction, as long as nobody has removed the edition that was built.
         """
         dataset = work.dataset(self.name)
         dataset.undo_upserts()
+        built = (dataset.marker() or {}).get("built")
+        if built and all((dataset.location / folder).exists() for folder in built["folders"]):
+            dataset.publish(lambda folder: built)
         inputs = self._describe_inputs(work)
         if not force and (dataset.marker() or {}).get("inputs") == inputs:
             log.info("%s is up to date", self.name)
@@ -128,6 +134,11 @@ class Product:
         log.info("%s written to %s", self.name, dataset.location)
         return True
 
+    def refresh(self, work: Workspace, rows: DataFrame, runs: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of all rows of some ``runs`` of the product as built, and return the whole product."""
+        dataset = work.dataset(self.name)
+        return dataset.upsert(conform(rows, self.schema, self.name), runs, inputs="refreshed", built=dataset.marker())
+
     def _describe_inputs(self, work: Workspace) -> dict:
         return {
             "library": __version__,
