@@ -1,4 +1,4 @@
-"""Dividing world totals among the ten regions, in the way that comparable runs do."""
+"""Dividing coarse totals among the ten regions, in the way that comparable runs do."""
 
 from collections.abc import Sequence
 
@@ -7,50 +7,28 @@ from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.functions.vectors import each_element, element_sum, elementwise
+from yearloom.learning.coarse_totals import CASE, coarse_totals, known_areas
+from yearloom.learning.membership import MOST_CANDIDATES, written_membership
 from yearloom.operators.reshape import pivot, with_all
 from yearloom.operators.runs import distinct_runs, known_families, only_runs, rated_runs, without_runs
 from yearloom.operators.sampling import hold_out
-from yearloom.operators.selection import region_names, regional
+from yearloom.operators.selection import additive, region_names, regional
+from yearloom.products.product import publish_report
 from yearloom.sources.scratch import stage
-from yearloom.sources.tables import read_table, read_tables
-from yearloom.vocabulary import COARSE_SCALES, KEY, PLACE, PRICE_PREFIX, REGIONAL_SERIES, RUN, WORLD, WORLD_SCALE
+from yearloom.sources.tables import Workspace, read_table, read_tables
+from yearloom.vocabulary import REGIONAL_SERIES, REST_OF_WORLD, RUN
 
 # Ever narrower groups of donors. Each group's pattern is pulled towards that of the wider one, as if that
 # were this many more donors, so a small group adjusts the pattern a little and a large one decides it.
 PEER_LEVELS = ["variable", "decade", "ssp", "category"]
 PRIOR_DONORS = 20
 
-_CASE = [*RUN, "variable", "year"]
-
 
 def regional_splits(observations: DataFrame, regions: Sequence[str]) -> DataFrame:
     """Each run, variable and year that has all the regions, with their values as ``parts``."""
     columns = {f"region_{i}": region for i, region in enumerate(regions)}
-    wide = pivot(_additive(regional(observations)), _CASE, "region", columns)
-    return with_all(wide, *columns).select(*_CASE, F.array(*columns).alias("parts"))
-
-
-def coarse_totals(observations: DataFrame) -> DataFrame:
-    """The world ``total`` of each variable and year of the runs that have no ten-region data.
-
-    Each year takes the reported world value, or else the sum over the first coarse scale at which it has all the
-    regions that its run ever reports there. So no run depends on another. ``unit`` is the first that the year names.
-    """
-    observations = observations.where((F.col("scale") != WORLD_SCALE) | (F.col("region") == WORLD))
-    places = observations.select("scale", *PLACE).distinct()
-    coverage = stage(places.groupBy("scale", *RUN).agg(F.count("*").alias("regions")))
-    coarse = _additive(observations).where(F.col("scale").isin(*COARSE_SCALES))
-    points = without_runs(coarse, regional(coverage)).groupBy(KEY).agg(F.max(F.struct("value", "unit")).alias("point"))
-    sums = points.groupBy("scale", *_CASE).agg(
-        F.sum("point.value").alias("total"), F.min("point.unit").alias("unit"), F.count("*").alias("regions")
-    )
-    source = F.struct(F.col("scale") != WORLD_SCALE, F.col("scale").alias("source_scale"), "unit", "total")
-    return (
-        sums.join(coverage, ["scale", *RUN, "regions"], "left_semi")
-        .groupBy(_CASE)
-        .agg(F.min(source).alias("best"))
-        .select(*_CASE, "best.source_scale", "best.unit", "best.total")
-    )
+    wide = pivot(additive(regional(observations)), CASE, "region", columns)
+    return with_all(wide, *columns).select(*CASE, F.array(*columns).alias("parts"))
 
 
 def with_peer_traits(cases: DataFrame, run_categories: DataFrame, run_families: DataFrame) -> DataFrame:
@@ -96,15 +74,28 @@ def with_regional_shares(targets: DataFrame, donors: DataFrame, size: int) -> Da
     return estimates
 
 
+def divide_totals(totals: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """One row per ``region`` among the ``members`` of a ``total``, with its ``share`` among these and its ``value``.
+
+    Members to which the learned ``shares`` give nothing at all get equal parts.
+    """
+    by_region = F.map_from_arrays(F.lit(list(regions)), "shares")
+    weights = F.transform("members", lambda member: F.coalesce(F.col("by_region")[member], F.lit(0.0)))
+    return (
+        totals.withColumn("by_region", by_region)
+        .withColumn("weights", weights)
+        .withColumn("weight_sum", F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight))
+        .selectExpr("*", "inline_outer(arrays_zip(members, weights)) AS (region, weight)")
+        .withColumn("share", F.coalesce(F.try_divide("weight", "weight_sum"), 1 / F.size("members")))
+        .withColumn("value", F.col("total") * F.col("share"))
+    )
+
+
 def _with_gross(splits: DataFrame, size: int) -> DataFrame:
     """The splits that are not all zero, with the sum of their absolute parts as ``gross``."""
     return splits.withColumn("gross", element_sum("abs(parts[{i}])", size)).where(F.col("gross") > 0)
 
 
-def _additive(observations: DataFrame) -> DataFrame:
-    return observations.where(~F.col("variable").startswith(PRICE_PREFIX))
-
-
 def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[DataFrame]]:
     regions = region_names(read_table(spark, data_dir, "region_list"))
     if not regions:
@@ -113,20 +104,22 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
     return observations, regions, labels
 
 
-def downscale_coarse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def downscale_coarse_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate ten-region pathways for the runs that report only the world or coarser regions.
 
-    The regional shares are learned from fully reporting runs of the same variable, decade, family and
-    category. The estimates of a year add up to the run's own total. Prices do not add up and are left out.
+    Each r5 or r6 region keeps its own total, which is divided among the members that ``infer_region_membership``
+    finds for it. The other regions share the rest of the run's total. The shares are learned from fully reporting
+    runs of the same variable, decade, family and category. Prices do not add up and are left out. Coarse values that
+    cannot be placed go to the report ``left_out``.
     """
+    work = Workspace(spark, data_dir, output_dir)
     observations, regions, labels = _read_inputs(spark, data_dir)
-    targets = with_peer_traits(coarse_totals(observations), *labels)
+    areas = known_areas(written_membership(work)) if len({*regions, REST_OF_WORLD}) <= MOST_CANDIDATES else {}
+    totals, left_out = coarse_totals(observations, areas, regions)
+    publish_report(work, "downscale_coarse_runs", "left_out", left_out)
     donors = with_peer_traits(regional_splits(observations, regions), *labels)
-    return (
-        with_regional_shares(targets, donors, len(regions))
-        .selectExpr("*", "posexplode_outer(shares) AS (i, share)")
-        .withColumns({"region": F.lit(regions)[F.col("i")], "value": F.col("total") * F.col("share")})
-        .select(*REGIONAL_SERIES, "unit", "year", "value", "share", "source_scale", "basis")
+    return divide_totals(with_regional_shares(with_peer_traits(totals, *labels), donors, len(regions)), regions).select(
+        *REGIONAL_SERIES, "unit", "year", "value", "share", "source_scale", "source_region", "basis"
     )
 
 

@@ -14,11 +14,11 @@ from yearloom.functions.numeric import NOISE
 from yearloom.operators.partitioning import spread
 from yearloom.operators.reshape import pivot
 from yearloom.operators.runs import distinct_runs, only_runs
-from yearloom.operators.selection import region_names, regional
+from yearloom.operators.selection import additive, region_names, regional
 from yearloom.operators.series import largest_values
 from yearloom.session import ship_with_tasks
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import PRICE_PREFIX, REST_OF_WORLD, RUN, SERIES
+from yearloom.vocabulary import REST_OF_WORLD, RUN, SERIES
 
 ship_with_tasks(__name__)
 
@@ -28,14 +28,15 @@ MOST_CANDIDATES = 20
 _CASE = [*RUN, "variable", "year"]
 _COARSE_REGION = ["scale", "region"]
 _ERRORS_AT_ONCE = 1 << 16
+_TABLES = ("observations", "region_list")
 
 
 def membership_cases(observations: DataFrame, regions: Sequence[str], candidates: Sequence[str]) -> DataFrame:
     """Each coarse ``value`` whose run has all listed regions, with the candidates' values as ``parts``."""
-    additive = observations.where(~F.col("variable").startswith(PRICE_PREFIX))
-    coarse = additive.where(F.col("scale").isin("r5", "r6"))
+    observations = additive(observations)
+    coarse = observations.where(F.col("scale").isin("r5", "r6"))
     columns = {f"part_{i}": candidate for i, candidate in enumerate(candidates)}
-    fine = pivot(only_runs(regional(additive), distinct_runs(coarse)), _CASE, "region", columns)
+    fine = pivot(only_runs(regional(observations), distinct_runs(coarse)), _CASE, "region", columns)
     parts = [F.col(column) if name in regions else F.coalesce(column, F.lit(0.0)) for column, name in columns.items()]
     cases = largest_values(coarse, SERIES).join(fine, _CASE, "left").withColumn("parts", F.array(*parts))
     complete = cases.where("forall(parts, part -> part IS NOT NULL)")
@@ -86,14 +87,21 @@ def _summed_errors(size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
             )
 
 
+def written_membership(work: Workspace) -> DataFrame:
+    """The dataset ``region_membership``, which is inferred first if it is missing or its inputs have changed."""
+    dataset, source = work.dataset("region_membership"), [work.fingerprint(name) for name in _TABLES]
+    if (dataset.marker() or {}).get("source") == source:
+        return dataset.read()
+    observations, region_list = work.tables(*_TABLES)
+    regions = region_names(region_list)
+    candidates = sorted({*regions, REST_OF_WORLD})
+    return dataset.write(best_members(membership_cases(observations, regions, candidates), candidates), source=source)
+
+
 def infer_region_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out which of the ten regions make up each r5 and r6 region, and publish that as ``region_membership``.
 
     A set's error in one run, variable and year is |sum - value| / (|sum| + |value|). Prices do not add up and are
     left out. The rest of the world is a candidate too, and counts as 0 where a run does not report it.
     """
-    work = Workspace(spark, data_dir, output_dir)
-    regions = region_names(work.table("region_list"))
-    candidates = sorted({*regions, REST_OF_WORLD})
-    cases = membership_cases(work.table("observations"), regions, candidates)
-    return work.dataset("region_membership").write(best_members(cases, candidates))
+    return written_membership(Workspace(spark, data_dir, output_dir))

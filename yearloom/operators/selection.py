@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearloom.errors import DataError
 from yearloom.functions.names import SEPARATOR
-from yearloom.vocabulary import CO2, CO2_UNIT, PRODUCT_CATEGORIES, REGIONAL_SCALE, WORLD, WORLD_SCALE
+from yearloom.vocabulary import CO2, CO2_UNIT, PRICE_PREFIX, PRODUCT_CATEGORIES, REGIONAL_SCALE, WORLD, WORLD_SCALE
 
 # The region list divides the world, so it does not grow with the data. A longer one is a wrong file.
 MOST_REGIONS = 10_000
@@ -35,6 +35,11 @@ def in_product_scope(observations: DataFrame) -> DataFrame:
     return regional(observations).where(F.col("category").isin(*PRODUCT_CATEGORIES))
 
 
+def additive(observations: DataFrame) -> DataFrame:
+    """Rows whose values add up over regions, which prices do not."""
+    return observations.where(~F.col("variable").startswith(PRICE_PREFIX))
+
+
 def of_variables(observations: DataFrame, variables: Iterable[str]) -> DataFrame:
     """Rows of exactly these variables."""
     return observations.where(F.col("variable").isin(*variables))
