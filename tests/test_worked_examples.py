@@ -338,6 +338,24 @@ example(
     [(hour(0).date(), "m", 2, 3, 0), (hour(30).date(), "m", 1, 2, 0), (hour(1500).date(), "m", 1, 1, 0)],
     **SUBMITTED,
 )
+# In 2020 the family's means are 40 Mt and 2 EJ, each of three runs. In 2021 only run a has supply, and in 2022 none.
+example(
+    "infill_power_counterfactual",
+    [
+        ("m", "a", EAST, 2020, 20, 2, "none", None, 20.2),
+        ("m", "a", EAST, 2021, 10, 5, "none", None, 50.5),
+        ("m", "b", EAST, 2020, 40, 4, "none", None, 40.4),
+        ("m", "emits", EAST, 2020, 60, 2, "supply", 3, 60.2),
+        ("m", "emits", EAST, 2021, 30, 5, "supply", 1, 150.5),
+        ("m", "supplies", EAST, 2020, 40, 0, "co2", 3, math.nan),
+    ],
+    observations=scenarios(
+        {"a": {2020: 20, 2021: 10}, "b": {2020: 40}, "emits": {2020: 60, 2022: 0}, "orphan": {2020: 1}},
+        variable=SCOPES["ele"],
+    )
+    + scenarios({"a": {2020: 2, 2021: 5}, "b": {2019: 1, 2020: 4}, "supplies": {2020: 0}}),
+    run_families=[("m", name, "SSP1") for name in ("a", "a", "b", "emits", "supplies")] + [("m", "orphan", None)],
+)
 example(
     "publish_product_release",
     [
@@ -377,7 +395,7 @@ def in_order(rows: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("job", EXAMPLES)
 def test_job_gives_the_result_worked_out_by_hand(results, job):
     expected = [
-        tuple(pytest.approx(value, abs=1e-9) if isinstance(value, int | float) else value for value in row)
+        tuple(pytest.approx(value, abs=1e-9, nan_ok=True) if isinstance(value, int | float) else value for value in row)
         for row in in_order(EXAMPLES[job][0])
     ]
     assert in_order(results[job].result()) == expected

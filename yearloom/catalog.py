@@ -58,9 +58,11 @@ from yearloom.learning.labels import predict_category, predict_family
 from yearloom.learning.membership import infer_region_membership
 from yearloom.learning.pathways import pathway_clusters, pathway_components, similar_pathways
 from yearloom.learning.plausibility import implausible_series_scores
+from yearloom.learning.power_gaps import infill_power_counterfactual
+from yearloom.learning.upscaling import upscale_regional_runs
 from yearloom.learning.vehicles import infill_vehicle_stock
 from yearloom.plans.build import build_all_products, build_with_derived_lists
-from yearloom.plans.refresh import refresh_emissions_incremental, refresh_supply_incremental
+from yearloom.plans.refresh import refresh_emissions_incremental, refresh_published_products, refresh_supply_incremental
 from yearloom.plans.release import publish_product_release
 from yearloom.products.capacity import renewable_capacity
 from yearloom.products.emissions import co2_emissions_yearly, co2_scopes_yearly, electricity_carbon_intensity
@@ -113,6 +115,7 @@ JOBS: dict[str, Job] = {
         publish_product_release,
         refresh_supply_incremental,
         refresh_emissions_incremental,
+        refresh_published_products,
         # Coverage
         transport_coverage_audit,
         transport_runs_without_road_passenger,
@@ -175,7 +178,9 @@ JOBS: dict[str, Job] = {
         vehicle_ownership_curve,
         infill_transport_emissions,
         infill_vehicle_stock,
+        infill_power_counterfactual,
         infer_region_membership,
+        upscale_regional_runs,
         predict_category,
         predict_family,
         similar_pathways,
