@@ -39,7 +39,7 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 _RULES_PER_SLOT, _SIZES_PER_SLOT = 2, 64
 # The bytes of a window, and how many pieces before it are merged again with it. The last holds any word whole.
-_WINDOWS = ((48, 12), (512, 128), (1 << 30, 1 << 28))
+_WINDOWS = ((24, 6), (256, 128), (1 << 30, 1 << 28))
 _WINDOWS_PER_RUN = 256
 # What a lookup in the rank map begins with. Rules sort first.
 _RULE, _NO_RULE = ":", "~"
