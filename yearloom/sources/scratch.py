@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from yearloom.session import is_local
 from yearloom.sources.files import Location
 
+# Parquet looks at the size of a page only every hundred rows, and Spark reads thousands of rows of a row group at once.
+# With rows of a megabyte, either would take hundreds of them.
+_LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+}
+
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
 _lifetime = ContextVar("lifetime", default=_until_exit)
@@ -43,13 +52,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as a ``scratch_folder``, and return that table.
 
     This cuts the lineage of iterative jobs in a way that survives the loss of any executor, and it gives
     the optimizer the true size of the rows instead of an estimate that compounds with every join.
+    ``large_rows`` are written and read a few at a time.
     """
-    return _lifetime.get().enter_context(staged(rows.sparkSession, rows))
+    return _lifetime.get().enter_context(staged(rows.sparkSession, rows, large_rows))
 
 
 class Passes:
@@ -65,18 +75,18 @@ class Passes:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, large_rows: bool = False) -> Iterator[DataFrame]:
     """Like ``stage``, for a table that ``spark`` needs only inside the block."""
     with _own_folder(spark) as folder:
-        rows.write.parquet(str(folder / "rows"))
+        rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(str(folder / "rows"))
         yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))
 
 
 @contextmanager
-def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging() -> Iterator[Callable[..., DataFrame]]:
     """A function like ``stage``, for several tables that are needed only inside the block."""
     with ExitStack() as tables:
-        yield lambda rows: tables.enter_context(staged(rows.sparkSession, rows))
+        yield lambda rows, **options: tables.enter_context(staged(rows.sparkSession, rows, **options))
 
 
 @cache
