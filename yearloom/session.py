@@ -79,13 +79,19 @@ def partition_count(spark: SparkSession) -> int:
 
 
 def release_finished_work(spark: SparkSession) -> None:
-    """Let go of what finished steps have left behind, so that the driver's memory stays level over a long job.
+    """Let go of what finished steps have left behind, so that memory stays level over a long job.
 
     Spark drops a broadcast or the files of a shuffle only once the driver has collected the garbage that names
     them, which by itself it may not do for half an hour. The JVM would then still hold over three times the heap that
     is in use, and the C library the some hundred MB that it took to compile the planner. Both are asked to return
     what is free. A JVM that cannot be asked only collects its garbage.
+
+    The executors collect theirs too. A heap that one step has grown would otherwise stay at its largest, beside the
+    Python workers of the next.
     """
+    if not is_local(spark):
+        one_per_core = spark.range(spark.sparkContext.defaultParallelism)
+        one_per_core.selectExpr("java_method('java.lang.System', 'gc')").write.format("noop").mode("append").save()
     gc.collect()
     java = spark.sparkContext._jvm
     with _releasing, ExitStack() as restore:
