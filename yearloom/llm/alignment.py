@@ -99,7 +99,7 @@ def align_corpus(
     table gives no rows.
     """
     fold = partial(_fold, tokenizers, piece_ends)
-    blocks = stage(fold_texts(_texts(documents, id_column, text_column), fold, _BLOCKS, block_bytes))
+    blocks = fold_texts(_texts(documents, id_column, text_column), fold, _BLOCKS, block_bytes)
     linked = entries(blocks, "pairs")
     counts = linked.groupBy("a", "b").agg(F.sum("documents").alias("documents"))
     # An A id has no more partners than B has ids, however large the corpus is.

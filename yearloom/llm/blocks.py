@@ -16,15 +16,20 @@ from pyspark.sql.types import StructType
 
 from yearloom.llm.batches import list_array, text_chunks
 from yearloom.llm.frames import limit_batch_bytes
+from yearloom.session import release_finished_work
+from yearloom.sources.scratch import stage
 
 Block = dict[str, Any]
 
 
-def fold_texts(texts: DataFrame, fold: Callable[[pa.RecordBatch], Block], schema: str, block_bytes: int) -> DataFrame:
+def fold_texts(
+    texts: DataFrame, fold: Callable[[pa.RecordBatch], Block], schema: str, block_bytes: int, store: Callable = stage
+) -> DataFrame:
     """Let ``fold`` make a row of each run of rows with about ``block_bytes`` of ``text``, numbered as ``block``.
 
-    Arrays become lists. The numbers depend on how the rows are partitioned, so stage the result before using them.
+    Arrays become lists. The numbers depend on how the rows are partitioned, so ``store`` fixes them at once.
     """
+    release_finished_work(texts.sparkSession)
     limit_batch_bytes(texts.sparkSession)
     types = _arrow_types(schema)
 
@@ -32,7 +37,8 @@ def fold_texts(texts: DataFrame, fold: Callable[[pa.RecordBatch], Block], schema
         for chunk in text_chunks(batches, block_bytes):
             yield pa.record_batch({name: _cell(value) for name, value in fold(chunk).items()}).cast(types)
 
-    return texts.mapInArrow(fold_batches, schema).withColumn("block", F.monotonically_increasing_id())
+    blocks = texts.mapInArrow(fold_batches, schema).withColumn("block", F.monotonically_increasing_id())
+    return store(blocks, large_rows=True)
 
 
 def map_blocks(blocks: DataFrame, step: Callable[[Block], dict[str, Any]], schema: str) -> DataFrame:

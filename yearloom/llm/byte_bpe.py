@@ -217,7 +217,7 @@ def encode_documents(
     folds = words.mapInArrow(partial(_fold_batches, known), folded)
     merged = folds.withColumn("words", F.transform("words", lambda word: codec.encode_word(word.cast("binary"))))
     if stage_folds:
-        merged = stage(merged)
+        merged = stage(merged, large_rows=True)
     unfolded = schema_of(id=id_type, ids=ArrayType(IntegerType()))
     return merged.mapInArrow(partial(_unfold_batches, known), unfolded).toDF(id_column, "ids")
 

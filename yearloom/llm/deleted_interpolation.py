@@ -5,6 +5,7 @@ count of that n-gram's context. The weights depend on the token's *bucket*: the
 seen, and the binary logarithm of how often. A rare context thus earns less trust than a common one.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -43,14 +44,18 @@ def mixed_probabilities(evidence: Evidence, uniform: float, weights: np.ndarray)
     return sum(column[buckets] * estimate for column, estimate in zip(weights.T, [uniform, *evidence.estimates()]))
 
 
-def count_events(evidence: Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_events(held_out: Iterable[Evidence], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct events among held-out tokens: the bucket, the rounded estimates as one number, and the count."""
-    events, bits = evidence.buckets(), _LEVEL_BITS * len(evidence.counts)
+    events, counts = np.unique(np.concatenate([*map(_events, held_out)]), return_counts=True)
+    return *np.divmod(events, 1 << _LEVEL_BITS * order), counts
+
+
+def _events(evidence: Evidence) -> np.ndarray:
+    events = evidence.buckets()
     for estimate in evidence.estimates():
         halvings = -np.log2(estimate, where=estimate > 0, out=np.zeros(len(estimate)))
         events = events << _LEVEL_BITS | (np.rint(halvings * _LEVELS_PER_HALVING).astype(np.int64) + (estimate > 0))
-    events, counts = np.unique(events, return_counts=True)
-    return events >> bits, events & ((1 << bits) - 1), counts
+    return events
 
 
 def fit_weights(bucket: int, events: np.ndarray, counts: np.ndarray, uniform: float, order: int) -> np.ndarray:

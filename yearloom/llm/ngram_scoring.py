@@ -30,12 +30,12 @@ from yearloom.llm.frames import whole_text
 from yearloom.llm.tallies import COHORT_BLOCKS, corpus_totals, unpack_totals
 from yearloom.llm.varints import pack, unpack
 from yearloom.session import release_finished_work
-from yearloom.sources.scratch import stage
 
 BASE_PSEUDO_COUNT = 0.5
 
 # No word holds white space, so none is spelt like the end of a text.
 _END = " "
+_TOKENS_AT_ONCE = 1 << 15
 _BLOCKS = "ids array<long>, train array<boolean>, n_tokens array<long>, codes binary, hashes binary"
 _SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -89,7 +89,7 @@ def score_texts(
         raise ValueError(f"the order must lie between 1 and {MOST_ORDER}")
     doc_id, learns = F.col(id_column).cast("long"), train.eqNullSafe(True)
     texts = documents.select(doc_id.alias("id"), learns.alias("train"), whole_text(text_column).alias("text"))
-    blocks = counted = stage(fold_texts(texts, _fold, _BLOCKS, block_bytes))
+    blocks = counted = fold_texts(texts, _fold, _BLOCKS, block_bytes)
     # The longest n-grams take the most scratch space, so they go first, while no other totals are stored yet.
     for n in range(order, 0, -1):
         totals = corpus_totals(blocks.drop("ids"), partial(_tally, n), cohort_blocks)
@@ -156,9 +156,14 @@ def _counts(block: Block, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield places, unpack_totals(block[f"totals_{n}"])[places]
 
 
-def _evidence(block: Block, counts: list[np.ndarray], texts: int, tokens: int | np.ndarray) -> Evidence:
+def _evidence(
+    block: Block, counts: list[np.ndarray], texts: int, tokens: int | np.ndarray, places: np.ndarray
+) -> Iterator[Evidence]:
+    """Stretch by stretch, what counts from so many ``texts`` and ``tokens`` say about the tokens at ``places``."""
     contexts = [_previous(shorter, _offsets(block)[:-1], texts) for shorter in counts[:-1]]
-    return Evidence(np.stack(counts), np.stack([np.broadcast_to(tokens, len(counts[0])), *contexts]))
+    contexts.insert(0, np.broadcast_to(tokens, len(counts[0])))
+    for stretch in np.split(places, range(_TOKENS_AT_ONCE, len(places), _TOKENS_AT_ONCE)):
+        yield Evidence(*(np.stack([row[stretch] for row in rows]) for rows in (counts, contexts)))
 
 
 def _held_out_events(training: Training, order: int, block: Block) -> dict:
@@ -168,15 +173,15 @@ def _held_out_events(training: Training, order: int, block: Block) -> dict:
     for places, totals in _counts(block, order):
         _, own_places, own_counts = np.unique(texts << 32 | places, return_inverse=True, return_counts=True)
         retained.append(totals - own_counts[own_places])
-    evidence = _evidence(block, retained, training.texts - 1, training.tokens - np.diff(offsets)[texts])
-    deleted = _training_tokens(block)
-    events = count_events(Evidence(*(part.compress(deleted, axis=1) for part in evidence)))
+    deleted, other_tokens = np.flatnonzero(_training_tokens(block)), training.tokens - np.diff(offsets)[texts]
+    events = count_events(_evidence(block, retained, training.texts - 1, other_tokens, deleted), order)
     return dict(zip(("bucket", "event", "tokens"), events))
 
 
 def _scores(training: Training, weights: np.ndarray, block: Block) -> dict:
     counts, starts = [totals for _, totals in _counts(block, weights.shape[1] - 1)], _offsets(block)[:-1]
-    mixed = mixed_probabilities(_evidence(block, counts, training.texts, training.tokens), training.uniform, weights)
+    evidence = _evidence(block, counts, training.texts, training.tokens, np.arange(len(counts[0])))
+    mixed = np.concatenate([mixed_probabilities(stretch, training.uniform, weights) for stretch in evidence])
     base = (counts[0] + BASE_PSEUDO_COUNT) / (training.tokens + BASE_PSEUDO_COUNT * (training.vocabulary + 1))
     return {
         "id": block["ids"],

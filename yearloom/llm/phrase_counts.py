@@ -69,15 +69,16 @@ def count_phrases(
     lang = F.coalesce(F.make_valid_utf8(F.col(language_column).cast("string")), F.lit(NO_LANGUAGE))
     texts = documents.select(lang.alias("lang"), whole_text(text_column).alias("text"))
     with staging() as keep:
-        blocks = keep(fold_texts(texts, _fold, _BLOCKS, block_bytes))
+        blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes, keep)
         words = keep(_summed(entries(blocks, "words"), ["lang", "word"]))
         # Frequent words lie at least min_count apart in the packing, which thus also gives each a small number.
         frequent = _packed(words.where(F.col("occurrences") >= min_count), ["lang", "word"], 1, group_suffixes)
         frequent = keep(frequent.withColumn("number", F.expr(f"before DIV {min_count} + 1")).drop("before"))
-        routes = keep(look_up(entries(blocks, "words"), frequent.drop("occurrences"), ["lang", "word"], "routes_1"))
-        routed = blocks.drop("words").join(routes, "block")
+        routes = look_up(entries(blocks, "words"), frequent.drop("occurrences"), ["lang", "word"], "routes_1")
+        routed = blocks.drop("words").join(keep(routes, large_rows=True), "block")
 
         routed, upper_nodes = _with_longer_prefixes(routed, min_count, max_words, group_suffixes, keep)
+        release_finished_work(documents.sparkSession)
         groups = map_blocks(routed, partial(_leaves, max_words), "group long, leaves binary").groupBy("group")
         lower_nodes = groups.applyInArrow(lambda leaves: _subtree_counts(min_count, max_words, leaves), _PATHS)
         phrases = _spelt(reduce(DataFrame.union, upper_nodes, lower_nodes), frequent)

@@ -58,11 +58,12 @@ def _totals(blocks: DataFrame, tally: Tally, sharing: int, ranges: int, cohort_b
             answers = pieces.groupBy("node").applyInArrow(_answer_alone, _ANSWERS)
         else:
             nodes = keep(pieces).groupBy("node")
-            merged = keep(nodes.applyInArrow(_merge, "block long, keys binary, counts binary"))
+            merged = keep(nodes.applyInArrow(_merge, "block long, keys binary, counts binary"), large_rows=True)
             above = _totals(merged, _merged_tally, cohorts, ranges, cohort_blocks, keep)
             answers = nodes.cogroup(above.groupBy("block")).applyInArrow(_pass_down, _ANSWERS)
         in_order = F.sort_array(F.collect_list(F.struct("range", "totals")))["totals"]
-        return store(answers.groupBy("block").agg(in_order.alias("totals"), F.sum("distinct").alias("distinct")))
+        totals = answers.groupBy("block").agg(in_order.alias("totals"), F.sum("distinct").alias("distinct"))
+        return store(totals, large_rows=True)
 
 
 def _cut(tally: Tally, ranges: int, block: Block) -> dict:
