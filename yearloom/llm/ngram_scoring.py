@@ -30,6 +30,7 @@ from yearloom.llm.frames import whole_text
 from yearloom.llm.tallies import COHORT_BLOCKS, corpus_totals, unpack_totals
 from yearloom.llm.varints import pack, unpack
 from yearloom.session import release_finished_work
+from yearloom.sources.scratch import staged
 
 BASE_PSEUDO_COUNT = 0.5
 
@@ -115,19 +116,27 @@ def _fitted_weights(counted: DataFrame, training: Training, order: int) -> np.nd
     held_out = map_blocks(counted, partial(_held_out_events, training, order), "bucket long, event long, tokens long")
     events = held_out.groupBy("bucket", "event").agg(F.sum("tokens").alias("tokens"))
     weights = equal_weights(order)
-    for bucket, fitted in events.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect():
-        weights[bucket] = fitted
+    buckets = events.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>")
+    # A DataFrame that has been collected holds on to its shuffle files, and one that has been written does not.
+    with staged(counted.sparkSession, buckets) as written:
+        for bucket, fitted in written.collect():
+            weights[bucket] = fitted
     return weights
 
 
 def _fold(chunk: pa.RecordBatch) -> Block:
+    """The texts as codes into the hashes of their distinct tokens. The commonest get the least codes."""
     offsets, codes, distinct = split_words(pc.ascii_lower(chunk["text"]))
+    codes, distinct = np.insert(codes + 1, offsets[1:], 0), pa.concat_arrays([pa.array([_END]), distinct])
+    commonest_first = np.argsort(-np.bincount(codes))
+    ranks = np.empty(len(distinct), np.int32)
+    ranks[commonest_first] = np.arange(len(distinct))
     return {
         "ids": chunk["id"],
         "train": chunk["train"],
         "n_tokens": np.diff(offsets) + 1,
-        "codes": pack(np.insert(codes + 1, offsets[1:], 0)),
-        "hashes": string_hashes(pa.concat_arrays([pa.array([_END], distinct.type), distinct])).tobytes(),
+        "codes": pack(ranks[codes]),
+        "hashes": string_hashes(distinct)[commonest_first].tobytes(),
     }
 
 
