@@ -26,7 +26,7 @@ from yearloom.llm.batches import (
     spell_out,
     text_chunks,
 )
-from yearloom.llm.blocks import Block, by_place, entries, fold_texts, look_up, map_blocks, structs
+from yearloom.llm.blocks import Block, by_place, dealt_thinly, entries, fold_texts, look_up, map_blocks, structs
 from yearloom.llm.frames import limit_batch_bytes, whole_text
 from yearloom.llm.merge_path import PIECE_ENDS, merge_ends
 from yearloom.llm.tokenizer_pairs import TokenizerPair
@@ -104,7 +104,8 @@ def align_corpus(
     counts = linked.groupBy("a", "b").agg(F.sum("documents").alias("documents"))
     # An A id has no more partners than B has ids, however large the corpus is.
     id_pairs = stage(counts.withColumn("best", F.col("documents") == F.max("documents").over(Window.partitionBy("a"))))
-    counted = blocks.drop("pairs").join(look_up(linked, id_pairs, ["a", "b"], "counts"), "block", "left")
+    answers = look_up(linked, id_pairs, ["a", "b"], "counts")
+    counted = dealt_thinly(blocks.drop("pairs"), "block", blocks.count()).join(answers, "block", "left")
     return CorpusAlignment(map_blocks(counted, _summaries, _SUMMARIES).withColumnRenamed("id", id_column), id_pairs)
 
 

@@ -16,11 +16,13 @@ from pyspark.sql.types import StructType
 
 from yearloom.llm.batches import list_array, text_chunks
 from yearloom.llm.frames import limit_batch_bytes
-from yearloom.session import release_finished_work
+from yearloom.session import partition_count, release_finished_work
 from yearloom.sources.scratch import stage
 
 Block = dict[str, Any]
 
+_TASKS_PER_PARTITION = 8
+
 
 def fold_texts(
     texts: DataFrame, fold: Callable[[pa.RecordBatch], Block], schema: str, block_bytes: int, store: Callable = stage
@@ -54,6 +56,14 @@ def map_blocks(blocks: DataFrame, step: Callable[[Block], dict[str, Any]], schem
     return blocks.mapInArrow(map_batches, schema)
 
 
+def dealt_thinly(rows: DataFrame, key: str, keys: int) -> DataFrame:
+    """Partition by a key that has about ``keys`` values, each of which stands for megabytes and a second of work.
+
+    Hashing a few such values into each of the session's partitions would give some tasks three times the mean.
+    """
+    return rows.repartition(min(2 * keys + 1, _TASKS_PER_PARTITION * partition_count(rows.sparkSession)), key)
+
+
 def entries(blocks: DataFrame, column: str) -> DataFrame:
     """One row for each struct in a list of each block: ``block``, its ``place`` in the list, and its fields."""
     return blocks.select("block", F.posexplode(column).alias("place", "entry")).select("block", "place", "entry.*")

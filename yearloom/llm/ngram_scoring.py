@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.batches import CHUNK_BYTES, offsets_of, owners, scrambled, split_words, string_hashes
-from yearloom.llm.blocks import Block, fold_texts, map_blocks
+from yearloom.llm.blocks import Block, dealt_thinly, fold_texts, map_blocks
 from yearloom.llm.deleted_interpolation import (
     MOST_ORDER,
     Evidence,
@@ -90,7 +90,8 @@ def score_texts(
         raise ValueError(f"the order must lie between 1 and {MOST_ORDER}")
     doc_id, learns = F.col(id_column).cast("long"), train.eqNullSafe(True)
     texts = documents.select(doc_id.alias("id"), learns.alias("train"), whole_text(text_column).alias("text"))
-    blocks = counted = fold_texts(texts, _fold, _BLOCKS, block_bytes)
+    blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes)
+    counted = dealt_thinly(blocks, "block", blocks.count())
     # The longest n-grams take the most scratch space, so they go first, while no other totals are stored yet.
     for n in range(order, 0, -1):
         totals = corpus_totals(blocks.drop("ids"), partial(_tally, n), cohort_blocks)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.batches import CHUNK_BYTES, flat_bytes, list_array, list_offsets, split_words
-from yearloom.llm.blocks import Block, by_place, entries, fold_texts, look_up, map_blocks, structs
+from yearloom.llm.blocks import Block, by_place, dealt_thinly, entries, fold_texts, look_up, map_blocks, structs
 from yearloom.llm.frames import seeded_draw, whole_text, with_total_before
 from yearloom.llm.suffix_trees import SuffixTree, leaf_numbers, truncated_suffixes
 from yearloom.llm.varints import pack, pack_lists, unpack
@@ -75,7 +75,8 @@ def count_phrases(
         frequent = _packed(words.where(F.col("occurrences") >= min_count), ["lang", "word"], 1, group_suffixes)
         frequent = keep(frequent.withColumn("number", F.expr(f"before DIV {min_count} + 1")).drop("before"))
         routes = look_up(entries(blocks, "words"), frequent.drop("occurrences"), ["lang", "word"], "routes_1")
-        routed = blocks.drop("words").join(keep(routes, large_rows=True), "block")
+        routed = dealt_thinly(blocks.drop("words"), "block", blocks.count())
+        routed = routed.join(keep(routes, large_rows=True), "block")
 
         routed, upper_nodes = _with_longer_prefixes(routed, min_count, max_words, group_suffixes, keep)
         release_finished_work(documents.sparkSession)

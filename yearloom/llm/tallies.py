@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.batches import binary_array, flat_bytes
-from yearloom.llm.blocks import Block, map_blocks
+from yearloom.llm.blocks import Block, dealt_thinly, map_blocks
 from yearloom.llm.varints import pack, pack_lists, unpack
 from yearloom.session import release_finished_work
 from yearloom.sources.scratch import stage, staging
@@ -54,10 +54,10 @@ def _totals(blocks: DataFrame, tally: Tally, sharing: int, ranges: int, cohort_b
     pieces = map_blocks(blocks, partial(_cut, tally, ranges), "block long, range long, keys binary, counts binary")
     pieces = pieces.withColumn("node", F.col("range") * cohorts + F.pmod(F.xxhash64("block"), F.lit(cohorts)))
     with staging() as keep:
+        nodes = dealt_thinly(keep(pieces) if cohorts > 1 else pieces, "node", ranges * cohorts).groupBy("node")
         if cohorts == 1:
-            answers = pieces.groupBy("node").applyInArrow(_answer_alone, _ANSWERS)
+            answers = nodes.applyInArrow(_answer_alone, _ANSWERS)
         else:
-            nodes = keep(pieces).groupBy("node")
             merged = keep(nodes.applyInArrow(_merge, "block long, keys binary, counts binary"), large_rows=True)
             above = _totals(merged, _merged_tally, cohorts, ranges, cohort_blocks, keep)
             answers = nodes.cogroup(above.groupBy("block")).applyInArrow(_pass_down, _ANSWERS)
