@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, with_clashes
 from tests.tables import load
+from yearloom.llm.batches import sorted_hashes
 from yearloom.llm.ngram_scoring import score_texts
 from yearloom.llm.queries import language_model_scores
 from yearloom.llm.varints import pack_lists, unpack
@@ -77,6 +78,11 @@ def test_packed_numbers_can_be_cut_and_come_back(numbers, data):
     assert [unpack(part).tolist() for part in packed.to_pylist()] == [numbers[:cut], numbers[cut:]]
 
 
+@given(st.lists(st.integers(0, 20) | st.integers(0, (1 << 64) - 1)))
+def test_hashes_are_sorted_stably_even_if_they_differ_only_in_their_lowest_bits(hashes):
+    assert list(zip(*sorted_hashes(np.array(hashes, np.uint64)))) == sorted(zip(hashes, range(len(hashes))))
+
+
 @pytest.mark.parametrize(("order", "block_bytes", "cohort_blocks"), [(3, 4000, 1024), (2, 4000, 3), (4, 1 << 20, 2)])
 def test_scores_and_weights_are_those_of_the_plain_model(spark, chance, order, block_bytes, cohort_blocks):
     texts = [chained(chance, words) for words in [*chance.integers(0, 90, 300), 12_000]]

@@ -79,6 +79,21 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in order, and the places that they had. Equal hashes keep the order of their places.
+
+    NumPy sorts numbers several times faster than places, so the places take the lowest bits of the numbers. The few
+    hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    places = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    in_order = hashes[places]
+    if (in_order[1:] >= in_order[:-1]).all():
+        return in_order, places
+    mended = np.argsort(in_order, kind="stable")
+    return in_order[mended], places[mended]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.llm.batches import CHUNK_BYTES, offsets_of, owners, scrambled, split_words, string_hashes
+from yearloom.llm.batches import CHUNK_BYTES, offsets_of, owners, scrambled, sorted_hashes, split_words, string_hashes
 from yearloom.llm.blocks import Block, dealt_thinly, fold_texts, map_blocks
 from yearloom.llm.deleted_interpolation import (
     MOST_ORDER,
@@ -159,11 +159,24 @@ def _tally(n: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
-def _counts(block: Block, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the number among the block's n-grams of the one that ends in each token, and its total."""
+def _counts(block: Block, order: int, deleted: bool = False) -> Iterator[np.ndarray]:
+    """For each order, the total of the n-gram that ends in each token, or what is left with its text ``deleted``."""
+    texts = owners(_offsets(block)).astype(np.int32)
     for n, ngrams in zip(range(1, order + 1), _ngram_hashes(block)):
-        _, places = np.unique(ngrams, return_inverse=True)
-        yield places, unpack_totals(block[f"totals_{n}"])[places]
+        in_order, places = sorted_hashes(ngrams)
+        totals = np.repeat(unpack_totals(block[f"totals_{n}"]), _run_lengths(in_order))
+        if deleted:
+            own = _run_lengths(in_order, texts[places])
+            totals -= np.repeat(own, own)
+        counts = np.empty_like(totals)
+        counts[places] = totals
+        yield counts
+
+
+def _run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """The lengths of the runs in which no column changes."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.diff(np.flatnonzero(np.concatenate([[True], changes, [True]])))
 
 
 def _evidence(
@@ -178,18 +191,14 @@ def _evidence(
 
 def _held_out_events(training: Training, order: int, block: Block) -> dict:
     """What the other training texts say about the tokens of each."""
-    offsets, retained = _offsets(block), []
-    texts = owners(offsets)
-    for places, totals in _counts(block, order):
-        _, own_places, own_counts = np.unique(texts << 32 | places, return_inverse=True, return_counts=True)
-        retained.append(totals - own_counts[own_places])
-    deleted, other_tokens = np.flatnonzero(_training_tokens(block)), training.tokens - np.diff(offsets)[texts]
+    retained, lengths = list(_counts(block, order, deleted=True)), block["n_tokens"].to_numpy()
+    deleted, other_tokens = np.flatnonzero(_training_tokens(block)), np.repeat(training.tokens - lengths, lengths)
     events = count_events(_evidence(block, retained, training.texts - 1, other_tokens, deleted), order)
     return dict(zip(("bucket", "event", "tokens"), events))
 
 
 def _scores(training: Training, weights: np.ndarray, block: Block) -> dict:
-    counts, starts = [totals for _, totals in _counts(block, weights.shape[1] - 1)], _offsets(block)[:-1]
+    counts, starts = list(_counts(block, weights.shape[1] - 1)), _offsets(block)[:-1]
     evidence = _evidence(block, counts, training.texts, training.tokens, np.arange(len(counts[0])))
     mixed = np.concatenate([mixed_probabilities(stretch, training.uniform, weights) for stretch in evidence])
     base = (counts[0] + BASE_PSEUDO_COUNT) / (training.tokens + BASE_PSEUDO_COUNT * (training.vocabulary + 1))
