@@ -108,7 +108,7 @@ def _pass_down(pieces: pa.Table, above: pa.Table) -> pa.Table:
 
 def _answers(pieces: pa.Table, totals: np.ndarray, distinct: int) -> pa.Table:
     offsets = flat_bytes(pieces["keys"].combine_chunks())[0] // np.dtype(np.uint64).itemsize
-    once = np.where(np.arange(len(pieces)) == 0, distinct, 0)
-    return pa.table(
-        {"block": pieces["block"], "range": pieces["range"], "totals": pack_lists(offsets, totals), "distinct": once}
-    )
+    # The least block gets this figure, and not the first, so that a task which is run again gives the same rows.
+    blocks = pieces["block"].to_numpy()
+    answers = pieces.select(["block", "range"]).append_column("totals", pack_lists(offsets, totals))
+    return answers.append_column("distinct", pa.array(np.where(blocks == blocks.min(), distinct, 0)))

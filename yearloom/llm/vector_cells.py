@@ -1,7 +1,7 @@
 """Seating vectors in overlapping cells of bounded size, so that close vectors share a cell.
 
 Spherical k-means divides each group of vectors into cells, and divides a cell that is still too large in the same way.
-One level serves about half a million vectors of a group, and two some hundred million. The centres of a cell are fitted
+One level serves about a million vectors of a group, and two some hundred million. The centres of a cell are fitted
 in a task and sent only to the vectors of that cell, so neither the driver nor a broadcast limits their number.
 
 A vector is *inner* in a cell if its angle to the centre is at most half the linking angle. Inner vectors are all linked
