@@ -91,15 +91,16 @@ def score_texts(
     doc_id, learns = F.col(id_column).cast("long"), train.eqNullSafe(True)
     texts = documents.select(doc_id.alias("id"), learns.alias("train"), whole_text(text_column).alias("text"))
     blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes)
-    counted = dealt_thinly(blocks, "block", blocks.count())
+    n_blocks = blocks.count()
+    counted = dealt_thinly(blocks, "block", n_blocks)
     # The longest n-grams take the most scratch space, so they go first, while no other totals are stored yet.
     for n in range(order, 0, -1):
-        totals = corpus_totals(blocks.drop("ids"), partial(_tally, n), cohort_blocks)
-        counted = counted.join(totals.select("block", F.col("totals").alias(f"totals_{n}")), "block")
+        totals, distinct = corpus_totals(blocks.drop("ids"), n_blocks, partial(_tally, n), cohort_blocks=cohort_blocks)
+        counted = counted.join(totals.withColumnRenamed("totals", f"totals_{n}"), "block")
 
     lengths = blocks.select(F.inline(F.arrays_zip("train", "n_tokens"))).where("train")
-    sizes = (*lengths.agg(F.count("*"), F.sum("n_tokens")).first(), *totals.agg(F.sum("distinct")).first())
-    training = Training(*(size or 0 for size in sizes))
+    n_texts, n_tokens = lengths.agg(F.count("*"), F.sum("n_tokens")).first()
+    training = Training(n_texts, n_tokens or 0, distinct)
     weights = _fitted_weights(counted, training, order)
     release_finished_work(documents.sparkSession)
     scores = map_blocks(counted, partial(_scores, training, weights), _SCORES)

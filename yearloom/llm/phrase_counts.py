@@ -8,8 +8,9 @@ total of the leaves below its node.
 No phrase is more frequent than its parts, so rare words end a suffix, and rare prefixes get no subtree.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import count, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.llm.batches import CHUNK_BYTES, flat_bytes, list_array, list_offsets, split_words
+from yearloom.llm.batches import CHUNK_BYTES, flat_bytes, list_array, list_offsets, offsets_of, scrambled, split_words
 from yearloom.llm.blocks import Block, by_place, dealt_thinly, entries, fold_texts, look_up, map_blocks, structs
 from yearloom.llm.frames import seeded_draw, whole_text, with_total_before
-from yearloom.llm.suffix_trees import SuffixTree, leaf_numbers, truncated_suffixes
+from yearloom.llm.suffix_trees import SuffixTree, truncated_suffixes
+from yearloom.llm.tallies import corpus_totals, unpack_totals
 from yearloom.llm.varints import pack, pack_lists, unpack
 from yearloom.session import release_finished_work
 from yearloom.sources.scratch import stage, staging
@@ -30,12 +32,13 @@ from yearloom.sources.scratch import stage, staging
 PHRASE_BREAK = r"[.,;:!?\x0A-\x0D]"
 NO_LANGUAGE = "und"
 GROUP_SUFFIXES = 1 << 20
-MOST_WORDS = 32
+MOST_WORDS = 31
 
 _BLOCKS = "codes binary, n_words long, words array<struct<lang: string, word: string, occurrences: long>>"
 _PATHS = "path array<long>, occurrences long"
-# A group is a positive number whose remainder by MOST_WORDS is the length of its prefixes. These two are no group.
-_NEEDLESS, _TOO_LARGE = 0, -1
+# A group is a number whose remainder by this one is the length of its prefixes. Two marks have the remainder 0.
+_LENGTHS = MOST_WORDS + 1
+_NEEDLESS, _TOO_LARGE = 0, _LENGTHS
 
 
 class PhraseCounts(NamedTuple):
@@ -68,62 +71,62 @@ def count_phrases(
         raise ValueError(f"phrases need a count of 1 or more, 2 to {MOST_WORDS} words, and groups of several suffixes")
     lang = F.coalesce(F.make_valid_utf8(F.col(language_column).cast("string")), F.lit(NO_LANGUAGE))
     texts = documents.select(lang.alias("lang"), whole_text(text_column).alias("text"))
+    half = group_suffixes // 2
     with staging() as keep:
         blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes, keep)
-        words = keep(_summed(entries(blocks, "words"), ["lang", "word"]))
-        # Frequent words lie at least min_count apart in the packing, which thus also gives each a small number.
-        frequent = _packed(words.where(F.col("occurrences") >= min_count), ["lang", "word"], 1, group_suffixes)
-        frequent = keep(frequent.withColumn("number", F.expr(f"before DIV {min_count} + 1")).drop("before"))
+        words, n_blocks = keep(_summed(entries(blocks, "words"), ["lang", "word"])), blocks.count()
+        frequent = keep(_packed_words(words, min_count, half))
+        (too_large,) = frequent.agg(F.count_if(F.col("group") == _TOO_LARGE)).first()
         routes = look_up(entries(blocks, "words"), frequent.drop("occurrences"), ["lang", "word"], "routes_1")
-        routed = dealt_thinly(blocks.drop("words"), "block", blocks.count())
-        routed = routed.join(keep(routes, large_rows=True), "block")
-
-        routed, upper_nodes = _with_longer_prefixes(routed, min_count, max_words, group_suffixes, keep)
+        routed = dealt_thinly(blocks.drop("words"), "block", n_blocks).join(keep(routes, large_rows=True), "block")
         release_finished_work(documents.sparkSession)
+
+        length = 1
+        while too_large and length < max_words:
+            length += 1
+            tally, settle = partial(_open_prefixes, length), partial(_packed_prefixes, min_count, half, length)
+            routes, too_large = corpus_totals(routed, n_blocks, tally, settle=settle, store=keep)
+            routed = routed.join(routes.withColumnRenamed("totals", f"routes_{length}"), "block", "left")
+
         groups = map_blocks(routed, partial(_leaves, max_words), "group long, leaves binary").groupBy("group")
-        lower_nodes = groups.applyInArrow(lambda leaves: _subtree_counts(min_count, max_words, leaves), _PATHS)
-        phrases = _spelt(reduce(DataFrame.union, upper_nodes, lower_nodes), frequent)
+        nodes = groups.applyInArrow(lambda leaves: _subtree_counts(min_count, max_words, leaves), _PATHS)
+        if too_large or length > 2:
+            trunk = _summed(map_blocks(routed, _trunk_counts, _PATHS), ["path"])
+            nodes = nodes.union(keep(trunk.where(F.col("occurrences") >= min_count)))
+            release_finished_work(documents.sparkSession)
         single_words = frequent.selectExpr("lang", "word AS phrase", "1 AS n_words", "occurrences")
-        return PhraseCounts(stage(single_words.unionByName(phrases)), stage(_summed(words, ["lang"])))
+        return PhraseCounts(stage(single_words.unionByName(_spelt(nodes, frequent))), stage(_summed(words, ["lang"])))
 
 
 def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _packed(prefixes: DataFrame, keys: Sequence[str], length: int, group_suffixes: int) -> DataFrame:
-    """Lay prefixes end to end by their ``occurrences``, and begin a new ``group`` after every half of the budget.
+def _packed_words(words: DataFrame, min_count: int, half: int) -> DataFrame:
+    """Lay the frequent words end to end by their ``occurrences``, and begin a ``group`` after every half of the budget.
 
-    A prefix of up to half the budget then cannot overfill the group that it starts in. Larger ones get none.
+    A word of up to half the budget then cannot overfill the group that it starts in. Larger ones get none. The words
+    lie at least ``min_count`` apart, which also gives each a small ``number``.
     """
-    half = group_suffixes // 2
-    drawn = prefixes.withColumn("draw", seeded_draw(0, *keys))
-    laid_out = with_total_before(drawn, "before", F.col("occurrences"), [], "draw", keys).drop("draw")
-    group = f"IF(occurrences > {half}, {_TOO_LARGE}, (before DIV {half}) * {MOST_WORDS} + {length})"
-    return laid_out.withColumn("group", F.expr(group))
+    drawn = words.where(F.col("occurrences") >= min_count).withColumn("draw", seeded_draw(0, "lang", "word"))
+    return with_total_before(drawn, "before", F.col("occurrences"), [], "draw", ["lang", "word"]).selectExpr(
+        *words.columns,
+        f"IF(occurrences > {half}, {_TOO_LARGE}, (before DIV {half}) * {_LENGTHS} + 1) AS group",
+        f"before DIV {min_count} + 1 AS number",
+    )
 
 
-def _with_longer_prefixes(
-    routed: DataFrame, min_count: int, max_words: int, group_suffixes: int, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Lengthen the prefixes that are too large, with one pass over the blocks for each word that this takes.
+def _packed_prefixes(
+    min_count: int, half: int, length: int, totals: np.ndarray, number: int, ranges: int
+) -> tuple[np.ndarray, int]:
+    """Pack one range of longer prefixes as the words are packed, and count those that are still too large.
 
-    Return the blocks with a column of routes for each length, and the counts of the prefixes that were met on the way.
+    They are told apart by a hash. Two that shared one would only share a group, and would still be counted apart.
     """
-    counted = []
-    for length in range(2, max_words + 1):
-        release_finished_work(routed.sparkSession)
-        asked = keep(map_blocks(routed, partial(_open_prefixes, length), f"block long, place int, {_PATHS}"))
-        prefixes = keep(_summed(asked, ["path"]).where(F.col("occurrences") >= min_count))
-        counted.append(prefixes)
-        (largest,) = prefixes.agg(F.max("occurrences")).first()
-        if largest is None or length == max_words:
-            break
-        groups = keep(_packed(prefixes, ["path"], length, group_suffixes).select("path", "group"))
-        routed = routed.join(keep(look_up(asked, groups, ["path"], f"routes_{length}")), "block", "left")
-        if largest <= group_suffixes // 2:
-            break
-    return routed, counted
+    frequent, large = totals >= min_count, totals > half
+    before = offsets_of(totals * (frequent & ~large))[:-1]
+    groups = np.where(large, _TOO_LARGE, (before // half * ranges + number) * _LENGTHS + length)
+    return np.where(frequent, groups, _NEEDLESS), np.count_nonzero(frequent & large)
 
 
 def _spelt(nodes: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -148,40 +151,52 @@ def _fold(chunk: pa.RecordBatch) -> Block:
     return {"codes": pack(np.insert(codes + 1, words.offsets[1:], 0)), "n_words": len(listed), "words": listed}
 
 
-def _routed_text(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The block's word numbers, with 0 for breaks and rare words, and the group of the suffix that starts at each."""
-    codes = unpack(block["codes"])
+def _routed_text(block: Block) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """The block's word numbers, with 0 for breaks and rare words, and the group of the suffix that starts at each.
+
+    Also, for each length of prefix from 2 on, the starts of the suffixes for which it was still too large.
+    """
+    codes, trunk = unpack(block["codes"]), {}
     text, groups = (
         np.append(0, by_place(block["routes_1"], field, block["n_words"]))[codes] for field in ("number", "group")
     )
-    # A suffix that ends with its prefix adds nothing to what is known of that prefix.
+    # A suffix of one word adds nothing to what is known of that word.
     groups[np.roll(text, -1) == 0] = _NEEDLESS
-    for length in range(2, MOST_WORDS):
-        if f"routes_{length}" in block:
-            starts = np.flatnonzero(groups == _TOO_LARGE)
-            places = leaf_numbers(truncated_suffixes(text, starts, length))
-            routes = by_place(block[f"routes_{length}"], "group", len(starts))[places]
-            groups[starts] = np.where(text[starts + length] > 0, routes, _NEEDLESS)
-    return text, groups
-
-
-def _open_prefixes(length: int, block: Block) -> dict:
-    """The distinct extensions by one word of the prefixes that are too large."""
-    text, groups = _routed_text(block)
-    prefixes = truncated_suffixes(text, np.flatnonzero(groups == _TOO_LARGE), length)
-    paths, totals = SuffixTree.build(prefixes).nodes(length)
-    return {
-        "block": np.full(len(totals), block["block"]),
-        "place": np.arange(len(totals)),
-        "path": _as_lists(paths),
-        "occurrences": totals,
-    }
+    for length in takewhile(lambda length: f"routes_{length}" in block, count(2)):
+        starts, hashes = _lengthened(text, groups, length)
+        groups[groups == _TOO_LARGE] = _NEEDLESS
+        if len(starts):
+            groups[starts] = unpack_totals(block[f"routes_{length}"])[np.unique(hashes, return_inverse=True)[1]]
+        trunk[length] = starts[groups[starts] == _TOO_LARGE]
+    return text, groups, trunk
+
+
+def _lengthened(text: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a prefix that is too large goes on to ``length`` words, and the hash of these."""
+    starts = np.flatnonzero(groups == _TOO_LARGE)
+    starts = starts[text[starts + length - 1] > 0]
+    hashes = np.zeros(len(starts), np.uint64)
+    for words in truncated_suffixes(text, starts, length):
+        hashes = scrambled(hashes + words.view(np.uint64))
+    return starts, hashes
+
+
+def _open_prefixes(length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    text, groups, _ = _routed_text(block)
+    return np.unique(_lengthened(text, groups, length)[1], return_counts=True)
+
+
+def _trunk_counts(block: Block) -> dict:
+    """The block's counts of the prefixes of several words that are too large for any group."""
+    text, _, trunk = _routed_text(block)
+    nodes = (SuffixTree.build(truncated_suffixes(text, starts, depth)).nodes(depth) for depth, starts in trunk.items())
+    return _as_columns(nodes)
 
 
 def _leaves(max_words: int, block: Block) -> dict:
     """For each group, the block's distinct suffixes, each followed by its number of occurrences."""
-    text, groups = _routed_text(block)
-    starts = np.flatnonzero(groups > 0)
+    text, groups, _ = _routed_text(block)
+    starts = np.flatnonzero((groups != _NEEDLESS) & (groups != _TOO_LARGE))
     forest = SuffixTree.build(np.vstack([groups[starts], truncated_suffixes(text, starts, max_words)]))
     firsts, records = np.flatnonzero(forest.shared == 0), np.column_stack([*forest.leaves[1:], forest.totals])
     offsets = np.append(firsts, len(records)) * (max_words + 1)
@@ -189,12 +204,13 @@ def _leaves(max_words: int, block: Block) -> dict:
 
 
 def _subtree_counts(min_count: int, max_words: int, leaves: pa.Table) -> pa.Table:
-    """The frequent nodes below the prefixes of one group."""
+    """The frequent nodes of several words in the subtrees of one group."""
     records = unpack(flat_bytes(leaves["leaves"].combine_chunks())[1]).reshape(-1, max_words + 1).T.copy()
-    tree, length = SuffixTree.build(records[:-1], records[-1]), leaves["group"][0].as_py() % MOST_WORDS
-    nodes = (tree.nodes(depth, min_count) for depth in range(length + 1, max_words + 1))
-    return pa.concat_tables(pa.table({"path": _as_lists(paths), "occurrences": totals}) for paths, totals in nodes)
+    tree, length = SuffixTree.build(records[:-1], records[-1]), leaves["group"][0].as_py() % _LENGTHS
+    return pa.table(_as_columns(tree.nodes(depth, min_count) for depth in range(max(length, 2), max_words + 1)))
 
 
-def _as_lists(paths: np.ndarray) -> pa.ListArray:
-    return list_array(np.arange(paths.shape[1] + 1) * len(paths), paths.T.ravel())
+def _as_columns(nodes: Iterable[tuple[np.ndarray, np.ndarray]]) -> dict:
+    matrices, totals = zip(*nodes)
+    paths = [list_array(np.arange(words.shape[1] + 1) * len(words), words.T.ravel()) for words in matrices]
+    return {"path": pa.concat_arrays(paths), "occurrences": np.concatenate(totals)}

@@ -40,14 +40,6 @@ def truncated_suffixes(text: np.ndarray, starts: np.ndarray, depth: int) -> np.n
     return suffixes
 
 
-def leaf_numbers(suffixes: np.ndarray) -> np.ndarray:
-    """The place of each suffix among the leaves of their tree."""
-    order = _sorting_order(suffixes)
-    numbers = np.empty(len(order), np.int64)
-    numbers[order] = np.cumsum(_shared_words(suffixes, order) < len(suffixes)) - 1
-    return numbers
-
-
 def _sorting_order(suffixes: np.ndarray) -> np.ndarray:
     """Sort by as many words at a time as fit into 63 bits, behind the rank by the words before them."""
     keys = np.zeros(suffixes.shape[1], np.int64)

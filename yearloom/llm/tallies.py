@@ -24,48 +24,62 @@ from yearloom.sources.scratch import stage, staging
 COHORT_BLOCKS = 1024
 
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+Settlement = Callable[[np.ndarray, int, int], tuple[np.ndarray, int]]
 
-_ANSWERS = "block long, range long, totals binary, distinct long"
+_PIECES = "block long, range long, keys binary, counts binary"
+_ANSWERS = "block long, range long, totals binary, marked long"
 
 
-def corpus_totals(
-    blocks: DataFrame, tally: Tally, cohort_blocks: int = COHORT_BLOCKS, store: Callable = stage
-) -> DataFrame:
-    """Add up what ``tally`` gives for each staged block: its sorted, distinct 64-bit hashes and a count for each.
+def plain_totals(totals: np.ndarray, number: int, ranges: int) -> tuple[np.ndarray, int]:
+    """Answer with the totals themselves, and mark the keys whose total is not zero."""
+    return totals, np.count_nonzero(totals)
+
 
-    The result, which ``store`` writes, has per ``block`` the ``totals`` of its keys, for ``unpack_totals``. Its column
-    ``distinct`` adds up to the number of keys whose total is not zero. ``cohort_blocks`` changes no result.
+def corpus_totals(
+    blocks: DataFrame,
+    n_blocks: int,
+    tally: Tally,
+    *,
+    settle: Settlement = plain_totals,
+    cohort_blocks: int = COHORT_BLOCKS,
+    store: Callable = stage,
+) -> tuple[DataFrame, int]:
+    """Add up what ``tally`` gives for each block: its sorted, distinct 64-bit hashes and a count for each.
+
+    ``settle`` sees the totals of all keys of one range, with its number and the number of ranges. It gives the answer
+    for each key, and how many keys it marks. Return per ``block`` its answers as ``totals``, which ``store`` writes
+    and ``unpack_totals`` reads, and the number of marked keys. ``n_blocks`` and ``cohort_blocks`` only size the nodes.
     """
     if cohort_blocks < 2:
         raise ValueError("a cohort needs at least two blocks")
-    totals = _totals(blocks, tally, max(blocks.count(), 1), 1, cohort_blocks, store)
+
+    def level(blocks: DataFrame, tally: Tally, ranges: int, sharing: int, store: Callable) -> DataFrame:
+        """Answer blocks that each lie within one of so many ``ranges``, with at most ``sharing`` of them in one."""
+        cohorts = math.ceil(sharing / cohort_blocks)
+        ranges *= math.ceil(sharing / cohorts)
+        node = F.col("range") * cohorts + F.pmod(F.xxhash64("block"), F.lit(cohorts))
+        pieces = map_blocks(blocks, partial(_cut, tally, ranges), _PIECES).withColumn("node", node)
+        with staging() as keep:
+            nodes = dealt_thinly(keep(pieces) if cohorts > 1 else pieces, "node", ranges * cohorts).groupBy("node")
+            if cohorts == 1:
+                answers = nodes.applyInArrow(lambda asked: _answer_alone(settle, ranges, asked), _ANSWERS)
+            else:
+                merged = keep(nodes.applyInArrow(_merge, "block long, keys binary, counts binary"), large_rows=True)
+                above = level(merged, _merged_tally, ranges, cohorts, keep)
+                answers = nodes.cogroup(above.groupBy("block")).applyInArrow(_pass_down, _ANSWERS)
+            in_order = F.sort_array(F.collect_list(F.struct("range", "totals")))["totals"]
+            totals = answers.groupBy("block").agg(in_order.alias("totals"), F.sum("marked").alias("marked"))
+            return store(totals, large_rows=True)
+
+    totals = level(blocks, tally, 1, max(n_blocks, 1), store)
     release_finished_work(blocks.sparkSession)
-    return totals
+    return totals.drop("marked"), totals.agg(F.sum("marked")).first()[0] or 0
 
 
 def unpack_totals(totals: pa.Array) -> np.ndarray:
     return unpack(flat_bytes(totals)[1])
 
 
-def _totals(blocks: DataFrame, tally: Tally, sharing: int, ranges: int, cohort_blocks: int, store: Callable):
-    """One level, for blocks that each lie within one of ``ranges`` ranges, at most ``sharing`` of them in each."""
-    cohorts = math.ceil(sharing / cohort_blocks)
-    ranges *= math.ceil(sharing / cohorts)
-    pieces = map_blocks(blocks, partial(_cut, tally, ranges), "block long, range long, keys binary, counts binary")
-    pieces = pieces.withColumn("node", F.col("range") * cohorts + F.pmod(F.xxhash64("block"), F.lit(cohorts)))
-    with staging() as keep:
-        nodes = dealt_thinly(keep(pieces) if cohorts > 1 else pieces, "node", ranges * cohorts).groupBy("node")
-        if cohorts == 1:
-            answers = nodes.applyInArrow(_answer_alone, _ANSWERS)
-        else:
-            merged = keep(nodes.applyInArrow(_merge, "block long, keys binary, counts binary"), large_rows=True)
-            above = _totals(merged, _merged_tally, cohorts, ranges, cohort_blocks, keep)
-            answers = nodes.cogroup(above.groupBy("block")).applyInArrow(_pass_down, _ANSWERS)
-        in_order = F.sort_array(F.collect_list(F.struct("range", "totals")))["totals"]
-        totals = answers.groupBy("block").agg(in_order.alias("totals"), F.sum("distinct").alias("distinct"))
-        return store(totals, large_rows=True)
-
-
 def _cut(tally: Tally, ranges: int, block: Block) -> dict:
     keys, counts = tally(block)
     numbers = ((keys >> 32) * np.uint64(ranges) >> 32).view(np.int64)
@@ -96,19 +110,20 @@ def _merge(pieces: pa.Table) -> pa.Table:
     return pa.table({"block": pieces["node"][:1], "keys": [keys.tobytes()], "counts": [pack(sums)]})
 
 
-def _answer_alone(pieces: pa.Table) -> pa.Table:
+def _answer_alone(settle: Settlement, ranges: int, pieces: pa.Table) -> pa.Table:
     _, sums, places = _added(pieces)
-    return _answers(pieces, sums[places], np.count_nonzero(sums))
+    answers, marked = settle(sums, pieces["range"][0].as_py(), ranges)
+    return _answers(pieces, answers[places], marked)
 
 
 def _pass_down(pieces: pa.Table, above: pa.Table) -> pa.Table:
     _, _, places = _added(pieces)
-    return _answers(pieces, unpack_totals(above["totals"][0].values)[places], above["distinct"][0].as_py())
+    return _answers(pieces, unpack_totals(above["totals"][0].values)[places], above["marked"][0].as_py())
 
 
-def _answers(pieces: pa.Table, totals: np.ndarray, distinct: int) -> pa.Table:
+def _answers(pieces: pa.Table, totals: np.ndarray, marked: int) -> pa.Table:
     offsets = flat_bytes(pieces["keys"].combine_chunks())[0] // np.dtype(np.uint64).itemsize
     # The least block gets this figure, and not the first, so that a task which is run again gives the same rows.
     blocks = pieces["block"].to_numpy()
     answers = pieces.select(["block", "range"]).append_column("totals", pack_lists(offsets, totals))
-    return answers.append_column("distinct", pa.array(np.where(blocks == blocks.min(), distinct, 0)))
+    return answers.append_column("marked", pa.array(np.where(blocks == blocks.min(), marked, 0)))
