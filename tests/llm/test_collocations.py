@@ -70,9 +70,11 @@ def test_the_leaves_below_a_node_add_up_to_its_count(words, least):
         assert list(zip(map(tuple, paths.T), totals)) == sorted(item for item in runs.items() if item[1] >= least)
 
 
-@pytest.mark.parametrize(("group_suffixes", "nested_percent"), [(300, 100), (1 << 20, 60)])
+@pytest.mark.parametrize(
+    ("group_suffixes", "broadcast_bytes", "nested_percent"), [(300, 0, 100), (7000, 1 << 20, 101), (1 << 20, 0, 60)]
+)
 def test_counts_and_ranks_are_exact_and_no_group_exceeds_the_budget(
-    spark, skewed, monkeypatch, group_suffixes, nested_percent
+    spark, skewed, monkeypatch, group_suffixes, broadcast_bytes, nested_percent
 ):
     build = phrase_counts._subtree_counts
 
@@ -84,7 +86,8 @@ def test_counts_and_ranks_are_exact_and_no_group_exceeds_the_budget(
 
     monkeypatch.setattr(phrase_counts, "_subtree_counts", within_budget)
     documents, runs = with_clashes(frame(spark, skewed, TEXTS)).coalesce(2), all_runs(skewed)
-    counts = count_phrases(documents, min_count=6, group_suffixes=group_suffixes, block_bytes=2000)
+    bounds = {"group_suffixes": group_suffixes, "broadcast_bytes": broadcast_bytes, "block_bytes": 2000}
+    counts = count_phrases(documents, min_count=6, **bounds)
     assert sorted(counts.phrases.collect()) == sorted(
         (lang, " ".join(words), len(words), count) for (lang, words), count in runs.items() if count >= 6
     )

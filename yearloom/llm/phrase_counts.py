@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from yearloom.llm.batches import CHUNK_BYTES, flat_bytes, list_array, list_offsets, offsets_of, scrambled, split_words
 from yearloom.llm.blocks import Block, by_place, dealt_thinly, entries, fold_texts, look_up, map_blocks, structs
-from yearloom.llm.frames import seeded_draw, whole_text, with_total_before
+from yearloom.llm.frames import BROADCAST_BYTES, seeded_draw, whole_text, with_total_before
 from yearloom.llm.suffix_trees import SuffixTree, truncated_suffixes
 from yearloom.llm.tallies import corpus_totals, unpack_totals
 from yearloom.llm.varints import pack, pack_lists, unpack
@@ -36,6 +36,8 @@ MOST_WORDS = 31
 
 _BLOCKS = "codes binary, n_words long, words array<struct<lang: string, word: string, occurrences: long>>"
 _PATHS = "path array<long>, occurrences long"
+# What a word takes in the hash table of a broadcast join, which holds it as a key and in a row.
+_BROADCAST_SIZE = "128 + 2 * octet_length(lang || word)"
 # A group is a number whose remainder by this one is the length of its prefixes. Two marks have the remainder 0.
 _LENGTHS = MOST_WORDS + 1
 _NEEDLESS, _TOO_LARGE = 0, _LENGTHS
@@ -55,6 +57,7 @@ def count_phrases(
     max_words: int = 5,
     group_suffixes: int = GROUP_SUFFIXES,
     block_bytes: int = CHUNK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> PhraseCounts:
@@ -62,7 +65,8 @@ def count_phrases(
 
     Words lie between ASCII white space and ``PHRASE_BREAK``, with A-Z as a-z, and a phrase joins them by one space.
     Overlapping occurrences all count. No task builds a tree of more than ``group_suffixes`` suffixes, which take about
-    300 bytes each. Neither that budget nor ``block_bytes`` changes the result.
+    300 bytes each. The frequent words are broadcast if they fit ``broadcast_bytes``, and else joined by a shuffle.
+    Neither of these bounds changes the result, nor does ``block_bytes``.
 
     A null language is "und", a null text is empty, and a text of any length is read whole. Repeated rows all count.
     Other columns are not read, and an empty table gives no rows.
@@ -76,8 +80,9 @@ def count_phrases(
         blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes, keep)
         words, n_blocks = keep(_summed(entries(blocks, "words"), ["lang", "word"])), blocks.count()
         frequent = keep(_packed_words(words, min_count, half))
-        (too_large,) = frequent.agg(F.count_if(F.col("group") == _TOO_LARGE)).first()
-        routes = look_up(entries(blocks, "words"), frequent.drop("occurrences"), ["lang", "word"], "routes_1")
+        too_large, size = frequent.selectExpr(f"count_if(group = {_TOO_LARGE})", f"sum({_BROADCAST_SIZE})").first()
+        table = frequent.drop("occurrences").hint("broadcast" if (size or 0) <= broadcast_bytes else "merge")
+        routes = look_up(entries(blocks, "words"), table, ["lang", "word"], "routes_1")
         routed = dealt_thinly(blocks.drop("words"), "block", n_blocks).join(keep(routes, large_rows=True), "block")
         release_finished_work(documents.sparkSession)
 
