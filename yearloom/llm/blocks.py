@@ -70,16 +70,17 @@ def entries(blocks: DataFrame, column: str) -> DataFrame:
 
 
 def look_up(asked: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per ``block``, the list ``name`` of those of its entries that a table has: ``place`` and the table's values."""
-    found = asked.select("block", "place", *keys).join(table, list(keys))
-    return found.groupBy("block").agg(F.collect_list(F.struct("place", *table.drop(*keys).columns)).alias(name))
+    """Per ``block``, the struct ``name`` with a list of each ``place`` and value of the entries that a table has."""
+    found, fields = asked.select("block", "place", *keys).join(table, list(keys)), ["place", *table.drop(*keys).columns]
+    listed = found.groupBy("block").agg(F.collect_list(F.struct(*fields)).alias("found"))
+    return listed.select("block", F.struct(*(F.col("found")[field].alias(field) for field in fields)).alias(name))
 
 
-def by_place(found: pa.StructArray | None, field: str, size: int) -> np.ndarray:
-    """One field of a list from ``look_up`` for all ``size`` entries of the block, with 0 for those not found."""
+def by_place(found: pa.StructScalar | None, field: str, size: int) -> np.ndarray:
+    """One field of a struct from ``look_up`` for all ``size`` entries of the block, with 0 for those not found."""
     values = np.zeros(size, np.int64)
     if found is not None:
-        values[found.field("place").to_numpy()] = found.field(field).to_numpy(zero_copy_only=False)
+        values[found["place"].values.to_numpy()] = found[field].values.to_numpy(zero_copy_only=False)
     return values
 
 
@@ -96,4 +97,6 @@ def _cell(value: Any) -> pa.Array:
 
 
 def _value(cell: pa.Scalar) -> Any:
-    return cell.values if isinstance(cell, pa.ListScalar) else cell.as_py()
+    if isinstance(cell, pa.ListScalar):
+        return cell.values
+    return cell if isinstance(cell, pa.StructScalar) and cell.is_valid else cell.as_py()
