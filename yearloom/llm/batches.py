@@ -54,6 +54,14 @@ def coded(pieces: pa.ListArray) -> Words:
     return Words(offsets, encoded.indices.to_numpy(), encoded.dictionary)
 
 
+def commonest_first(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Renumber codes so that common ones are small and pack well. Return them, and the old code of each new one."""
+    order = np.argsort(-np.bincount(codes))
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.arange(len(order))
+    return ranks[codes], order
+
+
 def extend_words(known: pa.Array, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The ``distinct`` words that are new, and the place of every one in the ``known`` words followed by the new."""
     places = np.full(len(distinct), -1, np.int32)

@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.llm.batches import CHUNK_BYTES, offsets_of, owners, scrambled, sorted_hashes, split_words, string_hashes
+from yearloom.llm.batches import (
+    CHUNK_BYTES,
+    commonest_first,
+    offsets_of,
+    owners,
+    scrambled,
+    sorted_hashes,
+    split_words,
+    string_hashes,
+)
 from yearloom.llm.blocks import Block, dealt_thinly, fold_texts, map_blocks
 from yearloom.llm.deleted_interpolation import (
     MOST_ORDER,
@@ -127,18 +136,15 @@ def _fitted_weights(counted: DataFrame, training: Training, order: int) -> np.nd
 
 
 def _fold(chunk: pa.RecordBatch) -> Block:
-    """The texts as codes into the hashes of their distinct tokens. The commonest get the least codes."""
+    """The texts as codes into the hashes of their distinct tokens."""
     offsets, codes, distinct = split_words(pc.ascii_lower(chunk["text"]))
-    codes, distinct = np.insert(codes + 1, offsets[1:], 0), pa.concat_arrays([pa.array([_END]), distinct])
-    commonest_first = np.argsort(-np.bincount(codes))
-    ranks = np.empty(len(distinct), np.int32)
-    ranks[commonest_first] = np.arange(len(distinct))
+    codes, order = commonest_first(np.insert(codes + 1, offsets[1:], 0))
     return {
         "ids": chunk["id"],
         "train": chunk["train"],
         "n_tokens": np.diff(offsets) + 1,
-        "codes": pack(ranks[codes]),
-        "hashes": string_hashes(distinct)[commonest_first].tobytes(),
+        "codes": pack(codes),
+        "hashes": string_hashes(pa.concat_arrays([pa.array([_END]), distinct]))[order].tobytes(),
     }
 
 

@@ -8,9 +8,9 @@ total of the leaves below its node.
 No phrase is more frequent than its parts, so rare words end a suffix, and rare prefixes get no subtree.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from itertools import count, takewhile
+from itertools import accumulate, count, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.llm.batches import CHUNK_BYTES, flat_bytes, list_array, list_offsets, offsets_of, scrambled, split_words
-from yearloom.llm.blocks import Block, by_place, dealt_thinly, entries, fold_texts, look_up, map_blocks, structs
+from yearloom.llm.batches import (
+    CHUNK_BYTES,
+    commonest_first,
+    flat_bytes,
+    list_array,
+    list_offsets,
+    offsets_of,
+    scrambled,
+    split_words,
+)
+from yearloom.llm.blocks import Block, by_place, entries, fold_texts, look_up, map_blocks, structs
 from yearloom.llm.frames import BROADCAST_BYTES, seeded_draw, whole_text, with_total_before
 from yearloom.llm.suffix_trees import SuffixTree, truncated_suffixes
 from yearloom.llm.tallies import corpus_totals, unpack_totals
@@ -41,6 +50,7 @@ _BROADCAST_SIZE = "128 + 2 * octet_length(lang || word)"
 # A group is a number whose remainder by this one is the length of its prefixes. Two marks have the remainder 0.
 _LENGTHS = MOST_WORDS + 1
 _NEEDLESS, _TOO_LARGE = 0, _LENGTHS
+_CLASSES = 64
 
 
 class PhraseCounts(NamedTuple):
@@ -77,16 +87,17 @@ def count_phrases(
     texts = documents.select(lang.alias("lang"), whole_text(text_column).alias("text"))
     half = group_suffixes // 2
     with staging() as keep:
-        blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes, keep)
-        words, n_blocks = keep(_summed(entries(blocks, "words"), ["lang", "word"])), blocks.count()
-        frequent = keep(_packed_words(words, min_count, half))
-        too_large, size = frequent.selectExpr(f"count_if(group = {_TOO_LARGE})", f"sum({_BROADCAST_SIZE})").first()
-        table = frequent.drop("occurrences").hint("broadcast" if (size or 0) <= broadcast_bytes else "merge")
-        routes = look_up(entries(blocks, "words"), table, ["lang", "word"], "routes_1")
-        routed = dealt_thinly(blocks.drop("words"), "block", n_blocks).join(keep(routes, large_rows=True), "block")
+        with staging() as keep_briefly:
+            blocks = fold_texts(texts, _fold, _BLOCKS, block_bytes, keep_briefly)
+            words = keep_briefly(_summed(entries(blocks, "words"), ["lang", "word"]))
+            languages = stage(_summed(words, ["lang"]))
+            frequent, class_starts = _numbered_words(words.where(F.col("occurrences") >= min_count), half, keep)
+            release_finished_work(documents.sparkSession)
+            numbered = keep(_numbered_texts(blocks, frequent, broadcast_bytes), large_rows=True)
         release_finished_work(documents.sparkSession)
 
-        length = 1
+        routed = numbered.withColumn("class_starts", F.lit(class_starts))
+        length, too_large, n_blocks = 1, class_starts[1] - class_starts[0], numbered.count()
         while too_large and length < max_words:
             length += 1
             tally, settle = partial(_open_prefixes, length), partial(_packed_prefixes, min_count, half, length)
@@ -100,33 +111,48 @@ def count_phrases(
             nodes = nodes.union(keep(trunk.where(F.col("occurrences") >= min_count)))
             release_finished_work(documents.sparkSession)
         single_words = frequent.selectExpr("lang", "word AS phrase", "1 AS n_words", "occurrences")
-        return PhraseCounts(stage(single_words.unionByName(_spelt(nodes, frequent))), stage(_summed(words, ["lang"])))
+        return PhraseCounts(stage(single_words.unionByName(_spelt(nodes, frequent))), languages)
 
 
 def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _packed_words(words: DataFrame, min_count: int, half: int) -> DataFrame:
-    """Lay the frequent words end to end by their ``occurrences``, and begin a ``group`` after every half of the budget.
+def _numbered_words(words: DataFrame, half: int, keep: Callable[..., DataFrame]) -> tuple[DataFrame, list[int]]:
+    """Give words a ``number`` from 1 on, class by class, and return them with the first number of each class.
 
-    A word of up to half the budget then cannot overfill the group that it starts in. Larger ones get none. The words
-    lie at least ``min_count`` apart, which also gives each a small ``number``.
+    Class 0 has the words that take more than ``half`` of the budget. Of any other class c, 2**c words fit the budget
+    and make a group, so a word's number tells its group.
     """
-    drawn = words.where(F.col("occurrences") >= min_count).withColumn("draw", seeded_draw(0, "lang", "word"))
-    return with_total_before(drawn, "before", F.col("occurrences"), [], "draw", ["lang", "word"]).selectExpr(
-        *words.columns,
-        f"IF(occurrences > {half}, {_TOO_LARGE}, (before DIV {half}) * {_LENGTHS} + 1) AS group",
-        f"before DIV {min_count} + 1 AS number",
-    )
+    size_class = F.expr(f"IF(occurrences > {half}, 0, length(bin({half} DIV occurrences)))")
+    classed = keep(words.withColumns({"class": size_class, "draw": seeded_draw(0, "lang", "word")}))
+    sizes = dict(classed.groupBy("class").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(_CLASSES - 1)), initial=1))
+    ranked = with_total_before(classed, "before", F.lit(1), ["class"], "draw", ["lang", "word"])
+    number = F.lit(starts)[F.col("class")] + F.col("before")
+    return keep(ranked.select(*words.columns, number.alias("number"))), starts
+
+
+def _numbered_texts(blocks: DataFrame, frequent: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The ``text`` of each block that has a frequent word, as word numbers with 0 for breaks and rare words."""
+
+    def translate(block: Block) -> dict:
+        numbers = np.append(0, by_place(block["found"], "number", block["n_words"]))
+        return {"block": [block["block"]], "text": [pack(numbers[unpack(block["codes"])])]}
+
+    (size,) = frequent.selectExpr(f"coalesce(sum({_BROADCAST_SIZE}), 0)").first()
+    table = frequent.drop("occurrences").hint("broadcast" if size <= broadcast_bytes else "merge")
+    found = look_up(entries(blocks, "words"), table, ["lang", "word"], "found")
+    return map_blocks(blocks.drop("words").join(found, "block"), translate, "block long, text binary")
 
 
 def _packed_prefixes(
     min_count: int, half: int, length: int, totals: np.ndarray, number: int, ranges: int
 ) -> tuple[np.ndarray, int]:
-    """Pack one range of longer prefixes as the words are packed, and count those that are still too large.
+    """Lay one range of longer prefixes end to end, and begin a group after every half of the budget.
 
-    They are told apart by a hash. Two that shared one would only share a group, and would still be counted apart.
+    A prefix of up to half the budget then cannot overfill the group that it starts in. Larger ones are marked. Prefixes
+    are told apart by a hash; two that shared one would only share a group, and would still be counted apart.
     """
     frequent, large = totals >= min_count, totals > half
     before = offsets_of(totals * (frequent & ~large))[:-1]
@@ -151,22 +177,23 @@ def _fold(chunk: pa.RecordBatch) -> Block:
     words, langs = split_words(pieces.flatten()), chunk["lang"].dictionary_encode()
     word_langs = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(words.offsets[list_offsets(pieces)]))
     distinct = pa.array(word_langs << 32 | words.codes).dictionary_encode()
-    codes, (lang, word) = distinct.indices.to_numpy(), np.divmod(distinct.dictionary.to_numpy(), 1 << 32)
+    codes, order = commonest_first(distinct.indices.to_numpy())
+    lang, word = np.divmod(distinct.dictionary.to_numpy()[order], 1 << 32)
     listed = structs(lang=langs.dictionary.take(lang), word=words.distinct.take(word), occurrences=np.bincount(codes))
     return {"codes": pack(np.insert(codes + 1, words.offsets[1:], 0)), "n_words": len(listed), "words": listed}
 
 
 def _routed_text(block: Block) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
-    """The block's word numbers, with 0 for breaks and rare words, and the group of the suffix that starts at each.
+    """The block's word numbers, and the group of the suffix that starts at each.
 
     Also, for each length of prefix from 2 on, the starts of the suffixes for which it was still too large.
     """
-    codes, trunk = unpack(block["codes"]), {}
-    text, groups = (
-        np.append(0, by_place(block["routes_1"], field, block["n_words"]))[codes] for field in ("number", "group")
-    )
+    text, class_starts, trunk = unpack(block["text"]), block["class_starts"].to_numpy().astype(np.int64), {}
+    classes = np.searchsorted(class_starts[1:], text, "right")
+    groups = (((text - class_starts[classes]) >> classes) * _CLASSES + classes) * _LENGTHS + 1
+    groups[classes == 0] = _TOO_LARGE
     # A suffix of one word adds nothing to what is known of that word.
-    groups[np.roll(text, -1) == 0] = _NEEDLESS
+    groups[(text == 0) | (np.roll(text, -1) == 0)] = _NEEDLESS
     for length in takewhile(lambda length: f"routes_{length}" in block, count(2)):
         starts, hashes = _lengthened(text, groups, length)
         groups[groups == _TOO_LARGE] = _NEEDLESS
