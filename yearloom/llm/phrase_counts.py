@@ -45,8 +45,6 @@ MOST_WORDS = 31
 
 _BLOCKS = "codes binary, n_words long, words array<struct<lang: string, word: string, occurrences: long>>"
 _PATHS = "path array<long>, occurrences long"
-# What a word takes in the hash table of a broadcast join, which holds it as a key and in a row.
-_BROADCAST_SIZE = "128 + 2 * octet_length(lang || word)"
 # A group is a number whose remainder by this one is the length of its prefixes. Two marks have the remainder 0.
 _LENGTHS = MOST_WORDS + 1
 _NEEDLESS, _TOO_LARGE = 0, _LENGTHS
@@ -75,8 +73,8 @@ def count_phrases(
 
     Words lie between ASCII white space and ``PHRASE_BREAK``, with A-Z as a-z, and a phrase joins them by one space.
     Overlapping occurrences all count. No task builds a tree of more than ``group_suffixes`` suffixes, which take about
-    300 bytes each. The frequent words are broadcast if they fit ``broadcast_bytes``, and else joined by a shuffle.
-    Neither of these bounds changes the result, nor does ``block_bytes``.
+    300 bytes each. The frequent words, and the groups of each length of prefix, are broadcast if they fit
+    ``broadcast_bytes``, and else joined by a shuffle. Neither bound changes the result, nor does ``block_bytes``.
 
     A null language is "und", a null text is empty, and a text of any length is read whole. Repeated rows all count.
     Other columns are not read, and an empty table gives no rows.
@@ -102,7 +100,9 @@ def count_phrases(
             length += 1
             tally, settle = partial(_open_prefixes, length), partial(_packed_prefixes, min_count, half, length)
             routes, too_large = corpus_totals(routed, n_blocks, tally, settle=settle, store=keep)
-            routed = routed.join(routes.withColumnRenamed("totals", f"routes_{length}"), "block", "left")
+            small = _total(routes, "aggregate(totals, 0L, (size, part) -> size + length(part) + 16)") <= broadcast_bytes
+            routes = routes.withColumnRenamed("totals", f"routes_{length}").hint("broadcast" if small else "merge")
+            routed = routed.join(routes, "block", "left")
 
         groups = map_blocks(routed, partial(_leaves, max_words), "group long, leaves binary").groupBy("group")
         nodes = groups.applyInArrow(lambda leaves: _subtree_counts(min_count, max_words, leaves), _PATHS)
@@ -134,16 +134,35 @@ def _numbered_words(words: DataFrame, half: int, keep: Callable[..., DataFrame])
 
 
 def _numbered_texts(blocks: DataFrame, frequent: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """The ``text`` of each block that has a frequent word, as word numbers with 0 for breaks and rare words."""
+    """The ``text`` of each block as word numbers, with 0 for breaks and rare words."""
 
-    def translate(block: Block) -> dict:
-        numbers = np.append(0, by_place(block["found"], "number", block["n_words"]))
-        return {"block": [block["block"]], "text": [pack(numbers[unpack(block["codes"])])]}
+    def translated(rows: DataFrame, numbers: Callable[[Block], np.ndarray]) -> DataFrame:
+        def translate(block: Block) -> dict:
+            return {"block": [block["block"]], "text": [pack(np.append(0, numbers(block))[unpack(block["codes"])])]}
 
-    (size,) = frequent.selectExpr(f"coalesce(sum({_BROADCAST_SIZE}), 0)").first()
-    table = frequent.drop("occurrences").hint("broadcast" if size <= broadcast_bytes else "merge")
-    found = look_up(entries(blocks, "words"), table, ["lang", "word"], "found")
-    return map_blocks(blocks.drop("words").join(found, "block"), translate, "block long, text binary")
+        return map_blocks(rows, translate, "block long, text binary")
+
+    if _total(frequent, "octet_length(lang || word) + 16") > broadcast_bytes:
+        found = look_up(entries(blocks, "words"), frequent.drop("occurrences").hint("merge"), ["lang", "word"], "found")
+        answered = blocks.drop("words").join(found, "block")
+        return translated(answered, lambda block: by_place(block["found"], "number", block["n_words"]))
+
+    in_order = frequent.drop("occurrences").toArrow().sort_by("number")
+    known = blocks.sparkSession.sparkContext.broadcast(_labelled(in_order).combine_chunks())
+
+    def places(block: Block) -> np.ndarray:
+        words = _labelled(pa.Table.from_struct_array(block["words"]))
+        return pc.index_in(words, known.value).fill_null(-1).to_numpy() + 1
+
+    return translated(blocks, places)
+
+
+def _labelled(words: pa.Table) -> pa.ChunkedArray:
+    return pc.binary_join_element_wise(words["word"], words["lang"], " ")
+
+
+def _total(rows: DataFrame, amount: str) -> int:
+    return rows.selectExpr(f"sum({amount})").first()[0] or 0
 
 
 def _packed_prefixes(
