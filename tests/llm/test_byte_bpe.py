@@ -76,7 +76,7 @@ def test_every_code_point_is_split_as_by_the_library(spark):
 def test_very_long_words_are_encoded_as_by_the_library(spark, chance):
     alphabets = {string.ascii_lowercase: 100_000, string.digits: 30_000, "ACGT": 30_000, "日本語のテキスト": 9000, "-=": 9000}
     words = ["".join(chance.choice(list(letters), size)) for letters, size in alphabets.items()]
-    words += ["-" * 13_001, "ab" * 7001, *(words[0][:size] for size in (23, 24, 25, 48, 6143, 6144, 6145))]
+    words += ["-" * 13_001, "ab" * 7001, *(words[0][:size] for size in (96, 97, 120, 121, 6143, 6144, 6145))]
     name = "byte_bpe_50k.tiktoken"
     ids = BytePairCodec.from_file(vocabulary_file(name)).encode_word(F.col("text").cast("binary"))
     encoded = numbered(spark, words).coalesce(2).select(ids).collect()

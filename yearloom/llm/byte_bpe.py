@@ -40,7 +40,7 @@ _SYMBOL_BYTES = 4
 _RULES_PER_SLOT, _SIZES_PER_SLOT = 2, 64
 # The bytes of a window, and how many pieces before it are merged again with it. The last holds any word whole.
 _WINDOWS = ((24, 6), (256, 128), (1 << 30, 1 << 28))
-_WINDOWS_PER_RUN = 256
+_WINDOWS_PER_RUN, _LONGEST_WITHOUT_WINDOWS = 256, 96
 # What a lookup in the rank map begins with. Rules sort first.
 _RULE, _NO_RULE = ":", "~"
 _WORDS_PER_FOLD, _WORDS_UNFOLDED_AT_ONCE = 1 << 20, 1 << 16
@@ -71,12 +71,18 @@ class BytePairCodec:
         return F.regexp_extract_all(text, F.lit(f"(?U){self._pattern}"), 0)
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of a word's bytes, from the narrowest windows that can all be joined."""
+        """The ids of a word's bytes. A long word is merged in the narrowest windows that can all be joined."""
 
-        def attempt(found: Column, window: Column) -> Column:
-            return F.coalesce(found, self._merged_in_windows(word, window[0], window[1]))
+        def encode(rank_map: Column) -> Column:
+            def attempt(found: Column, window: Column) -> Column:
+                return F.coalesce(found, self._merged_in_windows(rank_map, word, window[0], window[1]))
 
-        return F.aggregate(F.lit([*map(list, _WINDOWS)]), F.lit(None).cast("binary"), attempt, _ids)
+            whole = F.when(F.length(word) <= _LONGEST_WITHOUT_WINDOWS, self._merged(rank_map, word, _ids))
+            windows = F.lit([*map(list, _WINDOWS)])
+            return whole.otherwise(F.aggregate(windows, F.lit(None).cast("binary"), attempt, _ids))
+
+        # As the argument of a lambda, the literal stands in the plan once and serves both ways.
+        return F.transform(F.array(self._rank_map), encode)[0]
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for. A null list gives null; a null or unknown id is an error."""
@@ -85,7 +91,7 @@ class BytePairCodec:
         unknown = F.raise_error("an id is not in the vocabulary")
         return F.array_join(F.transform(ids, lambda rank: F.coalesce(F.get(pieces, rank), unknown)), "").cast("binary")
 
-    def _merged_in_windows(self, word: Column, width: Column, reopened: Column) -> Column:
+    def _merged_in_windows(self, rank_map: Column, word: Column, width: Column, reopened: Column) -> Column:
         """The pieces of a word, or null if some window changes even the first of the pieces that it reopens.
 
         Windows are taken in runs that see only the last pieces, so that the others are not copied for each window.
@@ -103,7 +109,7 @@ class BytePairCodec:
                 return F.when(F.startswith(again, F.substring(tail, 1, _SYMBOL_BYTES)), F.concat(settled, again))
 
             def merge(back: Column) -> Column:
-                return self._merged(F.substring(word, start - back + 1, back + width), join)
+                return self._merged(rank_map, F.substring(word, start - back + 1, back + width), join)
 
             return F.aggregate(_ids(tail), F.lit(0), lambda back, rank: back + self._size(rank), merge)
 
@@ -114,7 +120,7 @@ class BytePairCodec:
 
         return F.aggregate(F.sequence(F.lit(0), last_byte, run_bytes), F.lit(b""), add_run)
 
-    def _merged(self, raw: Column, finish: Callable[[Column], Column]) -> Column:
+    def _merged(self, rank_map: Column, raw: Column, finish: Callable[[Column], Column]) -> Column:
         """A fold over some bytes that carries out the merge of lowest rank until none is left."""
         byte_symbols = "".join(self._symbol(bytes([byte])) for byte in range(256))
         symbols = F.translate(F.decode(raw, "ISO-8859-1"), "".join(map(chr, range(256))), byte_symbols)
@@ -124,7 +130,7 @@ class BytePairCodec:
 
         def step(before: Column, _: Column) -> Column:
             size = F.length(before["pieces"])
-            merged = state(self._merge_lowest(before["pieces"]), size)
+            merged = state(self._merge_lowest(rank_map, before["pieces"]), size)
             return F.when((size < before["previous_size"]) & (size > _SYMBOL_BYTES), merged).otherwise(before)
 
         unmerged, steps = state(symbols, _SYMBOL_BYTES * F.length(raw) + 1), F.array_repeat(F.lit(0), F.length(raw) - 1)
@@ -138,7 +144,7 @@ class BytePairCodec:
         slot = slots[F.floor(rank / _SIZES_PER_SLOT)].cast("string")
         return F.ascii(F.substring(slot, rank % _SIZES_PER_SLOT + 1, 1))
 
-    def _merge_lowest(self, pieces: Column) -> Column:
+    def _merge_lowest(self, rank_map: Column, pieces: Column) -> Column:
         """Look up every pair of neighbours, and carry out the rule of lowest rank, if there is one."""
         starts = F.sequence(F.lit(1), F.length(pieces) - 2 * _SYMBOL_BYTES + 1, F.lit(_SYMBOL_BYTES))
         pairs = F.transform(starts, lambda start: F.substring(pieces, start, 2 * _SYMBOL_BYTES))
@@ -148,11 +154,14 @@ class BytePairCodec:
             merged, left, right = (F.substring(rule, place, 1) for place in (2, 4, 6))
             return F.when(rule.startswith(_RULE), F.replace(symbols, F.concat(left, right), merged)).otherwise(symbols)
 
-        return F.aggregate(pairs, F.lit(_NO_RULE), lambda lowest, pair: F.least(lowest, self._rule(pair)), carry_out)
+        def lower(lowest: Column, pair: Column) -> Column:
+            return F.least(lowest, self._rule(rank_map, pair))
+
+        return F.aggregate(pairs, F.lit(_NO_RULE), lower, carry_out)
 
-    def _rule(self, pair: Column) -> Column:
+    def _rule(self, rank_map: Column, pair: Column) -> Column:
         """What follows a pair in its slot of the rank map, or the whole slot if the pair is not in it."""
-        slot = self._rank_map[F.crc32(pair) % self._slots]
+        slot = rank_map[F.crc32(pair) % self._slots]
         return F.call_function("substring_index", slot.cast("string"), pair.cast("string"), F.lit(-1))
 
     @cached_property
