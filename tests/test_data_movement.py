@@ -1,5 +1,7 @@
 """What the jobs shuffle and sort. Automatic broadcasts are off, so the plans are those of large tables."""
 
+import re
+
 import pytest
 
 from tests.plans import plan_of, shuffle_keys
@@ -31,3 +33,14 @@ def test_editions_are_compared_exactly_without_shuffling_every_key(work):
         "near": (1, 1, 0, 0, 0),
         "moved": (2, 2, 1, 1, 1),
     }
+
+
+@pytest.mark.parametrize("room", [1000, 0])
+def test_replaced_runs_are_dropped_in_place_while_they_fit_a_broadcast(work, monkeypatch, room):
+    monkeypatch.setattr("yearloom.operators.partitioning.LOOKUP_BYTES", room)
+    dataset, rows = work.dataset("rows"), work.spark.range(6).selectExpr("string(id % 3) AS run", "id")
+    dataset.write(rows)
+    current = dataset.upsert(rows.where("id = 1"), rows.where("id < 2").select("run"))
+    assert bool(re.search("BroadcastHashJoin.*LeftAnti", plan_of(current))) == (room > 0)
+    assert sorted(row.id for row in current.collect()) == [1, 2, 5]
+    assert dataset.compact().count() == 3 and "replaced_bytes" not in dataset.marker()
