@@ -5,8 +5,11 @@ import re
 import pytest
 
 from tests.plans import plan_of, shuffle_keys
+from tests.tables import REGIONS, frame, series
+from yearloom.learning.upscaling import member_sums, upscaling_targets
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
+from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
 
 
@@ -44,3 +47,17 @@ def test_replaced_runs_are_dropped_in_place_while_they_fit_a_broadcast(work, mon
     assert bool(re.search("BroadcastHashJoin.*LeftAnti", plan_of(current))) == (room > 0)
     assert sorted(row.id for row in current.collect()) == [1, 2, 5]
     assert dataset.compact().count() == 3 and "replaced_bytes" not in dataset.marker()
+
+
+def test_members_are_added_up_without_shuffling_points_or_their_copies(work):
+    east, north, _ = REGIONS
+    rows = series({2020: 1, 2021: 5, 2030: 2}, region=east) + series({2020: 1, 2021: 4}, region=east, unit="PJ/yr")
+    rows += series({2020: 3, 2021: 3, 2030: 3}, region=north, unit=None) + series({2030: 9}, scale="r5", region="A")
+    membership = work.spark.createDataFrame([("r5", "A", east), ("r5", "A", north)], ["scale", "region", "member"])
+    sums = member_sums(frame(work.spark, "observations", rows), stage(upscaling_targets(membership, REGIONS)))
+    shuffles = shuffle_keys(plan_of(sums))
+    assert len(shuffles) == 2 and shuffles[0] == ["model", "scenario", "variable"] and "year" not in shuffles[1]
+    assert sorted(sums.select("year", "unit", "other_unit", "value", "members").collect()) == [
+        (2020, "PJ/yr", "PJ/yr", 4, 2),
+        (2021, "EJ/yr", "EJ/yr", 8, 2),
+    ]

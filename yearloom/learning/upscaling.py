@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.learning.membership import written_membership
-from yearloom.operators.selection import additive, region_names, regional
+from yearloom.operators import strips
+from yearloom.operators.partitioning import broadcast_if_small, spread
+from yearloom.operators.selection import additive, region_names
 from yearloom.products.product import publish_report
+from yearloom.session import release_finished_work
 from yearloom.sources.scratch import staged
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import COARSE_SCALES, KEY, REST_OF_WORLD, RUN, SERIES, WORLD, WORLD_SCALE
+from yearloom.vocabulary import COARSE_SCALES, REGIONAL_SCALE, REST_OF_WORLD, RUN, SERIES, WORLD, WORLD_SCALE
 
 
 def upscaling_targets(membership: DataFrame, regions: Sequence[str]) -> DataFrame:
@@ -25,28 +28,37 @@ def member_sums(observations: DataFrame, targets: DataFrame) -> DataFrame:
     """The sum for each key of a target that is not observed, if only the rest of the world may be missing from it.
 
     ``unit`` and ``other_unit`` are the first and the last unit among the values. The observed keys go through the
-    same aggregation as the values, which spares a join of two large tables.
+    same aggregation as the values, which spares a join of two large tables. The strips of a run and variable are
+    brought together before they are copied for their targets, so no copy and no single point is shuffled.
     """
-    observations = additive(observations)
-    points = (
-        regional(observations)
-        .groupBy(*RUN, "variable", "year", F.col("region").alias("member"))
-        .agg(F.max(F.struct("value", "unit")).alias("point"))
-    )
-    observed = observations.where(F.col("scale").isin(*COARSE_SCALES)).select(KEY)
-    complete = F.count_if(F.col("member") != REST_OF_WORLD) == F.max("required")
-    return (
-        points.join(targets, "member")
-        .unionByName(observed, allowMissingColumns=True)
-        .groupBy(KEY)
+    points = additive(observations).where(F.col("scale").isin(REGIONAL_SCALE, *COARSE_SCALES))
+    series = strips.greatest_only(spread(strips.pack(points, [*SERIES, "unit"]), [*RUN, "variable"]), SERIES, "unit")
+    targets = broadcast_if_small(targets.withColumnsRenamed({"scale": "target_scale", "region": "target"}))
+    member, years = F.col("member"), strips.filled_years("value")
+    by_unit = (
+        series.join(targets, (F.col("scale") == REGIONAL_SCALE) & (F.col("region") == member), "left")
+        .where(member.isNotNull() | (F.col("scale") != REGIONAL_SCALE))
+        .withColumns({"scale": F.coalesce("target_scale", "scale"), "region": F.coalesce("target", "region")})
+        .groupBy(*SERIES, "origin", "unit")
         .agg(
-            F.min("point.unit").alias("unit"),
-            F.max("point.unit").alias("other_unit"),
-            F.sum("point.value").alias("value"),
-            F.count("*").alias("members"),
-            (complete & F.bool_and(F.col("member").isNotNull())).alias("derivable"),
+            strips.across_strips("sum", "value").alias("value"),
+            strips.across_strips("count", "value").alias("members"),
+            F.max("required").alias("required"),
+            F.bit_or(F.when(member.isNull(), years).otherwise(0)).alias("observed"),
+            F.bit_or(F.when(member == REST_OF_WORLD, years).otherwise(0)).alias("with_rest"),
         )
-        .where("derivable")
+    )
+    sums = by_unit.groupBy(*SERIES, "origin").agg(
+        strips.across_strips("sum", "value").alias("value"),
+        strips.across_strips("sum", "members").alias("members"),
+        strips.across_labels("min", "unit", "value").alias("unit"),
+        strips.across_labels("max", "unit", "value").alias("other_unit"),
+        F.max("required").alias("required"),
+        *(F.bit_or(mask).alias(mask) for mask in ("observed", "with_rest")),
+    )
+    return (
+        strips.unpack(sums, "value", "members", "unit", "other_unit", masks=["observed", "with_rest"])
+        .where("NOT observed AND members - int(with_rest) = required")
         .select(*SERIES, "unit", "other_unit", "year", "value", "members")
     )
 
@@ -62,5 +74,6 @@ def upscale_regional_runs(spark: SparkSession, data_dir: str, output_dir: str |
     targets = upscaling_targets(written_membership(work), region_names(work.table("region_list")))
     one_unit = F.col("unit").eqNullSafe(F.col("other_unit"))
     with staged(spark, targets) as targets, staged(spark, member_sums(work.table("observations"), targets)) as sums:
+        release_finished_work(spark)
         publish_report(work, "upscale_regional_runs", "mixed_units", sums.where(~one_unit).drop("value"))
         return work.dataset("upscaled_observations").write(sums.where(one_unit).drop("other_unit"), "scale")
