@@ -6,6 +6,7 @@ import pytest
 
 from tests.plans import plan_of, shuffle_keys
 from tests.tables import REGIONS, frame, series
+from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.upscaling import member_sums, upscaling_targets
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
@@ -61,3 +62,9 @@ def test_members_are_added_up_without_shuffling_points_or_their_copies(work):
         (2020, "PJ/yr", "PJ/yr", 4, 2),
         (2021, "EJ/yr", "EJ/yr", 8, 2),
     ]
+
+
+def test_totals_are_divided_in_compiled_code_and_never_shuffled_by_peer_group(work):
+    text = plan_of(downscale_coarse_runs(work.spark, work.data_dir))
+    assert all(keys == ["model", "scenario"] for keys in shuffle_keys(text) if "ssp" not in keys)
+    assert not any("variable" in keys for keys in shuffle_keys(text)) and "map_from_arrays" not in text
