@@ -10,8 +10,10 @@ from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.upscaling import member_sums, upscaling_targets
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
+from yearloom.products.shares import growth_shares
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
+from yearloom.vocabulary import PLACE
 
 
 @pytest.fixture
@@ -68,3 +70,8 @@ def test_totals_are_divided_in_compiled_code_and_never_shuffled_by_peer_group(wo
     text = plan_of(downscale_coarse_runs(work.spark, work.data_dir))
     assert all(keys == ["model", "scenario"] for keys in shuffle_keys(text) if "ssp" not in keys)
     assert not any("variable" in keys for keys in shuffle_keys(text)) and "map_from_arrays" not in text
+
+
+def test_yearly_supply_is_shuffled_once_for_its_growth_shares(work):
+    supply = work.table("observations").drop("scale", "category")
+    assert shuffle_keys(plan_of(growth_shares(supply))) == [PLACE]
