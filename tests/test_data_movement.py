@@ -6,6 +6,7 @@ import pytest
 
 from tests.plans import plan_of, shuffle_keys
 from tests.tables import REGIONS, frame, series
+from yearloom.ingest.submissions import observations_as_of
 from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.upscaling import member_sums, upscaling_targets
 from yearloom.plans.release import release_changes
@@ -75,3 +76,8 @@ def test_totals_are_divided_in_compiled_code_and_never_shuffled_by_peer_group(wo
 def test_yearly_supply_is_shuffled_once_for_its_growth_shares(work):
     supply = work.table("observations").drop("scale", "category")
     assert shuffle_keys(plan_of(growth_shares(supply))) == [PLACE]
+
+
+def test_an_earlier_state_is_put_together_from_series_and_not_from_points(work):
+    shuffles = shuffle_keys(plan_of(observations_as_of(work.spark, work.data_dir)))
+    assert shuffles and not any("year" in keys for keys in shuffles)
