@@ -6,6 +6,7 @@ import pytest
 
 from tests.plans import plan_of, shuffle_keys
 from tests.tables import REGIONS, frame, series
+from yearloom.analysis.metals import metal_per_avoided_co2
 from yearloom.ingest.submissions import observations_as_of
 from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.upscaling import member_sums, upscaling_targets
@@ -81,3 +82,8 @@ def test_yearly_supply_is_shuffled_once_for_its_growth_shares(work):
 def test_an_earlier_state_is_put_together_from_series_and_not_from_points(work):
     shuffles = shuffle_keys(plan_of(observations_as_of(work.spark, work.data_dir)))
     assert shuffles and not any("year" in keys for keys in shuffles)
+
+
+def test_demand_meets_its_savings_before_it_is_expanded_to_years(work):
+    shuffles = shuffle_keys(plan_of(metal_per_avoided_co2(work.spark, work.data_dir)))
+    assert shuffles and not any("year" in keys for keys in shuffles)

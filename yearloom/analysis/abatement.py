@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.numeric import is_finite, without_noise
+from yearloom.operators.partitioning import spread
 from yearloom.operators.reshape import pivot
 from yearloom.products.emissions import EMISSIONS_PRODUCT, SECTORS
 from yearloom.products.product import build_products
@@ -14,14 +15,25 @@ from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import PLACE, PLACE_YEAR
 
 
-def yearly_savings(emissions: DataFrame, sectors: Sequence[str] = SECTORS) -> DataFrame:
-    """``actual``, ``bau`` and the ``saving`` between them, per sector and year in which both are finite."""
+def yearly_savings(
+    emissions: DataFrame, sectors: Sequence[str] = SECTORS, shares: DataFrame | None = None
+) -> DataFrame:
+    """``actual``, ``bau`` and the ``saving`` between them, per sector and year in which both are finite.
+
+    ``shares`` has at most one row per place and year. Its other columns are added, and ``has_shares`` is true where
+    it has a row. It goes through the same shuffle as the emissions, which leaves the years of a place together.
+    """
     scopes = [scope for sector in sectors for scope in (sector, f"{sector}_bau")]
     pairs = ", ".join(f"'{sector}', {sector}, {sector}_bau" for sector in sectors)
     actual, bau = F.col("actual"), F.col("bau")
+    rows, added = emissions, []
+    if shares is not None:
+        shares = shares.withColumn("has_shares", F.lit(True))
+        added = [name for name in shares.columns if name not in PLACE_YEAR]
+        rows = spread(rows.unionByName(shares.withColumn("scope", F.lit(scopes[0])), allowMissingColumns=True), PLACE)
     return (
-        pivot(emissions, PLACE_YEAR, "scope", {scope: scope for scope in scopes})
-        .selectExpr(*PLACE_YEAR, f"stack({len(sectors)}, {pairs}) AS (sector, actual, bau)")
+        pivot(rows, PLACE_YEAR, "scope", {scope: scope for scope in scopes}, *(F.max(name).alias(name) for name in added))
+        .selectExpr(*PLACE_YEAR, *added, f"stack({len(sectors)}, {pairs}) AS (sector, actual, bau)")
         .where(is_finite(actual) & is_finite(bau))
         .withColumn("saving", without_noise(bau - actual))
     )

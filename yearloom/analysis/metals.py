@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.analysis.abatement import yearly_savings
 from yearloom.operators.interpolate import interpolate_yearly
+from yearloom.operators.series import in_year, year_lookup
 from yearloom.products.emissions import EMISSIONS_PRODUCT
 from yearloom.products.product import build_products
 from yearloom.products.shares import SHARES_PRODUCT
@@ -18,10 +19,14 @@ LEAST_SAVING = 1e-6
 
 def savings_by_technology(emissions: DataFrame, shares: DataFrame) -> DataFrame:
     """The yearly ``saving`` of each ``subdim``: that of transport for ``ev``, and that of power by growth shares."""
-    vehicles = yearly_savings(emissions, ["trp"]).selectExpr(*PLACE_YEAR, "'ev' AS subdim", "saving")
-    credits = "stack(2, 'pv', saving * pv_share, 'wind', saving * (onshore_share + offshore_share)) AS (subdim, saving)"
-    power = yearly_savings(emissions, ["ele"]).join(shares.hint("merge"), PLACE_YEAR).selectExpr(*PLACE_YEAR, credits)
-    return vehicles.unionByName(power)
+    shares = shares.selectExpr(*PLACE_YEAR, "pv_share", "onshore_share + offshore_share AS wind_share")
+    credits = "stack(3, 'ev', saving, 'pv', saving * pv_share, 'wind', saving * wind_share) AS (subdim, saving)"
+    return (
+        yearly_savings(emissions, ["ele", "trp"], shares)
+        .selectExpr(*PLACE_YEAR, "sector", "has_shares", credits)
+        .where("IF(subdim = 'ev', sector = 'trp', sector = 'ele' AND has_shares)")
+        .select(*PLACE_YEAR, "subdim", "saving")
+    )
 
 
 def metal_intensities(demand: DataFrame, savings: DataFrame) -> DataFrame:
@@ -29,8 +34,9 @@ def metal_intensities(demand: DataFrame, savings: DataFrame) -> DataFrame:
     series = [*PLACE, "subdim", "element"]
     points = demand_by_technology(demand.dropna()).where(F.col("subdim").isin("ev", "pv", "wind"))
     return (
-        interpolate_yearly(points, series, method="linear")
-        .join(savings.hint("merge"), [*PLACE_YEAR, "subdim"])
+        interpolate_yearly(points, series, method="linear", beside=year_lookup(savings, [*PLACE, "subdim"], "saving"))
+        .withColumn("saving", in_year("saving"))
+        .where(F.col("saving").isNotNull())
         .groupBy(series)
         .agg(F.count("*").alias("years"), F.sum("value").alias("demand_kt"), F.sum("saving").alias("avoided_mt"))
         .withColumn("kt_per_mt", F.when(F.col("avoided_mt") > LEAST_SAVING, F.try_divide("demand_kt", "avoided_mt")))
