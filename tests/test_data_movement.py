@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.plans import plan_of, shuffle_keys
 from tests.tables import REGIONS, frame, series
@@ -15,7 +16,7 @@ from yearloom.products.capacity import CAPACITY_PRODUCT
 from yearloom.products.shares import growth_shares
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
-from yearloom.vocabulary import PLACE
+from yearloom.vocabulary import PLACE, SCALES
 
 
 @pytest.fixture
@@ -87,3 +88,17 @@ def test_an_earlier_state_is_put_together_from_series_and_not_from_points(work):
 def test_demand_meets_its_savings_before_it_is_expanded_to_years(work):
     shuffles = shuffle_keys(plan_of(metal_per_avoided_co2(work.spark, work.data_dir)))
     assert shuffles and not any("year" in keys for keys in shuffles)
+
+
+def test_any_session_writes_all_scales_at_once_and_is_left_as_it_was(work, monkeypatch):
+    setting, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        seen.append(int(work.spark.conf.get(setting)))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    work.spark.conf.unset(setting)
+    observations = work.table("observations")
+    assert work.dataset("observations").write(observations, "scale").count() == observations.count()
+    assert seen[0] >= len(SCALES) and work.spark.conf.get(setting, None) is None
