@@ -10,6 +10,7 @@ from tests.tables import REGIONS, frame, series
 from yearloom.analysis.metals import metal_per_avoided_co2
 from yearloom.ingest.submissions import observations_as_of
 from yearloom.learning.downscaling import downscale_coarse_runs
+from yearloom.learning.power_gaps import power_years
 from yearloom.learning.upscaling import member_sums, upscaling_targets
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
@@ -102,3 +103,9 @@ def test_any_session_writes_all_scales_at_once_and_is_left_as_it_was(work, monke
     observations = work.table("observations")
     assert work.dataset("observations").write(observations, "scale").count() == observations.count()
     assert seen[0] >= len(SCALES) and work.spark.conf.get(setting, None) is None
+
+
+def test_yearly_power_rows_are_not_merged_into_few_tasks(work):
+    points = work.table("observations").drop("scale", "category")
+    years = power_years(points.withColumnRenamed("variable", "scope"), points, work.table("run_families"))
+    assert re.search(r"Exchange hashpartitioning\(model#\d+, scenario#\d+, region#.*REPARTITION_BY_NUM", plan_of(years))

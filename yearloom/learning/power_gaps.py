@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.operators.counterfactual import business_as_usual, with_peak_intensity
-from yearloom.operators.partitioning import as_lookup
+from yearloom.operators.partitioning import as_lookup, broadcast_if_small, spread
 from yearloom.operators.reshape import pivot, with_all
 from yearloom.operators.runs import known_families
 from yearloom.products.emissions import EMISSIONS_PRODUCT
@@ -25,9 +25,11 @@ def power_years(emissions: DataFrame, supply: DataFrame, run_families: DataFrame
     """
     long = emissions.withColumnRenamed("scope", "variable").unionByName(supply).where(F.col("value").isNotNull())
     # The products have one row per key, so nothing would combine before this shuffle, which also serves the window.
-    wide = pivot(long.repartition(*PLACE), PLACE_YEAR, "variable", {"co2": "ele", "supply": ELECTRICITY})
+    # Yearly rows compress so well that tasks sized by their shuffled bytes would hold millions of them.
+    wide = pivot(spread(long, PLACE), PLACE_YEAR, "variable", {"co2": "ele", "supply": ELECTRICITY})
     absent = [F.when(F.count(name).over(Window.partitionBy(PLACE)) == 0, name) for name in _QUANTITIES]
-    return wide.withColumn("filled", F.coalesce(*absent, F.lit("none"))).join(known_families(run_families), RUN, "left")
+    families = broadcast_if_small(stage(known_families(run_families)))
+    return wide.withColumn("filled", F.coalesce(*absent, F.lit("none"))).join(families, RUN, "left")
 
 
 def filled_years(years: DataFrame) -> DataFrame:
@@ -64,6 +66,6 @@ def infill_power_counterfactual(spark: SparkSession, data_dir: str, output_dir:
     filled = stage(filled_years(years))
     publish_report(work, "infill_power_counterfactual", "unfilled_series", unfilled_series(filled))
     rows = years.where(F.col("filled") == "none").unionByName(filled, allowMissingColumns=True)
-    return with_peak_intensity(with_all(rows, *_QUANTITIES), PLACE, {"ele": _QUANTITIES}).select(
+    return with_peak_intensity(spread(with_all(rows, *_QUANTITIES), PLACE), PLACE, {"ele": _QUANTITIES}).select(
         *PLACE_YEAR, *_QUANTITIES, "filled", "donors", business_as_usual("ele", "supply").alias("bau")
     )
