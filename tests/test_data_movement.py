@@ -17,6 +17,7 @@ from yearloom.products.capacity import CAPACITY_PRODUCT
 from yearloom.products.shares import growth_shares
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
+from yearloom.streaming.monitors import revision_alerts, stored_cells
 from yearloom.vocabulary import PLACE, SCALES
 
 
@@ -109,3 +110,10 @@ def test_yearly_power_rows_are_not_merged_into_few_tasks(work):
     points = work.table("observations").drop("scale", "category")
     years = power_years(points.withColumnRenamed("variable", "scope"), points, work.table("run_families"))
     assert re.search(r"Exchange hashpartitioning\(model#\d+, scenario#\d+, region#.*REPARTITION_BY_NUM", plan_of(years))
+
+
+def test_stored_series_that_a_batch_lacks_are_dropped_before_their_shuffle(work):
+    cells = stage(stored_cells(work.table("observations")))
+    text = plan_of(revision_alerts(work.table("submissions"), cells, 0.1))
+    above_scan = text[: re.search("FileScan.*stored#", text).start()]
+    assert above_scan.rfind("BroadcastHashJoin") > above_scan.rindex("Exchange")

@@ -8,6 +8,7 @@ from yearloom.operators.partitioning import as_lookup
 from yearloom.operators.reshape import pivot
 from yearloom.operators.runs import distinct_runs, only_runs
 from yearloom.operators.selection import regional
+from yearloom.operators.sieve import probably_among
 from yearloom.sources.run_lookup import RunLookup, write_run_lookup
 from yearloom.sources.schemas import SUBMISSION_YEARS
 from yearloom.sources.tables import Workspace
@@ -57,7 +58,7 @@ def stored_lookup(work: Workspace) -> RunLookup:
 
 def revision_alerts(submissions: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
     """The submissions that move a value of the stored ``cells`` by more than ``tolerance`` times its size."""
-    stored = only_runs(cells, distinct_runs(submissions))
+    stored = only_runs(probably_among(cells, submissions, SERIES), distinct_runs(submissions))
     pairs = ", ".join(
         f"struct({year} AS year, abs({cell} - stored[{i}]) AS change, abs(stored[{i}]) AS size)"
         for i, (cell, year) in enumerate(SUBMISSION_YEARS.items())
