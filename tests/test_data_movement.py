@@ -12,6 +12,7 @@ from yearloom.ingest.submissions import observations_as_of
 from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.power_gaps import power_years
 from yearloom.learning.upscaling import member_sums, upscaling_targets
+from yearloom.operators.percentiles import exact_percentiles
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
 from yearloom.products.shares import growth_shares
@@ -117,3 +118,11 @@ def test_stored_series_that_a_batch_lacks_are_dropped_before_their_shuffle(work)
     text = plan_of(revision_alerts(work.table("submissions"), cells, 0.1))
     above_scan = text[: re.search("FileScan.*stored#", text).start()]
     assert above_scan.rfind("BroadcastHashJoin") > above_scan.rindex("Exchange")
+
+
+def test_values_are_not_shuffled_again_by_their_bins(work):
+    values = work.spark.range(0, 1001, 1, 4).selectExpr("id % 2 AS name", "double(id) AS value")
+    medians = exact_percentiles(values, ["name"], {"median": 0.5})
+    joined_on = re.findall(r"Join (\[.*?\])", plan_of(medians))
+    assert joined_on and not any("bin#" in keys for keys in joined_on)
+    assert sorted(medians.collect()) == [(0, 501, 500), (1, 500, 500)]

@@ -23,7 +23,9 @@ _SLICE = ["scale", "region", "variable", "year"]
 def category_percentiles(observations: DataFrame, run_categories: DataFrame) -> DataFrame:
     """Exact percentiles over the runs of each current category, per scale, region, variable and year."""
     rated = rated_runs(run_categories)
-    values = strips.unpack(strips.pack(observations, SERIES).join(rated, RUN).drop(*RUN), "value")
+    series = strips.pack(observations, SERIES).join(rated, RUN).drop(*RUN)
+    # In this order the names take next to no room, in the staged files and in every later shuffle.
+    values = strips.unpack(series.sortWithinPartitions("variable", "category", "scale", "region"), "value")
     return exact_percentiles(stage(values), ["category", *_SLICE], PERCENTILES).withColumnRenamed("n", "runs")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearloom.operators.partitioning import as_lookup
 from yearloom.sources.scratch import stage
 
 # The sketch misplaces a rank by at most 1/accuracy of the group, so this margin brackets it.
@@ -29,6 +30,8 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str], fractions: Mapping
     brackets = sorted(min(max(p + side, 0.0), 1.0) for p in fractions.values() for side in (-_MARGIN, _MARGIN))
     cuts = stage(values.groupBy(keys).agg(F.percentile_approx("value", brackets, _ACCURACY).alias("cuts")))
     bin_no = " + ".join(f"int(cuts[{i}] < value) + int(cuts[{i}] <= value)" for i in range(len(brackets)))
+    # Both joins take the same rows by the same keys, so the values are shuffled once.
+    values = values.select(*keys, "value").where(F.col("value").isNotNull())
     binned = values.join(cuts, keys).select(*keys, "value", F.expr(bin_no).alias("bin"))
 
     group = Window.partitionBy(keys)
@@ -38,10 +41,17 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str], fractions: Mapping
         .withColumn("n", F.sum("count").over(group))
         .withColumn("before", F.sum("count").over(group.orderBy("bin")) - F.col("count"))
         .where(" OR ".join(f"{rank} - before BETWEEN 0 AND count - 1" for rank in ranks))
-        .drop("count")
+        .groupBy(*keys, "n")
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, before))) AS wanted"))
+    )
+    candidates = (
+        values.join(as_lookup(wanted_bins.join(cuts, keys)), keys)
+        .withColumn("bin", F.expr(bin_no))
+        .withColumn("before", F.try_element_at("wanted", "bin"))
+        .where(F.col("before").isNotNull())
     )
     in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    counts = _counted(binned.join(wanted_bins, [*keys, "bin"]), [*keys, "n", "bin", "before", "value"])
+    counts = _counted(candidates, [*keys, "n", "bin", "before", "value"])
     ranked = counts.withColumn("first_rank", F.col("before") + F.sum("count").over(in_bin) - F.col("count"))
     return ranked.groupBy(*keys, "n").agg(*[_percentile(p).alias(name) for name, p in fractions.items()])
 
