@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.plans import plan_of, shuffle_keys
-from tests.tables import REGIONS, frame, series
+from tests.plans import plan_of, record_staged_plans, shuffle_keys
+from tests.tables import REGIONS, frame, series, submission
 from yearloom.analysis.metals import metal_per_avoided_co2
-from yearloom.ingest.submissions import observations_as_of
+from yearloom.ingest.submissions import observations_as_of, value_history
 from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.power_gaps import power_years
 from yearloom.learning.upscaling import member_sums, upscaling_targets
@@ -126,3 +126,12 @@ def test_values_are_not_shuffled_again_by_their_bins(work):
     joined_on = re.findall(r"Join (\[.*?\])", plan_of(medians))
     assert joined_on and not any("bin#" in keys for keys in joined_on)
     assert sorted(medians.collect()) == [(0, 501, 500), (1, 500, 500)]
+
+
+def test_submissions_are_shuffled_wide_for_their_history(work, monkeypatch):
+    plans = record_staged_plans(monkeypatch)
+    rows = [submission(1, 0, {2020: 1, 2030: 5}), submission(2, 0, {2020: 2}), submission(3, 1, {2020: 3, 2030: 5})]
+    history = value_history(frame(work.spark, "submissions", rows * 2))
+    assert plans and not any("year" in keys for keys in shuffle_keys(*plans))
+    versions = history.select("year", "version", "value", "submission_id", history["valid_to"].isNull())
+    assert sorted(versions.collect()) == [(2020, 1, 2, 2, False), (2020, 2, 3, 3, True), (2030, 1, 5, 1, True)]

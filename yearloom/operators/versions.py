@@ -1,22 +1,36 @@
 """Turning the values sent for a key over time into versions with validity intervals."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearloom.operators.partitioning import spread
+from yearloom.operators.reshape import melt_years, with_all
 from yearloom.sources.scratch import stage
 
 
-def value_versions(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def value_versions(events: DataFrame, keys: Sequence[str], years: Mapping[str, int] | None = None) -> DataFrame:
     """Keep the events that change their key's ``value``, and add ``version`` and ``valid_to``.
 
     ``events`` has one row per ``keys`` and ``valid_from``. They are cut, in that order, into stretches of even size,
     so a key with many events is split however close in time they lie. Each stretch is versioned by itself, and the
-    stretches of a key are then stitched together.
+    stretches of a key are then stitched together. Each cut splits at most one key, so these keys are few, and the
+    versions of all others are not shuffled again. Events with a null key are left out.
+
+    With ``years`` the events are wide, as for ``melt_years``: each cell is a struct that holds a ``value``, and each
+    ``year`` has versions of its own. They are shuffled while they are still wide.
     """
-    stretches = events.repartitionByRange(*keys, "valid_from").withColumn("stretch", F.spark_partition_id())
-    return _stitch(stage(_versions(stretches, [*keys, "stretch"])), keys)
+    stretches = with_all(events, *keys).repartitionByRange(*keys, "valid_from")
+    stretches, versioned = spread(stretches.withColumn("stretch", F.spark_partition_id()), [*keys, "stretch"]), keys
+    if years:
+        versioned = [*keys, "year"]
+        stretches = melt_years(stretches, years).select(*versioned, "stretch", "valid_from", "value.*")
+    partial = stage(_versions(stretches, [*versioned, "stretch"]))
+    extents = partial.groupBy(*keys).agg((F.min("stretch") < F.max("stretch")).alias("split"))
+    split = F.broadcast(extents.where("split").select(*keys))
+    whole = partial.join(split, list(keys), "left_anti").drop("stretch")
+    return whole.unionByName(_stitch(partial.join(split, list(keys), "left_semi"), versioned))
 
 
 def _versions(events: DataFrame, keys: Sequence[str]) -> DataFrame:
