@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.plans import plan_of, record_staged_plans, shuffle_keys
 from tests.tables import REGIONS, frame, series, submission
+from yearloom.analysis.abatement import attributed_savings
 from yearloom.analysis.metals import metal_per_avoided_co2
 from yearloom.ingest.submissions import observations_as_of, value_history
 from yearloom.learning.downscaling import downscale_coarse_runs
@@ -15,7 +16,7 @@ from yearloom.learning.upscaling import member_sums, upscaling_targets
 from yearloom.operators.percentiles import exact_percentiles
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
-from yearloom.products.shares import growth_shares
+from yearloom.products.shares import SHARE_COLUMNS, growth_shares
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
 from yearloom.streaming.monitors import revision_alerts, stored_cells
@@ -135,3 +136,13 @@ def test_submissions_are_shuffled_wide_for_their_history(work, monkeypatch):
     assert plans and not any("year" in keys for keys in shuffle_keys(*plans))
     versions = history.select("year", "version", "value", "submission_id", history["valid_to"].isNull())
     assert sorted(versions.collect()) == [(2020, 1, 2, 2, False), (2020, 2, 3, 3, True), (2030, 1, 5, 1, True)]
+
+
+def test_savings_are_attributed_in_one_shuffle(work):
+    place = [f"'x' || (id DIV 100) AS {name}" for name in PLACE]
+    years = work.spark.range(0, 3, 1, 2).selectExpr(*place, "int(2020 + id) AS year")
+    emissions = years.where("year > 2020").selectExpr("*", "stack(2, 'ele', 1D, 'ele_bau', 9D) AS (scope, value)")
+    shares = years.where("year < 2022").selectExpr("*", *(f"0.25D AS {name}" for name in SHARE_COLUMNS))
+    attributed = attributed_savings(emissions, shares)
+    assert shuffle_keys(plan_of(attributed)) == [PLACE]
+    assert attributed.select("years", "abated").collect() == [(1, 2)] * 4

@@ -10,7 +10,7 @@ from yearloom.operators.partitioning import spread
 from yearloom.operators.reshape import pivot
 from yearloom.products.emissions import EMISSIONS_PRODUCT, SECTORS
 from yearloom.products.product import build_products
-from yearloom.products.shares import SHARES_PRODUCT, TECHNOLOGIES
+from yearloom.products.shares import SHARES_PRODUCT, SHARE_COLUMNS, TECHNOLOGIES
 from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import PLACE, PLACE_YEAR
 
@@ -58,8 +58,8 @@ def attributed_savings(emissions: DataFrame, shares: DataFrame) -> DataFrame:
     """The power savings of each run and region, divided among the technologies by their yearly growth shares."""
     abated = [F.sum(F.col("saving") * F.col(f"{technology}_share")).alias(technology) for technology in TECHNOLOGIES]
     return (
-        yearly_savings(emissions, ["ele"])
-        .join(shares.hint("merge"), PLACE_YEAR)
+        yearly_savings(emissions, ["ele"], shares.select(*PLACE_YEAR, *SHARE_COLUMNS))
+        .where("has_shares")
         .groupBy(PLACE)
         .agg(F.count("*").alias("years"), *abated)
         .unpivot([*PLACE, "years"], list(TECHNOLOGIES), "technology", "abated")
