@@ -10,6 +10,7 @@ from tests.tables import REGIONS, frame, series, submission
 from yearloom.analysis.abatement import attributed_savings
 from yearloom.analysis.metals import metal_per_avoided_co2
 from yearloom.ingest.submissions import observations_as_of, value_history
+from yearloom.interpolation.totals import missing_totals
 from yearloom.learning.downscaling import downscale_coarse_runs
 from yearloom.learning.power_gaps import power_years
 from yearloom.learning.upscaling import member_sums, upscaling_targets
@@ -146,3 +147,10 @@ def test_savings_are_attributed_in_one_shuffle(work):
     attributed = attributed_savings(emissions, shares)
     assert shuffle_keys(plan_of(attributed)) == [PLACE]
     assert attributed.select("years", "abated").collect() == [(1, 2)] * 4
+
+
+def test_no_copy_of_a_variable_is_shuffled_to_its_ancestors(work):
+    rows = series({2020: 1, 2030: 2}, variable="A|B|C") + series({2020: 7}, variable="A|B")
+    totals = missing_totals(frame(work.spark, "observations", rows + series({2030: 4}, variable="A")))
+    assert len(shuffle_keys(plan_of(totals))) == 2
+    assert sorted(totals.select("variable", "year", "value").collect()) == [("A", 2020, 7), ("A|B", 2030, 2)]

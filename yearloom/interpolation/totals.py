@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearloom.functions.names import SEPARATOR, ancestor, depth
+from yearloom.functions.names import ancestor, depth
 from yearloom.functions.numeric import NOISE
 from yearloom.operators import strips
 from yearloom.operators.balancing import balanced
+from yearloom.operators.partitioning import spread
 from yearloom.operators.reshape import pivot
 from yearloom.operators.selection import of_topics, region_names
 from yearloom.sources.tables import read_table
@@ -24,21 +25,22 @@ def missing_totals(observations: DataFrame) -> DataFrame:
     """Every unreported ancestor of a reported variable, as the sum of its direct ``children``.
 
     Filling level by level comes to this: a reported value counts for each of its ancestors up to, and not
-    including, the nearest reported one. That takes the same few shuffles for a tree of any depth.
+    including, the nearest reported one. The variables of a place are brought together before they are copied for
+    their ancestors, so no copy is shuffled, however deep the tree.
     """
     cell = ["scale", *PLACE, "origin"]
-    reported = strips.pack(observations, SERIES)
+    reported = spread(strips.pack(observations, SERIES), cell)
     variable, level = F.col("variable"), F.col("level")
+    own_years = F.when(level == depth(variable), strips.filled_years("value"))
     lineage = (
-        reported.where(variable.contains(SEPARATOR))
-        .withColumn("level", F.explode(F.sequence(F.lit(1), depth(variable) - 1)))
+        reported.withColumn("level", F.explode(F.sequence(F.lit(1), depth(variable))))
         .withColumns({"ancestor": ancestor(variable, level), "child": ancestor(variable, level + 1)})
+        .withColumn("years", F.max(own_years).over(Window.partitionBy(*cell, "ancestor")))
+        .where(level < depth(variable))
     )
-    ancestors = reported.select(*cell, variable.alias("ancestor"), strips.filled_years("value").alias("years"))
     upwards = Window.partitionBy(*cell, "variable").orderBy(level.desc())
     contributions = (
-        lineage.join(ancestors, [*cell, "ancestor"], "left")
-        .withColumn("covered", F.coalesce(F.bit_or("years").over(upwards), F.lit(0)))
+        lineage.withColumn("covered", F.coalesce(F.bit_or("years").over(upwards), F.lit(0)))
         .where(strips.filled_years("value").bitwiseOR(F.col("covered")) != F.col("covered"))
         .withColumn("value", strips.without_years("value", "covered"))
     )
