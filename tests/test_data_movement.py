@@ -18,6 +18,7 @@ from yearloom.operators.percentiles import exact_percentiles
 from yearloom.plans.release import release_changes
 from yearloom.products.capacity import CAPACITY_PRODUCT
 from yearloom.products.shares import SHARE_COLUMNS, growth_shares
+from yearloom.quality.spelling import standardized
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace
 from yearloom.streaming.monitors import revision_alerts, stored_cells
@@ -154,3 +155,7 @@ def test_no_copy_of_a_variable_is_shuffled_to_its_ancestors(work):
     totals = missing_totals(frame(work.spark, "observations", rows + series({2030: 4}, variable="A")))
     assert len(shuffle_keys(plan_of(totals))) == 2
     assert sorted(totals.select("variable", "year", "value").collect()) == [("A", 2020, 7), ("A|B", 2030, 2)]
+
+
+def test_observations_are_renamed_where_they_lie(work):
+    assert shuffle_keys(plan_of(standardized(work.table("observations")))) == []

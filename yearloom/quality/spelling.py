@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.names import folded
+from yearloom.operators.partitioning import broadcast_if_small
 from yearloom.sources.scratch import stage
 from yearloom.sources.tables import Workspace, read_table
 from yearloom.vocabulary import RUN
@@ -67,7 +68,7 @@ def standardized(observations: DataFrame) -> DataFrame:
         unit = F.when(applies, usual).otherwise(unit)
         value = F.when(applies, F.col("value") / per_usual).otherwise(value)
     return (
-        observations.join(stage(renames), "variable", "left")
+        observations.join(broadcast_if_small(stage(renames)), "variable", "left")
         .withColumns({"variable": F.coalesce("usual_name", "variable"), "unit": unit, "value": value})
         .select(observations.columns)
     )
