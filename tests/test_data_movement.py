@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.plans import plan_of, record_staged_plans, shuffle_keys
 from tests.tables import REGIONS, frame, series, submission
 from yearloom.analysis.abatement import attributed_savings
+from yearloom.analysis.ensemble import balanced_means
 from yearloom.analysis.metals import metal_per_avoided_co2
 from yearloom.ingest.submissions import observations_as_of, value_history
 from yearloom.interpolation.totals import missing_totals
@@ -159,3 +160,8 @@ def test_no_copy_of_a_variable_is_shuffled_to_its_ancestors(work):
 
 def test_observations_are_renamed_where_they_lie(work):
     assert shuffle_keys(plan_of(standardized(work.table("observations")))) == []
+
+
+def test_the_means_of_a_model_take_one_entry_for_all_their_years(work):
+    shuffles = shuffle_keys(plan_of(balanced_means(*work.tables("observations", "run_categories"))))
+    assert shuffles and not any({"model", "year"} <= set(keys) for keys in shuffles)

@@ -41,10 +41,12 @@ def balanced_means(observations: DataFrame, run_categories: DataFrame) -> DataFr
     """World means per category, variable, unit and year: over runs, and over the means of the models."""
     group = ["category", "variable", "unit", "year"]
     pathways = strips.pack(worldwide(observations), [*RUN, "variable", "unit"]).join(rated_runs(run_categories), RUN)
-    models = strips.unpack(pathways, "value").groupBy(*group, "model")
+    models = pathways.groupBy("category", "variable", "unit", "model", "origin").agg(
+        strips.across_strips("sum", "value").alias("total"), strips.across_strips("count", "value").alias("runs")
+    )
     model_mean = F.col("total") / F.col("runs")
     return (
-        models.agg(F.count("*").alias("runs"), F.sum("value").alias("total"))
+        strips.unpack(models, "total", "runs")
         .groupBy(group)
         .agg(
             F.sum("runs").alias("runs"),
