@@ -31,8 +31,9 @@ def yearly_savings(
         shares = shares.withColumn("has_shares", F.lit(True))
         added = [name for name in shares.columns if name not in PLACE_YEAR]
         rows = spread(rows.unionByName(shares.withColumn("scope", F.lit(scopes[0])), allowMissingColumns=True), PLACE)
+    carried = [F.max(name).alias(name) for name in added]
     return (
-        pivot(rows, PLACE_YEAR, "scope", {scope: scope for scope in scopes}, *(F.max(name).alias(name) for name in added))
+        pivot(rows, PLACE_YEAR, "scope", {scope: scope for scope in scopes}, *carried)
         .selectExpr(*PLACE_YEAR, *added, f"stack({len(sectors)}, {pairs}) AS (sector, actual, bau)")
         .where(is_finite(actual) & is_finite(bau))
         .withColumn("saving", without_noise(bau - actual))
