@@ -23,18 +23,21 @@ def needed_entries(observations: DataFrame, regions: Sequence[str]) -> DataFrame
     and ``wind`` if it reports wind capacity but neither of its parts.
     """
     rows, variable = in_product_scope(observations), F.col("variable")
-    places = rows.groupBy(PLACE).agg(
+    # Each year sets a bit in a mask of 64 years, so the same scan tells whether GDP and population share a year.
+    year_bit = F.expr("IF(value IS NULL, 0L, shiftleft(1L, coalesce(year, 0) & 63))")
+    gdp, people = (F.bit_or(F.when(variable == name, year_bit).otherwise(0)) for name in (GDP, POPULATION))
+    blocks = rows.groupBy(*PLACE, F.shiftright("year", 6)).agg(
         F.bool_or(variable == CAPACITY["wind"]).alias("has_wind"),
         F.bool_or(variable.isin(CAPACITY["onshore"], CAPACITY["offshore"])).alias("has_wind_parts"),
+        (gdp.bitwiseAND(people) != 0).alias("has_income"),
     )
-    runs = places.groupBy(RUN).agg(
-        (F.count_if(F.col("region").isin(*regions)) < len(regions)).alias("exclude"),
-        (F.bool_or("has_wind") & ~F.bool_or("has_wind_parts")).alias("wind"),
-    )
-    income = with_all(pivot(rows, PLACE_YEAR, "variable", {"gdp": GDP, "people": POPULATION}), "gdp", "people")
     return (
-        flag_members(runs, income, RUN, "has_income")
-        .withColumn("fill", ~F.col("has_income"))
+        blocks.groupBy(RUN)
+        .agg(
+            (F.count_distinct(F.when(F.col("region").isin(*regions), F.col("region"))) < len(regions)).alias("exclude"),
+            (F.bool_or("has_wind") & ~F.bool_or("has_wind_parts")).alias("wind"),
+            (~F.bool_or("has_income")).alias("fill"),
+        )
         .unpivot(RUN, list(RUN_LISTS), "list_name", "needed")
         .where("needed")
         .select("list_name", *RUN)
