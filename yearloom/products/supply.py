@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.curves import fit_curve, overlay
 from yearloom.operators.interpolate import evaluate_yearly
-from yearloom.operators.partitioning import as_lookup, spread
+from yearloom.operators.partitioning import as_lookup, broadcast_if_small, spread
 from yearloom.operators.runs import only_runs
 from yearloom.operators.selection import in_product_scope, of_variables
 from yearloom.operators.series import collect_series
@@ -62,6 +62,7 @@ def yearly_supply(inputs: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def _recipe(build: Build) -> DataFrame:
     observations, corrections = build.work.tables("observations", "run_corrections")
+    corrections = broadcast_if_small(corrections)
     return build.in_common_unit(supply_inputs(observations), lambda inputs: yearly_supply(inputs, corrections))
 
 
