@@ -46,7 +46,7 @@ def piece_value(piece: str, year: str) -> Column:
     return F.expr(_polynomial(piece, year))
 
 
-def value_at(curve: str, year: int) -> Column:
+def value_at(curve: str, year: int | str) -> Column:
     """The value of the curve in ``year``. Null outside the years that it covers."""
     covering = f"filter({curve}, p -> {year} >= p.first AND {year} <= p.last)"
     return F.expr(f"get(transform({covering}, p -> {_polynomial('p', str(year))}), 0)")

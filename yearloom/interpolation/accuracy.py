@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.functions.curves import fit_curve, piece_value
-from yearloom.functions.numeric import NOISE, without_noise
-from yearloom.operators.partitioning import as_lookup
+from yearloom.functions.curves import fit_curve, piece_value, value_at
+from yearloom.functions.numeric import NOISE, row_sum, without_noise
+from yearloom.operators.partitioning import as_lookup, broadcast_if_small, spread
 from yearloom.operators.runs import known_families
 from yearloom.operators.selection import in_product_scope
 from yearloom.operators.series import collect_series, largest_values
 from yearloom.products.income import income_inputs
+from yearloom.sources.scratch import stage
 from yearloom.sources.tables import read_table, read_tables
 from yearloom.vocabulary import ELECTRICITY, REGIONAL_SERIES, RUN, SERIES
 
@@ -48,40 +49,54 @@ def overshoots(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
 def holdout_errors(points: DataFrame, knot_step: int = 10, least_knots: int = 4) -> DataFrame:
     """Per variable and method, the errors of predicting the points between knots from the knots alone.
 
-    Errors are relative to the largest absolute knot of the series.
+    Errors are relative to the largest absolute knot of the series. Every method is linear in the values of the knots,
+    so curves are fitted per set of knot years and not per series. Twelve decade years allow 4,096 such sets.
     """
     is_knot = f"p.year % {knot_step} = 0"
-    # A series without test points loses its knots, so that no curves are fitted for it.
-    series = (
+    # A series without test points loses its knots, so that they are not stored.
+    series = stage(
         collect_series(points, SERIES, {"points": "value"})
         .selectExpr("variable", "points", f"filter(points, p -> NOT {is_knot}) AS tests")
         .selectExpr("variable", "tests", f"IF(size(tests) > 0, filter(points, p -> {is_knot}), NULL) AS knots")
     )
-    curves = [fit_curve("knots", method).alias(method) for method in COMPARED_METHODS]
     tests = (
-        series.select("*", F.expr(_MAGNITUDE), *curves)
-        .selectExpr("*", "transform(tests, t -> size(filter(knots.year, year -> year < t.year)) - 1) AS piece_nos")
-        .selectExpr("*", "posexplode_outer(tests) AS (i, test)")
-        .selectExpr("*", "test.year", "get(piece_nos, i) AS piece_no")
-        .where(f"piece_no BETWEEN 0 AND IF(size(knots) >= {least_knots} AND magnitude > 0, size(knots) - 2, -1)")
+        series.selectExpr("variable", "tests", "knots.year AS knot_years", "knots.value AS knot_values", _MAGNITUDE)
+        .where(F.size("knot_years") >= least_knots)
+        .select("*", F.inline_outer("tests"))
+        .where("year BETWEEN get(knot_years, 0) AND try_element_at(knot_years, -1)")
+    )
+    weights = stage(_knot_weights(tests))
+    (most_knots,) = weights.agg(F.max(F.size("knot_years"))).first()
+    terms = (F.expr(f"coalesce(get(weights, {i}) * get(knot_values, {i}), 0D)") for i in range(most_knots or 1))
+    error = without_noise(F.col("miss"))
+    return (
+        tests.where(F.col("magnitude") > 0)
+        .join(broadcast_if_small(weights), ["knot_years", "year"])
+        .withColumn("miss", F.abs(row_sum(terms) - F.col("value")) / F.col("magnitude"))
+        .groupBy("variable", "method")
+        .agg(F.count("*").alias("test_points"), F.avg(error).alias("mean_error"), F.max(error).alias("max_error"))
+    )
+
+
+def _knot_weights(tests: DataFrame) -> DataFrame:
+    """Per ``knot_years``, ``year`` and ``method``, the ``weights`` with which the knots count in that year's value.
+
+    The weights of one knot are the curve through 1 at that knot and 0 at all others.
+    """
+    impulse = "transform(knot_years, y -> struct(y AS year, IF(y = knot_year, 1D, 0D) AS value)) AS knots"
+    curves = [F.struct(F.lit(m).alias("method"), fit_curve("knots", m).alias("curve")) for m in COMPARED_METHODS]
+    weight = F.struct("knot_year", value_at("curve", "year").alias("weight"))
+    return (
+        spread(tests.select("knot_years", "year").distinct(), ["knot_years"])
+        .groupBy("knot_years")
+        .agg(F.collect_list("year").alias("years"))
+        .withColumn("knot_year", F.explode("knot_years"))
+        .selectExpr("*", impulse)
+        .select("*", F.inline(F.array(*curves)))
+        .withColumn("year", F.explode("years"))
+        .groupBy("knot_years", "year", "method")
+        .agg(F.sort_array(F.collect_list(weight))["weight"].alias("weights"))
     )
-    errors = {
-        method: without_noise(
-            F.abs(piece_value(f"`{method}`[piece_no]", "year") - F.col("test.value")) / F.col("magnitude")
-        )
-        for method in COMPARED_METHODS
-    }
-    summaries = [
-        F.struct(
-            F.lit(method).alias("method"),
-            F.count("*").alias("test_points"),
-            F.avg(method).alias("mean_error"),
-            F.max(method).alias("max_error"),
-        )
-        for method in COMPARED_METHODS
-    ]
-    by_variable = tests.withColumns(errors).groupBy("variable").agg(F.array(*summaries).alias("methods"))
-    return by_variable.select("variable", F.inline_outer("methods"))
 
 
 def fill_errors(points: DataFrame, run_families: DataFrame) -> DataFrame:
