@@ -1,5 +1,6 @@
 """Building, resuming and refreshing the products."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparison import assert_matches_definition
+from tests.plans import plan_of, record_staged_plans
 from tests.tables import REGIONS, by_year, series, submission, write_table, write_tables
 from yearloom.catalog import JOBS
 from yearloom.errors import SchemaError
@@ -126,6 +128,13 @@ def test_a_refresh_recomputes_only_affected_runs_and_can_be_repeated(spark, data
         assert_matches_definition(refreshed.toArrow(), "refresh_supply_incremental", data_dir)
 
 
+def test_the_observations_are_scanned_once_for_stale_runs(spark, data_dir, monkeypatch):
+    plans = record_staged_plans(monkeypatch)
+    stale = stale_runs(*Workspace(spark, data_dir).tables("observations", "submissions", "run_corrections"))
+    assert len(re.findall(r"FileScan parquet \[\S*category#", "".join([*plans, plan_of(stale)]))) == 1
+    assert sorted(row.scenario for row in stale.collect()) == ["leaver", "new", "source", "target"]
+
+
 def test_a_build_after_a_refresh_and_a_refresh_after_a_change_follow_their_own_inputs(spark, data_dir, output_dir):
     def peaks(job):
         return dict(JOBS[job](spark, data_dir, output_dir).groupBy("scenario").max("value").collect())
