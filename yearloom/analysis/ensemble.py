category_pathway_percentiles: count values in bins instead of sorting them

Symptom: Exact percentiles spilled to disk, and single tasks held hundreds of MB of values.
Evidence: On 21.3 million observations all 110 MB of spill came from the partial percentile_approx, which sorts every row of a task that meets many groups; the two merge joins on its cuts then sorted all values again, at 328 and 454 MB a task.
Fix: exact_percentiles finds its bins by plain counts of magnitudes, cuts crowded bins finer, and picks their values with one hash join; the series are staged packed and with their like, so that a task counts few groups.
Effect: at 1 GB of input CPU 2585 -> 1342 s, shuffle 8.11 -> 6.68 GB, spill 3.50 -> 0.00 GB, read 1.62 -> 1.58 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 1117 -> 268 MB; at 6 GB of input CPU 13365 -> 6825 s, shuffle 39.71 -> 37.63 GB, spill 20.05 -> 0.00 GB, read 9.72 -> 12.03 GB, longest task 107 -> 39 s, peak JVM execution memory of a task 1117 -> 570 MB; with hot keys, at 1 GB of input CPU 2428 -> 1492 s, shuffle 8.21 -> 6.96 GB, spill 3.27 -> 0.00 GB, read 1.61 -> 1.56 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 1244 -> 403 MB.

@@ -24,9 +24,10 @@ def category_percentiles(observations: DataFrame, run_categories: DataFrame) ->
     """Exact percentiles over the runs of each current category, per scale, region, variable and year."""
     rated = rated_runs(run_categories)
     series = strips.pack(observations, SERIES).join(rated, RUN).drop(*RUN)
-    # In this order the names take next to no room, in the staged files and in every later shuffle.
-    values = strips.unpack(series.sortWithinPartitions("variable", "category", "scale", "region"), "value")
-    return exact_percentiles(stage(values), ["category", *_SLICE], PERCENTILES).withColumnRenamed("n", "runs")
+    # With like series together, a task counts the bins of few groups, and the names take next to no room in a shuffle.
+    names = ["variable", "category", "scale", "region"]
+    values = strips.unpack(stage(series.hint("rebalance", *names).sortWithinPartitions(names)), "value")
+    return exact_percentiles(values, ["category", *_SLICE], PERCENTILES).withColumnRenamed("n", "runs")
 
 
 def ensemble_bands(observations: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -1,7 +1,8 @@
 """Exact percentiles of groups of any size.
 
 Spark's ``percentile`` gathers each group in the memory of one task. The groups here grow with the number of
-runs, so the percentiles are found by selection instead.
+runs, so the percentiles are found by selection instead. That uses plain counts and no sketch: for
+``percentile_approx`` over many groups, Spark sorts all the rows of a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,56 +10,77 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearloom.operators.partitioning import as_lookup
+from yearloom.operators.partitioning import as_lookup, broadcast_if_small, spread
+from yearloom.operators.reshape import with_all
 from yearloom.sources.scratch import stage
 
-# The sketch misplaces a rank by at most 1/accuracy of the group, so this margin brackets it.
-_ACCURACY = 10_000
-_MARGIN = 2 / _ACCURACY
+# The first bins are each about this share of their values wide, whatever the sign and magnitude of those.
+_BIN_WIDTH = 0.04
+
+# A bin with more values than this is not sorted, but cut into so many parts of equal width.
+_MOST_SORTED = 100_000
+_PARTS = 1024
 
 
 def exact_percentiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Per group, its size ``n`` and one column for each of ``fractions``, interpolated between neighbours.
 
-    ``keys`` and ``value`` must not be null. ``values`` is read three times, so it should be a stored table.
+    Rows with a null in ``keys`` or ``value`` are left out. ``values`` is read at least twice, so it should be stored.
 
-    A sketch cuts each group into bins, the bins are counted exactly, and only those that hold a rank are sorted.
-    The sketch decides how narrow those bins are, never what the result is. A value that equals a cut gets a
-    bin of its own, so a value that fills much of a group is counted and not sorted.
+    The values are counted in bins by their magnitude, and only the bins that hold a rank are sorted. Crowded ones
+    are first cut finer, as often as it takes, and a bin of equal values is counted and not sorted. The bins decide
+    how much is sorted, never what the result is.
     """
-    keys = list(keys)
-    brackets = sorted(min(max(p + side, 0.0), 1.0) for p in fractions.values() for side in (-_MARGIN, _MARGIN))
-    cuts = stage(values.groupBy(keys).agg(F.percentile_approx("value", brackets, _ACCURACY).alias("cuts")))
-    bin_no = " + ".join(f"int(cuts[{i}] < value) + int(cuts[{i}] <= value)" for i in range(len(brackets)))
-    # Both joins take the same rows by the same keys, so the values are shuffled once.
-    values = values.select(*keys, "value").where(F.col("value").isNotNull())
-    binned = values.join(cuts, keys).select(*keys, "value", F.expr(bin_no).alias("bin"))
-
-    group = Window.partitionBy(keys)
-    ranks = [rank for p in fractions.values() for rank in _ranks(p)]
-    wanted_bins = (
-        _counted(binned, [*keys, "bin"])
-        .withColumn("n", F.sum("count").over(group))
-        .withColumn("before", F.sum("count").over(group.orderBy("bin")) - F.col("count"))
-        .where(" OR ".join(f"{rank} - before BETWEEN 0 AND count - 1" for rank in ranks))
-        .groupBy(*keys, "n")
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, before))) AS wanted"))
-    )
-    candidates = (
-        values.join(as_lookup(wanted_bins.join(cuts, keys)), keys)
-        .withColumn("bin", F.expr(bin_no))
-        .withColumn("before", F.try_element_at("wanted", "bin"))
-        .where(F.col("before").isNotNull())
+    values = with_all(values.select(*keys, "value"), *keys, "value")
+    bins = _wanted_bins(values, keys, [rank for p in fractions.values() for rank in _ranks(p)])
+
+    # A hash join holds only a few bins for each group of the task. A merge join would sort all their values.
+    candidates = _in_bins(values, as_lookup(bins.where("low < high")).hint("shuffle_hash"), keys)
+    # This shuffle frees the window from the join's partitioning, so Spark may split a hot group in the join.
+    candidates = spread(candidates.select(*keys, "n", "before", "value"), [*keys, "before"])
+    position = F.row_number().over(Window.partitionBy(*keys, "before").orderBy("value")) - 1
+    ranked = candidates.select(*keys, "n", "value", (F.col("before") + position).alias("first_rank"))
+    tied = bins.where("low = high").selectExpr(*keys, "n", "low AS value", "before AS first_rank")
+    percentiles = [_percentile(p).alias(name) for name, p in fractions.items()]
+    return ranked.unionByName(tied).groupBy(*keys, "n").agg(*percentiles)
+
+
+def _wanted_bins(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """The bins that hold one of the ``ranks`` of their group, each with the number of values ``before`` it."""
+    in_order = Window.partitionBy(*keys, "before").orderBy("low")
+
+    def holding_ranks(parts: DataFrame) -> DataFrame:
+        """Parts come with the ``before`` of what they were cut from, and leave with their own."""
+        return (
+            parts.withColumn("before", F.col("before") + F.sum("count").over(in_order) - F.col("count"))
+            .where(" OR ".join(f"{rank} - before BETWEEN 0 AND count - 1" for rank in ranks))
+            .select(*keys, "n", "before", "count", "low", "high")
+        )
+
+    binned = values.withColumns({"sign": F.signum("value"), "bin": F.rint(F.log(F.abs("value")) / _BIN_WIDTH)})
+    counts = _counted(binned, [*keys, "sign", "bin"]).withColumn("before", F.lit(0))
+    size = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    bins = stage(holding_ranks(counts.withColumn("n", size)))
+
+    crowded = F.expr(f"low < high AND count > {_MOST_SORTED}")
+    part = F.expr(f"floor((value - low) / (high - low) * {_PARTS})")
+    while not bins.where(crowded).isEmpty():
+        crowd = _in_bins(values, broadcast_if_small(bins.where(crowded), otherwise="shuffle_hash"), keys)
+        parts = _counted(crowd.withColumn("bin", part), [*keys, "n", "before", "bin"])
+        bins = stage(bins.where(~crowded).unionByName(holding_ranks(parts)))
+    return bins
+
+
+def _counted(binned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each bin, and its least and greatest value as ``low`` and ``high``."""
+    return binned.groupBy(*columns).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    counts = _counted(candidates, [*keys, "n", "bin", "before", "value"])
-    ranked = counts.withColumn("first_rank", F.col("before") + F.sum("count").over(in_bin) - F.col("count"))
-    return ranked.groupBy(*keys, "n").agg(*[_percentile(p).alias(name) for name, p in fractions.items()])
 
 
-def _counted(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count by one struct of the columns. That does not lean on the join's partitioning, so Spark may split it."""
-    return joined.groupBy(F.struct(*columns).alias("key")).count().select("key.*", "count")
+def _in_bins(values: DataFrame, bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that lie in one of the bins of their group, each beside that bin."""
+    return values.join(bins, list(keys)).where(F.col("value").between(F.col("low"), F.col("high")))
 
 
 def _ranks(fraction: float) -> tuple[str, str]:
