@@ -4,7 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from yearloom.sources import scratch
 
@@ -31,3 +31,15 @@ def record_staged_plans(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(scratch, "staged", record)
     return plans
+
+
+def record_files_read(monkeypatch) -> list[str]:
+    """A list that receives, for every Parquet table written from now on, the paths of the files it is made from."""
+    reads, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        reads.append(" ".join(writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return reads
