@@ -2,12 +2,16 @@
 
 import math
 
-from tests.plans import plan_of, shuffle_keys
+import pytest
+
+from tests.plans import plan_of, record_files_read, shuffle_keys
 from tests.tables import REGIONS, frame, series
-from yearloom.plans.build import summarize_measures
+from yearloom.plans.build import PRODUCTS, build_with_derived_lists, describe_product, summarize_measures
+from yearloom.products.capacity import CAPACITY_PRODUCT
 from yearloom.products.income import INCOME_PRODUCT
 from yearloom.quality.run_lists import needed_entries
 from yearloom.sources.scratch import stage
+from yearloom.sources.tables import Workspace
 from yearloom.vocabulary import CAPACITY, GDP, PLACE, POPULATION
 
 
@@ -34,3 +38,21 @@ def test_the_measures_of_a_wide_product_are_added_up_side_by_side(spark):
     summary = summarize_measures(INCOME_PRODUCT, spark.createDataFrame(rows, INCOME_PRODUCT.schema))
     assert shuffle_keys(plan_of(summary)) == [PLACE]
     assert sorted(row[4:] for row in summary.collect()) == [("gdp_per_cap", 3, 2), ("population", 3, 12)]
+
+
+def test_one_pass_over_the_products_gives_the_summary_and_the_manifest(spark, awkward_dir, output_dir, monkeypatch):
+    reads, work = record_files_read(monkeypatch), Workspace(spark, awkward_dir, output_dir)
+    work.dataset("result").write(build_with_derived_lists(spark, awkward_dir, output_dir))
+    assert sum(f"{output_dir}/co2_emissions_yearly/" in files for files in reads) == 1
+    described = [describe_product(name, product.read(work)).first() for name, product in PRODUCTS.items()]
+    assert sorted(work.dataset("manifest").read().drop("folders").collect()) == sorted(described)
+
+
+@pytest.mark.parametrize("product", [INCOME_PRODUCT, CAPACITY_PRODUCT], ids=["wide", "long"])
+def test_a_summary_describes_null_repeated_and_no_rows_as_the_product_does(spark, product):
+    keys = [("m", "r", 2020), ("m", "r", 2020), ("m", None, 2050), (None, "r", None)]
+    records = [{"model": model, "scenario": "s", "region": region, "year": year} for model, region, year in keys]
+    for given, expected in [(records, (4, 2, 2020, 2050)), ([], (0, 0, None, None))]:
+        rows = spark.createDataFrame(given, product.schema)
+        for contents in (rows, summarize_measures(product, rows, with_years=True)):
+            assert describe_product(product.name, contents).first() == (product.name, *expected)
